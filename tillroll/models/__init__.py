@@ -1,0 +1 @@
+"""Forecasts, scores and estimates. Each learns from totals that Spark reduces the lines to."""

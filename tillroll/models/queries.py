@@ -1,0 +1,74 @@
+"""The models, ready to run on a data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.baskets.counting import held_products
+from tillroll.inputs import Inputs
+from tillroll.models.classifiers import dessert_scores, order_type_guesses
+from tillroll.models.forecasts import demand_forecast, visitor_forecast
+from tillroll.models.missing_days import gap_estimates
+from tillroll.models.product_types import type_suggestions
+from tillroll.models.promotions import promotion_outcomes
+from tillroll.models.recommendations import hidden_product_trial
+from tillroll.models.segments import segment_centres, segment_checks
+from tillroll.models.suspicion import order_losses, suspicion_ranking
+from tillroll.operators.queries import unmatched_products
+from tillroll.scale.scratch import output_folder
+
+
+def forecast_store_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's daily visitors forecast two weeks ahead, beside what really happened."""
+    return visitor_forecast(Inputs(spark, data_dir).checks)
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A week's demand for every product in every store, beside what really sold."""
+    data = Inputs(spark, data_dir)
+    return demand_forecast(data.sales, data.lookups)
+
+
+def dessert_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each recent Alacarte check was to include a dessert, to aim dessert offers."""
+    return dessert_scores(Inputs(spark, data_dir).checks)
+
+
+def impute_order_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each Undefined check was Alacarte or Package, so that reports can count it."""
+    return order_type_guesses(Inputs(spark, data_dir).checks)
+
+
+def check_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each check in one of six kinds of visit. Their centres and sizes are written as a table."""
+    segmented = segment_checks(Inputs(spark, data_dir).checks)
+    path = f"{output_folder(spark, output)}/segment_centres"
+    segment_centres(segmented).write.parquet(path, mode="overwrite")
+    return segmented
+
+
+def suggest_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely product type for each unmatched name, to speed up clearing the gate."""
+    product_map = Inputs(spark, data_dir).table("product_map")
+    return type_suggestions(unmatched_products(spark, data_dir), product_map)
+
+
+def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products to add to each recent check, tested by hiding one that it really had."""
+    data = Inputs(spark, data_dir)
+    return hidden_product_trial(held_products(data.baskets), data.checks)
+
+
+def missing_day_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks that a store lost or failed to upload on each day of a trading gap."""
+    return gap_estimates(Inputs(spark, data_dir).sales)
+
+
+def promotion_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temporary price cuts, and what each added to net sales once its side effects are counted."""
+    data = Inputs(spark, data_dir)
+    return promotion_outcomes(data.pos, data.lookups)
+
+
+def suspicious_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All orders ranked by how unusual their voids, refunds, prices, discounts and edits are."""
+    data, names = Inputs(spark, data_dir), ("order_lines", "order_headers", "header_changes")
+    return suspicion_ranking(order_losses(*map(data.table, names)))
