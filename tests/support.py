@@ -1,16 +1,22 @@
 """Helpers for building small tables and comparing results."""
 
 import csv
+import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillroll.schemas import TABLES
 
@@ -23,6 +29,13 @@ def arrow_table(name: str, rows: Iterable[Sequence[object]]) -> pa.Table:
     return pa.table(columns, names=schema.names).cast(schema)
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A small DataFrame that the JVM holds, so that reading it starts no Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def parse_rows(text: str) -> list[list[str | None]]:
     """Indented CSV without a header, in which an empty field is null."""
     lines = (line.strip() for line in text.strip().splitlines())
@@ -73,10 +86,15 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, column types and rows as DuckDB finds."""
     found, wanted = actual.toArrow(), run_sql(data_dir, sql)
     assert found.column_names == wanted.column_names, found.column_names
-    assert list(map(_kind, found.schema.types)) == list(map(_kind, wanted.schema.types)), found.schema
+    assert _kinds(found) == _kinds(wanted), found.schema
     assert_rows(tuples(found), tuples(wanted))
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text; after ``df`` has been collected, as adaptive execution finally ran it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def csv_rows(folder: str | Path) -> list[list[str]]:
     """The header and then the rows of the CSV files that Spark wrote into a folder, in order."""
     files = []
@@ -91,8 +109,29 @@ def file_states(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def _kind(arrow_type: pa.DataType) -> str:
-    return f"list of {arrow_type.value_type}" if pa.types.is_list(arrow_type) else str(arrow_type)
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, on_call: int = 1, after: bool = False) -> Iterator[None]:
+    """Make the given call of ``owner.name`` stop the job, before or after it has had its effect."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*args: object, **kwargs: object) -> object:
+        if next(calls) != on_call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped on purpose")
+
+    with mock.patch.object(owner, name, interrupted):
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped on purpose"):
+            yield
+
+
+def _kinds(table: pa.Table) -> list[str]:
+    return [f"[{t.value_type}]" if pa.types.is_list(t) else str(t) for t in table.schema.types]
 
 
 def _is_number(value: object) -> bool:
@@ -108,4 +147,8 @@ def _same(found: object, wanted: object) -> bool:
 def _order(row: Sequence) -> tuple:
     others = ["" if _is_number(value) else repr(value) for value in row]
     # The odd offset keeps values that differ by noise from landing on both sides of a boundary.
-    return others, [round(float(value) + 0.0000123457, 4) for value in row if _is_number(value)]
+    numbers = [
+        value if isinstance(value, int) else round(float(value) + 0.0000123457, 4)
+        for value in filter(_is_number, row)
+    ]
+    return others, numbers

@@ -54,6 +54,8 @@ def common_baskets(held: DataFrame, one_in: int = 500) -> DataFrame:
         checks.selectExpr("basket", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(*named(sketch=f"approx_top_k_accumulate(basket, {counters})", checks="count(*)"))
+        # With a key, no input gives no row; Spark cannot combine an empty list of sketches.
+        .groupBy(*named(scope="'all'"))
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {counters})", checks="sum(checks)"))
         .selectExpr("checks", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
         .where(f"count * {one_in} >= checks")

@@ -9,45 +9,54 @@ from tillroll.quality.spelling import nearest_products
 from tillroll.scale.joins import broadcast_if_small
 from tillroll.scale.scratch import checkpointed, staged
 
+# A word has about five letter triples, which together count as much as the word.
+TRIPLE_WEIGHT = 0.2
 
-def _clues(name: str) -> str:
-    """A name's words and letter triples, and one empty clue that every name shares."""
-    words = rf"split({match_key(name)}, r'[^\p{{L}}\p{{M}}]+')"
-    triples = f"regexp_extract_all(' ' || {match_key(name)} || ' ', '(?s)(?=(...))', 1)"
-    return f"explode(array_distinct(concat(array(''), {words}, {triples}))) AS clue"
+# Raising agreement to this power silences flavour words, which occur with many types.
+AGREEMENT_POWER = 6
+
+
+def _with_clues(names: DataFrame) -> DataFrame:
+    """A row for each word and letter triple of ``product``. Every name has the empty word."""
+    name = match_key("product")
+    words = rf"array_append(split({name}, r'[^\p{{L}}\p{{M}}]+'), '')"
+    triples = f"regexp_extract_all(' ' || {name} || ' ', '(?s)(?=(...))', 1)"
+    return names.selectExpr(
+        "*", f"stack(2, {words}, 1D, {triples}, {TRIPLE_WEIGHT}D) AS (clues, weight)"
+    ).selectExpr(*names.columns, "weight", "explode(array_distinct(clues)) AS clue")
 
 
 def type_suggestions(names: DataFrame, product_map: DataFrame) -> DataFrame:
     """``(product, suggested_type, confidence)`` for each distinct ``product`` of ``names``.
 
-    A name a few keystrokes from a listed product takes that product's type. For any other, its
+    A name one keystroke from a listed product takes that product's type. For any other, its
     clues vote: each for the types of the listed names that share it, and far more strongly when
     those agree. A name with nothing in common falls to the commonest type.
     """
     names = checkpointed(names.select("product"))
     listed = first_match_lookup(product_map, "product").where("product_type IS NOT NULL")
-    agreement = "count / (1 + sum(count) OVER (PARTITION BY clue))"
+    agreement = "count / (1 + sum(count) OVER (PARTITION BY clue, weight))"
     ballots = staged(
-        listed.selectExpr("product_type", _clues("product"))
-        .groupBy("clue", "product_type")
+        _with_clues(listed)
+        .groupBy("clue", "weight", "product_type")
         .count()
-        .selectExpr("clue", "product_type", f"pow({agreement}, 3) AS votes")
+        .withColumns(exprs(votes=f"weight * pow({agreement}, {AGREEMENT_POWER})"))
     )
     voted = (
-        names.selectExpr("product", _clues("product"))
-        .join(broadcast_if_small(ballots), "clue")
+        _with_clues(names)
+        .join(broadcast_if_small(ballots), ["clue", "weight"])
         .groupBy("product", "product_type")
         .agg(*sums("votes"))
         .groupBy("product")
         .agg(
             *named(
-                voted_type="min_by(product_type, struct(-round(votes, 9), product_type))",
+                voted_type="min_by(product_type, struct(-float(votes), product_type))",
                 vote_share="max(votes) / (1 + sum(votes))",
             )
         )
     )
     respelt = join_lookup(
-        nearest_products(names, product_map),
+        nearest_products(names, product_map, max_edits=1),
         "suggestion",
         listed.select("match_key", "product_type"),
         "inner",

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import exprs
 from tillroll.functions.names import match_key
-from tillroll.scale.joins import broadcast_if_small
+from tillroll.scale.joins import broadcast_if_small, is_small
 from tillroll.schemas import STORE_ATTRIBUTES, TAXONOMY
 from tillroll.sources.lookups import Lookups
 
 
 def first_match_lookup(lookup: DataFrame, name: str) -> DataFrame:
     """The lowest-ordinal row for each non-null name, ignoring case, with its ``match_key``."""
+    if is_small(lookup):
+        # One task ranks a small list without the shuffle that every report would wait for.
+        lookup = lookup.coalesce(1)
     return (
         lookup.where(f"{name} IS NOT NULL")
         .withColumns(exprs(match_key=match_key(name)))

@@ -10,10 +10,10 @@ from tillroll.files import Folder
 from tillroll.functions.columns import named
 from tillroll.operators.extract import extract_all_periods
 from tillroll.period import Period
-from tillroll.plans.monthly import Publisher, run_monthly_reports
+from tillroll.plans.monthly import Publisher, snapshot_and_report
 from tillroll.scale.parallel import run_together
 from tillroll.scale.scratch import staged
-from tillroll.sinks.reports import UnmatchedProductsError, write_sales_snapshot
+from tillroll.sinks.reports import UnmatchedProductsError
 from tillroll.sources.lookups import Lookups
 from tillroll.sources.pos import PosTables
 
@@ -69,9 +69,8 @@ def read_backfill_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _publish(sales: DataFrame, lookups: Lookups, publisher: Publisher) -> dict[str, Any]:
-    write_sales_snapshot(sales, publisher.root, publisher.period)
     try:
-        reports = run_monthly_reports(sales, lookups, publisher)
+        reports = snapshot_and_report(sales, lookups, publisher)
     except UnmatchedProductsError as blocked:
         return {"status": "blocked", "unmatched_count": blocked.count}
     rows = dict(reports.row_counts().collect())

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,17 +136,27 @@ def run_monthly_reports(sales: DataFrame, lookups: Lookups, publisher: Publisher
     The lines are read twice: once into small totals for the gate and both mixes, and once into
     checks for the other three reports. Only the second shuffles more than a menu's worth of rows.
     """
+    spark = sales.sparkSession
     totals = checkpointed(mix_totals(sales, lookups))
     require_mapped_products(unmatched_products(totals), publisher.root, publisher.period)
-    checks = staged(rollup_checks(sales, lookups))
-    reports = [
-        lambda: publisher.product_mix(totals),
-        lambda: publisher.store_mix(totals),
-        lambda: publisher.store_summary(checks),
-        lambda: publisher.visitor_summary(checks),
-        lambda: publisher.hourly_visitors(checks),
-    ]
-    return MonthlyReports(*run_together(sales.sparkSession, reports))
+
+    def from_checks() -> list[DataFrame]:
+        checks = staged(rollup_checks(sales, lookups))
+        reports = (publisher.store_summary, publisher.visitor_summary, publisher.hourly_visitors)
+        return run_together(spark, [partial(report, checks) for report in reports])
+
+    mixes = [partial(report, totals) for report in (publisher.product_mix, publisher.store_mix)]
+    *mix_reports, check_reports = run_together(spark, [*mixes, from_checks])
+    return MonthlyReports(*mix_reports, *check_reports)
+
+
+def snapshot_and_report(
+    extract: DataFrame, lookups: Lookups, publisher: Publisher
+) -> MonthlyReports:
+    """Save a staged extract as the period's snapshot while its reports are made, or blocked."""
+    snapshot = partial(write_sales_snapshot, extract, publisher.root, publisher.period)
+    reports = partial(run_monthly_reports, extract, lookups, publisher)
+    return run_together(extract.sparkSession, [snapshot, reports])[-1]
 
 
 def run_from_databases(
@@ -161,9 +171,8 @@ def run_from_databases(
 ) -> MonthlyReports:
     """The job in database mode. The sources are read once; the extract is kept as a snapshot."""
     period = Period(year, month)
-    sales = staged(extract_sales(read_pos_tables(spark, *sources), period))
-    write_sales_snapshot(sales, root, period)
-    return run_monthly_reports(sales, lookups, Publisher(root, period, fmt, corrected))
+    extract = staged(extract_sales(read_pos_tables(spark, *sources), period))
+    return snapshot_and_report(extract, lookups, Publisher(root, period, fmt, corrected))
 
 
 def run_from_files(

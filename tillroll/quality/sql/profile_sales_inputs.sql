@@ -1,19 +1,12 @@
-WITH texts AS (
-    SELECT 'sales_export' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM sales_export)
-    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'order_lines', * FROM (SELECT COLUMNS(*)::VARCHAR FROM order_lines)
-    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'order_headers', * FROM (SELECT COLUMNS(*)::VARCHAR FROM order_headers)
-    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))),
-cells AS (
-    SELECT *, CASE WHEN column_name NOT IN ('quantity', 'extended_price', 'amount_due', 'sub_total')
-                       THEN text
-                   WHEN text IN ('nan', '-nan') THEN NULL
-                   WHEN text = '-0.0' THEN '0.0'
-                   ELSE text END AS cell
-    FROM texts)
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS missing_count,
-       count(DISTINCT cell) AS distinct_count
-FROM cells GROUP BY ALL
+WITH export AS (
+    SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+    FROM (SELECT * REPLACE (if(isnan(quantity), NULL, quantity) AS quantity) FROM sales_export)),
+lines AS (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM order_lines),
+headers AS (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM order_headers),
+profiles (table_name, column_name, counts) AS (
+    SELECT 'sales_export', * FROM export UNPIVOT (counts FOR name IN (COLUMNS(*)))
+    UNION ALL SELECT 'order_lines', * FROM lines UNPIVOT (counts FOR name IN (COLUMNS(*)))
+    UNION ALL SELECT 'order_headers', * FROM headers UNPIVOT (counts FOR name IN (COLUMNS(*))))
+SELECT table_name, column_name, counts[1] AS row_count, counts[1] - counts[2] AS missing_count,
+       counts[3] AS distinct_count
+FROM profiles

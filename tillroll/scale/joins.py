@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# The session setting that holds the most bytes on disk that count as small.
+SMALL_BYTES_SETTING = "spark.tillroll.smallTableBytes"
+DEFAULT_SMALL_BYTES = 16 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a join side for broadcast if the files behind it show that it is small.
+def is_small(df: DataFrame) -> bool:
+    """Whether the files behind ``df`` show that it is small. An unknown size is not small.
 
-    A side that is larger, or of unknown size, is returned as it is. The join then shuffles, and
-    adaptive execution splits its hot keys. Pass a derived table through ``staged`` first, so that
-    its own size is checked instead of the size of its inputs.
+    Pass a derived table through ``staged`` first, so that its own size is what gets checked.
     """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.hint("broadcast") if size <= limit_bytes else df
+    limit = int(df.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if it is small.
+
+    Otherwise it is returned as it is: the join shuffles, and adaptive execution splits hot keys.
+    """
+    return df.hint("broadcast") if is_small(df) else df
