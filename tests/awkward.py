@@ -112,16 +112,14 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     lines, headers, changes = _orders(chance)
     branches = [(n, db, STORES[-n - len(db)]) for n in (1, 2, 3, 3, 7) for db in ("a", "b/'")]
+    text = [(name, n, line) for name, file in CSV_FILES.items() for n, line in enumerate(file, 1)]
     return LOOKUPS | {
         "order_lines": dirty(lines, never_null=(1,)),
         "order_headers": dirty(headers, never_null=(1,)),
         "header_changes": dirty(changes, never_null=(0, 1, 2, 3)),
         "branches": [*branches, (None, "a", "Alpha"), (4, "a", None)],
         "sales_export": dirty(_sales(chance)),
-        "sales_csv": [
-            *((name, n, text) for name, rows in CSV_FILES.items() for n, text in enumerate(rows, 1)),
-            ("headless.csv", 2, "Alpha,2023-06-01,12,1,Alacarte,Burger,1,10"),
-        ],
+        "sales_csv": [*text, ("headless.csv", 2, "Alpha,2023-06-01,12,1,Alacarte,Burger,1,10")],
     }
 
 
@@ -150,12 +148,14 @@ def _orders(chance: random.Random) -> tuple[list[tuple], list[tuple], list[tuple
     for number in range(300):
         key, database = chance.randrange(-300, 900) * 100_003, chance.choice(["a", "b/'"])
         opened = datetime.fromisoformat(chance.choice(MOMENTS))
-        branch, menu = chance.choice([1, 1, 1, 2, 3, 4, 7, 99]), SOLD if opened.month == 3 else LISTED
+        branch = chance.choice([1, 1, 1, 2, 3, 4, 7, 99])
+        menu = SOLD if opened.month == 3 else LISTED
         if chance.random() < 0.95:
             headers.append((key, database, *header(opened)))
         for item in chance.choices(menu, k=chance.choice([0, 1, 2, 4, 9])):
             rung = opened + timedelta(seconds=chance.choice(LINE_DELAYS))
-            quantity, price = chance.choice([*QUANTITIES, 6]), chance.choice([10, 4.45, 13.35, 0, -5])
+            quantity = chance.choice([*QUANTITIES, 6])
+            price = chance.choice([10, 4.45, 13.35, 0, -5])
             deleted = chance.choice([0] * 8 + [1, -1])
             lines.append((key, database, branch, rung, item, quantity, price, deleted))
         for change in range(chance.choice([0, 0, 0, 1, 3])):

@@ -221,13 +221,22 @@ STORE_SUMMARY = (
     Echo,4,0,4
     """,
     """
-    store,alacarte_visitors,package_visitors,total_visitors,alacarte_checks,package_checks,total_checks
-    Alpha,4,1,5,2,1,3
-    Beta,0,11,11,0,2,2
-    Gamma,0,0,0,1,0,1
-    Delta,3,0,3,1,0,1
-    Zeta,0,0,0,0,0,
-    Echo,4,0,4,1,0,1
+    store,alacarte_visitors,package_visitors,total_visitors
+    Alpha,4,1,5
+    Beta,0,11,11
+    Gamma,0,0,0
+    Delta,3,0,3
+    Zeta,0,0,0
+    Echo,4,0,4
+    """,
+    """
+    store,alacarte_checks,package_checks,total_checks
+    Alpha,2,1,3
+    Beta,0,2,2
+    Gamma,1,0,1
+    Delta,1,0,1
+    Zeta,0,0,
+    Echo,1,0,1
     """,
     """
     store,alacarte_visitors_per_check,package_visitors_per_check,total_visitors_per_check

@@ -30,7 +30,8 @@ def test_nearest_spelling(spark, inputs):
     def mistyped(name: str) -> str:
         for _ in range(chance.randrange(6)):
             place = chance.randrange(len(name) + 1)
-            name = name[:place] + chance.choice(["", *letters]) + name[place + chance.randrange(2) :]
+            typed, skipped = chance.choice(["", *letters]), chance.randrange(2)
+            name = name[:place] + typed + name[place + skipped :]
         return name
 
     listed = ["".join(chance.choices(letters, k=length)) for length in [*range(2, 20)] * 3 + [300]]

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.functions import expr
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, assert_table, frame, run_sql, tuples
 from tillroll.crosscheck import sql_for
@@ -46,8 +46,8 @@ def results(spark, medium_dir) -> dict[str, pd.DataFrame]:
     return dict(zip(names, tables, strict=True))
 
 
-def squared_error(estimate: pd.Series, truth: pd.Series) -> float:
-    return ((estimate - truth) ** 2).sum()
+def error_ratio(truth: pd.Series, model: pd.Series, baseline: pd.Series) -> float:
+    return ((model - truth) ** 2).sum() / ((baseline - truth) ** 2).sum()
 
 
 def test_visitor_forecast_beats_the_four_week_mean(results, medium_dir):
@@ -61,8 +61,7 @@ def test_visitor_forecast_beats_the_four_week_mean(results, medium_dir):
         assert actual == daily.get((store, day), 0)
         assert baseline == sum(daily.get((store, same_day), 0) for same_day in earlier) / 4
         assert forecast >= 0
-    truth = found.actual_visitors
-    assert squared_error(found.forecast_visitors, truth) < squared_error(found.baseline_visitors, truth)
+    assert error_ratio(found.actual_visitors, found.forecast_visitors, found.baseline_visitors) < 1
 
 
 def test_demand_forecast_beats_the_four_week_mean(results, medium_dir):
@@ -77,8 +76,7 @@ def test_demand_forecast_beats_the_four_week_mean(results, medium_dir):
     assert found.actual_quantity.to_dict() == expected.actual.to_dict()
     assert found.baseline_quantity.to_dict() == (expected.usual / 4).to_dict()
     assert found.forecast_quantity.min() >= 0
-    truth = found.actual_quantity
-    assert squared_error(found.forecast_quantity, truth) < squared_error(found.baseline_quantity, truth)
+    assert error_ratio(found.actual_quantity, found.forecast_quantity, found.baseline_quantity) < 1
 
 
 def test_dessert_scores_beat_the_base_rate(results, medium_dir):
@@ -87,8 +85,7 @@ def test_dessert_scores_beat_the_base_rate(results, medium_dir):
     is_test = checks.business_date > checks.business_date.max() - timedelta(14)
     assert sorted(found.check_id) == sorted(checks.check_id[is_test])
     assert found.base_rate.unique() == pytest.approx([(checks.dessert[~is_test] > 0).mean()])
-    truth = found.has_dessert
-    assert squared_error(found.probability, truth) < 0.85 * squared_error(found.base_rate, truth)
+    assert error_ratio(found.has_dessert, found.probability, found.base_rate) < 0.85
 
 
 def test_held_out_outcomes_never_reach_a_model(spark, results, medium_dir, tmp_path):
@@ -123,7 +120,7 @@ def test_order_type_guesses_rank_packages_first(results, medium_dir):
     undefined = fetch(medium_dir, "rollup_checks").query("order_type == 'Undefined'")
     assert set(undefined.check_id) <= set(found.check_id)
     assert ((found.package_probability >= 0.5) == (found.predicted_type == "Package")).all()
-    chances = {name: rows.to_numpy() for name, rows in found.groupby("order_type").package_probability}
+    chances = {name: list(rows) for name, rows in found.groupby("order_type").package_probability}
     assert np.greater.outer(chances["Package"], chances["Alacarte"]).mean() > 0.9
 
 
@@ -181,13 +178,14 @@ def test_types_of_products_taken_off_the_list_are_recovered(spark, small_dir):
     menu = Inputs(spark, small_dir).table("product_map")
     truth = fetch(small_dir, "active_products").dropna().sort_values("ordinal")[::5]
     names = frame(spark, [(name,) for name in truth["product"]], "product STRING")
-    rest = menu.join(names.selectExpr("lower(product) AS gone"), expr("lower(product) = gone"), "anti")
+    rest = menu.where(~F.lower("product").isin(list(truth["product"].str.lower())))
     suggested = {name: kind for name, kind, _ in tuples(type_suggestions(names, rest))}
     assert (truth["product"].map(suggested) == truth.product_type).mean() > 0.85
 
 
 def test_every_name_gets_a_type(spark, inputs):
-    expected = [("", "Beverage"), ("Lentl", "Soup"), ("LENTL", "Soup"), ("x " * 3000 + "cake", "Dessert")]
+    long_name = "x " * 3000 + "cake"
+    expected = [("", "Beverage"), ("Lentl", "Soup"), ("LENTL", "Soup"), (long_name, "Dessert")]
     names = frame(spark, [(name,) for name, _ in expected], "product STRING")
     found = tuples(type_suggestions(names, inputs().lookups.product_map))
     assert_rows([row[:2] for row in found], expected)
@@ -200,7 +198,8 @@ def test_a_planted_promotion_is_found_and_measured(spark, inputs):
     lines, headers = [], []
     for day in range(35):
         opened, cut = datetime(2023, 6, 1, 12) + timedelta(day), 14 <= day < 21
-        burger, tea = {"burger": 8 if cut else 10, "Cola": 2}, {"Tea": 1 if day == 5 else 3 + day // 20}
+        burger = {"burger": 8 if cut else 10, "Cola": 2}
+        tea = {"Tea": 1 if day == 5 else 3 + day // 20}
         for basket in [burger] * (4 if cut else 2) + [{"Wrap": 9}] * (2 if cut else 4) + [tea] * 4:
             headers.append((len(headers), "a", opened, 1, 1, 1, 0))
             lines += [(headers[-1][0], "a", 1, opened, item, 1, p, 0) for item, p in basket.items()]

@@ -28,6 +28,9 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, tmp_path):
     assert_rows(table.read(), [(1,), (2,), (2,)])
     assert_rows(earlier_reader, [(1,), (2,)])
     assert len(list(tmp_path.glob("data/0000000002-*/shard=*"))) == 1
+    assert table.superseded_folders() == []
+    table.merge(frame(spark, [(1,)], "id INT"), DataFrame.union)
+    assert table.superseded_folders() == [str(*tmp_path.glob("data/0000000001-*"))]
 
 
 def test_a_bookkeeping_file_is_never_replaced(spark, tmp_path):

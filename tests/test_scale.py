@@ -1,7 +1,6 @@
 """The distributed building blocks against brute force, and the shape of the main plans."""
 
 import random
-from itertools import accumulate
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,8 +14,8 @@ from tillroll.functions.numbers import fraction_order, unit_cents
 from tillroll.operators.extract import extract_sales, join_order_lines
 from tillroll.operators.mix import product_mix
 from tillroll.period import Period
+from tillroll.scale import joins
 from tillroll.scale.graphs import connected_components, follow_links
-from tillroll.scale.joins import SMALL_BYTES_SETTING
 from tillroll.scale.running import exact_percentiles, with_running_totals
 from tillroll.scale.scratch import SHARED_FOLDER_SETTING, shared_folder, staged
 
@@ -35,9 +34,9 @@ def test_running_totals_carry_across_ranges(spark, settings, groups):
     rows = [(key, -n, value) for key, values in groups.items() for n, value in enumerate(values)]
     table = frame(spark, rows, "key STRING, place INT, value INT")
     expected = [
-        (key, -n, total, top, sum(values))
+        (key, -n, sum(values[: n + 1]), max(values[: n + 1]), sum(values))
         for key, values in groups.items()
-        for n, (total, top) in enumerate(zip(accumulate(values), accumulate(values, max), strict=True))
+        for n in range(len(values))
     ]
     with settings(MANY_TASKS):
         running = with_running_totals(
@@ -90,8 +89,9 @@ def test_half_cents_go_up_despite_binary_division(spark):
 def test_the_extract_pushes_its_filters_into_the_scans(inputs, settings):
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(extract_sales(inputs().pos, Period(2023, 6)))
-    for pushed in ("LessThanOrEqual(line_ts", "EqualTo(line_deleted,0)", "EqualTo(header_deleted,0)"):
-        assert pushed in plan
+    assert "LessThanOrEqual(line_ts" in plan
+    assert "EqualTo(line_deleted,0)" in plan
+    assert "EqualTo(header_deleted,0)" in plan
 
 
 def test_checks_and_mix_totals_take_one_pre_aggregated_shuffle(inputs, settings):
@@ -103,27 +103,35 @@ def test_checks_and_mix_totals_take_one_pre_aggregated_shuffle(inputs, settings)
 
 
 def test_lookups_over_the_size_limit_are_shuffled_with_the_same_result(inputs, settings):
-    with settings(NO_AUTOMATIC_BROADCAST | {SMALL_BYTES_SETTING: "1"}):
+    with settings(NO_AUTOMATIC_BROADCAST | {joins.SMALL_BYTES_SETTING: "1"}):
         report = product_mix(inputs().mix_totals)
         assert "Broadcast" not in physical_plan(report)
         assert "Coalesce" not in physical_plan(report)
         assert_table(report, example.PRODUCT_MIX[0])
 
 
-def test_a_huge_order_is_split_over_several_join_tasks(spark, inputs, settings):
-    ids = spark.range(0, 60_000, numPartitions=8)
-    hot_key = "IF(id % 3 = 0, 0, id) AS order_key"
-    lines = ids.selectExpr("'a' AS source_db", hot_key, "1L AS branch_id", "md5(string(id)) AS item")
+def test_a_huge_order_of_identical_lines_is_spread_over_the_join_tasks(spark, inputs, settings):
+    ids = spark.range(0, 300_000, numPartitions=48)
+    lines = ids.selectExpr("'a' AS source_db", "IF(id % 3 = 0, 0, id) AS order_key", "1 branch_id")
     headers = ids.selectExpr("'a' AS source_db", "id AS order_key")
-    small_thresholds = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(NO_AUTOMATIC_BROADCAST | small_thresholds):
+    with settings(NO_AUTOMATIC_BROADCAST | MANY_TASKS):
         joined = join_order_lines(lines, headers, inputs().pos.branches)
-        assert joined.toArrow().num_rows == 60_000
-        assert "SortMergeJoin(skew=true)" in physical_plan(joined)
+        task_rows = [rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(task_rows) == 300_000
+    assert max(task_rows) < 300_000 / 5
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_does_not_change_a_join(spark, settings, monkeypatch, how):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    keys = ["hot", "hot and unmatched", None] * 5 + ["rare", "rare and unmatched"]
+    rows = frame(spark, enumerate(keys), "id INT, key STRING")
+    matches = frame(spark, enumerate(["hot", "hot", "rare", None]), "match INT, key STRING")
+    with settings(NO_AUTOMATIC_BROADCAST):
+        salted = joins.join_spreading_hot_keys(rows, matches, ["key"], how)
+        assert "_salt" in physical_plan(salted)
+        assert_rows(salted, tuples(rows.join(matches, "key", how)))
 
 
 def test_the_audit_sample_is_thinned_before_its_shuffle(inputs):

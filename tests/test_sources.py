@@ -89,7 +89,8 @@ def test_lookups_can_be_kept_as_csv(spark, inputs, tmp_path):
 def test_a_faulty_schema_stops_the_landing_before_any_write(spark, inputs, tmp_path):
     folder = inputs().folder
     pq.write_table(pa.table({"branch_id": ["1"], "source_db": ["a"]}), f"{folder}/branches.parquet")
-    with pytest.raises(SchemaError, match="branch_id is string, not bigint; branch_name is missing"):
+    faults = "branch_id is string, not bigint; branch_name is missing"
+    with pytest.raises(SchemaError, match=faults):
         land_sources(spark, [ParquetSource(folder)], str(tmp_path))
     assert not list(tmp_path.iterdir())
 

@@ -1,7 +1,9 @@
 WITH pairs AS (
-    SELECT source_db, branch_id, date_trunc('month', order_ts - INTERVAL 6 HOUR)::DATE AS month_start,
+    SELECT source_db, branch_id,
+           date_trunc('month', order_ts - INTERVAL 6 HOUR)::DATE AS month_start,
            (line_deleted = 0 AND header_deleted = 0) IS TRUE AS live,
-           coalesce(extended_price, 0) AS price, coalesce(amount_due / nullif(sub_total, 0), 0) AS ratio
+           coalesce(extended_price, 0) AS price,
+           coalesce(amount_due / nullif(sub_total, 0), 0) AS ratio
     FROM order_lines JOIN order_headers USING (source_db, order_key) WHERE order_ts IS NOT NULL)
 SELECT source_db, branch_id, month_start, count(*) AS line_count,
        count(*) FILTER (NOT live) AS void_lines, sum(if(live, 0, price)) AS void_gross,

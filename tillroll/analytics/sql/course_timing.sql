@@ -1,7 +1,8 @@
 -- uses: active_aliases, active_products
 WITH lines AS (
     SELECT source_db, branch_id, order_key, product_type,
-           epoch(line_ts - min(line_ts) OVER (PARTITION BY source_db, branch_id, order_key)) AS delay
+           epoch(line_ts - min(line_ts) OVER (PARTITION BY source_db, branch_id, order_key))
+               AS delay
     FROM order_lines
     LEFT JOIN active_aliases a ON lower(a.old_name) = lower(item_text)
     LEFT JOIN active_products p ON lower(p.product) = lower(coalesce(a.new_name, item_text))

@@ -1,6 +1,7 @@
 -- uses: checks
 WITH calendar AS (
-    SELECT store, unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY))::DATE
+    SELECT store,
+           unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY))::DATE
                AS business_date
     FROM checks GROUP BY store),
 days AS (

@@ -1,4 +1,4 @@
-"""Small bookkeeping files on any file system that Spark can reach. Nothing here deletes."""
+"""Small bookkeeping files on any file system that Spark can reach."""
 
 import json
 import uuid
@@ -19,6 +19,10 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._to_path(self.path))
 
+    def remove_when_spark_ends(self) -> None:
+        """For scratch folders that this run has just created under a name of its own."""
+        self._fs.deleteOnExit(self._to_path(self.path))
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
         path = self._to_path(self.path)

@@ -17,6 +17,7 @@ from tillroll.functions.columns import exprs, literals, named
 from tillroll.functions.dates import day_group
 from tillroll.models.holdout import Holdout
 from tillroll.scale.scratch import checkpointed, staged
+from tillroll.schemas import HEADING
 from tillroll.vocabulary import ALACARTE, CHANNELS, PACKAGE, PRODUCT_TYPES, UNDEFINED
 
 TEST_DAYS = 14
@@ -30,6 +31,8 @@ FEATURE_SLOTS = 2**14
 PRIOR_STRENGTH = 10
 MAX_ITERATIONS = 30
 
+_USED_COLUMNS = ("check_id", *HEADING, *PRODUCT_TYPES)
+
 
 def _with_probability(
     training: DataFrame, label: str, scored: DataFrame, types: Sequence[str]
@@ -74,17 +77,17 @@ def _with_probability(
 
 def dessert_scores(checks: DataFrame) -> DataFrame:
     """The chance of a dessert on each recent Alacarte check, judged without its dessert lines."""
-    dine_in = staged(checks.where(f"order_type = '{ALACARTE}'").drop("sales", "ownership", "region"))
-    holdout = Holdout.latest(dine_in, TEST_DAYS)
+    checks = staged(checks.where(f"order_type = '{ALACARTE}'").select(*_USED_COLUMNS))
+    holdout = Holdout.latest(checks, TEST_DAYS)
+    training, tests = checks.where(holdout.is_training), checks.where(holdout.is_test)
     other_types = [name for name in PRODUCT_TYPES if name != "dessert"]
-    return _with_probability(
-        dine_in.where(holdout.is_training), "dessert > 0", dine_in.where(holdout.is_test), other_types
-    ).selectExpr("check_id", "dessert > 0 AS has_dessert", "base_rate", "probability")
+    scored = _with_probability(training, "dessert > 0", tests, other_types)
+    return scored.selectExpr("check_id", "dessert > 0 AS has_dessert", "base_rate", "probability")
 
 
 def order_type_guesses(checks: DataFrame) -> DataFrame:
     """The likely channel of every Undefined check and, as a test, of the recent labelled ones."""
-    checks = staged(checks.drop("sales", "ownership", "region"))
+    checks = staged(checks.select(*_USED_COLUMNS))
     holdout = Holdout.latest(checks, TEST_DAYS)
     labelled = f"order_type IN ({literals(CHANNELS.values())})"
     return _with_probability(

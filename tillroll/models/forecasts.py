@@ -1,4 +1,4 @@
-"""Forecasts of visitors and of product demand, each beside a four-week mean to judge it by.
+"""Forecasts of visitors and of product demand, each beside a four-week mean for comparison.
 
 A single store's or product's recent figures are noisy. Both models therefore take only the level
 from the store, and the pattern over weekdays or over the menu mostly from the whole chain.
@@ -80,7 +80,9 @@ def _store_levels(history: DataFrame, holdout: Holdout, pattern: str) -> DataFra
 
 def visitor_forecast(checks: DataFrame, days: int = 14) -> DataFrame:
     """Each known store's visitors on the last ``days`` dates: actual, baseline and forecast."""
-    daily = checkpointed(checks.groupBy("store", "business_date").agg(*named(amount="sum(visitors)")))
+    daily = checkpointed(
+        checks.groupBy("store", "business_date").agg(*named(amount="sum(visitors)"))
+    )
     holdout = Holdout.latest(daily, days)
     history = daily.where(holdout.is_training)
     pattern = _weekday_pattern(history)

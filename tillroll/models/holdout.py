@@ -1,4 +1,4 @@
-"""Setting the latest dates aside, so that a model is judged on days that it has not seen."""
+"""Setting the latest dates aside, so that a model is tested on days that it has not seen."""
 
 from dataclasses import dataclass
 from datetime import date, timedelta

@@ -65,9 +65,9 @@ def gap_estimates(sales: DataFrame) -> DataFrame:
 def _with_factors(stores: DataFrame, date_factors: np.ndarray) -> DataFrame:
     """Add the factors of each store's days, and the store factor that then meets its total."""
     calendar = F.from_json(F.lit(str(date_factors.tolist())), "ARRAY<DOUBLE>")
-    return stores.withColumn("date_factors", F.transform("days", lambda day: calendar[day])).selectExpr(
-        "*", "checks / aggregate(date_factors, 0D, (total, factor) -> total + factor) AS store_factor"
-    )
+    dated = stores.withColumn("date_factors", F.transform("days", lambda day: calendar[day]))
+    factor_sum = "aggregate(date_factors, 0D, (total, factor) -> total + factor)"
+    return dated.withColumns(exprs(store_factor=f"checks / {factor_sum}"))
 
 
 def _fit_date_factors(stores: DataFrame, date_totals: np.ndarray) -> np.ndarray:

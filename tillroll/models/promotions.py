@@ -83,7 +83,8 @@ def find_promotions(lines: DataFrame, lookups: Lookups) -> DataFrame:
 
 def _companions(sold: DataFrame, groups: DataFrame) -> DataFrame:
     both_ways = """stack(2, product_a, product_b, confidence_a_to_b,
-                            product_b, product_a, confidence_b_to_a) AS (product, companion, confidence)"""
+                            product_b, product_a, confidence_b_to_a)
+                   AS (product, companion, confidence)"""
     return (
         pair_affinity(held_products(sold.groupBy("check_id", "product").agg(*sums("quantity"))))
         .where(f"lift >= {COMPANION_LIFT}")

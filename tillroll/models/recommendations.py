@@ -7,13 +7,13 @@ from tillroll.baskets.counting import FrequentBaskets
 from tillroll.functions.columns import exprs, named
 from tillroll.functions.numbers import ratio
 from tillroll.models.holdout import Holdout
-from tillroll.scale.joins import broadcast_if_small
+from tillroll.scale.joins import broadcast_if_small, join_spreading_hot_keys
 from tillroll.scale.running import with_running_totals
 from tillroll.scale.scratch import staged
 
 TEST_DAYS = 14
 
-# One product leads to another if it raises its chance by this much, and by this many standard errors.
+# One product boosts another if it raises its chance by at least this, and clearly beyond noise.
 MIN_BOOST = 0.02
 MIN_STANDARD_ERRORS = 3
 
@@ -28,10 +28,10 @@ def _popularity(training: DataFrame, check_count: int) -> DataFrame:
 
 
 def _boosts(frequent: FrequentBaskets) -> DataFrame:
-    both_ways = "stack(2, products[0], products[1], products[1], products[0]) AS (product, candidate)"
+    both_ways = "stack(2, products[0], products[1], products[1], products[0])"
     return staged(
         frequent.extensions()
-        .selectExpr(both_ways, "check_count")
+        .selectExpr(f"{both_ways} AS (product, candidate)", "check_count")
         .join(frequent.product_counts.toDF("product", "product_checks"), "product")
         .join(frequent.product_counts.toDF("candidate", "candidate_checks"), "candidate")
         .withColumns(exprs(share=ratio("candidate_checks", str(frequent.check_count))))
@@ -52,12 +52,10 @@ def recommend(training: DataFrame, open_checks: DataFrame, count: int = 5) -> Da
     """
     frequent = FrequentBaskets.of(training, min_checks=3, one_in=5000)
     boosted = open_checks.join(broadcast_if_small(_boosts(frequent)), "product")
-    popular = (
-        open_checks.groupBy("check_id")
-        .count()
-        .selectExpr("check_id", f"explode(sequence(1L, count + {count:d})) AS place")
-        .join(broadcast_if_small(_popularity(training, frequent.check_count)), "place")
-    )
+    sizes = open_checks.groupBy("check_id").agg(*named(size="count(*)"))
+    places = sizes.selectExpr("check_id", f"explode(sequence(1L, size + {count:d})) AS place")
+    ranking = _popularity(training, frequent.check_count)
+    popular = join_spreading_hot_keys(places, ranking, ["place"])
     place = "row_number() OVER (PARTITION BY check_id ORDER BY score DESC, candidate)"
     return (
         boosted.selectExpr("check_id", "candidate", "share", "boost", "false AS on_check")
@@ -78,7 +76,7 @@ def hidden_product_trial(held: DataFrame, checks: DataFrame) -> DataFrame:
     dates = staged(checks.select("check_id", "business_date"))
     holdout = Holdout.latest(dates, TEST_DAYS)
     recent = dates.where(holdout.is_test).selectExpr("check_id", "true AS is_test")
-    held = staged(held.join(broadcast_if_small(recent), "check_id", "left"))
+    held = staged(held.join(recent, "check_id", "left"))
 
     position = "row_number() OVER (PARTITION BY check_id ORDER BY product) - 1"
     tests = staged(

@@ -37,17 +37,15 @@ def segment_checks(checks: DataFrame, segments: int = 6) -> DataFrame:
         return mixes.selectExpr("*", "0 AS segment")
 
     features = array_to_vector(F.col("mix"))
-    points = checkpointed(
-        distinct.repartition(distinct_count // MIXES_PER_TASK + 1, "mix").sortWithinPartitions("mix")
-    ).withColumn("features", features)
+    by_value = distinct.repartition(distinct_count // MIXES_PER_TASK + 1, "mix")
+    points = checkpointed(by_value.sortWithinPartitions("mix")).withColumn("features", features)
     kmeans = partial(
         KMeans, k=segments, weightCol="count", predictionCol="segment", initSteps=segments, tol=1e-3
     )
     fits = [partial(kmeans(seed=seed, maxIter=100).fit, points) for seed in SEEDS]
+    models = run_together(checks.sparkSession, fits)
     # Equal solutions differ in the last digits of their cost; the first seed then wins.
-    best = min(
-        run_together(checks.sparkSession, fits), key=lambda m: float(f"{m.summary.trainingCost:.9g}")
-    )
+    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
     return best.transform(mixes.withColumn("features", features)).drop("features")
 
 

@@ -10,7 +10,7 @@ from tillroll.analytics.prices import ITEM_DAY, day_prices, price_points
 from tillroll.functions.columns import exprs, named
 from tillroll.functions.dates import business_date
 from tillroll.functions.numbers import ratio_or_zero
-from tillroll.scale.joins import broadcast_if_small
+from tillroll.scale.joins import join_spreading_hot_keys
 from tillroll.scale.running import with_running_totals
 from tillroll.scale.scratch import staged
 from tillroll.schemas import ORDER_KEY
@@ -26,20 +26,15 @@ def order_losses(lines: DataFrame, headers: DataFrame, changes: DataFrame) -> Da
     """One row per order: its branch, its value as rung up, and the amount lost to each signal."""
     prices = staged(day_prices(price_points(lines)).drop("quantity"))
     is_live, price = "line_deleted <=> 0", "extended_price"
-    from_lines = (
-        lines.withColumns(exprs(business_date=business_date("line_ts")))
-        .join(broadcast_if_small(prices), [*ITEM_DAY], "left")
-        .select(
-            *ORDER_KEY,
-            "branch_id",
-            *named(
-                rung_up=f"greatest({price}, 0D)",
-                void=f"IF({is_live}, 0D, greatest({price}, 0D))",
-                refund=f"IF({is_live} AND quantity < 0, abs({price}), 0D)",
-                shortfall=f"IF({is_live} AND quantity > 0, quantity * list_cents / 100 - {price}, 0D)",
-            ),
-        )
+    amounts = named(
+        rung_up=f"greatest({price}, 0D)",
+        void=f"IF({is_live}, 0D, greatest({price}, 0D))",
+        refund=f"IF({is_live} AND quantity < 0, abs({price}), 0D)",
+        shortfall=f"IF({is_live} AND quantity > 0, quantity * list_cents / 100 - {price}, 0D)",
     )
+    dated = lines.withColumns(exprs(business_date=business_date("line_ts")))
+    priced = join_spreading_hot_keys(dated, prices, ITEM_DAY, "left")
+    from_lines = priced.select(*ORDER_KEY, "branch_id", *amounts)
     from_changes = changes.distinct().selectExpr(
         *ORDER_KEY, "changed_ts", "change_id", "IF(header_deleted <=> 0, amount_due, 0D) AS new_due"
     )

@@ -10,7 +10,7 @@ from tillroll.functions.dates import business_date, month_start
 from tillroll.functions.numbers import paid_share
 from tillroll.operators.sales import filter_business_month
 from tillroll.period import Period
-from tillroll.scale.joins import broadcast_if_small
+from tillroll.scale.joins import broadcast_if_small, join_spreading_hot_keys
 from tillroll.schemas import BRANCH_KEY, ORDER_KEY, SALES_COLUMNS
 from tillroll.sources.pos import LANDING_DATE, PosTables
 from tillroll.vocabulary import CUTOFF_HOUR, ORDER_TYPE_CODES, UNDEFINED
@@ -46,12 +46,10 @@ def drop_deleted(lines: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataF
 def join_order_lines(lines: DataFrame, headers: DataFrame, branches: DataFrame) -> DataFrame:
     """Match each line to its order's headers and its own branch, within one database.
 
-    Orphans are dropped and repeated headers or branches repeat the line. Neither side of the
-    header join is aggregated, which lets adaptive execution split a huge order over many tasks.
+    Orphans are dropped and repeated headers or branches repeat the line.
     """
-    return lines.join(headers.drop(LANDING_DATE), list(ORDER_KEY)).join(
-        broadcast_if_small(branches), list(BRANCH_KEY)
-    )
+    with_headers = join_spreading_hot_keys(lines, headers.drop(LANDING_DATE), ORDER_KEY)
+    return with_headers.join(broadcast_if_small(branches), [*BRANCH_KEY])
 
 
 def with_business_time(headers: DataFrame, cutoff_hour: int = CUTOFF_HOUR) -> DataFrame:
@@ -96,8 +94,9 @@ def extract_sales(pos: PosTables, period: Period) -> DataFrame:
     The line's time decides the window and the header's time the business date. Only the month of
     that date is tested, so that a till whose clock is a year out does not lose its sales.
     """
-    in_window = pos._replace(order_lines=filter_extract_window(pos.order_lines, period))
-    return filter_business_month(net_sales_lines(in_window), period, any_year=True).drop("line_ts")
+    lines = filter_extract_window(pos.order_lines, period)
+    headers = filter_business_month(with_business_time(pos.order_headers), period, any_year=True)
+    return net_sales_lines(PosTables(lines, headers, pos.branches)).drop("line_ts")
 
 
 def extract_all_periods(pos: PosTables) -> DataFrame:

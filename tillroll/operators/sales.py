@@ -42,7 +42,7 @@ def union_sales(*feeds: DataFrame) -> DataFrame:
 
 
 def filter_business_month(sales: DataFrame, period: Period, any_year: bool = False) -> DataFrame:
-    """Keep the lines whose business date is in the period, or with ``any_year`` just in its month."""
+    """Keep the rows with a business date in the period, or with ``any_year`` in its month."""
     if any_year:
         return sales.where(f"month(business_date) = {period.month}")
     return sales.where(in_period("business_date", period))

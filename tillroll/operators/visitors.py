@@ -66,7 +66,7 @@ def visitor_summary(checks: DataFrame, corrected: bool = False) -> DataFrame:
 
 
 def attach_rate(checks: DataFrame, base: str = "soup", attached: str = "beverage") -> DataFrame:
-    """For each exact number of visitors, the share of checks with ``base`` that have ``attached``."""
+    """By exact number of visitors, the share of checks with ``base`` that have ``attached``."""
     counts = {
         "check_count": "count(*)",
         f"{base}_checks": f"count_if({base} > 0)",

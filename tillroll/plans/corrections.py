@@ -6,7 +6,7 @@ from tillroll.functions.columns import exprs, named
 from tillroll.operators.checks import rollup_checks
 from tillroll.operators.extract import extract_sales
 from tillroll.plans.monthly import Publisher
-from tillroll.scale.joins import broadcast_if_small
+from tillroll.scale.joins import join_spreading_hot_keys
 from tillroll.scale.scratch import checkpointed, staged
 from tillroll.schemas import ORDER_KEY, TABLES
 from tillroll.sinks.layouts import STORE_SUMMARY
@@ -42,9 +42,8 @@ def apply_header_changes(headers: DataFrame, changes: DataFrame) -> DataFrame:
         .where("place = 1")
         .drop("place")
     )
-    changed_orders = broadcast_if_small(winners.select(*ORDER_KEY))
-    untouched = headers.where("change_id IS NULL").join(changed_orders, [*ORDER_KEY], "left_anti")
-    return winners.unionByName(untouched)
+    originals, changed = headers.where("change_id IS NULL"), winners.select(*ORDER_KEY)
+    return winners.unionByName(join_spreading_hot_keys(originals, changed, ORDER_KEY, "anti"))
 
 
 class HeaderStore:

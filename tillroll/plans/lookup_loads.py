@@ -15,13 +15,14 @@ def publish_lookups(lookups: Lookups, root: str) -> DataFrame:
     """Write the rows in force and set the unusable ones aside; return the grade of every row.
 
     ``<root>/active_lookups`` is itself a valid lookup folder. ``<root>/rejected_lookup_rows`` lists
-    the rows without a name and the aliases without a target.
+    the rows without a name and the aliases without a target. Each edition needs its own ``root``,
+    so that a report can always be rerun with the lookups it was made from.
     """
     graded = checkpointed(grade_lookup_rows(lookups))
     tables = {f"{root}/rejected_lookup_rows": graded.where("status IN ('no_key', 'no_target')")}
     for name, lookup in lookups._asdict().items():
         active = graded.where(f"lookup = '{name}' AND status = 'active'")
         tables[table_path(f"{root}/active_lookups", name)] = lookup.join(active, "ordinal", "semi")
-    writes = [partial(rows.write.parquet, path, "overwrite") for path, rows in tables.items()]
+    writes = [partial(rows.write.parquet, path) for path, rows in tables.items()]
     run_together(graded.sparkSession, writes)
     return graded

@@ -169,7 +169,7 @@ def run_from_databases(
     fmt: str = "parquet",
     corrected: bool = False,
 ) -> MonthlyReports:
-    """The job in database mode. The sources are read once; the extract is kept as a snapshot."""
+    """The job in database mode. The month is extracted once, and kept as a snapshot."""
     period = Period(year, month)
     extract = staged(extract_sales(read_pos_tables(spark, *sources), period))
     return snapshot_and_report(extract, lookups, Publisher(root, period, fmt, corrected))

@@ -1,10 +1,11 @@
 """A table of order totals that each load of lines brings up to date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.functions.columns import exprs, named, sums
+from tillroll.functions.dates import month_label
 from tillroll.operators.extract import live_lines
-from tillroll.period import Period
+from tillroll.scale.scratch import staged
 from tillroll.schemas import ORDER_KEY
 from tillroll.sinks.merge_table import MergeTable, id_block
 
@@ -20,29 +21,34 @@ class OrderTotals:
 
     def add_load(self, name: str, lines: DataFrame) -> None:
         """Merge the live lines of one load: update known orders and insert new ones."""
-        totals = named(
-            line_count="count(*)",
-            quantity="coalesce(sum(quantity), 0D)",
-            gross="coalesce(sum(extended_price), 0D)",
-            first_line_ts="min(line_ts)",
-            last_line_ts="max(line_ts)",
-            load_count="1",
-        )
-        load = live_lines(lines, "order_key", "line_ts").groupBy(*ORDER_KEY).agg(*totals)
-        self._table.merge(load, _add_up, feed=name)
+        self._table.merge(_totals_of(lines), _add_up, feed=name)
 
     def add_monthly_loads(self, lines: DataFrame) -> None:
-        """Merge closed months of lines, each calendar month as one load."""
-        months = live_lines(lines, "line_ts").selectExpr("year(line_ts)", "month(line_ts)")
-        for period in sorted(Period(*month) for month in months.distinct().collect()):
-            start, end = (f"TIMESTAMP_NTZ '{p.first_day}'" for p in (period, period.next))
-            self.add_load(str(period), lines.where(f"line_ts >= {start} AND line_ts < {end}"))
+        """Merge closed months of lines, each calendar month as a load named like ``2023-06``.
+
+        The lines are read once, however many months they span.
+        """
+        loads = staged(_totals_of(lines, *named(month=month_label("line_ts"))), "month")
+        for (month,) in sorted(loads.select("month").distinct().collect()):
+            self._table.merge(loads.where(loads.month == month).drop("month"), _add_up, feed=month)
 
     def totals(self) -> DataFrame:
         """The current table. Gross is rounded only here, so rounding never adds up over loads."""
         return self._table.read().withColumns(exprs(gross="round(gross, 2)"))
 
 
+def _totals_of(lines: DataFrame, *load_keys: Column) -> DataFrame:
+    totals = named(
+        line_count="count(*)",
+        quantity="coalesce(sum(quantity), 0D)",
+        gross="coalesce(sum(extended_price), 0D)",
+        first_line_ts="min(line_ts)",
+        last_line_ts="max(line_ts)",
+        load_count="1",
+    )
+    return live_lines(lines, "order_key", "line_ts").groupBy(*load_keys, *ORDER_KEY).agg(*totals)
+
+
 def _add_up(stored: DataFrame, load: DataFrame) -> DataFrame:
     return (
         stored.unionByName(load)

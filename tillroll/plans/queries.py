@@ -161,7 +161,7 @@ def check_baskets(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store each check's basket as a map, and return the stored baskets one product to a row."""
     nested = nest_baskets(decimals_as_doubles(Inputs(spark, data_dir).baskets))
     path = f"{output_folder(spark, output)}/check_baskets"
-    nested.write.parquet(path, mode="overwrite")
+    nested.write.parquet(path)
     return flatten_baskets(spark.read.schema(nested.schema).parquet(path))
 
 

@@ -1,6 +1,7 @@
 -- uses: period_extracts, active_aliases, active_products, active_stores
 WITH lines AS (
-    SELECT l.* REPLACE (coalesce(a.new_name, l.product) AS product), p.ordinal IS NOT NULL AS matched,
+    SELECT l.* REPLACE (coalesce(a.new_name, l.product) AS product),
+           p.ordinal IS NOT NULL AS matched,
            product_type || category || product_group || detail || ownership IS NOT NULL AS in_mix
     FROM period_extracts l
     LEFT JOIN active_aliases a ON lower(a.old_name) = lower(l.product)
@@ -17,7 +18,8 @@ headings AS (
         PARTITION BY month_start, check_id ORDER BY store, order_type, business_date, hour) = 1),
 check_rows AS (
     SELECT month_start, count(DISTINCT store) AS stores,
-           count(DISTINCT (day_group, order_type, hour)) + count(DISTINCT (day_group, hour)) AS hours
+           count(DISTINCT (day_group, order_type, hour))
+               + count(DISTINCT (day_group, hour)) AS hours
     FROM headings GROUP BY ALL),
 totals AS (
     SELECT month_start, count(*) AS line_count, coalesce(sum(sales), 0) AS sales

@@ -6,7 +6,7 @@ from tillroll.functions.columns import named
 from tillroll.functions.dates import business_date
 from tillroll.operators.extract import in_extract_window, live_lines
 from tillroll.period import Period
-from tillroll.scale.joins import broadcast_if_small
+from tillroll.scale.joins import broadcast_if_small, join_spreading_hot_keys
 from tillroll.scale.running import with_running_totals
 from tillroll.scale.scratch import staged
 from tillroll.schemas import BRANCH_KEY, ORDER_KEY
@@ -96,9 +96,10 @@ def match_reversals(lines: DataFrame) -> DataFrame:
     details = [*ORDER_KEY, "branch_id", "item_text", "line_ts", "quantity", "extended_price"]
     lines = live_lines(lines, "order_key", "item_text", "line_ts")
     reversals = staged(lines.where("quantity < 0").select(*details))
-    reversed_items = broadcast_if_small(staged(reversals.select(*item).distinct()))
+    reversed_items = staged(reversals.select(*item).distinct())
+    timed = lines.select(*item, "line_ts", "quantity")
     moments = (
-        lines.join(reversed_items, item, "left_semi")
+        join_spreading_hot_keys(timed, reversed_items, item, "semi")
         .groupBy(*item, "line_ts")
         .agg(*named(sold="sum(IF(quantity > 0, quantity, 0D))"))
     )
@@ -109,4 +110,5 @@ def match_reversals(lines: DataFrame) -> DataFrame:
         totals={"sold_quantity": "sold"},
         maxima={"sale_ts": "IF(sold > 0, line_ts, NULL)"},
     )
-    return reversals.join(timeline, [*item, "line_ts"]).select(*details, "sale_ts", "sold_quantity")
+    matched = join_spreading_hot_keys(reversals, timeline, [*item, "line_ts"])
+    return matched.select(*details, "sale_ts", "sold_quantity")

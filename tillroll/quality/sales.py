@@ -10,7 +10,7 @@ from tillroll.functions.columns import all_present, exprs, literal, literals, na
 from tillroll.operators.checks import LEAST_HEADING
 from tillroll.operators.enrich import apply_product_aliases, enrich_sales
 from tillroll.operators.sales import consolidate_sales, reportable_lines, sum_sales
-from tillroll.scale.joins import broadcast_if_small
+from tillroll.scale.joins import join_spreading_hot_keys
 from tillroll.scale.scratch import staged
 from tillroll.schemas import HEADING, TAXONOMY
 from tillroll.sources.lookups import Lookups
@@ -44,13 +44,15 @@ def double_postings(sales: DataFrame, lookups: Lookups, min_products: int = 3) -
         for salt in (1, 2)
     }
     basket = {"product_count": "count(*)", "sales": "sum(sales)", **fingerprints}
+    lines = reportable_lines(sales)
     checks = staged(
-        apply_product_aliases(reportable_lines(sales), lookups.alias_map)
+        apply_product_aliases(lines, lookups.alias_map)
         .groupBy("check_id", "product")
-        .agg(*named(heading=LEAST_HEADING), *sums("quantity", "sales"))
+        .agg(*sums("quantity", "sales"))
         .groupBy("check_id")
-        .agg(*named(heading="min(heading)", **basket))
+        .agg(*named(**basket))
         .where(f"product_count >= {min_products:d}")
+        .join(lines.groupBy("check_id").agg(*named(heading=LEAST_HEADING)), "check_id")
         .select("check_id", "heading.*", *basket)
     )
     originals = staged(
@@ -59,7 +61,7 @@ def double_postings(sales: DataFrame, lookups: Lookups, min_products: int = 3) -
         .where("postings > 1")
     )
     return (
-        checks.join(broadcast_if_small(originals), [*HEADING, *basket])
+        join_spreading_hot_keys(checks, originals, [*HEADING, *basket])
         .where("check_id > original_check_id")
         .select("check_id", "original_check_id", "store", "business_date", "product_count", "sales")
     )

@@ -1,5 +1,6 @@
 WITH h AS (
-    SELECT source_db, order_key, count(*) AS n, min(sub_total) AS stated, min(header_deleted) AS flag
+    SELECT source_db, order_key, count(*) AS n, min(sub_total) AS stated,
+           min(header_deleted) AS flag
     FROM order_headers WHERE order_key IS NOT NULL GROUP BY ALL),
 l AS (
     SELECT source_db, order_key, count(*) AS n, round(sum(extended_price), 2) AS total

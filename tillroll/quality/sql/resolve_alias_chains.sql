@@ -9,7 +9,8 @@ ends AS (
     SELECT ordinal, old_name, arg_max(name, hops) AS name, max(hops) AS walked,
            walked > (SELECT count(*) FROM active_aliases) AS loops
     FROM walk GROUP BY ordinal, old_name)
-SELECT ordinal, old_name, if(loops, NULL, name) AS final_name, if(loops, NULL, walked) AS hops, loops,
+SELECT ordinal, old_name, if(loops, NULL, name) AS final_name,
+       if(loops, NULL, walked) AS hops, loops,
        if(loops, NULL, lower(name) IN (SELECT lower(product) FROM active_products)) AS final_listed,
        (SELECT count(*) FROM sales_export WHERE lower(product) = lower(old_name)) AS sold_lines
 FROM ends

@@ -1,24 +1,66 @@
-"""Broadcasting behind a size check."""
+"""Joins that stay spread out: broadcasts behind a size check, and salting of hot keys."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.columns import exprs, named
 
 # The session setting that holds the most bytes on disk that count as small.
 SMALL_BYTES_SETTING = "spark.tillroll.smallTableBytes"
-DEFAULT_SMALL_BYTES = 16 * 1024 * 1024
+DEFAULT_SMALL_BYTES = 8 * 1024 * 1024
 
+# Keys with about this many rows are salted, the largest first. Adaptive execution splits the rest.
+HOT_KEY_ROWS = 20_000
+MOST_SALTED_KEYS = 100
+SAMPLE_FRACTION = 0.001
+SALTS = 4096
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the files behind ``df`` show that it is small. An unknown size is not small.
 
-    Pass a derived table through ``staged`` first, so that its own size is what gets checked.
-    """
-    limit = int(df.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def _estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files behind ``df``; huge when it cannot tell."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether the files behind ``df`` are small. Pass a derived table through ``staged`` first."""
+    limit = df.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES))
+    return _estimated_bytes(df) <= int(limit)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it is small.
+    """Mark a table that should not grow with the sales, such as a lookup, for broadcast.
 
-    Otherwise it is returned as it is: the join shuffles, and adaptive execution splits hot keys.
+    If it is not small after all, the join shuffles and adaptive execution splits its hot keys.
     """
     return df.hint("broadcast") if is_small(df) else df
+
+
+def join_spreading_hot_keys(
+    rows: DataFrame, matches: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which one key may hold a large share of ``rows``.
+
+    Unless Spark will broadcast ``matches`` anyway, a sample of the keys of ``rows`` is read at
+    once. The rows of each hot key are then dealt over many tasks, and each of those gets a copy of
+    the key's matches. The sample decides only where rows go, never what the result is.
+    """
+    automatic = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    key_hash = f"xxhash64({', '.join(keys)})"
+    needs_salt = not rows.isStreaming and _estimated_bytes(matches) > automatic
+    hot_hashes = _hot_values(rows, key_hash) if needs_salt else []
+    if not hot_hashes:
+        return rows.join(matches, [*keys], how)
+
+    salts = f"IF({key_hash} IN ({', '.join(map(str, hot_hashes))}), {SALTS}, 1)"
+    # The partition number parts exact copies of a row, and is the same when a task is retried.
+    salt = f"pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), {salts})"
+    copies = matches.withColumns(exprs(_salt=f"explode(sequence(0, {salts} - 1))"))
+    return rows.withColumns(exprs(_salt=salt)).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_values(rows: DataFrame, value: str) -> list[int]:
+    counts = rows.select(*named(value=value)).sample(SAMPLE_FRACTION, 0).groupBy("value").count()
+    hot = counts.where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}").orderBy(F.desc("count"))
+    return [row.value for row in hot.take(MOST_SALTED_KEYS)]

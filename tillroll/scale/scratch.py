@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,6 +28,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path for intermediate data, inside a new folder that goes when Spark ends."""
+    folder = Folder(spark, new_folder(spark, "scratch"))
+    folder.create()
+    folder.remove_when_spark_ends()
+    return f"{folder.path}/rows"
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """Where a ready-made query writes: the chosen folder, or else a new one."""
     return chosen or new_folder(spark, "output")
@@ -43,6 +53,6 @@ def staged(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     Unlike a checkpoint, the result has a measured size and lets its readers skip columns. That
     suits line-level data, and the side of a join that may be small enough to broadcast.
     """
-    path = new_folder(df.sparkSession, "stage")
+    path = scratch_folder(df.sparkSession)
     df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions, Spark would otherwise average a hot partition out of sight.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Let Spark discard a checkpoint once nothing refers to it; a stream makes one per batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Keep one sketch per product and month in memory instead of sorting the lines.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # One monthly run generates more classes than the default of 100.

@@ -86,6 +86,13 @@ class MergeTable:
         commit = _Commit(commit.version + 1, kept | written, applied)
         self._commits().publish_json(f"{commit.version:010d}.json", asdict(commit))
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier merges that hold no current shard. Nothing here removes them."""
+        commit = self._latest_commit()
+        folders = (f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names())
+        earlier = {folder for folder in folders if folder < f"data/{commit.version + 1:010d}"}
+        return sorted(f"{self.path}/{folder}" for folder in earlier - set(commit.folders.values()))
+
     def _commits(self) -> Folder:
         return Folder(self.spark, f"{self.path}/commits")
 

@@ -1,4 +1,4 @@
-"""The raw order tables of the tills, from databases, catalog tables, Parquet or the landing area."""
+"""The tills' raw order tables, from databases, catalog tables, Parquet or the landing area."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -91,7 +91,7 @@ class CatalogSource:
 
 @dataclass(frozen=True)
 class LandedSource:
-    """A landing area. Lines and headers keep their day column, so that a month reads only its days."""
+    """A landing area. Lines keep their day column, so that a month reads only its own days."""
 
     root: str
 

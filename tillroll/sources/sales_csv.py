@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.columns import exprs, literals, named
 from tillroll.operators.sales import conform_sales
-from tillroll.scale.joins import broadcast_if_small
+from tillroll.scale.joins import join_spreading_hot_keys
 from tillroll.scale.scratch import staged
 from tillroll.schemas import SALES_COLUMNS, SALES_LABELS
 
@@ -87,7 +87,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
             "sum(line_count) OVER (PARTITION BY file_name ORDER BY block) - last_serial AS shift",
         )
     )
-    return lines.join(broadcast_if_small(staged(offsets)), ["file_name", "block"]).selectExpr(
+    return lines.join(staged(offsets), ["file_name", "block"]).selectExpr(
         "file_name", "serial + shift AS line_no", "raw_line"
     )
 
@@ -102,7 +102,7 @@ def parse_sales_lines(text: DataFrame) -> DataFrame:
     - ``bad_value``: a non-empty field is not a valid date or number;
     - ``ok``: only these lines have values. Empty fields are null, and nothing is trimmed.
     """
-    layouts = broadcast_if_small(staged(_file_layouts(text)))
+    records, layouts = text.where("line_no > 1 AND raw_line != ''"), staged(_file_layouts(text))
     has_bad_value = " OR ".join(f"({c} IS NOT NULL AND typed_{c} IS NULL)" for c in _TYPED_FIELDS)
     status = f"""CASE WHEN field_count IS NULL THEN 'bad_header'
                       WHEN fields IS NULL OR size(fields) != field_count THEN 'bad_shape'
@@ -110,8 +110,7 @@ def parse_sales_lines(text: DataFrame) -> DataFrame:
                       ELSE '{OK}' END"""
     values = {c: f"typed_{c}" if c in _TYPED_FIELDS else c for c in SALES_COLUMNS}
     return (
-        text.where("line_no > 1 AND raw_line != ''")
-        .join(layouts, "file_name", "left")
+        join_spreading_hot_keys(records, layouts, ["file_name"], "left")
         .withColumns(exprs(fields=_split("raw_line")))
         .withColumns(exprs(**{c: f"get(fields, {c}_at)" for c in SALES_COLUMNS}))
         .withColumns(exprs(**{c: _unquote(c) for c in SALES_COLUMNS}))

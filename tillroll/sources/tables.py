@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, folder: str, name: str, verify: bool = False
 
 
 def conform_table(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of table ``name``, or raise ``SchemaError`` listing all faults."""
+    """Select the declared columns of table ``name``, or raise ``SchemaError`` with all faults."""
     stored = {field.name: field.dataType for field in df.schema}
     faults = []
     for field in TABLES[name]:

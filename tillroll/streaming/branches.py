@@ -1,5 +1,7 @@
 """Streams that show what each branch's tills are doing."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +17,33 @@ _SESSION_GAP = "INTERVAL 60 MINUTES"
 
 
 def sales_pace_job(lines: DataFrame, root: str) -> StreamJob:
-    """Keep each branch's takings and voids for every hour that starts on a quarter of an hour."""
+    """Keep each branch's takings and voids for every hour that starts on a quarter of an hour.
+
+    A line updates only its own quarter; the four overlapping hours are added up when read.
+    """
     is_live = "line_deleted <=> 0"
     figures = {
         "live_lines": f"count_if({is_live})",
         "void_lines": f"count_if(NOT {is_live})",
-        "gross": f"round({sum_if(is_live, 'extended_price')}, 2)",
+        "gross": sum_if(is_live, "extended_price"),
     }
-    totals = (
+    quarters = (
         lines.where(all_present("branch_id", "line_ts"))
-        .groupBy(*BRANCH_KEY, F.window("line_ts", "60 minutes", "15 minutes"))
+        .groupBy(*BRANCH_KEY, F.window("line_ts", "15 minutes"))
         .agg(*named(**figures))
-        .selectExpr(*BRANCH_KEY, "window.start AS period_start", *figures)
+        .selectExpr(*BRANCH_KEY, "window.start AS quarter", *figures)
     )
-    keys = [*BRANCH_KEY, "period_start"]
-    return keep_totals_current(totals, keys, month_label("period_start"), root)
+    job = keep_totals_current(quarters, [*BRANCH_KEY, "quarter"], month_label("quarter"), root)
+
+    def hours() -> DataFrame:
+        return (
+            job.result()
+            .groupBy(*BRANCH_KEY, F.window("quarter", "60 minutes", "15 minutes"))
+            .agg(*sums("live_lines", "void_lines"), *named(gross="round(sum(gross), 2)"))
+            .selectExpr(*BRANCH_KEY, "window.start AS period_start", *figures)
+        )
+
+    return replace(job, result=hours)
 
 
 def _hourly_spells(lines: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.functions.columns import all_present, named
+from tillroll.functions.columns import named
 from tillroll.functions.dates import month_label
 from tillroll.operators.enrich import enrich_products
 from tillroll.operators.extract import drop_deleted, live_lines, net_sales_lines, with_net_sales
+from tillroll.scale.joins import join_spreading_hot_keys
 from tillroll.scale.scratch import checkpointed
 from tillroll.schemas import ORDER_KEY, SALES_COLUMNS, TABLES
 from tillroll.sinks.batch_table import BatchTable
@@ -45,7 +46,8 @@ def sales_ingest_job(
 def _pair_up(with_lines: DataFrame, with_headers: DataFrame) -> DataFrame:
     lines = with_lines.where("side = 'line'").select(*TABLES["order_lines"].names)
     headers = with_headers.where("side = 'header'").select(*TABLES["order_headers"].names)
-    return with_net_sales(lines.join(headers, [*ORDER_KEY]).where(_WITHIN_ORDER)).select(
+    pairs = join_spreading_hot_keys(lines, headers, ORDER_KEY).where(_WITHIN_ORDER)
+    return with_net_sales(pairs).select(
         *ORDER_KEY, "branch_id", "order_ts", "line_ts", "item_text", "quantity", "sales"
     )
 
@@ -57,9 +59,9 @@ def line_header_match_job(lines: DataFrame, headers: DataFrame, root: str) -> St
     would keep every row ever seen in executor state, and one order's rows in one task.
     """
     lines, headers = drop_deleted(lines, headers)
-    lines = lines.where(all_present("order_key", "line_ts")).selectExpr("*", "'line' AS side")
-    headers = headers.where(all_present("order_key", "order_ts")).selectExpr("*", "'header' AS side")
-    arrivals = lines.unionByName(headers, allowMissingColumns=True)
+    lines = lines.where("line_ts IS NOT NULL").selectExpr("*", "'line' AS side")
+    headers = headers.where("order_ts IS NOT NULL").selectExpr("*", "'header' AS side")
+    arrivals = lines.unionByName(headers, allowMissingColumns=True).where("order_key IS NOT NULL")
     history = BatchTable(lines.sparkSession, f"{root}/history", arrivals.schema, ["side"])
     pairs = BatchTable(lines.sparkSession, f"{root}/pairs", _pair_up(lines, headers).schema)
 

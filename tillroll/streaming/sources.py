@@ -4,7 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.scale.scratch import new_folder
+from tillroll.scale.scratch import scratch_folder
 from tillroll.schemas import TABLES
 from tillroll.sources.tables import read_table, table_path
 
@@ -28,7 +28,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = len(table.inputFiles())
     if files < max(batches, 2):
-        folder = new_folder(spark, "replay")
+        folder = scratch_folder(spark)
         files = max(batches, ceil(table.count() / ROWS_PER_REPLAYED_FILE))
         table.repartition(files).write.parquet(folder)
     return read_arrivals(spark, folder, name, ceil(files / batches))
