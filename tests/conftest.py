@@ -11,18 +11,27 @@ from tests.support import write_tables
 from tillroll.inputs import Inputs
 from tillroll.session import build_session
 
+# Tiny tables finish long before an optimising compiler or large buffers would pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xmn512m"
+QUICK_SPARK = {
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
-    # Tiny tables finish long before an optimising compiler or a large heap would pay off.
-    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xmn512m"
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{quick_start} -Dderby.system.home={scratch}",
-            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={scratch}",
+            **QUICK_SPARK,
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",

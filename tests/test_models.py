@@ -16,6 +16,7 @@ from tests.support import assert_rows, assert_table, frame, run_sql, tuples
 from tillroll.crosscheck import sql_for
 from tillroll.inputs import Inputs
 from tillroll.models import queries
+from tillroll.models.forecasts import visitor_forecast
 from tillroll.models.product_types import type_suggestions
 from tillroll.models.recommendations import recommend
 from tillroll.models.segments import segment_checks
@@ -64,6 +65,18 @@ def test_visitor_forecast_beats_the_four_week_mean(results, medium_dir):
     assert error_ratio(found.actual_visitors, found.forecast_visitors, found.baseline_visitors) < 1
 
 
+def test_busy_stores_keep_their_own_week_and_closures_are_seen_for_what_they_are(spark):
+    def visitors(store: str, day: int) -> float:
+        closed = {"refitted": 60 <= day < 74, "gone": day >= 40}.get(store)
+        return 0.0 if closed else 3000.0 if (day % 7 < 5) == (store == "office") else 1000.0
+
+    monday, stores = date(2023, 3, 6), ["office", "mall", "refitted", "gone"]
+    rows = [(s, monday + timedelta(day), visitors(s, day)) for s in stores for day in range(98)]
+    checks = frame(spark, rows, "store STRING, business_date DATE, visitors DOUBLE")
+    for _, _, actual, _, forecast in tuples(visitor_forecast(checks.where("visitors > 0"))):
+        assert forecast == pytest.approx(actual, abs=50)
+
+
 def test_demand_forecast_beats_the_four_week_mean(results, medium_dir):
     found = results["forecast_product_demand"].set_index(["store", "product"]).sort_index()
     lines = fetch(medium_dir, "enrich_sales")
@@ -142,6 +155,14 @@ def test_segments_do_not_depend_on_the_order_of_the_checks(spark, small_dir):
     assert_rows(first, tuples(second))
 
 
+def test_segment_centres_are_written(spark, inputs, tmp_path):
+    products = ["Burger", "Burger", "Tea"]
+    lines = [("A", "2023-06-01", 12, n, "Package", name, 2, 1) for n, name in enumerate(products)]
+    queries.check_segments(spark, inputs(sales_export=lines).folder, str(tmp_path))
+    centres = spark.read.parquet(str(tmp_path / "segment_centres"))
+    assert_table(centres, "check_count,visitors,hot_drink \n 2,1,0 \n 1,0,1")
+
+
 def test_six_different_mixes_get_six_segments(spark):
     visitors = [0.0] * 50 + [1.0, 1000.0, 1001.0, 1002.0, 1003.0]
     rows = [(check, count, 1.0, -1.0, 0.0, 0.0, 0.0, 0.0) for check, count in enumerate(visitors)]

@@ -1,7 +1,7 @@
 """Forecasts of visitors and of product demand, each beside a four-week mean for comparison.
 
-A single store's or product's recent figures are noisy. Both models therefore take only the level
-from the store, and the pattern over weekdays or over the menu mostly from the whole chain.
+Each is a store's recent level times a pattern over weekdays or over the menu. A small store's own
+pattern is mostly noise, so it borrows the chain's; the more it sells, the more its own counts.
 """
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,9 @@ from tillroll.sources.lookups import Lookups
 
 BASELINE_WEEKS = 4
 
-# A day's weight halves with every so many days of age.
-HALF_LIFE_DAYS = 14
+# A day's weight halves with every so many days of age. Product shares move faster, with prices.
+STORE_HALF_LIFE_DAYS = 10
+PRODUCT_HALF_LIFE_DAYS = 7
 
 # A silence less likely than this, given how often the store trades, is taken for a closure.
 CLOSURE_CHANCE = 0.002
@@ -24,57 +25,83 @@ CLOSURE_CHANCE = 0.002
 # An established store that has been closed this long is as likely gone as coming back.
 LONG_CLOSURE_DAYS = 14
 
-# The number of units at which a store's own taste for a product counts as much as the chain's.
-TASTE_PRIOR_UNITS = 10
+# The units, on a weekday or of a product, at which a store counts as much as the chain.
+WEEKDAY_PRIOR_UNITS = 50
+PRODUCT_PRIOR_UNITS = 10
 
 
-def _weight(holdout: Holdout) -> str:
-    return f"pow(0.5D, {holdout.age} / {HALF_LIFE_DAYS})"
+def _recent(value: str, holdout: Holdout, half_life: int) -> str:
+    return f"{value} * pow(0.5D, {holdout.age} / {half_life})"
 
 
-def _weekday_pattern(history: DataFrame) -> str:
-    """SQL for how a ``business_date`` compares with the chain's mean day, from seven totals."""
+def _own_habit(observed: str, expected: str, prior: int) -> str:
+    """How far a store departs from the chain, drawn towards 1 while there is little evidence."""
+    return f"(greatest({observed}, 0D) + {prior}) / (greatest({expected}, 0D) + {prior})"
+
+
+def _chain_week(history: DataFrame) -> str:
+    """A SQL array of how each weekday, from Monday, compares with the chain's mean day."""
     by_weekday = history.groupBy(*named(weekday="weekday(business_date)")).agg(
         *named(mean="greatest(sum(amount), 0D) / count(DISTINCT business_date)")
     )
     means = dict(by_weekday.collect())
     overall = sum(means.values()) / len(means) if means else 0
     factors = (means.get(day, overall) / overall if overall else 1 for day in range(7))
-    return f"array({', '.join(f'{factor}D' for factor in factors)})[weekday(business_date)]"
+    return f"array({', '.join(f'{factor}D' for factor in factors)})"
 
 
-def _store_levels(history: DataFrame, holdout: Holdout, pattern: str) -> DataFrame:
-    """Each store's expected ``amount`` on a mean day, from one row for each day that it traded.
+def _open_days(history: DataFrame, holdout: Holdout) -> DataFrame:
+    """A store's trading days, with its quiet days added as zeros and its closures left out.
 
-    Quiet days count as zeros, but days closed do not. A store that is still closed is discounted
-    by the chance that it stays so.
+    ``still_open`` is 1, except before a closure that has not ended: there it is the chance that
+    the store comes back.
     """
     by_store = "PARTITION BY store"
-    next_age = f"lead(age, 1, 0) OVER ({by_store} ORDER BY business_date)"
+    silence = f"age - lead(age, 1, 0) OVER ({by_store} ORDER BY business_date) - 1"
+    span = f"max(age) OVER ({by_store}) - min(age) OVER ({by_store}) + 1"
     trading_share = f"count(*) OVER ({by_store}) / (span + 7)"
-    returns = f"1 / (1 + pow(silence / least({LONG_CLOSURE_DAYS}, span / 4), 3))"
-    level = ratio_or_zero(
-        f"sum({_weight(holdout)} * IF(days_later = 0, amount, 0D))",
-        f"sum({_weight(holdout)} * {pattern})",
-    )
+    comes_back = f"1 / (1 + pow(silence / least({LONG_CLOSURE_DAYS}, span / 4), 3))"
     return (
         history.withColumns(exprs(age=holdout.age))
-        .withColumns(
-            exprs(
-                silence=f"age - {next_age} - 1",
-                span=f"max(age) OVER ({by_store}) - min(age) OVER ({by_store}) + 1",
-            )
-        )
+        .withColumns(exprs(silence=silence, span=span))
         .withColumns(exprs(closes=f"pow(1 - {trading_share}, silence) < {CLOSURE_CHANCE}"))
         .selectExpr("*", "explode(sequence(0, IF(closes, 0, silence))) AS days_later")
-        .withColumns(
-            exprs(
-                business_date="business_date + days_later",
-                still_open=f"IF(closes AND silence = age - 1, {returns}, 1D)",
-            )
+        .selectExpr(
+            "store",
+            "business_date + days_later AS business_date",
+            "IF(days_later = 0, amount, 0D) AS amount",
+            f"IF(closes AND silence = age - 1, {comes_back}, 1D) AS still_open",
         )
+    )
+
+
+def _store_weeks(history: DataFrame, holdout: Holdout) -> DataFrame:
+    """``(store, week)``: the expected ``amount`` on each weekday, from a store's daily amounts."""
+    chain_week, store = _chain_week(history), "OVER (PARTITION BY store)"
+    chain_day = f"{chain_week}[weekday(business_date)]"
+    weekday_totals = named(
+        amount="sum(amount)",
+        days=f"sum({chain_day})",
+        recent_amount=f"sum({_recent('amount', holdout, STORE_HALF_LIFE_DAYS)})",
+        recent_days=f"sum({_recent(chain_day, holdout, STORE_HALF_LIFE_DAYS)})",
+        still_open="min(still_open)",
+    )
+    like_the_chain = ratio_or_zero(f"days * sum(amount) {store}", f"sum(days) {store}")
+    level = ratio_or_zero("sum(recent_amount)", "sum(recent_days * habit)")
+    week = f"transform({chain_week}, (factor, day) -> level * factor * coalesce(habits[day], 1D))"
+    return (
+        _open_days(history, holdout)
+        .groupBy("store", *named(weekday="weekday(business_date)"))
+        .agg(*weekday_totals)
+        .withColumns(exprs(habit=_own_habit("amount", like_the_chain, WEEKDAY_PRIOR_UNITS)))
         .groupBy("store")
-        .agg(*named(level=f"greatest({level}, 0D) * min(still_open)"))
+        .agg(
+            *named(
+                level=f"greatest({level}, 0D) * min(still_open)",
+                habits="map_from_entries(collect_list(struct(weekday, habit)))",
+            )
+        )
+        .select("store", *named(week=week))
     )
 
 
@@ -85,14 +112,13 @@ def visitor_forecast(checks: DataFrame, days: int = 14) -> DataFrame:
     )
     holdout = Holdout.latest(daily, days)
     history = daily.where(holdout.is_training)
-    pattern = _weekday_pattern(history)
     baselines = (
         history.where(f"{holdout.age} <= {7 * BASELINE_WEEKS}")
         .groupBy("store", *named(weekday="weekday(business_date)"))
         .agg(*named(baseline=f"sum(amount) / {BASELINE_WEEKS}"))
     )
     return (
-        _store_levels(history, holdout, pattern)
+        _store_weeks(history, holdout)
         .selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
         .withColumns(exprs(business_date=f"{holdout.start} + ahead"))
         .withColumns(exprs(weekday="weekday(business_date)"))
@@ -103,7 +129,7 @@ def visitor_forecast(checks: DataFrame, days: int = 14) -> DataFrame:
             "business_date",
             "coalesce(amount, 0D) AS actual_visitors",
             "coalesce(baseline, 0D) AS baseline_visitors",
-            f"level * {pattern} AS forecast_visitors",
+            "week[weekday] AS forecast_visitors",
         )
     )
 
@@ -117,6 +143,7 @@ def demand_forecast(sales: DataFrame, lookups: Lookups) -> DataFrame:
     daily = staged(product_totals(sales, lookups, "store", "business_date").drop("sales"))
     holdout = Holdout.latest(daily, 7)
     units = "greatest(quantity, 0D)"
+    recent_units = _recent(units, holdout, PRODUCT_HALF_LIFE_DAYS)
     store_days = checkpointed(
         daily.where(holdout.is_training)
         .groupBy("store", "business_date")
@@ -130,7 +157,7 @@ def demand_forecast(sales: DataFrame, lookups: Lookups) -> DataFrame:
                 actual_quantity=sum_if(holdout.is_test, "quantity"),
                 baseline_quantity=f"{sum_if(in_baseline, 'quantity')} / {BASELINE_WEEKS}",
                 units=sum_if(holdout.is_training, units),
-                recent=sum_if(holdout.is_training, f"{units} * {_weight(holdout)}"),
+                recent=sum_if(holdout.is_training, recent_units),
                 known=f"bool_or({holdout.is_training})",
             )
         )
@@ -144,16 +171,17 @@ def demand_forecast(sales: DataFrame, lookups: Lookups) -> DataFrame:
             recent_share=ratio_or_zero("sum(recent)", f"{chain.recent}D"),
         )
     )
-    taste = f"(units + {TASTE_PRIOR_UNITS}) / (store_units * usual_share + {TASTE_PRIOR_UNITS})"
+    taste = _own_habit("units", "store_units * usual_share", PRODUCT_PRIOR_UNITS)
+    weekly_units = "aggregate(week, 0D, (total, day) -> total + day)"
     return (
         cells.join(products, "product")
         .join(stores, "store")
-        .join(_store_levels(store_days, holdout, _weekday_pattern(store_days)), "store")
+        .join(_store_weeks(store_days, holdout), "store")
         .selectExpr(
             "store",
             "product",
             "actual_quantity",
             "baseline_quantity",
-            f"{holdout.days} * level * recent_share * {taste} AS forecast_quantity",
+            f"{weekly_units} * recent_share * {taste} AS forecast_quantity",
         )
     )

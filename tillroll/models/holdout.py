@@ -16,8 +16,9 @@ class Holdout:
     @classmethod
     def latest(cls, df: DataFrame, days: int) -> "Holdout":
         """The dates that end on the latest ``business_date`` of ``df``."""
-        (last_day,) = df.selectExpr("max(business_date)").first()
-        return cls((last_day or date.today()) - timedelta(days=days - 1), days)
+        # Without rows, any date will do.
+        (last_day,) = df.selectExpr("coalesce(max(business_date), DATE '2000-01-01')").first()
+        return cls(last_day - timedelta(days=days - 1), days)
 
     @property
     def start(self) -> str:

@@ -7,7 +7,7 @@ from tillroll.baskets.counting import FrequentBaskets
 from tillroll.functions.columns import exprs, named
 from tillroll.functions.numbers import ratio
 from tillroll.models.holdout import Holdout
-from tillroll.scale.joins import broadcast_if_small, join_spreading_hot_keys
+from tillroll.scale.joins import broadcast_if_small, join_small_or_spread
 from tillroll.scale.running import with_running_totals
 from tillroll.scale.scratch import staged
 
@@ -55,7 +55,7 @@ def recommend(training: DataFrame, open_checks: DataFrame, count: int = 5) -> Da
     sizes = open_checks.groupBy("check_id").agg(*named(size="count(*)"))
     places = sizes.selectExpr("check_id", f"explode(sequence(1L, size + {count:d})) AS place")
     ranking = _popularity(training, frequent.check_count)
-    popular = join_spreading_hot_keys(places, ranking, ["place"])
+    popular = join_small_or_spread(places, ranking, ["place"])
     place = "row_number() OVER (PARTITION BY check_id ORDER BY score DESC, candidate)"
     return (
         boosted.selectExpr("check_id", "candidate", "share", "boost", "false AS on_check")

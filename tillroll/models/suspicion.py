@@ -10,7 +10,7 @@ from tillroll.analytics.prices import ITEM_DAY, day_prices, price_points
 from tillroll.functions.columns import exprs, named
 from tillroll.functions.dates import business_date
 from tillroll.functions.numbers import ratio_or_zero
-from tillroll.scale.joins import join_spreading_hot_keys
+from tillroll.scale.joins import join_small_or_spread
 from tillroll.scale.running import with_running_totals
 from tillroll.scale.scratch import staged
 from tillroll.schemas import ORDER_KEY
@@ -33,18 +33,20 @@ def order_losses(lines: DataFrame, headers: DataFrame, changes: DataFrame) -> Da
         shortfall=f"IF({is_live} AND quantity > 0, quantity * list_cents / 100 - {price}, 0D)",
     )
     dated = lines.withColumns(exprs(business_date=business_date("line_ts")))
-    priced = join_spreading_hot_keys(dated, prices, ITEM_DAY, "left")
+    priced = join_small_or_spread(dated, prices, ITEM_DAY, "left")
     from_lines = priced.select(*ORDER_KEY, "branch_id", *amounts)
-    from_changes = changes.distinct().selectExpr(
-        *ORDER_KEY, "changed_ts", "change_id", "IF(header_deleted <=> 0, amount_due, 0D) AS new_due"
+    corrections = named(
+        final_due="max_by(IF(header_deleted <=> 0, amount_due, 0D), struct(changed_ts, change_id))",
+        change_count="count(*)",
     )
+    from_changes = changes.distinct().groupBy(*ORDER_KEY).agg(*corrections)
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
     losses = {
         "voided": "IF(bool_and(header_deleted != 0), sum(rung_up), sum(void))",
         "reversed": "sum(refund)",
         "underpriced": "sum(greatest(shortfall, 0D))",
         "discounted": "max(sub_total - amount_due) FILTER (WHERE header_deleted = 0)",
-        "corrected": "max(amount_due) - max_by(new_due, struct(changed_ts, change_id))",
+        "corrected": "max(amount_due) - max(final_due)",
     }
     return (
         reduce(stack, [from_lines, headers, from_changes])
@@ -55,7 +57,7 @@ def order_losses(lines: DataFrame, headers: DataFrame, changes: DataFrame) -> Da
                 branch_id="min(branch_id)",
                 order_value="round(greatest(sum(rung_up), max(sub_total), 0D), 2)",
                 **{name: f"round(greatest({sql}, 0D), 2)" for name, sql in losses.items()},
-                change_count="count(change_id)",
+                change_count="coalesce(max(change_count), 0)",
             )
         )
     )

@@ -25,6 +25,10 @@ STORE_MIX_KEYS = ("product", "order_type", *TAXONOMY)
 MAX_STORE_COLUMNS = 8000
 
 
+class TooManyStoresError(ValueError):
+    """There are more stores than a cross-table has columns for."""
+
+
 def mix_totals(sales: DataFrame, lookups: Lookups) -> DataFrame:
     """Enriched totals by store, sold name and order type: all that any mix needs, in one pass."""
     return enrich_sales(sum_sales(sales, "store", "product", "order_type"), lookups)
@@ -97,7 +101,7 @@ def store_mix(enriched: DataFrame, stores: Sequence[str] | None = None) -> Store
         found = classified.select("store").distinct().take(MAX_STORE_COLUMNS + 1)
         stores = sorted(row.store for row in found)
     if len(stores) > MAX_STORE_COLUMNS:
-        raise ValueError(
+        raise TooManyStoresError(
             f"a cross-table holds at most {MAX_STORE_COLUMNS} stores; use store_product_sales"
         )
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillroll.files import Folder
 from tillroll.functions.columns import exprs, named
 from tillroll.functions.dates import month_label
-from tillroll.scale.joins import join_spreading_hot_keys
+from tillroll.scale.joins import join_small_or_spread
 from tillroll.scale.scratch import checkpointed
 from tillroll.schemas import SALES_COLUMNS
 from tillroll.sinks.batch_table import BatchTable
@@ -116,7 +116,7 @@ class SalesArchive:
         self._markers.publish_json(f"{load:010d}.json", {"load": load})
 
     def _unseen(self, df: DataFrame) -> DataFrame:
-        return join_spreading_hot_keys(df, self.ledger().select("file_name"), ["file_name"], "anti")
+        return join_small_or_spread(df, self.ledger().select("file_name"), ["file_name"], "anti")
 
     def _next_load(self) -> int:
         return len(self._markers.names())

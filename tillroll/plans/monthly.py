@@ -12,7 +12,13 @@ from tillroll.functions.columns import decimals_as_doubles, named
 from tillroll.operators.checks import rollup_checks
 from tillroll.operators.enrich import unmatched_products
 from tillroll.operators.extract import extract_sales
-from tillroll.operators.mix import mix_totals, product_mix, store_mix
+from tillroll.operators.mix import (
+    TooManyStoresError,
+    mix_totals,
+    product_mix,
+    store_mix,
+    store_product_sales,
+)
 from tillroll.operators.stores import store_summary
 from tillroll.operators.visitors import hourly_visitors, visitor_summary
 from tillroll.period import Period
@@ -53,8 +59,14 @@ class Publisher:
         return self._publish(product_mix(totals), layouts.PRODUCT_MIX)
 
     def store_mix(self, totals: DataFrame) -> DataFrame:
-        """Writes the wide table and returns its long form."""
-        mix = store_mix(totals)
+        """Writes the wide table and returns its long form.
+
+        A chain with too many stores for that gets a row for each store that sold the product.
+        """
+        try:
+            mix = store_mix(totals)
+        except TooManyStoresError:
+            return self._publish(store_product_sales(totals), layouts.STORE_MIX_BY_ROW)
         layout = layouts.store_mix_layout(mix.stores)
         write_report(mix.wide(), layout, self.root, self.period, self.fmt)
         return mix.long()

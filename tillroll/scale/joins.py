@@ -60,6 +60,15 @@ def join_spreading_hot_keys(
     return rows.withColumns(exprs(_salt=salt)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_small_or_spread(
+    rows: DataFrame, matches: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a slowly growing table: broadcast while it is small, salted once it is not."""
+    if is_small(matches):
+        return rows.join(matches.hint("broadcast"), [*keys], how)
+    return join_spreading_hot_keys(rows, matches, keys, how)
+
+
 def _hot_values(rows: DataFrame, value: str) -> list[int]:
     counts = rows.select(*named(value=value)).sample(SAMPLE_FRACTION, 0).groupBy("value").count()
     hot = counts.where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}").orderBy(F.desc("count"))

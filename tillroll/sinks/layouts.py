@@ -23,6 +23,7 @@ _TAXONOMY_LABELS = {
     "product_group": "Group",
     "detail": "Detail",
 }
+_STORE_MIX_KEY_LABELS = {"product": "Product", "order_type": "Order Type", **_TAXONOMY_LABELS}
 
 PRODUCT_MIX = Layout(
     "product_mix",
@@ -39,6 +40,12 @@ PRODUCT_MIX = Layout(
     ["product"],
 )
 
+STORE_MIX_BY_ROW = Layout(
+    "store_mix",
+    {**_STORE_MIX_KEY_LABELS, "store": "Store", "quantity": "Quantity", "sales": "Sales"},
+    ["product", "order_type", "store"],
+)
+
 STORE_SUMMARY = Layout(
     "store_summary",
     {
@@ -93,8 +100,7 @@ def store_mix_layout(stores: Sequence[str]) -> Layout:
         for measure in ("Quantity", "Sales")
         for number, heading in enumerate(headings)
     }
-    keys = {"product": "Product", "order_type": "Order Type", **_TAXONOMY_LABELS}
-    return Layout("store_mix", keys | cells, ["product", "order_type"])
+    return Layout("store_mix", _STORE_MIX_KEY_LABELS | cells, ["product", "order_type"])
 
 
 def _distinct_ignoring_case(names: Iterable[str]) -> list[str]:

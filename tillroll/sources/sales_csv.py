@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.columns import exprs, literals, named
 from tillroll.operators.sales import conform_sales
-from tillroll.scale.joins import join_spreading_hot_keys
+from tillroll.scale.joins import join_small_or_spread
 from tillroll.scale.scratch import staged
 from tillroll.schemas import SALES_COLUMNS, SALES_LABELS
 
@@ -110,7 +110,7 @@ def parse_sales_lines(text: DataFrame) -> DataFrame:
                       ELSE '{OK}' END"""
     values = {c: f"typed_{c}" if c in _TYPED_FIELDS else c for c in SALES_COLUMNS}
     return (
-        join_spreading_hot_keys(records, layouts, ["file_name"], "left")
+        join_small_or_spread(records, layouts, ["file_name"], "left")
         .withColumns(exprs(fields=_split("raw_line")))
         .withColumns(exprs(**{c: f"get(fields, {c}_at)" for c in SALES_COLUMNS}))
         .withColumns(exprs(**{c: _unquote(c) for c in SALES_COLUMNS}))

@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.functions.columns import literal, named
+from tillroll.functions.columns import named
 from tillroll.sinks.merge_table import Combine, MergeTable
 
 # The feed under which a stored table records the last batch that it took in.
@@ -70,8 +71,7 @@ def near_orders_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
         .groupBy("source_db")
         .agg(*named(lowest="min(order_key)", highest="max(order_key)"))
     )
-    tests = [
-        f"(source_db = {literal(database)} AND order_key BETWEEN {lowest} AND {highest})"
-        for database, lowest, highest in ranges.collect()
-    ]
-    return stored.where(" OR ".join(tests) or "false")
+    in_range = F.lit(False)
+    for database, lowest, highest in ranges.collect():
+        in_range |= (F.col("source_db") == database) & F.col("order_key").between(lowest, highest)
+    return stored.where(in_range)
