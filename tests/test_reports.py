@@ -6,13 +6,14 @@ from tests import example
 from tests.support import assert_rows, assert_table, tuples
 from tillroll.inputs import Inputs
 from tillroll.operators import mix
-from tillroll.operators.checks import nest_baskets
+from tillroll.operators.checks import nest_baskets, rollup_checks
 from tillroll.operators.enrich import enrich_sales, unmatched_products
 from tillroll.operators.sales import consolidate_sales
 from tillroll.operators.stores import store_summary
 from tillroll.operators.visitors import hourly_visitors, visitor_summary
 from tillroll.quality.sales import totals_bridge
 from tillroll.sinks.layouts import label_report, store_mix_layout
+from tillroll.sources.lookups import Lookups
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +134,17 @@ def test_a_reused_check_id_takes_its_whole_heading_from_the_least_line(inputs):
     assert_table(visitor_summary(checks).where("visitors != 0"), "party_size,visitors \n Total,-1")
 
 
+def test_lookups_with_repeated_names_never_multiply_lines(spark, awkward_dir):
+    data = Inputs(spark, awkward_dir)
+    assert enrich_sales(data.sales, data.lookups).toArrow().num_rows == data.sales.count()
+
+
+def test_checks_do_not_depend_on_how_rows_are_partitioned(spark, awkward_dir):
+    data = Inputs(spark, awkward_dir)
+    scattered = Lookups(*(lookup.repartition(3) for lookup in data.lookups))
+    assert_rows(rollup_checks(data.sales.repartition(7), scattered), tuples(data.checks))
+
+
 def test_no_step_loses_or_invents_a_millionth(spark, awkward_dir):
     data = Inputs(spark, awkward_dir)
 

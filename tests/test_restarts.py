@@ -98,7 +98,8 @@ def test_each_file_is_archived_once(spark, tmp_path):
     archive.add_files(str(inbox))
     assert file_states(tmp_path) == settled
     assert_table(archive.ledger(), "ok_lines,rejected_lines,sales \n 2,0,20 \n 1,1,10 \n 0,0,0")
-    assert_table(archive.lines().sales(), "business_month \n 2023-06 \n 2023-06 \n 2023-05")
+    months = "business_month \n 2023-06-01 \n 2023-06-01 \n 2023-05-01"
+    assert_table(archive.lines().sales(), months)
     assert_table(archive.lines().quarantine(), "line_no,raw_line \n 3,broken")
 
 

@@ -39,9 +39,8 @@ def segment_checks(checks: DataFrame, segments: int = 6) -> DataFrame:
     features = array_to_vector(F.col("mix"))
     by_value = distinct.repartition(distinct_count // MIXES_PER_TASK + 1, "mix")
     points = checkpointed(by_value.sortWithinPartitions("mix")).withColumn("features", features)
-    kmeans = partial(
-        KMeans, k=segments, weightCol="count", predictionCol="segment", initSteps=segments, tol=1e-3
-    )
+    k = min(segments, distinct_count)
+    kmeans = partial(KMeans, k=k, initSteps=k, weightCol="count", predictionCol="segment", tol=1e-3)
     fits = [partial(kmeans(seed=seed, maxIter=100).fit, points) for seed in SEEDS]
     models = run_together(checks.sparkSession, fits)
     # Equal solutions differ in the last digits of their cost; the first seed then wins.

@@ -84,10 +84,11 @@ class StoreMix:
 
     def long(self) -> DataFrame:
         """One row for each row of the grid and each store, zeros included."""
+        cells = (f"double({measure}) AS {measure}" for measure in MEASURES)
         return (
             self.grid.withColumn("store", F.lit(list(self.stores)).cast("array<string>"))
             .selectExpr(*STORE_MIX_KEYS, "inline(arrays_zip(store, quantity, sales))")
-            .select("product", "order_type", "store", *TAXONOMY, *MEASURES)
+            .selectExpr("product", "order_type", "store", *TAXONOMY, *cells)
         )
 
 
@@ -113,5 +114,5 @@ def store_mix(enriched: DataFrame, stores: Sequence[str] | None = None) -> Store
         .toDF(*STORE_MIX_KEYS, *(f"{m}_{n}" for n in numbers for m in MEASURES))
     )
     cells = {m: ", ".join(f"coalesce(double({m}_{n}), 0D)" for n in numbers) for m in MEASURES}
-    arrays = (f"CAST(array({cells[m]}) AS ARRAY<DOUBLE>) AS {m}" for m in MEASURES)
+    arrays = (f"array({cells[m]}) AS {m}" for m in MEASURES)
     return StoreMix(checkpointed(pivoted.selectExpr(*STORE_MIX_KEYS, *arrays)), tuple(stores))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.columns import exprs, named
+from tillroll.functions.columns import exprs, named, sum_if
 from tillroll.operators.checks import rollup_checks
-from tillroll.operators.extract import extract_sales
+from tillroll.operators.extract import extract_all_periods, extract_sales, live_lines
 from tillroll.plans.monthly import Publisher
 from tillroll.scale.joins import join_spreading_hot_keys
 from tillroll.scale.scratch import checkpointed, staged
@@ -66,6 +66,25 @@ class HeaderStore:
         return self._table.read().select(*HEADER_COLUMNS)
 
 
+def correction_impact(pos: PosTables, changes: DataFrame) -> DataFrame:
+    """Lines and net sales of the corrected orders, before and after, by period and order type.
+
+    This shows which closed months are worth restating. Only the corrected orders are extracted.
+    """
+    changed = staged(changes.select(*ORDER_KEY).distinct())
+    lines, headers = (
+        staged(join_spreading_hot_keys(table, changed, ORDER_KEY, "semi"))
+        for table in (live_lines(pos.order_lines), pos.order_headers)
+    )
+
+    def totals(some_headers: DataFrame) -> DataFrame:
+        extract = extract_all_periods(PosTables(lines, some_headers, pos.branches))
+        return extract.selectExpr("month_start", "order_type", "1L AS lines", "sales")
+
+    before, after = totals(headers), totals(apply_header_changes(headers, changes))
+    return _side_by_side(before, after, "month_start", "order_type")
+
+
 def publish_store_summary(pos: PosTables, lookups: Lookups, publisher: Publisher) -> DataFrame:
     """Publish only the store summary of a period. Unmatched products do not stop it."""
     return publisher.store_summary(rollup_checks(extract_sales(pos, publisher.period), lookups))
@@ -78,22 +97,31 @@ def restate_store_summary(
 
     "Before" is what had really been published. Other periods are not touched.
     """
-    measures = {"sales": "DOUBLE", "visitors": "DOUBLE", "checks": "BIGINT"}
 
-    def totals(summary: DataFrame, moment: str) -> DataFrame:
-        figures = (f"CAST(total_{m} AS {kind}) AS {m}_{moment}" for m, kind in measures.items())
-        # CSV reads an empty store name back as null.
-        return summary.selectExpr("coalesce(store, '') AS store", *figures)
+    def totals(summary: DataFrame) -> DataFrame:
+        # From CSV every column is text, and an empty store name is null.
+        return summary.selectExpr(
+            "coalesce(store, '') AS store",
+            "double(total_sales) AS sales",
+            "double(total_visitors) AS visitors",
+            "bigint(total_checks) AS checks",
+        )
 
     published = read_report(
         changes.sparkSession, STORE_SUMMARY, publisher.root, publisher.period, publisher.fmt
     )
-    before = checkpointed(totals(published, "before"))
+    before = checkpointed(totals(published))
     corrected = pos._replace(order_headers=apply_header_changes(pos.order_headers, changes))
-    after = totals(publish_store_summary(corrected, lookups, publisher), "after")
-    columns = (f"{measure}_{moment}" for measure in measures for moment in ("before", "after"))
-    return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy("store")
-        .agg(*named(**{column: f"coalesce(sum({column}), 0)" for column in columns}))
-    )
+    after = totals(publish_store_summary(corrected, lookups, publisher))
+    return _side_by_side(before, after, "store")
+
+
+def _side_by_side(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
+    """Each other column summed as ``<name>_before`` and ``<name>_after``, 0 where absent."""
+    figures = {
+        f"{column}_{moment}": sum_if(f"moment = '{moment}'", column)
+        for column in before.drop(*keys).columns
+        for moment in ("before", "after")
+    }
+    both = before.selectExpr("*", "'before' AS moment").union(after.selectExpr("*", "'after'"))
+    return both.groupBy(*keys).agg(*named(**figures))

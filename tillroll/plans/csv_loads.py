@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.files import Folder
 from tillroll.functions.columns import exprs, named
-from tillroll.functions.dates import month_label
+from tillroll.functions.dates import month_start
 from tillroll.scale.joins import join_small_or_spread
 from tillroll.scale.scratch import checkpointed
 from tillroll.schemas import SALES_COLUMNS
@@ -57,7 +57,7 @@ def load_sales_lines(text: DataFrame, root: str, batch: int = 0) -> LoadedLines:
         exprs(
             raw_line=f"IF(status = '{OK}', NULL, raw_line)",
             dataset=f"IF(status = '{OK}', 'sales', 'quarantine')",
-            business_month=month_label("business_date"),
+            business_month=month_start("business_date"),
         )
     )
     return LoadedLines(_line_table(text.sparkSession, root).write(sorted_out, batch))

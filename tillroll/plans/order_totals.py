@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.functions.columns import exprs, named, sums
-from tillroll.functions.dates import month_label
+from tillroll.functions.dates import month_start
 from tillroll.operators.extract import live_lines
+from tillroll.period import Period
 from tillroll.scale.scratch import staged
 from tillroll.schemas import ORDER_KEY
 from tillroll.sinks.merge_table import MergeTable, id_block
@@ -28,9 +29,10 @@ class OrderTotals:
 
         The lines are read once, however many months they span.
         """
-        loads = staged(_totals_of(lines, *named(month=month_label("line_ts"))), "month")
+        loads = staged(_totals_of(lines, *named(month=month_start("date(line_ts)"))), "month")
         for (month,) in sorted(loads.select("month").distinct().collect()):
-            self._table.merge(loads.where(loads.month == month).drop("month"), _add_up, feed=month)
+            load = loads.where(f"month = DATE '{month}'").drop("month")
+            self._table.merge(load, _add_up, feed=str(Period.containing(month)))
 
     def totals(self) -> DataFrame:
         """The current table. Gross is rounded only here, so rounding never adds up over loads."""

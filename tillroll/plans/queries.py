@@ -18,7 +18,12 @@ from tillroll.operators.sales import filter_business_month, sum_sales
 from tillroll.period import DEFAULT_PERIOD, Period
 from tillroll.plans import monthly
 from tillroll.plans.backfill import backfill_reports
-from tillroll.plans.corrections import HeaderStore, publish_store_summary, restate_store_summary
+from tillroll.plans.corrections import (
+    HeaderStore,
+    correction_impact,
+    publish_store_summary,
+    restate_store_summary,
+)
 from tillroll.plans.csv_loads import SalesArchive, load_sales_lines
 from tillroll.plans.feeds import publish_all_sales
 from tillroll.plans.landing import daily_row_counts, land_sources
@@ -226,6 +231,12 @@ def upsert_order_headers(
     return store.headers()
 
 
+def months_to_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the logged corrections would move in each month, to decide which to republish."""
+    data = Inputs(spark, data_dir)
+    return correction_impact(data.pos, data.table("header_changes"))
+
+
 def restate_month(
     spark: SparkSession, data_dir: str, output: str | None = None, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:

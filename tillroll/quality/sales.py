@@ -4,9 +4,9 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from tillroll.functions.columns import all_present, exprs, literal, literals, named, sums
+from tillroll.functions.columns import all_present, exprs, literal, literals, named, sum_if, sums
 from tillroll.operators.checks import LEAST_HEADING
 from tillroll.operators.enrich import apply_product_aliases, enrich_sales
 from tillroll.operators.sales import consolidate_sales, reportable_lines, sum_sales
@@ -109,22 +109,24 @@ def totals_bridge(sales: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, missing values and exact distinct values of every column, in one scan of each table."""
-    return reduce(DataFrame.union, (_profile(name, table) for name, table in tables.items()))
-
-
-def _profile(name: str, table: DataFrame) -> DataFrame:
-    profiles = []
-    for field in table.schema:
-        value = f"`{field.name}`"
-        if isinstance(field.dataType, (DoubleType, FloatType)):
-            # NaN counts as missing, and adding 0 turns minus 0 into 0.
-            value = f"nanvl({value}, NULL) + 0D"
-        profiles.append(
-            f"""struct({literal(field.name)} AS column_name, count(*) AS row_count,
-                       count(*) - count({value}) AS missing_count,
-                       count(DISTINCT {value}) AS distinct_count)"""
-        )
-    return table.agg(*named(profiles=f"array({', '.join(profiles)})")).selectExpr(
-        f"{literal(name)} AS table_name", "inline(profiles)"
+    """Rows, missing values and exact distinct values of every column.
+
+    Each column is counted by itself. From Parquet that reads no more than a single scan would, and
+    it avoids the copy of every row per column that several distinct counts in one pass need.
+    """
+    profiles = (_profile(name, t, field) for name, t in tables.items() for field in t.schema)
+    return reduce(DataFrame.union, profiles)
+
+
+def _profile(table_name: str, table: DataFrame, field: StructField) -> DataFrame:
+    value = f"`{field.name}`"
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        value = f"nanvl({value}, NULL)"
+    figures = named(
+        table_name=literal(table_name),
+        column_name=literal(field.name),
+        row_count="coalesce(sum(count), 0)",
+        missing_count=sum_if("value IS NULL", "count"),
+        distinct_count="count(value)",
     )
+    return table.groupBy(*named(value=value)).count().agg(*figures)

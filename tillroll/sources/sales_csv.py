@@ -104,9 +104,10 @@ def parse_sales_lines(text: DataFrame) -> DataFrame:
     """
     records, layouts = text.where("line_no > 1 AND raw_line != ''"), staged(_file_layouts(text))
     has_bad_value = " OR ".join(f"({c} IS NOT NULL AND typed_{c} IS NULL)" for c in _TYPED_FIELDS)
+    overflows = "greatest(abs(typed_quantity), abs(typed_sales)) = double('Infinity')"
     status = f"""CASE WHEN field_count IS NULL THEN 'bad_header'
                       WHEN fields IS NULL OR size(fields) != field_count THEN 'bad_shape'
-                      WHEN {has_bad_value} THEN 'bad_value'
+                      WHEN {has_bad_value} OR {overflows} THEN 'bad_value'
                       ELSE '{OK}' END"""
     values = {c: f"typed_{c}" if c in _TYPED_FIELDS else c for c in SALES_COLUMNS}
     return (
@@ -159,7 +160,4 @@ def _unquote(field: str) -> str:
 def _parse(column: str) -> str:
     """The typed value of a field; null if it is misspelt or does not fit the type."""
     pattern, kind = _TYPED_FIELDS[column]
-    value = f"try_cast({column} AS {kind})"
-    if kind == "DOUBLE":
-        value = f"nullif(nullif({value}, double('Infinity')), double('-Infinity'))"
-    return rf"IF({column} RLIKE r'\A{pattern}\z', {value}, NULL)"
+    return rf"IF({column} RLIKE r'\A{pattern}\z', try_cast({column} AS {kind}), NULL)"

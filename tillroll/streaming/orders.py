@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillroll.functions.columns import named
-from tillroll.functions.dates import month_label
+from tillroll.functions.dates import month_start
 from tillroll.operators.enrich import enrich_products
 from tillroll.operators.extract import drop_deleted, live_lines, net_sales_lines, with_net_sales
 from tillroll.scale.joins import join_spreading_hot_keys
@@ -32,7 +32,7 @@ def sales_ingest_job(
 
     def priced(some_lines: DataFrame, their_headers: DataFrame) -> DataFrame:
         sales = net_sales_lines(PosTables(some_lines, their_headers, branches))
-        return sales.selectExpr(*SALES_COLUMNS, f"{month_label('business_date')} AS business_month")
+        return sales.selectExpr(*SALES_COLUMNS, f"{month_start('business_date')} AS business_month")
 
     schema = priced(lines, headers).schema
     table = BatchTable(lines.sparkSession, f"{root}/sales", schema, ["business_month"])
