@@ -102,6 +102,10 @@ def test_checks_and_mix_totals_take_one_pre_aggregated_shuffle(inputs, settings)
             assert "partial_sum" in plan
 
 
+def test_lookups_that_a_query_does_not_use_are_not_joined(inputs):
+    assert "Join" not in physical_plan(inputs().checks.select("check_id", "store", "sales"))
+
+
 def test_lookups_over_the_size_limit_are_shuffled_with_the_same_result(inputs, settings):
     with settings(NO_AUTOMATIC_BROADCAST | {joins.SMALL_BYTES_SETTING: "1"}):
         report = product_mix(inputs().mix_totals)

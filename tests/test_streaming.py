@@ -16,7 +16,7 @@ from tillroll.inputs import Inputs
 from tillroll.scale.parallel import run_together
 from tillroll.streaming import branches, orders, sales
 from tillroll.streaming.jobs import StreamJob
-from tillroll.streaming.sources import read_arrivals
+from tillroll.streaming.sources import read_arrivals, replay_table
 
 
 def deliver(folder: Path, rows: pa.Table) -> None:
@@ -66,6 +66,12 @@ def test_no_job_loses_or_doubles_a_row_when_a_batch_is_replayed(spark, awkward_d
     run_together(spark, [partial(check, name) for name in jobs])
 
 
+def test_a_single_file_is_replayed_whole_in_several_batches(spark, inputs, tmp_path):
+    sizes, stream = [], replay_table(spark, inputs().folder, "sales_export")
+    StreamJob(stream, str(tmp_path), lambda rows, _: sizes.append(rows.count()), list).catch_up()
+    assert sorted(sizes) == [7, 8, 8]
+
+
 def test_each_name_is_alerted_on_once_in_the_batch_that_first_holds_it(spark, inputs, tmp_path):
     for names in (["New", "Burger"], ["New", "Newer"], ["Newer", "new"]):
         rows = [(1, "a", 1, None, name, 1, 1, 0) for name in names]

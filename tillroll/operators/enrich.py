@@ -7,7 +7,7 @@ first and look up afterwards wherever possible: the joins then see totals instea
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import exprs
+from tillroll.functions.columns import exprs, named
 from tillroll.functions.names import match_key
 from tillroll.scale.joins import broadcast_if_small, is_small
 from tillroll.schemas import STORE_ATTRIBUTES, TAXONOMY
@@ -15,16 +15,18 @@ from tillroll.sources.lookups import Lookups
 
 
 def first_match_lookup(lookup: DataFrame, name: str) -> DataFrame:
-    """The lowest-ordinal row for each non-null name, ignoring case, with its ``match_key``."""
+    """The lowest-ordinal row for each non-null name, ignoring case, with its ``match_key``.
+
+    Grouping tells Catalyst that the key is unique, so it drops a lookup whose columns go unused.
+    """
     if is_small(lookup):
-        # One task ranks a small list without the shuffle that every report would wait for.
+        # One task reduces a small list without the shuffle that every report would wait for.
         lookup = lookup.coalesce(1)
     return (
         lookup.where(f"{name} IS NOT NULL")
-        .withColumns(exprs(match_key=match_key(name)))
-        .withColumns(exprs(_place="row_number() OVER (PARTITION BY match_key ORDER BY ordinal)"))
-        .where("_place = 1")
-        .drop("_place")
+        .groupBy(*named(match_key=match_key(name)))
+        .agg(*named(winner="min_by(struct(*), ordinal)"))
+        .select("winner.*", "match_key")
     )
 
 

@@ -4,6 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.files import Folder
 from tillroll.scale.scratch import scratch_folder
 from tillroll.schemas import TABLES
 from tillroll.sources.tables import read_table, table_path
@@ -23,12 +24,13 @@ def read_arrivals(
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, for rebuilding a job's tables.
 
-    A folder of enough files is read in place. A table with fewer is first dealt out over more.
+    A folder of enough files is read in place. A table with fewer is first cut into more, in order.
     """
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = len(table.inputFiles())
     if files < max(batches, 2):
         folder = scratch_folder(spark)
-        files = max(batches, ceil(table.count() / ROWS_PER_REPLAYED_FILE))
-        table.repartition(files).write.parquet(folder)
-    return read_arrivals(spark, folder, name, ceil(files / batches))
+        rows_per_file = min(ceil(table.count() / batches), ROWS_PER_REPLAYED_FILE)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        files = len(Folder(spark, folder).names())
+    return read_arrivals(spark, folder, name, max(1, round(files / batches)))
