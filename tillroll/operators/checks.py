@@ -76,7 +76,7 @@ def nest_baskets(baskets: DataFrame) -> DataFrame:
     """
     entry = f"struct(product, struct({', '.join(TAXONOMY)}, quantity, sales))"
     return baskets.groupBy("check_id").agg(
-        *named(basket=f"map_from_entries(sort_array(collect_list({entry})))")
+        *named(basket=f"map_from_entries(collect_list({entry}))")
     )
 
 
