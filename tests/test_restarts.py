@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tests import example
 from tests.awkward import CSV_HEADER
 from tests.support import assert_rows, assert_table, file_states, frame, stopping, tuples
-from tillroll.files import Folder
+from tillroll.files import Folder, Journal
 from tillroll.period import Period
 from tillroll.plans.backfill import backfill_reports
 from tillroll.plans.corrections import HeaderStore, publish_store_summary, restate_store_summary
@@ -41,6 +41,13 @@ def test_a_bookkeeping_file_is_never_replaced(spark, tmp_path):
     assert (folder.names(), folder.read_json("1.json")) == (["1.json"], {"run": "first"})
 
 
+def test_a_journal_finds_its_last_entry_at_every_length(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path))
+    for length in range(18):
+        assert journal.last_number() == length
+        journal.write(length + 1, {})
+
+
 def test_header_changes_survive_a_stop_and_any_order_of_arrival(spark, inputs, tmp_path):
     data = inputs(
         order_headers="1,a,,1,10,10,0 \n 1,a,,1,11,10,0 \n 2,a,,1,20,20,0 \n ,a,,1,30,30,0",

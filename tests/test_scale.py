@@ -125,10 +125,20 @@ def test_a_huge_order_of_identical_lines_is_spread_over_the_join_tasks(spark, in
     assert max(task_rows) < 300_000 / 5
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salting_does_not_change_a_join(spark, settings, monkeypatch, how):
+@pytest.fixture
+def five_rows_are_hot(monkeypatch):
     monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+
+
+def test_a_hot_key_still_finds_a_match_of_a_wider_type(spark, settings, five_rows_are_hot):
+    rows, matches = frame(spark, [(1,)] * 9, "key INT"), frame(spark, [(1,)], "key BIGINT")
+    with settings(NO_AUTOMATIC_BROADCAST):
+        assert joins.join_spreading_hot_keys(rows, matches, ["key"]).count() == 9
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_does_not_change_a_join(spark, settings, five_rows_are_hot, how):
     keys = ["hot", "hot and unmatched", None] * 5 + ["rare", "rare and unmatched"]
     rows = frame(spark, enumerate(keys), "id INT, key STRING")
     matches = frame(spark, enumerate(["hot", "hot", "rare", None]), "match INT, key STRING")

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self.path, name))
+
     def read_json(self, name: str) -> Any:
         stream = self._fs.open(self._to_path(self.path, name))
         try:
@@ -49,3 +53,31 @@ class Folder:
         target = self._to_path(self.path, name)
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was already written by another run")
+
+
+class Journal:
+    """JSON entries numbered from 1 without gaps, one file each. An entry is never changed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+
+    def last_number(self) -> int:
+        """0 when empty. Found by bisection, since a stream adds an entry with every batch."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(self._name(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def read(self, number: int) -> Any:
+        return self._folder.read_json(self._name(number))
+
+    def write(self, number: int, entry: Any) -> None:
+        self._folder.publish_json(self._name(number), entry)
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

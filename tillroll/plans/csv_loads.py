@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.files import Folder
+from tillroll.files import Journal
 from tillroll.functions.columns import exprs, named
 from tillroll.functions.dates import month_start
 from tillroll.scale.joins import join_small_or_spread
@@ -74,7 +74,7 @@ class SalesArchive:
         self._spark = spark
         self._root = root
         self._ledger = BatchTable(spark, f"{root}/ledger", StructType.fromDDL(_LEDGER))
-        self._markers = Folder(spark, f"{root}/finished")
+        self._markers = Journal(spark, f"{root}/finished")
 
     def lines(self) -> LoadedLines:
         """The sales table and quarantine of all finished loads."""
@@ -113,10 +113,10 @@ class SalesArchive:
             )
         )
         self._ledger.write(entries, load)
-        self._markers.publish_json(f"{load:010d}.json", {"load": load})
+        self._markers.write(load, {"load": load})
 
     def _unseen(self, df: DataFrame) -> DataFrame:
         return join_small_or_spread(df, self.ledger().select("file_name"), ["file_name"], "anti")
 
     def _next_load(self) -> int:
-        return len(self._markers.names())
+        return self._markers.last_number() + 1

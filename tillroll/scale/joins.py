@@ -46,10 +46,8 @@ def join_spreading_hot_keys(
     once. The rows of each hot key are then dealt over many tasks, and each of those gets a copy of
     the key's matches. The sample decides only where rows go, never what the result is.
     """
-    automatic = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     key_hash = f"xxhash64({', '.join(keys)})"
-    needs_salt = not rows.isStreaming and _estimated_bytes(matches) > automatic
-    hot_hashes = _hot_values(rows, key_hash) if needs_salt else []
+    hot_hashes = _hot_values(rows, key_hash) if _can_gain_from_salt(rows, matches, keys) else []
     if not hot_hashes:
         return rows.join(matches, [*keys], how)
 
@@ -69,6 +67,14 @@ def join_small_or_spread(
     return join_spreading_hot_keys(rows, matches, keys, how)
 
 
+def _can_gain_from_salt(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> bool:
+    # A stream cannot be sampled, and equal keys of different types hash differently.
+    if rows.isStreaming or rows.select(*keys).dtypes != matches.select(*keys).dtypes:
+        return False
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(matches) > settings.autoBroadcastJoinThreshold()
+
+
 def _hot_values(rows: DataFrame, value: str) -> list[int]:
     counts = rows.select(*named(value=value)).sample(SAMPLE_FRACTION, 0).groupBy("value").count()
     hot = counts.where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}").orderBy(F.desc("count"))

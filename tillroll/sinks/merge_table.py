@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.files import Folder
+from tillroll.files import Folder, Journal
 from tillroll.functions.columns import exprs
 from tillroll.scale.scratch import checkpointed
 
@@ -52,17 +52,17 @@ class MergeTable:
         commit = self._latest_commit()
         return self._read_shards(commit, commit.folders)
 
-    def has_applied(self, feed: str, sequence: int = 0) -> bool:
-        """Whether load number ``sequence`` of ``feed``, or a later one, is in the table."""
-        return self._latest_commit().applied.get(feed, -1) >= sequence
-
     def merge(
         self, rows: DataFrame, combine: Combine, feed: str | None = None, sequence: int = 0
     ) -> None:
-        """Merge ``rows`` into the table. If they name their ``feed``, do so at most once."""
-        if feed is not None and self.has_applied(feed, sequence):
-            return
+        """Merge ``rows`` into the table.
+
+        If they name their ``feed``, they are skipped when the table already holds that feed's load
+        number ``sequence`` or a later one.
+        """
         commit = self._latest_commit()
+        if commit.applied.get(feed, -1) >= sequence:
+            return
         shard = f"pmod(xxhash64({self.shard_by}), {SHARD_COUNT})"
         touched: set[str] = set()
         if commit.folders:
@@ -84,7 +84,7 @@ class MergeTable:
         written = dict.fromkeys(Folder(self.spark, f"{self.path}/{folder}").names(), folder)
         applied = commit.applied if feed is None else commit.applied | {feed: sequence}
         commit = _Commit(commit.version + 1, kept | written, applied)
-        self._commits().publish_json(f"{commit.version:010d}.json", asdict(commit))
+        self._commits().write(commit.version, asdict(commit))
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier merges that hold no current shard. Nothing here removes them."""
@@ -93,13 +93,13 @@ class MergeTable:
         earlier = {folder for folder in folders if folder < f"data/{commit.version + 1:010d}"}
         return sorted(f"{self.path}/{folder}" for folder in earlier - set(commit.folders.values()))
 
-    def _commits(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/commits")
+    def _commits(self) -> Journal:
+        return Journal(self.spark, f"{self.path}/commits")
 
     def _latest_commit(self) -> _Commit:
         commits = self._commits()
-        names = commits.names()
-        return _Commit(**commits.read_json(names[-1])) if names else _Commit()
+        version = commits.last_number()
+        return _Commit(**commits.read(version)) if version else _Commit()
 
     def _read_shards(self, commit: _Commit, shards: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{commit.folders[s]}/{s}" for s in shards if s in commit.folders]

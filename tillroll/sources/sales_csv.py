@@ -87,9 +87,8 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
             "sum(line_count) OVER (PARTITION BY file_name ORDER BY block) - last_serial AS shift",
         )
     )
-    return lines.join(staged(offsets), ["file_name", "block"]).selectExpr(
-        "file_name", "serial + shift AS line_no", "raw_line"
-    )
+    shifted = join_small_or_spread(lines, staged(offsets), ["file_name", "block"])
+    return shifted.selectExpr("file_name", "serial + shift AS line_no", "raw_line")
 
 
 def parse_sales_lines(text: DataFrame) -> DataFrame:
