@@ -11,11 +11,11 @@ from tillroll.scale.graphs import connected_components
 from tillroll.scale.scratch import checkpointed
 
 # Fitting ends when every date's fitted total is this close to its true total, in relative terms.
-TOLERANCE = 1e-9
+TOLERANCE = 1e-11
 MAX_PASSES = 1000
 
 # How many earlier passes are combined to choose the next guess.
-MEMORY = 50
+MEMORY = 10
 
 
 def gap_estimates(sales: DataFrame) -> DataFrame:
@@ -71,11 +71,7 @@ def _with_factors(stores: DataFrame, date_factors: np.ndarray) -> DataFrame:
 
 
 def _fit_date_factors(stores: DataFrame, date_totals: np.ndarray) -> np.ndarray:
-    """Proportional fitting, one pass over the stores at a time, with Anderson acceleration.
-
-    Plain fitting crawls when stores overlap in only a few days. Extrapolating from the earlier
-    passes cures that; if it overshoots, the history is dropped and a plain step taken instead.
-    """
+    """Proportional fitting: each pass over the stores rescales the dates to their totals."""
     if not len(date_totals):
         return date_totals
     logs = np.log(date_totals)
@@ -91,10 +87,19 @@ def _fit_date_factors(stores: DataFrame, date_totals: np.ndarray) -> np.ndarray:
         error = step - logs
         if np.abs(error).max() < TOLERANCE:
             return np.exp(logs)
-        if len(errors) > 1 and np.linalg.norm(error) > 2 * np.linalg.norm(errors[-1]):
-            logs, steps, errors = steps[-1], [], []
-            continue
         steps, errors = [*steps[-MEMORY:], step], [*errors[-MEMORY:], error]
-        blend = np.linalg.lstsq(np.diff(errors, axis=0).T, error, rcond=1e-10)[0]
-        logs = step - np.clip(np.diff(steps, axis=0).T @ blend, -5, 5)
+        logs = _extrapolate(steps, errors)
     raise ArithmeticError(f"store and date factors did not settle in {MAX_PASSES} passes")
+
+
+def _extrapolate(steps: list[np.ndarray], errors: list[np.ndarray]) -> np.ndarray:
+    """Anderson acceleration: the blend of the latest steps whose errors cancel best.
+
+    Plain fitting crawls when stores overlap in only a few days. Each pass is scaled to count alike,
+    however small its error, and a jump is limited so that it cannot overshoot far.
+    """
+    changes = np.diff(errors, axis=0).T
+    sizes = np.linalg.norm(changes, axis=0) + np.finfo(float).tiny
+    blend = np.linalg.lstsq(changes / sizes, errors[-1], rcond=1e-10)[0] / sizes
+    jump = np.diff(steps, axis=0).T @ blend
+    return steps[-1] - jump / max(1, np.abs(jump).max())

@@ -3,7 +3,7 @@ WITH marked AS (
                 + lag(line_ts) OVER (PARTITION BY source_db, branch_id ORDER BY line_ts) AS starts
     FROM order_lines WHERE line_deleted = 0 AND branch_id IS NOT NULL AND line_ts IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY source_db, branch_id ORDER BY line_ts)
+    SELECT *, sum(if(starts, 1, 0)) OVER (PARTITION BY source_db, branch_id ORDER BY line_ts)
                   AS session_no
     FROM marked)
 SELECT source_db, branch_id, min(line_ts) AS session_start, max(line_ts) AS session_end,
