@@ -1,7 +1,7 @@
 """The jobs, ready to run on a data folder.
 
-Each writes under ``output``, by default a new folder in the cluster's shared folder, and returns
-a table that shows what it did.
+Those that write do so under ``output``, by default a new folder in the cluster's shared folder,
+and return a table that shows what they did.
 """
 
 from functools import partial

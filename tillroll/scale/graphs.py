@@ -51,10 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         hooks = edges.selectExpr("stack(2, b, a, a, NULL) AS (node, next)")
         roots = follow_links(hooks.groupBy("node").agg(*named(next="min(next)")))
-        labels = checkpointed(
-            labels.join(roots.selectExpr("node AS component", "root"), "component", "left")
-            .selectExpr("node", "coalesce(root, component) AS component")
-        )
+        moved = labels.join(roots.selectExpr("node AS component", "root"), "component", "left")
+        labels = checkpointed(moved.selectExpr("node", "coalesce(root, component) AS component"))
         edges = checkpointed(
             edges.join(roots.selectExpr("node AS a", "root AS root_a"), "a")
             .join(roots.selectExpr("node AS b", "root AS root_b"), "b")
