@@ -1,4 +1,4 @@
-"""Keep the documents whose word n-grams are about as likely in trusted text as in the raw corpus."""
+"""Keep the documents whose n-grams are about as likely in trusted text as in the raw corpus."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,13 +19,18 @@ MAX_HASH_BITS = 22
 # Ratios are whole multiples of this, so a score does not depend on the order of addition.
 _RATIO_UNIT = 2.0**-20
 
+_ENDING_BYTES = 3
 _COUNT_SEGMENTS = 64
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
 class LikelihoodRatios:
-    """``log(P_target / P_raw)`` for each hash bucket of the n-grams of up to ``order`` words."""
+    """``log(P_target / P_raw)`` for each hash bucket of n-grams.
+
+    The n-grams are the runs of up to ``order`` words, and the last three bytes of every word. The
+    endings are few, so they expose decorated words even where the words themselves are too rare.
+    """
 
     order: int
     hash_bits: int
@@ -33,7 +38,7 @@ class LikelihoodRatios:
 
 
 def fit_likelihood_ratios(
-    target: DataFrame, raw: DataFrame, order: int = 2, hash_bits: int = 18, prior: float = 5.0
+    target: DataFrame, raw: DataFrame, order: int = 2, hash_bits: int = 18, prior: float = 20.0
 ) -> LikelihoodRatios:
     """Compare two multinomials over hashed n-grams, counted in every ``text`` of both tables.
 
@@ -50,7 +55,7 @@ def fit_likelihood_ratios(
 def apply_quality_rules(
     docs: DataFrame,
     ratios: LikelihoodRatios,
-    threshold: float = -0.15,
+    threshold: float = -0.25,
     min_words: int = 20,
     max_repeat_percent: int = 30,
 ) -> DataFrame:
@@ -100,7 +105,8 @@ def apply_quality_rules(
 
 
 def _ngram_buckets(words: Words, order: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each n: the bucket of the n-gram at every word, and whether it fits in its text."""
+    """For each kind of n-gram: its bucket at every word, and whether it fits in its text."""
+    yield (words.ending_hashes(_ENDING_BYTES) >> (64 - bits)).view(np.int64), words.fits(1)
     for n in range(1, order + 1):
         yield (words.window_hashes(n) >> (64 - bits)).view(np.int64), words.fits(n)
 

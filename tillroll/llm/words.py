@@ -61,11 +61,10 @@ class Words:
     def __init__(self, texts: list[bytes]) -> None:
         # The trailing spaces let eight bytes be read at the start of any word.
         self.data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
-        self.byte_bounds = bounds_of([len(text) + 1 for text in texts])
-        self.in_word = (self.data != 32) & (self.data - 9 > 4)
-        edges = np.flatnonzero(self.in_word[1:] != self.in_word[:-1]) + 1
+        in_word = (self.data != 32) & (self.data - 9 > 4)
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         self.starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
-        self.bounds = np.searchsorted(self.starts, self.byte_bounds)
+        self.bounds = np.searchsorted(self.starts, bounds_of([len(text) + 1 for text in texts]))
         self.counts = np.diff(self.bounds)
         self.owner = np.repeat(np.arange(len(texts)), self.counts)
         self.position = ranges(0, self.counts)
@@ -90,6 +89,11 @@ class Words:
         np.cumsum((mix(self.hashes) if lane else self.hashes) * powers, out=sums[1 : size + 1])
         return mix((sums[width:] - sums[:size]) * inverses + np.uint64(width))
 
+    def ending_hashes(self, size: int) -> np.ndarray:
+        """A 64-bit hash of each word's last ``size`` bytes, for a size of at most eight."""
+        sizes = np.minimum(self.lengths, size)
+        return mix(self._read(self.starts + self.lengths - sizes, sizes))
+
     def within_text(self, hashes: np.ndarray) -> np.ndarray:
         """Make per-word hashes equal only where they also belong to the same text."""
         return hashes + np.repeat(mix(np.arange(len(self.counts))), self.counts)
@@ -99,8 +103,12 @@ class Words:
         limbs = (self.lengths + 7) >> 3
         offsets = ranges(0, limbs) << 3
         left = np.repeat(self.lengths, limbs) - offsets
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        values = eights[np.repeat(self.starts, limbs) + offsets] & _LOW_BYTES[np.minimum(left, 8)]
+        values = self._read(np.repeat(self.starts, limbs) + offsets, np.minimum(left, 8))
         sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(mix(values + left.view(np.uint64) * np.uint64(_BASES[0])), out=sums[1:])
         return np.diff(sums[bounds_of(limbs)])
+
+    def _read(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Up to eight bytes at each start, as one integer."""
+        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+        return eights[starts] & _LOW_BYTES[sizes]
