@@ -10,8 +10,8 @@ from typing import BinaryIO
 # lengths so that a reader can step over it without inflating it.
 _MEMBER_START = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff"
 _LENGTHS_TAG = b"\x0c\x00sl\x08\x00"
-_LENGTHS = struct.Struct("<II")
-_MEMBER_HEAD_BYTES = len(_MEMBER_START) + len(_LENGTHS_TAG) + _LENGTHS.size
+_TWO_NUMBERS, _TWO_NUMBERS_BYTES = "<II", 8
+_MEMBER_HEAD_BYTES = len(_MEMBER_START) + len(_LENGTHS_TAG) + _TWO_NUMBERS_BYTES
 
 _RECORD_END = b"\r\n\r\n"
 _READ_BYTES = 16 * 1024
@@ -37,8 +37,8 @@ def gzip_member(record: bytes, level: int) -> bytes:
     """A record as a gzip member of its own, which any gzip reader can open."""
     deflater = zlib.compressobj(level, wbits=-zlib.MAX_WBITS)
     body = deflater.compress(record) + deflater.flush()
-    lengths = _LENGTHS.pack(_MEMBER_HEAD_BYTES + len(body) + _LENGTHS.size, len(record))
-    trailer = _LENGTHS.pack(zlib.crc32(record), len(record))
+    trailer = struct.pack(_TWO_NUMBERS, zlib.crc32(record), len(record))
+    lengths = struct.pack(_TWO_NUMBERS, _MEMBER_HEAD_BYTES + len(body) + len(trailer), len(record))
     return b"".join([_MEMBER_START, _LENGTHS_TAG, lengths, body, trailer])
 
 
@@ -82,7 +82,7 @@ class _GzipMember:
         self._end = self._plain_size = None
         states_lengths = start[:4] == _MEMBER_START[:4] and start[10:-8] == _LENGTHS_TAG
         if states_lengths:
-            stored_size, self._plain_size = _LENGTHS.unpack(start[-8:])
+            stored_size, self._plain_size = struct.unpack(_TWO_NUMBERS, start[-8:])
             self._end = file.tell() + stored_size
 
     def readline(self) -> bytes:

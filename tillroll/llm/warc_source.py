@@ -2,6 +2,9 @@
 
 Reading options: ``payloads`` (``false`` reads headers only) and ``partition_bytes``. Writing
 options: ``gzip_level`` (0 writes plain files) and ``file_bytes``.
+
+Prefer ``web_archive.read_warc``. A DataFrame loaded directly must serve one query only, because
+Spark 4.1 reuses the filters of one query for the next.
 """
 
 import io

@@ -23,11 +23,14 @@ def read_warc(
 ) -> DataFrame:
     """The records that satisfy ``where``, from a WARC file or all those under a folder.
 
-    Conditions on header columns are decided before a record's block is read; see
-    ``warc_source.SCHEMA`` for the columns. A damaged archive fails the read and is named.
+    The parts of ``where`` that concern header columns are decided before a record's block is read;
+    see ``warc_source.SCHEMA`` for the columns. A damaged archive fails the read and is named.
     """
     _register(spark)
-    return spark.read.format("warc").option("payloads", payloads).load(path).where(where)
+    records = spark.read.format("warc").option("payloads", payloads).load(path).where(where)
+    # Spark 4.1 keeps the last filters pushed into a Python source for every later use of the same
+    # DataFrame. This condition is always true, but no later filter can be pushed past it.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: int) -> None:
