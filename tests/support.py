@@ -4,7 +4,7 @@ import csv
 import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,6 +95,32 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that gains the plan of everything that the ``with`` block stores or fetches.
+
+    The plan of a result alone shows nothing of the work before its last checkpoint or table.
+    """
+    plans = []
+
+    def recording(owner: type, name: str) -> AbstractContextManager:
+        original = getattr(owner, name)
+
+        def run(target: object, *args: object, **kwargs: object) -> object:
+            plans.append(physical_plan(target if isinstance(target, DataFrame) else target._df))
+            return original(target, *args, **kwargs)
+
+        return mock.patch.object(owner, name, run)
+
+    frames = type(spark.range(0))
+    actions = {frames: ("checkpoint", "collect", "toArrow"), DataFrameWriter: ("parquet", "save")}
+    with ExitStack() as patches:
+        for owner, names in actions.items():
+            for name in names:
+                patches.enter_context(recording(owner, name))
+        yield plans
+
+
 def csv_rows(folder: str | Path) -> list[list[str]]:
     """The header and then the rows of the CSV files that Spark wrote into a folder, in order."""
     files = []
