@@ -138,4 +138,6 @@ def _record_id(*names: str) -> Column:
 def _register(spark: SparkSession) -> None:
     # Spark refuses a Python source that takes filters unless this is on.
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # A write looks the source up in its thread's active session, which a new thread lacks.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
