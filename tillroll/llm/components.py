@@ -27,8 +27,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Every node has a home part, and a part sees the edges of its nodes. It replaces them by two-level
     stars: a node points to the least connected node of the same home, and only those point to the
     least of all. A huge component thus stays spread over the parts, and its root is no hot key.
+    An edge from a node to itself is ignored.
     """
-    edges = staged(edges)
+    edges = staged(edges.where("a <> b"))
     least_parts = edges.sparkSession.sparkContext.defaultParallelism
     parts = max(least_parts, edges.count() // EDGES_PER_PART)
     homes = {f"home_{end}": F.pmod(F.xxhash64(end), F.lit(parts)) for end in "ab"}
@@ -57,7 +58,7 @@ def _stars(key: tuple, edges: pa.Table) -> pa.Table:
     leaders = np.empty_like(own)
     leaders[order] = order[heads][np.cumsum(heads) - 1]
     parents = np.where(leaders == own, roots, leaders)
-    changed = ((parents[np.maximum(a, b)] != np.minimum(a, b)) & (a != b)).any()
+    changed = (parents[np.maximum(a, b)] != np.minimum(a, b)).any()
     return pa.table(
         {
             "a": nodes,
