@@ -19,8 +19,10 @@ SCHEMAS = {
 }
 
 # Names that the operators use for results and working columns, and one that needs quoting.
-CLASHING_NAMES = """kept n_words measures content digest salt rank text_hash fingerprint row_key size
-    copies shares pattern plan draw copy slot shard_id score length offset payload others a.b""".split()
+CLASHING_NAMES = """
+    kept n_words measures content digest salt rank text_hash fingerprint row_key size copies shares
+    pattern plan draw copy slot shard_id score length offset payload others a.b
+""".split()
 
 _SYLLABLES = "ta ri mo ne su ka lé vi do pa".split()
 _VOCABULARY = [*_SYLLABLES, *(a + b for a in _SYLLABLES for b in _SYLLABLES)]
@@ -36,7 +38,7 @@ def junk(seed: int, n_words: int) -> str:
 
 
 def odd_documents() -> list[tuple]:
-    """Nulls, empty and long texts, repeated rows and ids, copies, near copies and shared passages."""
+    """Nulls, empty and long texts, repeated rows and ids, copies, near copies, shared passages."""
     passage, original = prose(1, 70), prose(2, 600)
     docs = [
         (0, None),

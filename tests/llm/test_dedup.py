@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents
 from tests.support import assert_rows, frame, recorded_plans, tuples
 from tillroll.llm import simhash, substring_dedup
 from tillroll.llm.components import component_roots
@@ -39,7 +39,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(2).sample(range(-100, 100), 120)
-    edges = [*zip(chain, chain[1:], strict=False), *((2000, n) for n in range(1000, 1500)), (500, 500)]
+    star = [(2000, node) for node in range(1000, 1500)]
+    edges = [*zip(chain, chain[1:], strict=False), *star, (500, 500)]
     assert_rows(
         component_roots(frame(spark, edges, "a BIGINT, b BIGINT")),
         [

@@ -103,8 +103,9 @@ def test_a_mapped_trie_gives_the_smoothed_terms_of_every_context(tmp_path):
     grams = np.random.default_rng(1).integers(0, 7, (150, 3)) ** 2 % 11
     seen = Counter(tuple(gram[:n]) for gram in grams.tolist() for n in (1, 2, 3))
     smoothing, firsts = Smoothing(0.75, 150), np.bincount(grams[:, 0])
-    write_arrays(f"file://{tmp_path}/t", build_trie(grams, np.ones(150, int), firsts.take, smoothing))
-    arrays = map_arrays(f"{tmp_path}/t")
+    built = build_trie(grams, np.ones(150, int), firsts.take, smoothing)
+    write_arrays(f"file://{tmp_path}/trie", built)
+    arrays = map_arrays(f"{tmp_path}/trie")
     assert not any(array.flags.owndata for array in arrays.values())
 
     queries = list(itertools.product(range(12), repeat=3))
@@ -135,7 +136,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer_file, n
     strings.append("a  <|endoftext|> b")
     whole = Tokenizer.from_str(definition)
     whole.encode_special_tokens = True
-    slices = Encoder(definition).encode([utf8(strings[:1]), utf8(strings[1:50]), utf8(strings[50:])])
+    encoded = utf8(strings)
+    slices = Encoder(definition).encode([encoded[:1], encoded[1:50], encoded[50:]])
     found = [part.tolist() for ids, bounds in slices for part in np.split(ids, bounds[1:-1])]
     assert found == [whole.encode(text, add_special_tokens=False).ids for text in strings]
 
@@ -174,7 +176,8 @@ def test_the_flow_is_largest_and_then_cheapest(sizes, wanted):
     def is_feasible(used: dict) -> bool:
         groups = (set(g) for n in (1, 2, 3) for g in itertools.combinations(quotas, n))
         return all(
-            sum(n for p, n in used.items() if set(p) <= g) <= sum(map(quotas.get, g)) for g in groups
+            sum(n for p, n in used.items() if set(p) <= g) <= sum(map(quotas.get, g))
+            for g in groups
         )
 
     def merit(used: dict) -> tuple[int, int]:

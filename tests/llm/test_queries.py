@@ -90,7 +90,8 @@ def quality_classifier(spark, data_dir):
     found = tuples(queries.quality_classifier(spark, data_dir))
     assert_rows([row[:2] for row in found], [(d, is_held_out(d, 5)) for d, _ in texts_of(data_dir)])
     assert all(0 <= score <= 1 and guess == (score >= 0.3) for _, _, score, guess in found)
-    labels = dict(row for row in stored_rows(data_dir, "labels", "doc_id", "quality") if None not in row)
+    stored = stored_rows(data_dir, "labels", "doc_id", "quality")
+    labels = dict(row for row in stored if None not in row)
     right = [guess == labels[d] for d, held_out, _, guess in found if held_out and d in labels]
     assert sum(right) >= 0.85 * len(right)
 
@@ -121,7 +122,7 @@ def source_mix(spark, data_dir):
         weights = {s: weight for s, weight in weights.items() if s not in targets}
 
     found, taken = tuples(queries.source_mix(spark, data_dir)), defaultdict(list)
-    assert_rows([row[:4] for row in found], [(d, n, sizes[s], float(targets[s])) for d, n, s in docs])
+    assert_rows([row[:4] for row in found], [(d, n, sizes[s], targets[s]) for d, n, s in docs])
     for _, size, _, _, words, source, copies in found:
         assert 0 <= copies <= 3 and words == copies * size
         taken[source].append((size, words, copies))

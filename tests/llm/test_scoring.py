@@ -3,7 +3,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from tests.llm import plain
 from tests.llm.corpus import documents, junk, prose, stored_rows
@@ -39,7 +38,8 @@ def test_models_of_no_texts_still_score(spark):
     scores = score_texts(docs, train_language_model(nothing))
     assert_rows(scores, [(1, 31, 0, 0, 0), (2, 31, 0, 0, 0), (3, 1, 0, 0, 0)])
     verdicts = apply_quality_rules(docs, fit_likelihood_ratios(nothing, docs))
-    assert_rows(verdicts["doc_id", "kept", "log_ratio"], [(1, True, 0), (2, True, 0), (3, False, 0)])
+    expected = [(1, True, 0), (2, True, 0), (3, False, 0)]
+    assert_rows(verdicts.select("doc_id", "kept", "log_ratio"), expected)
 
 
 def test_the_classifier_finds_bad_documents_that_it_has_not_seen(spark, medium_dir):

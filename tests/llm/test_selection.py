@@ -89,7 +89,8 @@ def test_sequences_decode_to_the_documents(spark, tokenizer_file):
 
     restored = defaultdict(list)
     for doc_id, _, length, _, _, sequence, offset in sorted(tuples(packed)):
-        restored[doc_id] += np.frombuffer(sequences[sequence][2], "<u4", length, 4 * offset).tolist()
+        ids = np.frombuffer(sequences[sequence][2], "<u4")
+        restored[doc_id] += ids[offset : offset + length].tolist()
     tokenizer = Tokenizer.from_file(tokenizer_file)
     assert [(doc_id, tokenizer.decode(ids[:-1])) for doc_id, ids in restored.items()] == docs
 

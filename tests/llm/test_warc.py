@@ -12,7 +12,11 @@ from tillroll.llm.warc_records import WarcError, encode_record, gzip_member, sca
 from tillroll.llm.warc_source import WarcDataSource, WarcReader
 from tillroll.llm.web_archive import archive_pages, read_warc, restore_pages
 
-BLOCKS = {"warcinfo": b"", "request": b"WARC/1.1\r\n\r\n" * 9000, "response": random.Random(0).randbytes(70_000)}
+BLOCKS = {
+    "warcinfo": b"",
+    "request": b"WARC/1.1\r\n\r\n" * 9000,
+    "response": random.Random(0).randbytes(70_000),
+}
 RECORDS = [encode_record({"WARC-Type": kind}, block) for kind, block in BLOCKS.items()] * 2
 ARCHIVES = {
     "plain": b"".join(RECORDS),

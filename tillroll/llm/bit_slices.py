@@ -14,7 +14,7 @@ _LOW_BITS = np.array([(1 << n) - 1 for n in range(65)], np.uint64)
 def close_pairs(
     fingerprints: np.ndarray, group_ends: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the index pairs ``i < j < group_ends[i]`` that differ in ``radius`` bits at most."""
+    """Batches of the index pairs ``i < j < group_ends[i]`` at most ``radius`` bits apart."""
     planes = bit_planes(fingerprints)
     queries = np.flatnonzero(np.arange(1, len(fingerprints) + 1) < group_ends)
     first_blocks = (queries + 1) >> 6
@@ -32,7 +32,7 @@ def close_pairs(
 
 
 def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
-    """``planes[b, k]`` holds bit ``b`` of the fingerprints ``64k`` to ``64k + 63``, one per lane."""
+    """``planes[b, k]`` holds bit ``b`` of the fingerprints ``64k`` to ``64k + 63``."""
     padded = np.concatenate([fingerprints, np.zeros(-len(fingerprints) % 64, fingerprints.dtype)])
     columns = np.ascontiguousarray(_bits(padded).T)
     return np.packbits(columns, axis=1, bitorder="little").view("<u8")

@@ -12,7 +12,7 @@ EDGES_PER_PART = 500_000
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Each node's least reachable node, given those so far in ``roots`` and more edges ``a - b``."""
+    """Each node's least reachable node, given the ``roots`` so far and more edges ``a - b``."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
@@ -24,9 +24,9 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def component_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for the ends of undirected edges ``(a, b)``; a root is the least node.
 
-    Every node has a home part, and a part sees the edges of its nodes. It replaces them by two-level
-    stars: a node points to the least connected node of the same home, and only those point to the
-    least of all. A huge component thus stays spread over the parts, and its root is no hot key.
+    Every node has a home part, and a part sees the edges of its nodes. It replaces them by stars of
+    two levels: a node points to the least connected node of the same home, and only those point to
+    the least of all. A huge component thus stays spread over the parts, and its root is no hot key.
     An edge from a node to itself is ignored.
     """
     edges = staged(edges.where("a <> b"))

@@ -1,4 +1,4 @@
-"""A mix of possibly overlapping sources in chosen proportions, with as little repetition as can be."""
+"""A mix of possibly overlapping sources in chosen proportions, with the least repetition."""
 
 import json
 from collections import Counter
@@ -94,7 +94,9 @@ def repeat_rows(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn(copy, repeats).drop(copy, "copies", "shares")
 
 
-def _stretches(totals: dict[str, int], weights: Weights, share: float, max_repeats: int) -> pa.Table:
+def _stretches(
+    totals: dict[str, int], weights: Weights, share: float, max_repeats: int
+) -> pa.Table:
     """Lay each pattern's passes end to end, and give each of its sources one stretch of them.
 
     A stretch ends after ``passes`` whole passes and ``rest`` more words.

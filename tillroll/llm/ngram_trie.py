@@ -113,7 +113,7 @@ class Trie:
     def _descend(
         self, level: int, contexts: np.ndarray, wanted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Search each context's range of successors for a word: its node, and whether it is there."""
+        """Search each context's successors for a word: its node, and whether it is there."""
         words, pointers = self._parts[f"words{level}"], self._parts[f"pointers{level}"]
         contexts, run = _runs(contexts)
         begin, end = pointers.at(contexts), pointers.at(contexts + 1)

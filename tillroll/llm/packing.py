@@ -139,7 +139,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
 def assemble_sequences(
     packed: DataFrame, capacity: int = DEFAULT_CAPACITY, pad_id: int = 0
 ) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``n_tokens``, ``piece_lengths`` and the joined ``ids``.
+    """One row per sequence: ``sequence_id``, ``n_tokens``, ``piece_lengths`` and all its ``ids``.
 
     The ids are padded to ``capacity``, unless their number is already a power of two.
     """

@@ -27,7 +27,7 @@ def near_duplicates(
     """Link fingerprints that differ in at most ``radius`` bits, and name the linked groups.
 
     Each input row gives ``doc_id``, ``fingerprint`` (a signed long), ``component_id`` (the smallest
-    id that links lead to, its own included) and ``text_hash``. No link is missed: a candidate bucket
+    id that links lead to, its own included) and ``text_hash``. No link is missed: a bucket
     above ``bucket_limit`` is split further, so that limit affects only the size of tasks.
 
     A text shorter than a shingle is one shingle. One without words, null included, has fingerprint
@@ -100,7 +100,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int
 
 
 def _buckets(fingerprints: DataFrame, radius: int, limit: int) -> DataFrame:
-    """Rows ``(mask, key, fingerprint)`` such that close fingerprints share a bucket of bounded size.
+    """Rows ``(mask, key, fingerprint)`` in which close fingerprints share a bucket of bounded size.
 
     If the bits outside a mask are dealt into ``radius + 1`` parts, two close fingerprints agree on
     a whole part. So a bucket can be replaced by smaller ones, each keyed on one part more.

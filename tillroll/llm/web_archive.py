@@ -15,7 +15,9 @@ from tillroll.scale.scratch import staged
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "Page-ID"
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def read_warc(
@@ -47,7 +49,7 @@ def archive_pages(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a
     ``response`` and the others ``revisit`` it without a payload. Smaller ones are all responses.
 
-    A null html is empty, a null url is ``about:blank``, and line breaks in a url are percent-encoded.
+    A null html is empty, a null url is ``about:blank``, and a url's line breaks are escaped.
     A null id ranks last. Rows equal in all three columns are the same record, written each time.
     Other columns are ignored, and an empty table gives a folder without archives.
     """

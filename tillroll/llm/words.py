@@ -38,7 +38,9 @@ def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield others.take(np.arange(rows.start, rows.stop)), texts
 
 
-def gathered(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
+def gathered(
+    items: Iterable[Item], size: Callable[[Item], int], limit: int
+) -> Iterator[list[Item]]:
     """Consecutive items in lists, each closed as soon as its total size reaches ``limit``."""
     group, total = [], 0
     for item in items:
