@@ -9,12 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Stopped, arrow_table, assert_matches_sql, assert_table, parse_rows
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    assert_table,
+    parse_rows,
+)
 from tillroll.crosscheck import sql_for
 from tillroll.functions.columns import decimals_as_doubles
 from tillroll.inputs import Inputs
 from tillroll.scale.parallel import run_together
-from tillroll.streaming import branches, orders, sales
+from tillroll.sinks.merge_table import IDS_PER_BLOCK
+from tillroll.streaming import branches, jobs, orders, sales
 from tillroll.streaming.jobs import StreamJob
 from tillroll.streaming.sources import read_arrivals, replay_table
 
@@ -48,7 +56,7 @@ def test_no_job_loses_or_doubles_a_row_when_a_batch_is_replayed(spark, awkward_d
         deliver(tmp_path / name, table[len(table) // 2 :])
         feed[name] = read_arrivals(spark, str(tmp_path / name), name, files_per_batch=1)
     lines, export = feed["order_lines"], feed["sales_export"]
-    jobs = {
+    makers = {
         "sales_ingest": partial(orders.sales_ingest_job, lines, *data.pos[1:]),
         "line_header_match": partial(orders.line_header_match_job, lines, feed["order_headers"]),
         "unmatched_product_alerts": partial(orders.unmatched_alerts_job, lines, data.lookups),
@@ -60,10 +68,10 @@ def test_no_job_loses_or_doubles_a_row_when_a_batch_is_replayed(spark, awkward_d
     }
 
     def check(name: str) -> None:
-        result = stop_after_second_batch_then_resume(jobs[name](str(tmp_path / "jobs" / name)))
+        result = stop_after_second_batch_then_resume(makers[name](str(tmp_path / "jobs" / name)))
         assert_matches_sql(decimals_as_doubles(result), awkward_dir, sql_for(f"stream_{name}"))
 
-    run_together(spark, [partial(check, name) for name in jobs])
+    run_together(spark, [partial(check, name) for name in makers])
 
 
 def test_a_single_file_is_replayed_whole_in_several_batches(spark, inputs, tmp_path):
@@ -99,3 +107,57 @@ def test_a_late_line_joins_two_sessions_while_the_job_runs(spark, tmp_path):
     assert_table(job.result(), "line_count \n 2 \n 1")
     ring_up("11:30:00")
     assert_table(job.result(), "line_count,session_end \n 4,2023-06-01 12:00:01")
+
+
+def test_a_batch_writes_only_its_own_rows_however_large_the_table(spark, inputs, tmp_path):
+    def check(table: str, row_of, job_of) -> None:
+        for first in range(0, 50, 5):
+            deliver(tmp_path / table, arrow_table(table, map(row_of, range(first, first + 5))))
+        root = tmp_path / "jobs" / table
+        stream = read_arrivals(spark, str(tmp_path / table), table, files_per_batch=1)
+        assert job_of(stream, root=str(root)).catch_up().count() == 50
+        written = [pq.read_table(folder).num_rows for folder in sorted(root.glob("*/data/*"))]
+        assert written == [5] * 8 + [40] + [5] * 2
+
+    noon = "2023-06-01 12:00:00"
+    cases = {
+        "sales_export": (
+            lambda n: ("Alpha", "2023-06-01", 12, n, "Package", "Tea", 1, 1),
+            partial(sales.check_upsert_job, lookups=inputs().lookups),
+        ),
+        "header_changes": (
+            lambda n: (n, n, "a", noon, noon, 1, 1, 1, 0),
+            orders.header_changes_job,
+        ),
+        "order_lines": (lambda n: (n, "a", n, noon, "Tea", 1, 1, 0), branches.trading_sessions_job),
+    }
+    run_together(spark, [partial(check, table, *case) for table, case in cases.items()])
+
+
+def test_a_late_line_does_not_open_the_history_in_between(spark, inputs, tmp_path):
+    noon, keys = "2023-06-01 12:00:00", [n * IDS_PER_BLOCK for n in range(3)]
+    streams = []
+    for name in ("order_lines", "order_headers"):
+        (tmp_path / name).mkdir()
+        streams.append(read_arrivals(spark, str(tmp_path / name), name, files_per_batch=1))
+    for key in keys:
+        header = arrow_table("order_headers", [(key, "a", noon, 1, 1, 1, 0)])
+        deliver(tmp_path / "order_headers", header)
+    job = orders.line_header_match_job(*streams, str(tmp_path / "job"))
+    job.catch_up()
+
+    # Damaged on purpose: opening the middle order's file would fail the next batch.
+    (file,) = tmp_path.glob("job/history/data/0000000002-*/*/*.parquet")
+    file.write_bytes(b"unreadable")
+    lines = [(key, "a", 1, noon, "Tea", 1, 1, 0) for key in keys[::2]]
+    deliver(tmp_path / "order_lines", arrow_table("order_lines", lines))
+    assert_rows(job.catch_up().select("order_key"), zip(keys[::2]))
+
+
+def test_stored_orders_are_narrowed_to_ranges_that_miss_no_key(spark, monkeypatch):
+    ids = spark.range(100)
+    stored = ids.selectExpr("id", "'a' AS source_db", f"id * {jobs.KEY_GAP} AS order_key")
+    batch = stored.where("id IN (1, 4, 90, 91)")
+    assert_rows(jobs.near_orders_of(stored, batch).select("id"), zip([1, 4, 90, 91]))
+    monkeypatch.setattr(jobs, "MOST_KEY_GAPS", 1)
+    assert_rows(jobs.near_orders_of(stored, batch).select("id"), zip([1, 2, 3, 4, 90, 91]))

@@ -1,14 +1,15 @@
-"""A Parquet table that is updated by whole merges, for clusters without a table format.
+"""A Parquet table that is updated by whole loads, for clusters without a table format.
 
-Rows are spread over shards. A merge rewrites only the shards that it touches, into a new folder,
-and then publishes one small commit file that lists the current folder of every shard and the
-loads applied so far. Readers follow the latest commit, so a stop at any point leaves the table
-complete, and a load that is offered again is recognised. One job at a time may write a table.
+Rows are spread over shards. A load writes only to the shards that it touches, in a new folder, and
+then publishes one small commit file that lists the current parts of every shard and the loads
+applied so far. Readers follow the latest commit, so a stop at any point leaves the table complete,
+and a load that is offered again is recognised. One job at a time may write a table.
 """
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from statistics import mode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,7 +21,10 @@ from tillroll.scale.scratch import checkpointed
 SHARD_COUNT = 4096
 
 # Ids are handed out in sequence, so the orders of a recent load share a few blocks of this size.
-IDS_PER_BLOCK = 50_000_000
+IDS_PER_BLOCK = 1_000_000
+
+# This many parts of one generation are compacted into one of the next.
+PARTS_PER_GENERATION = 8
 
 # Builds the new content of the touched shards from their stored rows and the incoming rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -33,65 +37,102 @@ def id_block(column: str) -> str:
 
 @dataclass(frozen=True)
 class _Commit:
+    """``parts[shard]`` maps each folder with rows of the shard to how often they were compacted."""
+
     version: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
+    parts: dict[str, dict[str, int]] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
+    def holds(self, feed: str | None, sequence: int) -> bool:
+        return self.applied.get(feed, -1) >= sequence
+
 
 @dataclass(frozen=True)
 class MergeTable:
-    """The table at ``path``. ``shard_by`` is SQL over key columns, which merges never change."""
+    """The table at ``path``. ``shard_by`` is SQL over key columns, which loads never change.
+
+    Rows that name their ``feed`` are skipped when the table already holds that feed's load number
+    ``sequence`` or a later one.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     shard_by: str
 
-    def read(self) -> DataFrame:
-        """The rows as of the latest commit; later merges do not disturb the result."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of the latest commit: all, or those in the shards of the rows of ``near``."""
         commit = self._latest_commit()
-        return self._read_shards(commit, commit.folders)
+        return self._read_parts(commit.parts if near is None else self._parts_near(commit, near))
+
+    def holds(self, feed: str, sequence: int) -> bool:
+        return self._latest_commit().holds(feed, sequence)
 
     def merge(
         self, rows: DataFrame, combine: Combine, feed: str | None = None, sequence: int = 0
     ) -> None:
-        """Merge ``rows`` into the table.
+        """Rewrite the shards that ``rows`` touch. This suits large, rare loads."""
+        commit = self._latest_commit()
+        if commit.holds(feed, sequence):
+            return
+        rows = checkpointed(rows) if commit.parts else rows
+        touched = self._parts_near(commit, rows)
+        self._write(commit, combine(self._read_parts(touched), rows), touched, feed, sequence)
+
+    def append(
+        self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame], feed: str, sequence: int
+    ) -> None:
+        """Add ``rows`` beside the stored ones, at a cost that does not depend on those.
 
-        If they name their ``feed``, they are skipped when the table already holds that feed's load
-        number ``sequence`` or a later one.
+        Readers combine the parts. Now and then ``compact`` does so for good, with parts of like
+        age only, so a row is rewritten a number of times logarithmic in the number of loads.
         """
         commit = self._latest_commit()
-        if commit.applied.get(feed, -1) >= sequence:
-            return
-        shard = f"pmod(xxhash64({self.shard_by}), {SHARD_COUNT})"
-        touched: set[str] = set()
-        if commit.folders:
-            rows = checkpointed(rows)
-            touched = {f"shard={n}" for (n,) in rows.selectExpr(shard).distinct().collect()}
+        if not commit.holds(feed, sequence):
+            commit = self._write(commit, rows, {}, feed, sequence)
+        while due := {s: full for s, parts in commit.parts.items() if (full := _due(parts))}:
+            commit = self._write(commit, compact(self._read_parts(due)), due)
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier loads that hold no current part. Nothing here removes them."""
+        commit = self._latest_commit()
+        folders = (f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names())
+        earlier = {folder for folder in folders if folder < f"data/{commit.version + 1:010d}"}
+        current = {folder for parts in commit.parts.values() for folder in parts}
+        return sorted(f"{self.path}/{folder}" for folder in earlier - current)
+
+    def _write(
+        self,
+        commit: _Commit,
+        rows: DataFrame,
+        replaced: Mapping[str, Mapping[str, int]],
+        feed: str | None = None,
+        sequence: int = 0,
+    ) -> _Commit:
+        """Store ``rows`` in place of the ``replaced`` parts, and publish the next commit."""
         folder = f"data/{commit.version + 1:010d}-{uuid.uuid4().hex}"
-        stored = self._read_shards(commit, touched)
         (
-            combine(stored, rows)
-            .to(stored.schema.toNullable())
-            .withColumns(exprs(shard=shard))
+            rows.to(self._read_parts({}).schema.toNullable())
+            .withColumns(exprs(shard=self._shard))
             .hint("rebalance", "shard")
             .write.partitionBy("shard")
             .parquet(f"{self.path}/{folder}")
         )
-
-        kept = {name: old for name, old in commit.folders.items() if name not in touched}
-        written = dict.fromkeys(Folder(self.spark, f"{self.path}/{folder}").names(), folder)
+        parts = {
+            shard: {old: age for old, age in folders.items() if old not in replaced.get(shard, ())}
+            for shard, folders in commit.parts.items()
+        }
+        for shard in Folder(self.spark, f"{self.path}/{folder}").names():
+            generation = max(replaced.get(shard, {}).values(), default=-1) + 1
+            parts.setdefault(shard, {})[folder] = generation
         applied = commit.applied if feed is None else commit.applied | {feed: sequence}
-        commit = _Commit(commit.version + 1, kept | written, applied)
+        commit = _Commit(commit.version + 1, parts, applied)
         self._commits().write(commit.version, asdict(commit))
+        return commit
 
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier merges that hold no current shard. Nothing here removes them."""
-        commit = self._latest_commit()
-        folders = (f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names())
-        earlier = {folder for folder in folders if folder < f"data/{commit.version + 1:010d}"}
-        return sorted(f"{self.path}/{folder}" for folder in earlier - set(commit.folders.values()))
+    @property
+    def _shard(self) -> str:
+        return f"pmod(xxhash64({self.shard_by}), {SHARD_COUNT})"
 
     def _commits(self) -> Journal:
         return Journal(self.spark, f"{self.path}/commits")
@@ -101,8 +142,21 @@ class MergeTable:
         version = commits.last_number()
         return _Commit(**commits.read(version)) if version else _Commit()
 
-    def _read_shards(self, commit: _Commit, shards: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{commit.folders[s]}/{s}" for s in shards if s in commit.folders]
+    def _parts_near(self, commit: _Commit, rows: DataFrame) -> dict[str, dict[str, int]]:
+        if not commit.parts:
+            return {}
+        touched = {f"shard={n}" for (n,) in rows.selectExpr(self._shard).distinct().collect()}
+        return {shard: parts for shard, parts in commit.parts.items() if shard in touched}
+
+    def _read_parts(self, parts: Mapping[str, Iterable[str]]) -> DataFrame:
+        paths = [f"{self.path}/{folder}/{shard}" for shard in parts for folder in parts[shard]]
         if not paths:
             return self.spark.createDataFrame([], self.schema).where("false")
         return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+def _due(parts: Mapping[str, int]) -> dict[str, int]:
+    """The parts of a shard's most numerous generation, if there are enough to compact."""
+    generation = mode(parts.values()) if parts else None
+    alike = {folder: age for folder, age in parts.items() if age == generation}
+    return alike if len(alike) >= PARTS_PER_GENERATION else {}

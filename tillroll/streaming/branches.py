@@ -62,34 +62,36 @@ def _hourly_spells(lines: DataFrame) -> DataFrame:
     )
 
 
-def _join_spells(sessions: DataFrame, spells: DataFrame) -> DataFrame:
+def _join_spells(spells: DataFrame) -> DataFrame:
+    """Merge the spells that overlap or nearly touch. The result can be merged with more of them."""
     in_order = f"PARTITION BY {', '.join(BRANCH_KEY)} ORDER BY session_start"
     earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     after_gap = f"session_start > max(session_end) OVER ({earlier}) + {_SESSION_GAP}"
     return (
-        sessions.unionByName(spells)
-        .withColumns(exprs(after_gap=after_gap))
+        spells.withColumns(exprs(after_gap=after_gap))
         .withColumns(exprs(session_no=f"count_if(after_gap) OVER ({in_order})"))
         .groupBy(*BRANCH_KEY, "session_no")
         .agg(
             *named(session_start="min(session_start)", session_end="max(session_end)"),
             *sums("line_count", "gross"),
         )
+        .drop("session_no")
     )
 
 
 def trading_sessions_job(lines: DataFrame, root: str) -> StreamJob:
     """Keep each branch's spells of unbroken trade. A late line may join two of them into one.
 
-    Spark's session windows would send all lines of a branch to one task; this sends its hours.
+    Spark's session windows would send all lines of a branch to one task; this sends its hours. A
+    batch stores only its own spells, which join the others when the table is read or compacted.
     """
     schema = _hourly_spells(lines).schema
     table = MergeTable(lines.sparkSession, f"{root}/sessions", schema, "source_db")
 
     def store(new_lines: DataFrame, batch: int) -> None:
-        table.merge(_hourly_spells(new_lines), _join_spells, STREAM, batch)
+        table.append(_join_spells(_hourly_spells(new_lines)), _join_spells, STREAM, batch)
 
     def sessions() -> DataFrame:
-        return table.read().withColumns(exprs(gross="round(gross, 2)"))
+        return _join_spells(table.read()).withColumns(exprs(gross="round(gross, 2)"))
 
     return StreamJob(lines, root, store, sessions)

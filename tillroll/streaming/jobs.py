@@ -4,15 +4,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import exprs, literal, named
 from tillroll.sinks.merge_table import Combine, MergeTable
 
 # The feed under which a stored table records the last batch that it took in.
 STREAM = "stream"
 
+# A batch's order keys are covered by ranges, which end where this many keys are skipped.
+KEY_GAP = 10_000
+# Only the widest gaps end a range. The keys in the others are read in vain, but none is missed.
+MOST_KEY_GAPS = 100
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -62,16 +66,27 @@ def keep_totals_current(
 
 
 def near_orders_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow ``stored`` to each database's range of order keys in ``batch``, ahead of a join.
+    """Narrow ``stored`` to ranges around the order keys in ``batch``, ahead of a join.
 
-    The ranges reach the Parquet scan, so a batch of recent orders skips the files of older ones.
+    The ranges reach the Parquet scan. A batch of recent orders skips the files of older ones, and
+    a late row adds a range of its own instead of everything in between.
     """
-    ranges = (
+    blocks = (
         batch.where("order_key IS NOT NULL")
-        .groupBy("source_db")
+        .groupBy("source_db", *named(block=f"order_key DIV {KEY_GAP}"))
         .agg(*named(lowest="min(order_key)", highest="max(order_key)"))
     )
-    in_range = F.lit(False)
-    for database, lowest, highest in ranges.collect():
-        in_range |= (F.col("source_db") == database) & F.col("order_key").between(lowest, highest)
-    return stored.where(in_range)
+    in_order = "PARTITION BY source_db ORDER BY lowest"
+    gap_rank = "row_number() OVER (PARTITION BY source_db ORDER BY gap DESC NULLS LAST, lowest)"
+    ranges = (
+        blocks.withColumns(exprs(gap=f"double(lowest) - lag(highest) OVER ({in_order})"))
+        .withColumns(exprs(opens=f"gap > {KEY_GAP} AND {gap_rank} <= {MOST_KEY_GAPS}"))
+        .withColumns(exprs(range_no=f"count_if(opens) OVER ({in_order})"))
+        .groupBy("source_db", "range_no")
+        .agg(*named(lowest="min(lowest)", highest="max(highest)"))
+    )
+    in_range = [
+        f"(source_db = {literal(database)} AND order_key BETWEEN {lowest}L AND {highest}L)"
+        for database, _, lowest, highest in ranges.collect()
+    ]
+    return stored.where(" OR ".join(in_range) or "false")

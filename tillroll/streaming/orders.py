@@ -13,13 +13,7 @@ from tillroll.sinks.batch_table import BatchTable
 from tillroll.sinks.merge_table import MergeTable, id_block
 from tillroll.sources.lookups import Lookups
 from tillroll.sources.pos import PosTables
-from tillroll.streaming.jobs import (
-    STREAM,
-    StreamJob,
-    keep_totals_current,
-    near_orders_of,
-    replacing,
-)
+from tillroll.streaming.jobs import STREAM, StreamJob, keep_totals_current, near_orders_of
 
 # A line belongs to a header if it was rung up within these bounds; some till clocks run fast.
 _WITHIN_ORDER = "line_ts BETWEEN order_ts - INTERVAL 1 HOUR AND order_ts + INTERVAL 24 HOURS"
@@ -43,10 +37,15 @@ def sales_ingest_job(
     return StreamJob(lines, root, store, lambda: table.read().select(*SALES_COLUMNS))
 
 
-def _pair_up(with_lines: DataFrame, with_headers: DataFrame) -> DataFrame:
-    lines = with_lines.where("side = 'line'").select(*TABLES["order_lines"].names)
-    headers = with_headers.where("side = 'header'").select(*TABLES["order_headers"].names)
-    pairs = join_spreading_hot_keys(lines, headers, ORDER_KEY).where(_WITHIN_ORDER)
+def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The priced pairs of a line and a header of which at least one is new."""
+    rows = new.selectExpr("*", "true AS is_new").union(earlier.selectExpr(*new.columns, "false"))
+    lines, headers = (
+        rows.where(f"side = '{side}'").selectExpr(*TABLES[table].names, f"is_new AS new_{side}")
+        for side, table in (("line", "order_lines"), ("header", "order_headers"))
+    )
+    pairs = join_spreading_hot_keys(lines, headers, ORDER_KEY)
+    pairs = pairs.where(f"(new_line OR new_header) AND {_WITHIN_ORDER}")
     return with_net_sales(pairs).select(
         *ORDER_KEY, "branch_id", "order_ts", "line_ts", "item_text", "quantity", "sales"
     )
@@ -56,20 +55,27 @@ def line_header_match_job(lines: DataFrame, headers: DataFrame, root: str) -> St
     """Price lines while lines and headers are both still arriving, in either order.
 
     A pair is written in the batch that brings the later of its two rows. Spark's own stream join
-    would keep every row ever seen in executor state, and one order's rows in one task.
+    would keep every row ever seen in executor state, and one order's rows in one task. Here the
+    history is laid out by blocks of order keys, and a batch reads only the blocks that it touches.
     """
     lines, headers = drop_deleted(lines, headers)
     lines = lines.where("line_ts IS NOT NULL").selectExpr("*", "'line' AS side")
     headers = headers.where("order_ts IS NOT NULL").selectExpr("*", "'header' AS side")
     arrivals = lines.unionByName(headers, allowMissingColumns=True).where("order_key IS NOT NULL")
-    history = BatchTable(lines.sparkSession, f"{root}/history", arrivals.schema, ["side"])
-    pairs = BatchTable(lines.sparkSession, f"{root}/pairs", _pair_up(lines, headers).schema)
+    spark, shard = lines.sparkSession, id_block("order_key")
+    history = MergeTable(spark, f"{root}/history", arrivals.schema, shard)
+    pairs = BatchTable(spark, f"{root}/pairs", _new_pairs(arrivals, arrivals).schema)
+
+    def in_key_order(rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("order_key")
 
     def match(rows: DataFrame, batch: int) -> None:
-        new = history.write(rows, batch)
-        known = near_orders_of(history.read(before=batch + 1), new)
-        earlier = known.where(f"batch < {batch}")
-        pairs.write(_pair_up(new, known).union(_pair_up(earlier, new)), batch)
+        # The history takes a batch last, so if it has this one, the pairs are already written.
+        if history.holds(STREAM, batch):
+            return
+        new = checkpointed(rows)
+        pairs.write(_new_pairs(new, near_orders_of(history.read(near=new), new)), batch)
+        history.append(new, in_key_order, STREAM, batch)
 
     return StreamJob(arrivals, root, match, lambda: pairs.read().drop("batch"))
 
@@ -113,17 +119,13 @@ def _order_histories(changes: DataFrame) -> DataFrame:
 def header_changes_job(changes: DataFrame, root: str) -> StreamJob:
     """Keep each order's latest state and change counts, however late or often a change arrives.
 
-    The distinct changes are logged, and each order in a batch is summed up afresh from that log.
+    A batch stores only its own changes. They are told from redeliveries and summed up by order
+    when the table is read.
     """
-    spark, shard = changes.sparkSession, id_block("order_key")
     changes = changes.select(*ORDER_KEY, "change_id", "changed_ts", "amount_due", "header_deleted")
-    log = MergeTable(spark, f"{root}/log", changes.schema, shard)
-    orders = MergeTable(spark, f"{root}/orders", _order_histories(changes).schema, shard)
+    log = MergeTable(changes.sparkSession, f"{root}/log", changes.schema, id_block("order_key"))
 
     def store(new: DataFrame, batch: int) -> None:
-        log.merge(new, lambda stored, rows: stored.unionByName(rows).distinct(), STREAM, batch)
-        histories = _order_histories(near_orders_of(log.read(), new))
-        touched = histories.join(new.select(*ORDER_KEY).distinct(), [*ORDER_KEY])
-        orders.merge(touched, replacing(ORDER_KEY), STREAM, batch)
+        log.append(new, lambda rows: rows.distinct(), STREAM, batch)
 
-    return StreamJob(changes, root, store, orders.read)
+    return StreamJob(changes, root, store, lambda: _order_histories(log.read().distinct()))

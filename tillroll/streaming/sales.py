@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.functions.columns import sums
 from tillroll.functions.dates import month_start
-from tillroll.operators.checks import (
-    merge_checks,
-    rollup_checks,
-    typed_lines,
-    with_store_attributes,
-)
+from tillroll.operators.checks import merge_checks, typed_lines, with_store_attributes
 from tillroll.sinks.merge_table import MergeTable, id_block
 from tillroll.sources.lookups import Lookups
 from tillroll.streaming.jobs import STREAM, StreamJob, keep_totals_current
@@ -23,15 +18,22 @@ def hourly_visitors_job(sales: DataFrame, lookups: Lookups, root: str) -> Stream
 
 
 def check_upsert_job(sales: DataFrame, lookups: Lookups, root: str) -> StreamJob:
-    """Keep the table of checks current. A late line adds to its check and may take its heading."""
-    schema = rollup_checks(sales, lookups).schema
-    table = MergeTable(sales.sparkSession, f"{root}/checks", schema, id_block("check_id"))
+    """Keep the table of checks current. A late line adds to its check and may take its heading.
+
+    A batch stores only its own share of each check. The shares are added up when the table is read
+    or compacted.
+    """
 
-    def add_up(stored: DataFrame, parts: DataFrame) -> DataFrame:
-        merged = merge_checks(stored.select(*parts.columns).union(parts))
-        return with_store_attributes(merged, lookups.store_map)
+    def shares(lines: DataFrame) -> DataFrame:
+        return merge_checks(typed_lines(lines, lookups))
+
+    schema = shares(sales).schema
+    table = MergeTable(sales.sparkSession, f"{root}/checks", schema, id_block("check_id"))
 
     def store(lines: DataFrame, batch: int) -> None:
-        table.merge(merge_checks(typed_lines(lines, lookups)), add_up, STREAM, batch)
+        table.append(shares(lines), merge_checks, STREAM, batch)
+
+    def checks() -> DataFrame:
+        return with_store_attributes(merge_checks(table.read()), lookups.store_map)
 
-    return StreamJob(sales, root, store, table.read)
+    return StreamJob(sales, root, store, checks)
