@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import combinations
 
 from tests.support import assert_matches_sql, assert_rows, frame
-from tillroll.analytics.peers import nearest_stores
+from tillroll.analytics import peers
 from tillroll.baskets import counting
 from tillroll.baskets.affinity import frequent_sets, pair_affinity
 from tillroll.crosscheck import sql_for
@@ -57,7 +57,7 @@ def test_frequent_sets_over_many_chunks_and_passes(spark, monkeypatch):
     held = frame(spark, [(n, p) for n, basket in enumerate(baskets) for p in basket], HELD)
     frequent = counting.FrequentBaskets.of(held, min_checks=2, one_in=8)
     assert_rows(
-        frequent_sets(frequent, prefixes_per_pass=20),
+        frequent_sets(frequent),
         [(list(s), len(s), count, count / 100) for s, count in subsets.items() if count >= 13],
     )
 
@@ -67,7 +67,16 @@ def test_banquets_count_in_full(spark):
     assert_rows(pair_affinity(held).groupBy("pair_checks").count(), [(3, 300 * 299 // 2)])
 
 
-def test_nearest_stores_across_blocks(spark, small_dir):
+def test_a_banquet_counts_towards_sets_without_spelling_out_its_own(spark):
+    baskets = [range(2000), *([n, n + 1, n + 2] for n in range(0, 1998, 3))]
+    held = frame(spark, [(n, f"{p:04d}") for n, basket in enumerate(baskets) for p in basket], HELD)
+    sets = frequent_sets(counting.FrequentBaskets.of(held, min_checks=2, one_in=1000))
+    expected = [(1, 2, 1998), (2, 2, 1998), (3, 2, 666)]
+    assert_rows(sets.groupBy("set_size", "check_count").count(), expected)
+
+
+def test_nearest_stores_across_blocks_and_slices(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(peers, "PRODUCTS_PER_SLICE", 50)
     data = Inputs(spark, small_dir)
-    neighbours = nearest_stores(data.sales, data.lookups, stores_per_block=15)
+    neighbours = peers.nearest_stores(data.sales, data.lookups, stores_per_block=15)
     assert_matches_sql(neighbours, small_dir, sql_for("store_mix_neighbours"))

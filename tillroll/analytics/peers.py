@@ -14,6 +14,12 @@ from tillroll.sources.lookups import Lookups
 
 STORES_PER_BLOCK = 256
 
+# Even a small chain is cut into this many blocks, which make ten tiles.
+LEAST_BLOCKS = 4
+
+# A tile is multiplied this many products at a time, however many spellings its stores sell.
+PRODUCTS_PER_SLICE = 1024
+
 
 def nearest_stores(
     sales: DataFrame, lookups: Lookups, count: int = 3, stores_per_block: int = STORES_PER_BLOCK
@@ -29,7 +35,7 @@ def nearest_stores(
         .where("product_matched AND quantity > 0")
         .select("store", "product", "quantity")
     )
-    blocks = max(1, ceil(mixes.select("store").distinct().count() / stores_per_block))
+    blocks = max(LEAST_BLOCKS, ceil(mixes.select("store").distinct().count() / stores_per_block))
     rank = "row_number() OVER (PARTITION BY store ORDER BY closeness DESC, neighbour)"
     return (
         mixes.withColumns(exprs(block=f"int(pmod(xxhash64(store), {blocks}))"))
@@ -37,7 +43,7 @@ def nearest_stores(
         .withColumns(exprs(low="least(block, other)", high="greatest(block, other)"))
         .groupBy("low", "high")
         .applyInPandas(
-            _nearest_in_tile(count),
+            _nearest_in_tile(count, PRODUCTS_PER_SLICE),
             "store STRING, neighbour STRING, similarity DOUBLE, closeness DOUBLE",
         )
         .selectExpr("store", f"{rank} AS neighbour_rank", "neighbour", "similarity")
@@ -45,13 +51,15 @@ def nearest_stores(
     )
 
 
-def _nearest_in_tile(count: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def _nearest_in_tile(count: int, width: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def nearest(tile: pd.DataFrame) -> pd.DataFrame:
         stores, first_row, rows = np.unique(tile["store"], return_index=True, return_inverse=True)
-        products, columns = np.unique(tile["product"], return_inverse=True)
-        mixes = np.zeros((len(stores), len(products)))
-        mixes[rows, columns] = tile["quantity"]
-        dots = mixes @ mixes.T
+        slices, columns = np.divmod(np.unique(tile["product"], return_inverse=True)[1], width)
+        dots = np.zeros((len(stores), len(stores)))
+        for cells in tile.groupby(slices).indices.values():
+            mixes = np.zeros((len(stores), width))
+            mixes[rows[cells], columns[cells]] = tile["quantity"].to_numpy()[cells]
+            dots += mixes @ mixes.T
         lengths = np.sqrt(dots.diagonal())
         similarity = dots / np.outer(lengths, lengths)
 

@@ -2,26 +2,21 @@
 
 from dataclasses import replace
 from functools import reduce
-from itertools import islice
 
 from pyspark.sql import DataFrame
 
 from tillroll.baskets.counting import FrequentBaskets
-from tillroll.functions.columns import exprs, named
+from tillroll.functions.columns import exprs, named, sums
 from tillroll.functions.numbers import exact_product, fraction_order, ratio
 from tillroll.scale.graphs import follow_links
+from tillroll.scale.joins import join_small_or_spread
 from tillroll.scale.scratch import checkpointed, staged
 
-# Frequent sets are sent to the tasks at most this many at a time; more take further passes.
-PREFIXES_PER_PASS = 100_000
-
 
 def pair_affinity(held: DataFrame, min_checks: int = 3, one_in: int = 2000) -> DataFrame:
     """The frequent pairs of products, in code point order, with confidence both ways and lift."""
     frequent = FrequentBaskets.of(held, min_checks, one_in)
-    pairs = frequent.extensions().selectExpr(
-        "products[0] AS product_a", "products[1] AS product_b", "check_count AS pair_checks"
-    )
+    pairs = frequent.pairs().withColumnRenamed("check_count", "pair_checks")
     lift = ratio(
         exact_product("pair_checks", str(frequent.check_count)),
         exact_product("a_checks", "b_checks"),
@@ -66,22 +61,37 @@ def families(pairs: DataFrame) -> DataFrame:
     return choices.join(members, "product").join(names, "root").drop("root")
 
 
-def frequent_sets(
-    frequent: FrequentBaskets, prefixes_per_pass: int = PREFIXES_PER_PASS
-) -> DataFrame:
+def frequent_sets(frequent: FrequentBaskets) -> DataFrame:
     """Every frequent set of products, of any size, with its check count and support.
 
-    Each pass over the baskets extends the sets of the pass before by one product. Unlike growing
-    pattern trees, this never gathers the baskets that share a product in one task.
+    The baskets are kept as rows ``(prefix, tail)``: a frequent set that a basket holds, and its
+    later products that could still extend that set. Each pass joins them to the sets of the pass
+    before on the prefix, and moves one product over. Equal rows merge, and no task or driver ever
+    gathers the sets, or the baskets that share a product.
     """
     frequent = replace(frequent, baskets=staged(frequent.baskets))
+    whole = frequent.baskets.selectExpr(
+        "CAST(array() AS ARRAY<STRING>) AS prefix", "products AS tail", "1L AS check_count"
+    )
+    baskets = _with_longer_prefixes(whole)
+    pairs = frequent.pairs().withColumnRenamed("product_b", "last")
+    sets = staged(pairs.selectExpr("array(product_a) AS prefix", "last", "check_count"))
     found = [frequent.product_counts.selectExpr("array(product) AS products", "check_count")]
-    unextended = [checkpointed(frequent.extensions())]
-    while unextended:
-        found.append(unextended.pop())
-        sets = (row.products for row in found[-1].toLocalIterator())
-        while prefixes := list(islice(sets, prefixes_per_pass)):
-            unextended.append(checkpointed(frequent.extensions(prefixes)))
+    while not sets.isEmpty():
+        found.append(sets.selectExpr("array_append(prefix, last)", "check_count"))
+        endings = sets.groupBy("prefix").agg(*named(endings="collect_list(last)"))
+        narrowed = join_small_or_spread(baskets, staged(endings), ["prefix"]).withColumns(
+            exprs(tail="sort_array(array_intersect(endings, tail))")
+        )
+        baskets = staged(
+            _with_longer_prefixes(narrowed).groupBy("prefix", "tail").agg(*sums("check_count"))
+        )
+        sets = staged(
+            baskets.selectExpr("prefix", "explode(tail) AS last", "check_count")
+            .groupBy("prefix", "last")
+            .agg(*sums("check_count"))
+            .where(f"check_count >= {frequent.threshold}")
+        )
     return reduce(DataFrame.union, found).selectExpr(
         "products",
         "size(products) AS set_size",
@@ -90,6 +100,16 @@ def frequent_sets(
     )
 
 
+def _with_longer_prefixes(baskets: DataFrame) -> DataFrame:
+    """Move each product but the last from the tail to the prefix, keeping the products after it."""
+    movable = "posexplode(slice(tail, 1, greatest(size(tail) - 1, 0))) AS (place, product)"
+    return baskets.selectExpr("*", movable).selectExpr(
+        "array_append(prefix, product) AS prefix",
+        "slice(tail, place + 2, size(tail)) AS tail",
+        "check_count",
+    )
+
+
 def association_rules(frequent: FrequentBaskets, min_confidence_pct: int = 30) -> DataFrame:
     """Prompts "who orders these also takes that", where that is likely and likelier than usual."""
     sets = frequent_sets(frequent)

@@ -1,6 +1,6 @@
-"""Exact counts of product sets, without listing the pairs or subsets of any check."""
+"""Exact counts of products and pairs of them, without listing the pairs of any check."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,54 +53,43 @@ class FrequentBaskets:
         )
         return cls(check_count, threshold, product_counts, baskets)
 
-    def extensions(self, prefixes: Sequence[Sequence[str]] | None = None) -> DataFrame:
-        """``(products, check_count)`` for the frequent sets that add a later name to a prefix.
-
-        Without ``prefixes``, every single product is one, which gives the frequent pairs.
-        """
+    def pairs(self) -> DataFrame:
+        """``(product_a, product_b, check_count)`` for the frequent pairs, in code point order."""
         counts = self.baskets.mapInArrow(
-            _extension_counter(prefixes, ENTRIES_PER_CHUNK),
-            "prefix ARRAY<STRING>, added STRING, check_count BIGINT",
+            _pair_counter(ENTRIES_PER_CHUNK),
+            "product_a STRING, product_b STRING, check_count BIGINT",
         )
         return (
-            counts.groupBy("prefix", "added")
+            counts.groupBy("product_a", "product_b")
             .agg(*sums("check_count"))
             .where(f"check_count >= {self.threshold}")
-            .selectExpr("array_append(prefix, added) AS products", "check_count")
         )
 
 
-def _extension_counter(
-    prefixes: Sequence[Sequence[str]] | None, entries_per_chunk: int
+def _pair_counter(
+    entries_per_chunk: int,
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function: a sparse matrix product, one prefix at a time.
+    """The task function: a sparse matrix product, one product at a time.
 
-    For each prefix it finds the baskets that hold it and tallies what follows in them. Memory
-    stays proportional to the chunk, and a set leaves the task once per chunk, already counted.
+    For each product it tallies what follows it in the baskets that hold it. Memory stays
+    proportional to the chunk, and a pair leaves the task once per chunk, already counted.
     """
 
     def count_chunk(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
         encoded = baskets.flatten().dictionary_encode()
         codes, names = encoded.indices.to_numpy(), encoded.dictionary
         sizes = baskets.value_lengths().to_numpy()
-        # Where an entry's basket ends also serves as the basket's id.
         basket_end = np.repeat(np.cumsum(sizes), sizes)
         by_code = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-        entries_of = dict(zip(names.to_pylist(), by_code, strict=True))
-
-        for prefix in [[name] for name in entries_of] if prefixes is None else prefixes:
-            if not all(name in entries_of for name in prefix):
-                continue
-            entries = entries_of[prefix[-1]]
-            for name in prefix[:-1]:
-                entries = entries[np.isin(basket_end[entries], basket_end[entries_of[name]])]
+
+        for code, entries in enumerate(by_code):
             tail_sizes = basket_end[entries] - entries - 1
             tails = np.repeat(basket_end[entries] - np.cumsum(tail_sizes), tail_sizes)
-            added, counts = np.unique(codes[tails + np.arange(len(tails))], return_counts=True)
+            later, counts = np.unique(codes[tails + np.arange(len(tails))], return_counts=True)
             yield pa.record_batch(
                 {
-                    "prefix": pa.array([prefix]).take(np.zeros_like(added)),
-                    "added": names.take(added),
+                    "product_a": names.take(np.full_like(later, code)),
+                    "product_b": names.take(later),
                     "check_count": counts,
                 }
             )

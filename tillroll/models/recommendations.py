@@ -28,9 +28,9 @@ def _popularity(training: DataFrame, check_count: int) -> DataFrame:
 
 
 def _boosts(frequent: FrequentBaskets) -> DataFrame:
-    both_ways = "stack(2, products[0], products[1], products[1], products[0])"
+    both_ways = "stack(2, product_a, product_b, product_b, product_a)"
     return staged(
-        frequent.extensions()
+        frequent.pairs()
         .selectExpr(f"{both_ways} AS (product, candidate)", "check_count")
         .join(frequent.product_counts.toDF("product", "product_checks"), "product")
         .join(frequent.product_counts.toDF("candidate", "candidate_checks"), "candidate")
@@ -43,14 +43,19 @@ def _boosts(frequent: FrequentBaskets) -> DataFrame:
     )
 
 
-def recommend(training: DataFrame, open_checks: DataFrame, count: int = 5) -> DataFrame:
+def recommend(
+    training: DataFrame, open_checks: DataFrame, count: int = 5, one_in: int = 5000
+) -> DataFrame:
     """``(check_id, recommendations)``, best first; both inputs are ``(check_id, product)``.
 
     A product's score is the share of training checks that hold it, plus the boost from each product
     already on the check. Unboosted products rank by share alone, so for a check of n products only
     the n + ``count`` most popular of them can make the list, and only those are looked at.
+
+    A pair earns a boost only if three checks, and one check in ``one_in``, hold it. Raise that to
+    let rarer products boost each other, at the cost of counting more pairs.
     """
-    frequent = FrequentBaskets.of(training, min_checks=3, one_in=5000)
+    frequent = FrequentBaskets.of(training, min_checks=3, one_in=one_in)
     boosted = open_checks.join(broadcast_if_small(_boosts(frequent)), "product")
     sizes = open_checks.groupBy("check_id").agg(*named(size="count(*)"))
     places = sizes.selectExpr("check_id", f"explode(sequence(1L, size + {count:d})) AS place")
