@@ -16,10 +16,12 @@ from tests.support import assert_rows, assert_table, frame, run_sql, tuples
 from tillroll.crosscheck import sql_for
 from tillroll.inputs import Inputs
 from tillroll.models import queries
+from tillroll.models.classifiers import count_bin, dessert_scores
 from tillroll.models.forecasts import visitor_forecast
 from tillroll.models.product_types import type_suggestions
 from tillroll.models.recommendations import recommend
 from tillroll.models.segments import segment_checks
+from tillroll.quality.queries import suggest_product_aliases
 from tillroll.scale.parallel import run_together
 from tillroll.sources.lookups import Lookups
 from tillroll.vocabulary import PRODUCT_TYPES
@@ -204,6 +206,25 @@ def test_types_of_products_taken_off_the_list_are_recovered(spark, small_dir):
     assert (truth["product"].map(suggested) == truth.product_type).mean() > 0.85
 
 
+def test_suggested_types_mostly_agree_with_the_nearest_spelling(spark, medium_dir):
+    types = fetch(medium_dir, "active_products").set_index("product").product_type
+    nearest = suggest_product_aliases(spark, medium_dir).toArrow().to_pandas().set_index("product")
+    expected = nearest.suggestion.map(types).dropna()
+    suggested = run(spark, "suggest_product_types", medium_dir).set_index("product").suggested_type
+    assert len(expected) >= 20
+    assert (suggested[expected.index] == expected).mean() >= 0.75
+
+
+def test_party_and_banquet_sizes_stay_apart(spark):
+    units = frame(spark, zip([-1.0, 0.5, 3.0, 4.0, 5.0, 8.0, 9.0, 300.0]), "units DOUBLE")
+    assert_rows(units.selectExpr(count_bin("units")), zip([0, 1, 3, 4, 5, 5, 6, 11]))
+
+
+def test_a_model_that_is_stopped_early_says_so(spark, small_dir):
+    with pytest.warns(RuntimeWarning, match="had not converged after 2 iterations"):
+        dessert_scores(Inputs(spark, small_dir).checks, max_iterations=2)
+
+
 def test_every_name_gets_a_type(spark, inputs):
     long_name = "x " * 3000 + "cake"
     expected = [("", "Beverage"), ("Lentl", "Soup"), ("LENTL", "Soup"), (long_name, "Dessert")]
@@ -236,6 +257,57 @@ def test_a_planted_promotion_is_found_and_measured(spark, inputs):
     assert_rows(queries.promotion_effects(spark, data.folder), [promotion + effects])
 
 
+def test_no_kind_of_temporary_cut_is_lost(spark, inputs):
+    def sold(day: int) -> list[tuple]:
+        """Name, units and unit price of everything on the day's one check."""
+        week, cake_week = 7 <= day < 14, day // 7 in (1, 3)
+        return [
+            ("BURGER" if day < 18 else "Burger", 1, 7 if week else 10),
+            ("Cola Zero" if day < 14 else "Cola", 1, 7 if week else 10),
+            ("Wings", 9, 10),
+            ("Wings", 9, 10),
+            ("wings", 1, 7 if week else 10),
+            ("Tea", 1, 7 if 5 <= day < 35 else 10),
+            ("Unlisted", 1, 7 if week else 10),
+            ("Cake", *((3, 7) if cake_week else (1, 10))),
+            # Two items of one product take turns. Neither is ever cut.
+            ("Small Lentil", 1, 7) if week else ("Lentil", 1, 10),
+        ]
+
+    noons = [datetime(2023, 6, 1, 12) + timedelta(day) for day in range(42)]
+    data = inputs(
+        alias_map="1,Cola Zero,Cola \n 2,Small Lentil,Lentil",
+        order_headers=[(day, "a", noon, 1, 1, 1, 0) for day, noon in enumerate(noons)],
+        order_lines=[
+            (day, "a", 1, noon, name, units, units * price, 0)
+            for day, noon in enumerate(noons)
+            for name, units, price in sold(day)
+        ],
+    )
+    assert_table(
+        queries.promotion_effects(spark, data.folder),
+        """
+        product,promo_start,promo_end,regular_price,promo_price,extra_quantity,own_effect
+        Burger,2023-06-08,2023-06-14,10,7,0,-21
+        Cola,2023-06-08,2023-06-14,10,7,0,-21
+        Wings,2023-06-08,2023-06-14,10,7,0,-21
+        Tea,2023-06-06,2023-07-05,10,7,0,-90
+        Unlisted,2023-06-08,2023-06-14,10,7,0,-21
+        Cake,2023-06-08,2023-06-14,10,7,14,77
+        Cake,2023-06-22,2023-06-28,10,7,14,77
+        """,
+    )
+
+
+def test_a_null_deleted_flag_voids_an_order_but_a_missing_header_does_not(spark, inputs):
+    data = inputs(
+        order_lines=[(key, "a", 1, "2023-06-01 12:00:00", "Tea", 1, 10, 0) for key in (1, 2, 3)],
+        order_headers="1,a,,1,10,10, \n 3,a,,1,10,10, \n 3,a,,1,10,10,0",
+    )
+    scores = queries.suspicious_order_scores(spark, data.folder)
+    assert_table(scores, "order_key,voided \n 1,10 \n 2,0 \n 3,0")
+
+
 def test_planted_abuse_outranks_everyday_discounts(spark, inputs):
     chance, noon = random.Random(4), "2023-06-01 12:00:00"
     lines = [(key, "a", 1, noon, "Burger", 1, 10, 0) for key in range(200)]

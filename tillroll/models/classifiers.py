@@ -4,6 +4,7 @@ A profile is the store, the time and a coarse count of each product type. Checks
 profile and answer train as one weighted row, so the training set levels off as the data grows.
 """
 
+import warnings
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -22,23 +23,25 @@ from tillroll.vocabulary import ALACARTE, CHANNELS, PACKAGE, PRODUCT_TYPES, UNDE
 
 TEST_DAYS = 14
 
-# Counts of a product type above this are not told apart.
-TOP_COUNT = 3
-
 FEATURE_SLOTS = 2**14
 
 # The ridge penalty, in checks: how much evidence it takes to move a coefficient.
 PRIOR_STRENGTH = 10
-MAX_ITERATIONS = 30
+DEFAULT_ITERATIONS = 200
 
 _USED_COLUMNS = ("check_id", *HEADING, *PRODUCT_TYPES)
 
 
+def count_bin(units: str) -> str:
+    """0 to 4 units each have a bin. From there on every doubling has one: 5 to 8, 9 to 16, ..."""
+    return f"int(ceil(IF({units} <= 4, greatest({units}, 0D), 2 + log2({units}))))"
+
+
 def _with_probability(
-    training: DataFrame, label: str, scored: DataFrame, types: Sequence[str]
+    training: DataFrame, label: str, scored: DataFrame, types: Sequence[str], max_iterations: int
 ) -> DataFrame:
     """Add the ``base_rate`` of the SQL condition ``label`` in training, and its ``probability``."""
-    counts = {f"{t}_count": f"int(ceil(least(greatest({t}, 0D), {TOP_COUNT}D)))" for t in types}
+    counts = {f"{name}_count": count_bin(name) for name in types}
     profile = exprs(**counts, day_group=day_group("business_date"))
     examples = checkpointed(
         training.withColumns(profile)
@@ -67,26 +70,35 @@ def _with_probability(
         weightCol="weight",
         regParam=PRIOR_STRENGTH / checks,
         standardization=False,
-        maxIter=MAX_ITERATIONS,
+        maxIter=max_iterations,
         tol=1e-4,
     ).fit(encode(examples))
+    if model.summary.totalIterations >= max_iterations:
+        message = f"the model of {label} had not converged after {max_iterations} iterations"
+        warnings.warn(message, RuntimeWarning, stacklevel=3)
     return model.transform(encode(scored.withColumns(profile))).withColumn(
         "probability", vector_to_array(F.col("probability"))[1]
     )
 
 
-def dessert_scores(checks: DataFrame) -> DataFrame:
-    """The chance of a dessert on each recent Alacarte check, judged without its dessert lines."""
+def dessert_scores(checks: DataFrame, max_iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """The chance of a dessert on each recent Alacarte check, judged without its dessert lines.
+
+    Fitting stops when it converges, or with a warning after ``max_iterations``.
+    """
     checks = staged(checks.where(f"order_type = '{ALACARTE}'").select(*_USED_COLUMNS))
     holdout = Holdout.latest(checks, TEST_DAYS)
     training, tests = checks.where(holdout.is_training), checks.where(holdout.is_test)
     other_types = [name for name in PRODUCT_TYPES if name != "dessert"]
-    scored = _with_probability(training, "dessert > 0", tests, other_types)
+    scored = _with_probability(training, "dessert > 0", tests, other_types, max_iterations)
     return scored.selectExpr("check_id", "dessert > 0 AS has_dessert", "base_rate", "probability")
 
 
-def order_type_guesses(checks: DataFrame) -> DataFrame:
-    """The likely channel of every Undefined check and, as a test, of the recent labelled ones."""
+def order_type_guesses(checks: DataFrame, max_iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """The likely channel of every Undefined check and, as a test, of the recent labelled ones.
+
+    Fitting stops when it converges, or with a warning after ``max_iterations``.
+    """
     checks = staged(checks.select(*_USED_COLUMNS))
     holdout = Holdout.latest(checks, TEST_DAYS)
     labelled = f"order_type IN ({literals(CHANNELS.values())})"
@@ -95,6 +107,7 @@ def order_type_guesses(checks: DataFrame) -> DataFrame:
         f"order_type = '{PACKAGE}'",
         checks.where(f"({labelled} AND {holdout.is_test}) OR order_type = '{UNDEFINED}'"),
         list(PRODUCT_TYPES),
+        max_iterations,
     ).selectExpr(
         "check_id",
         "order_type",

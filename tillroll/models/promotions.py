@@ -1,22 +1,25 @@
 """Temporary price cuts, found in the prices rung up, and what each did to net sales."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.analytics.prices import day_prices, price_periods, price_points
 from tillroll.baskets.affinity import pair_affinity
 from tillroll.baskets.counting import held_products
 from tillroll.functions.columns import exprs, named, sum_if, sums
+from tillroll.functions.names import match_key
 from tillroll.functions.numbers import ratio
 from tillroll.operators.enrich import apply_product_aliases, first_match_lookup, join_lookup
 from tillroll.operators.extract import net_sales_lines
 from tillroll.operators.sales import reportable_lines
+from tillroll.scale.joins import join_small_or_spread
 from tillroll.scale.scratch import checkpointed, staged
 from tillroll.sources.lookups import Lookups
 from tillroll.sources.pos import PosTables
 
-# A promotion is at least this far below the prices before and after it, and lasts this long.
+# A promotion is at least this far below the prices before and after it, for this long or more.
 MIN_CUT = 0.1
-MIN_DAYS, MAX_DAYS = 3, 28
+MIN_DAYS = 3
 
 # The days on either side of a promotion that show what is normal.
 COMPARISON_DAYS = 14
@@ -27,47 +30,78 @@ COMPANION_CONFIDENCE = 0.05
 COMPANION_LIFT = 2
 
 
-def _menu(lookups: Lookups) -> DataFrame:
-    """Each listed product, with the group of similar products that it competes with."""
-    return first_match_lookup(lookups.product_map, "product").selectExpr(
+def sold_products(lines: DataFrame, lookups: Lookups) -> DataFrame:
+    """``(item_text, product, rivals)`` for every name rung up.
+
+    All spellings and old names of a product share its ``product``. ``rivals`` is the group of
+    similar products that it competes with; a product that is not listed has a group of its own.
+    """
+    menu = first_match_lookup(lookups.product_map, "product").selectExpr(
         "match_key",
         "product AS listed_name",
-        "to_json(array(product_type, category, coalesce(product_group, product))) AS rivals",
+        "array(product_type, category, coalesce(product_group, product)) AS rivals",
+    )
+    names = lines.where("item_text IS NOT NULL").selectExpr("item_text", "item_text AS product")
+    aliased = apply_product_aliases(names.distinct(), lookups.alias_map)
+    first_spelling = f"min(product) OVER (PARTITION BY {match_key('product')})"
+    return staged(
+        join_lookup(aliased, "product", menu).selectExpr(
+            "item_text",
+            f"coalesce(listed_name, {first_spelling}) AS product",
+            f"to_json(coalesce(rivals, array({match_key('product')}))) AS rivals",
+        )
     )
 
 
-def _under_listed_names(df: DataFrame, lookups: Lookups) -> DataFrame:
-    """Rows of listed products only, with every spelling and old name pooled."""
-    aliased = apply_product_aliases(df, lookups.alias_map)
-    listed = join_lookup(aliased, "product", _menu(lookups).drop("rivals"), "inner")
-    return listed.withColumns(exprs(product="listed_name")).drop("listed_name")
-
+def find_promotions(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``(product, promo_start, promo_end, regular_price, promo_price)`` for each temporary cut.
 
-def find_promotions(lines: DataFrame, lookups: Lookups) -> DataFrame:
-    """``(product, promo_start, promo_end, regular_price, promo_price)`` for each temporary cut."""
-    prices = checkpointed(day_prices(price_points(lines)))
-    # Aliases can merge items of different prices, so a product's price is that of its main item.
-    items = prices.groupBy("item_text").agg(*named(product="item_text"), *sums("quantity"))
-    main_items = (
-        _under_listed_names(items, lookups)
-        .groupBy("product")
-        .agg(*named(item_text="max_by(item_text, struct(quantity, item_text))"))
+    Cuts are sought in the prices of every spelling, and in those of each product as a whole, which
+    shows a cut during which the till changed names. Aliases can also merge items of different
+    prices, so a cut of the second kind counts only if one item really had both prices. Of a
+    product's overlapping findings, that with the most units sold stands for the others.
+    """
+    points = checkpointed(price_points(lines).join(products.drop("rivals"), "item_text"))
+    item_prices = _steady_prices(points)
+    by_item = _cuts(item_prices).join(products.drop("rivals"), "item_text").drop("item_text")
+
+    price_lists = (
+        item_prices.join(products, "item_text")
+        .groupBy("product", *named(item=match_key("item_text")))
+        .agg(*named(prices="collect_set(list_cents / 100)"))
+    )
+    by_product = (
+        _cuts(_steady_prices(points.withColumns(exprs(item_text="product"))))
+        .withColumnRenamed("item_text", "product")
+        .join(price_lists, "product")
+        .where("array_contains(prices, promo_price)")
+        .where("arrays_overlap(prices, array(regular_price, price_after))")
+        .select(*by_item.columns)
     )
+
+    columns = ("promo_start", "promo_end", "regular_price", "promo_price")
+    cut = f"struct(units, {', '.join(columns)}) AS cut"
+    found = checkpointed(by_item.union(by_product).selectExpr("product", cut).distinct())
+    outranked = """product = same_product AND other > cut
+                   AND other.promo_start <= cut.promo_end AND other.promo_end >= cut.promo_start"""
+    best = found.join(found.toDF("same_product", "other"), F.expr(outranked), "left_anti")
+    return best.select("product", *(f"cut.{column}" for column in columns))
+
+
+def _steady_prices(points: DataFrame) -> DataFrame:
+    """On a slow day one mis-keyed line sets the price, so a price must be seen twice running."""
     by_date = "OVER (PARTITION BY item_text ORDER BY business_date)"
+    steady = f"list_cents IN (lag(list_cents) {by_date}, lead(list_cents) {by_date})"
+    return checkpointed(day_prices(points).withColumns(exprs(steady=steady)).where("steady"))
+
+
+def _cuts(prices: DataFrame) -> DataFrame:
+    """The periods that are well below those on both sides, with the ``units`` sold in them."""
     by_period = "OVER (PARTITION BY item_text ORDER BY valid_from)"
-    # On a slow day a single mis-keyed line sets the price, so a price must be seen twice running.
-    steady = (
-        prices.join(main_items, "item_text")
-        .withColumns(exprs(item_text="product"))
-        .withColumns(
-            exprs(steady=f"list_cents IN (lag(list_cents) {by_date}, lead(list_cents) {by_date})")
-        )
-        .where("steady")
-    )
-    return (
-        price_periods(steady)
+    cuts = (
+        price_periods(prices)
         .selectExpr(
-            "item_text AS product",
+            "item_text",
             "valid_from AS promo_start",
             "valid_to AS promo_end",
             f"lag(unit_price) {by_period} AS regular_price",
@@ -76,8 +110,13 @@ def find_promotions(lines: DataFrame, lookups: Lookups) -> DataFrame:
         )
         .where(f"promo_price <= (1 - {MIN_CUT}) * regular_price")
         .where(f"promo_price <= (1 - {MIN_CUT}) * price_after")
-        .where(f"datediff(promo_end, promo_start) + 1 BETWEEN {MIN_DAYS} AND {MAX_DAYS}")
-        .drop("price_after")
+        .where(f"datediff(promo_end, promo_start) + 1 >= {MIN_DAYS}")
+    )
+    return (
+        cuts.join(prices, "item_text")
+        .where("business_date BETWEEN promo_start AND promo_end")
+        .groupBy(*cuts.columns)
+        .agg(*named(units="sum(quantity)"))
     )
 
 
@@ -100,12 +139,15 @@ def promotion_outcomes(pos: PosTables, lookups: Lookups) -> DataFrame:
     """Each promotion with its effect on the product, on similar products and on its companions.
 
     An effect is the net sales during the promotion less what the chain's checks of those days
-    would have brought at the rate of the days around it. ``net_effect`` adds the three. Other
-    price changes in those weeks blur it; ``net_effect_error`` is its standard error from the
-    day-to-day scatter, and an effect within twice that is not worth acting on.
+    would have brought at the rate of the days around it, without those of the product's other
+    promotions. ``net_effect`` adds the three. Price changes of other products in those weeks blur
+    it; ``net_effect_error`` is its standard error from the day-to-day scatter, and an effect within
+    twice that is not worth acting on.
     """
-    groups = _menu(lookups).selectExpr("listed_name AS product", "rivals")
-    lines = _under_listed_names(reportable_lines(net_sales_lines(pos)), lookups)
+    products = sold_products(pos.order_lines, lookups)
+    groups = products.select("product", "rivals").distinct()
+    lines = reportable_lines(net_sales_lines(pos)).withColumnRenamed("product", "item_text")
+    lines = join_small_or_spread(lines, products, ["item_text"])
     sold = staged(lines.select("check_id", "business_date", "product", "quantity", "sales"))
     daily = checkpointed(
         sold.groupBy("product", "business_date")
@@ -121,7 +163,10 @@ def promotion_outcomes(pos: PosTables, lookups: Lookups) -> DataFrame:
         .agg(*named(companion_sales="sum(sales)"))
     )
 
-    promotions = find_promotions(pos.order_lines, lookups)
+    promotions = checkpointed(find_promotions(pos.order_lines, products))
+    on_offer = promotions.selectExpr(
+        "product", "explode(sequence(promo_start, promo_end)) AS business_date", "true AS on_offer"
+    )
     around = f"sequence(-{COMPARISON_DAYS}, datediff(promo_end, promo_start) + {COMPARISON_DAYS})"
     days = (
         promotions.join(groups, "product")
@@ -133,6 +178,8 @@ def promotion_outcomes(pos: PosTables, lookups: Lookups) -> DataFrame:
         .join(companion_daily, ["product", "business_date"], "left")
         .fillna(0, ["quantity", "sales", "group_sales", "companion_sales"])
         .withColumns(exprs(during="business_date BETWEEN promo_start AND promo_end"))
+        .join(on_offer, ["product", "business_date"], "left")
+        .where("during OR on_offer IS NULL")
     )
     return days.groupBy(*promotions.columns).agg(*named(**_effects()))
 

@@ -40,16 +40,18 @@ def order_losses(lines: DataFrame, headers: DataFrame, changes: DataFrame) -> Da
         change_count="count(*)",
     )
     from_changes = changes.distinct().groupBy(*ORDER_KEY).agg(*corrections)
+    # As in the extract, a null flag means deleted. An order without any header is not voided.
+    from_headers = headers.withColumns(exprs(is_void="NOT header_deleted <=> 0"))
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
     losses = {
-        "voided": "IF(bool_and(header_deleted != 0), sum(rung_up), sum(void))",
+        "voided": "IF(bool_and(is_void), sum(rung_up), sum(void))",
         "reversed": "sum(refund)",
         "underpriced": "sum(greatest(shortfall, 0D))",
         "discounted": "max(sub_total - amount_due) FILTER (WHERE header_deleted = 0)",
         "corrected": "max(amount_due) - max(final_due)",
     }
     return (
-        reduce(stack, [from_lines, headers, from_changes])
+        reduce(stack, [from_lines, from_headers, from_changes])
         .where("order_key IS NOT NULL")
         .groupBy(*ORDER_KEY)
         .agg(
