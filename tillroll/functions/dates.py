@@ -1,9 +1,10 @@
 """The business calendar. Times are clock times without a zone, so no session setting moves them."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from tillroll.functions.columns import literal
-from tillroll.period import Period
+from tillroll.period import Days, Period
 from tillroll.vocabulary import CUTOFF_HOUR, DAY_GROUPS
 
 
@@ -27,6 +28,12 @@ def in_period(day: str, period: Period) -> str:
     return f"({day} >= DATE '{period.first_day}' AND {day} < DATE '{period.next.first_day}')"
 
 
+def on_days(timestamp: str, days: Days) -> str:
+    """True for the clock times on some calendar dates, as a plain range that reaches the scan."""
+    end = days.last + timedelta(days=1)
+    return f"({timestamp} >= TIMESTAMP_NTZ '{days.first}' AND {timestamp} < TIMESTAMP_NTZ '{end}')"
+
+
 def day_group(day: str, groups: Mapping[str, Sequence[int]] = DAY_GROUPS) -> str:
     """The name of the group that holds a date's day of the week."""
     cases = " ".join(

@@ -1,6 +1,6 @@
 """From the tills' raw order tables to net sales lines."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,9 @@ from tillroll.schemas import BRANCH_KEY, ORDER_KEY, SALES_COLUMNS
 from tillroll.sources.pos import LANDING_DATE, PosTables
 from tillroll.vocabulary import CUTOFF_HOUR, ORDER_TYPE_CODES, UNDEFINED
 
+# How many years around a period its header filter spells out. It lets all other years through.
+_RANGED_YEARS = range(-15, 6)
+
 
 def in_extract_window(period: Period) -> str:
     """True for lines rung up from the month's first midnight to the midnight of the next 2nd.
@@ -33,6 +36,55 @@ def filter_extract_window(lines: DataFrame, period: Period) -> DataFrame:
     return lines.where(in_extract_window(period))
 
 
+def narrow_headers(headers: DataFrame, periods: Collection[Period]) -> DataFrame:
+    """Skip headers that cannot fall in the periods' months of any year, before they are read.
+
+    No source can use a test of the business month. This states it as plain ranges of time for a
+    database or a file scan, and as a test of the day for landed folders. It may keep too many.
+    """
+    months = sorted({period.month for period in periods})
+    if len(months) in (0, 12):
+        return headers
+    if LANDING_DATE in headers.columns:
+        days = (f"month({LANDING_DATE} - {n}) IN ({', '.join(map(str, months))})" for n in (0, 1))
+        headers = headers.where(f"{LANDING_DATE} IS NULL OR {' OR '.join(days)}")
+
+    def opening(period: Period) -> str:
+        return f"TIMESTAMP_NTZ '{period.first_day} {CUTOFF_HOUR:02d}:00:00'"
+
+    ranged = {Period(max(periods).year + n, month) for n in _RANGED_YEARS for month in months}
+    starts = [opening(period) for period in sorted(ranged) if period.previous not in ranged]
+    ends = [opening(period.next) for period in sorted(ranged) if period.next not in ranged]
+    inner = zip(starts[1:-1], ends[1:-1], strict=True)
+    ranges = [f"(order_ts >= {start} AND order_ts < {end})" for start, end in inner]
+    ranges = [f"order_ts < {ends[0]}", *ranges, f"order_ts >= {starts[-1]}"]
+    return headers.where(" OR ".join(ranges))
+
+
+def skip_lines_of(lines: DataFrame, periods: Collection[Period]) -> DataFrame:
+    """Leave out, before they are read, the lines that lie in the windows of these periods only."""
+    firsts = [period.first_day for period in sorted(periods) if period.previous not in periods]
+    ends = [period.next.first_day for period in sorted(periods) if period.next not in periods]
+    for first, end in zip(firsts, ends, strict=True):
+        second = first + timedelta(days=1)
+        if LANDING_DATE in lines.columns:
+            days = f"{LANDING_DATE} <= DATE '{second}' OR {LANDING_DATE} >= DATE '{end}'"
+            lines = lines.where(f"{LANDING_DATE} IS NULL OR {days}")
+        times = f"line_ts <= TIMESTAMP_NTZ '{second}' OR line_ts >= TIMESTAMP_NTZ '{end}'"
+        lines = lines.where(times)
+    return lines
+
+
+def window_months(timestamp: str) -> tuple[str, str]:
+    """The first days of the two months whose windows can hold a line; mostly they are the same.
+
+    A line lies in the window of its own month and, up to midnight of the 2nd, in that of the month
+    before.
+    """
+    earlier = f"date({timestamp} - INTERVAL 1 DAY - INTERVAL 1 MICROSECOND)"
+    return month_start(f"date({timestamp})"), month_start(earlier)
+
+
 def live_lines(lines: DataFrame, *required: str) -> DataFrame:
     """The lines that were not voided and have a value in each ``required`` column."""
     return lines.where(f"line_deleted = 0 AND {all_present('line_deleted', *required)}")
@@ -95,18 +147,17 @@ def extract_sales(pos: PosTables, period: Period) -> DataFrame:
     that date is tested, so that a till whose clock is a year out does not lose its sales.
     """
     lines = filter_extract_window(pos.order_lines, period)
-    headers = filter_business_month(with_business_time(pos.order_headers), period, any_year=True)
+    headers = with_business_time(narrow_headers(pos.order_headers, [period]))
+    headers = filter_business_month(headers, period, any_year=True)
     return net_sales_lines(PosTables(lines, headers, pos.branches)).drop("line_ts")
 
 
 def extract_all_periods(pos: PosTables) -> DataFrame:
     """The extract of every period in one pass, with the period's first day as ``month_start``.
 
-    A line lies in the window of its own month and, up to midnight of the 2nd, in that of the month
-    before. Its business date can match only one of the two.
+    A line's business date can match only one of its :func:`window_months`.
     """
-    own = month_start("date(line_ts)")
-    earliest = month_start("date(line_ts - INTERVAL 1 DAY - INTERVAL 1 MICROSECOND)")
+    own, earliest = window_months("line_ts")
     period = f"""CASE month(business_date) WHEN month({own}) THEN {own}
                                            WHEN month({earliest}) THEN {earliest} END"""
     return (

@@ -4,6 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import NamedTuple
+
+
+class Days(NamedTuple):
+    """A run of calendar dates, both ends included."""
+
+    first: date
+    last: date
 
 
 @dataclass(frozen=True, order=True)
@@ -28,6 +36,10 @@ class Period:
     def first_day(self) -> date:
         return date(self.year, self.month, 1)
 
+    @property
+    def days(self) -> Days:
+        return Days(self.first_day, self.next.first_day - timedelta(days=1))
+
     @property
     def previous(self) -> Period:
         return Period.containing(self.first_day - timedelta(days=1))

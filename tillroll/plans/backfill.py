@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tillroll.files import Folder
 from tillroll.functions.columns import named
-from tillroll.operators.extract import extract_all_periods
+from tillroll.operators.extract import (
+    extract_all_periods,
+    narrow_headers,
+    skip_lines_of,
+    window_months,
+)
 from tillroll.period import Period
 from tillroll.plans.monthly import Publisher, snapshot_and_report
 from tillroll.scale.parallel import run_together
@@ -31,7 +36,8 @@ def backfill_reports(
     enters the ledger only after all its files, so a restart skips finished periods and redoes
     half-written ones. ``retry_blocked`` tries the blocked ones again once the lookups are mended.
 
-    Lines meet their headers once for all periods; each period then reads only its own share.
+    Lines meet their headers once for all periods; each period then reads only its own share. A
+    restart does not read the lines and headers that only finished periods can use.
     """
     spark = pos.order_lines.sparkSession
     ledger = Folder(spark, f"{root}/{_LEDGER_FOLDER}")
@@ -41,6 +47,8 @@ def backfill_reports(
         for entry in read_backfill_ledger(spark, root).collect()
         if entry.status == "published" or not retry_blocked
     ]
+    if finished:
+        pos = _unfinished_part(pos, set(map(Period.containing, finished)))
     pending = extract_all_periods(pos).where(~F.col("month_start").isin(finished))
     extracts = staged(pending, partition_by="month_start")
 
@@ -68,6 +76,15 @@ def read_backfill_ledger(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _unfinished_part(pos: PosTables, finished: set[Period]) -> PosTables:
+    lines = skip_lines_of(pos.order_lines, finished)
+    months = lines.selectExpr(f"explode(array({', '.join(window_months('line_ts'))}))").distinct()
+    periods = {Period.containing(month) for (month,) in months.collect()} - finished
+    if not periods:
+        lines = lines.where("false")
+    return PosTables(lines, narrow_headers(pos.order_headers, periods), pos.branches)
+
+
 def _publish(sales: DataFrame, lookups: Lookups, publisher: Publisher) -> dict[str, Any]:
     try:
         reports = snapshot_and_report(sales, lookups, publisher)

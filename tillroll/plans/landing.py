@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tillroll.files import Folder
 from tillroll.functions.columns import exprs, named
+from tillroll.functions.dates import on_days
+from tillroll.period import Days
 from tillroll.scale.parallel import run_together
+from tillroll.scale.scratch import staged
 from tillroll.sources.pos import (
     LANDED_BY,
     LANDING_DATE,
@@ -19,17 +22,22 @@ from tillroll.sources.pos import (
     PosTables,
     read_pos_tables,
 )
+from tillroll.sources.tables import conform_table
 
 
-def land_sources(spark: SparkSession, sources: Sequence[PosSource], root: str) -> LandedSource:
+def land_sources(
+    spark: SparkSession, sources: Sequence[PosSource], root: str, days: Days | None = None
+) -> LandedSource:
     """Copy every row of every source to ``<root>/<table>/source=<db>/calendar_date=<day>``.
 
     All schemas are checked before anything is written. Landing a database again replaces its rows
-    and leaves the other databases alone.
+    and leaves the other databases alone. With ``days``, only the lines and headers of those days
+    are fetched and replaced. A landing area holds whole-number order keys only.
     """
     databases = []
     for source in sources:
-        tables = read_pos_tables(spark, source)
+        tables = read_pos_tables(spark, source, focus=days)._asdict()
+        tables = {name: conform_table(table, name) for name, table in tables.items()}
         databases += [(database, tables) for database in source.databases(spark)]
     if repeated := [db for db, n in Counter(db for db, _ in databases).items() if n > 1]:
         raise ValueError(f"more than one source holds {', '.join(repeated)}")
@@ -37,23 +45,39 @@ def land_sources(spark: SparkSession, sources: Sequence[PosSource], root: str) -
     for name in PosTables._fields:
         Folder(spark, f"{root}/{name}").create()
     copies = [
-        partial(_land_table, table, name, database, root)
+        partial(_land_table, table, name, database, root, days)
         for database, tables in databases
-        for name, table in tables._asdict().items()
+        for name, table in tables.items()
     ]
     run_together(spark, copies)
     return LandedSource(root)
 
 
-def _land_table(table: DataFrame, name: str, database: str, root: str) -> None:
-    rows, folders = table.where(F.col("source_db") == database), []
-    if name in LANDED_BY:
-        # Rebalancing gathers a day's late rows into few files and still splits a busy day.
-        dated = rows.withColumns(exprs(**{LANDING_DATE: f"date({LANDED_BY[name]})"}))
-        rows, folders = dated.hint("rebalance", LANDING_DATE), [LANDING_DATE]
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    label = quote(database, safe="") or "(blank)"
-    writer.partitionBy(*folders).parquet(f"{root}/{name}/source={label}")
+def _land_table(table: DataFrame, name: str, database: str, root: str, days: Days | None) -> None:
+    rows = table.where(F.col("source_db") == database)
+    path = f"{root}/{name}/source={quote(database, safe='') or '(blank)'}"
+    if name not in LANDED_BY:
+        rows.write.mode("overwrite").parquet(path)
+        return
+    dated = rows.withColumns(exprs(**{LANDING_DATE: f"date({LANDED_BY[name]})"}))
+    if days is None:
+        _write_by_day(dated, path, "static")
+        return
+
+    dated = staged(dated.where(on_days(LANDED_BY[name], days)))
+    _write_by_day(dated, path, "dynamic")
+    # A dynamic overwrite does not touch a day that has lost all its rows.
+    filled = {str(day) for (day,) in dated.select(LANDING_DATE).distinct().collect()}
+    for folder in Folder(table.sparkSession, path).names():
+        day = folder.partition("=")[2]
+        if str(days.first) <= day <= str(days.last) and day not in filled:
+            rows.where("false").write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def _write_by_day(dated: DataFrame, path: str, overwrite_mode: str) -> None:
+    # Rebalancing gathers a day's late rows into few files and still splits a busy day.
+    writer = dated.hint("rebalance", LANDING_DATE).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", overwrite_mode).partitionBy(LANDING_DATE).parquet(path)
 
 
 def daily_row_counts(pos: PosTables) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import exprs, named
+from tillroll.scale.scratch import staged
 
 # The session setting that holds the most bytes on disk that count as small.
 SMALL_BYTES_SETTING = "spark.tillroll.smallTableBytes"
@@ -44,10 +45,14 @@ def join_spreading_hot_keys(
 
     Unless Spark will broadcast ``matches`` anyway, a sample of the keys of ``rows`` is read at
     once. The rows of each hot key are then dealt over many tasks, and each of those gets a copy of
-    the key's matches. The sample decides only where rows go, never what the result is.
+    the key's matches. The sample decides only where rows go, never what the result is. Rows from
+    a database are stored first, so that it is not asked for them twice.
     """
     key_hash = f"xxhash64({', '.join(keys)})"
-    hot_hashes = _hot_values(rows, key_hash) if _can_gain_from_salt(rows, matches, keys) else []
+    hot_hashes = []
+    if _can_gain_from_salt(rows, matches, keys):
+        rows = staged(rows) if _comes_from_database(rows) else rows
+        hot_hashes = _hot_values(rows, key_hash)
     if not hot_hashes:
         return rows.join(matches, [*keys], how)
 
@@ -75,6 +80,10 @@ def _can_gain_from_salt(rows: DataFrame, matches: DataFrame, keys: Sequence[str]
     return _estimated_bytes(matches) > settings.autoBroadcastJoinThreshold()
 
 
+def _comes_from_database(df: DataFrame) -> bool:
+    return "JDBCRelation" in df._jdf.queryExecution().analyzed().collectLeaves().toString()
+
+
 def _hot_values(rows: DataFrame, value: str) -> list[int]:
     counts = rows.select(*named(value=value)).sample(SAMPLE_FRACTION, 0).groupBy("value").count()
     hot = counts.where(f"count >= {HOT_KEY_ROWS * SAMPLE_FRACTION}").orderBy(F.desc("count"))

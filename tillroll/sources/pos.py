@@ -1,14 +1,18 @@
 """The tills' raw order tables, from databases, catalog tables, Parquet or the landing area."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from tillroll.period import Days
 from tillroll.schemas import TABLES
 from tillroll.sources.tables import conform_table, read_table
 
@@ -110,6 +114,10 @@ class JdbcSource:
 
     ``options`` go to Spark's JDBC reader as they are, for example a user and a password. ``tables``
     may qualify or replace the till's table names. Filters on times and flags run in the database.
+
+    The ranges divide the keys of the orders opened on the days in ``focus``, by default of all. The
+    first and last range are open-ended, so a focus never loses a row. ``text_keys`` accepts order
+    keys of any type as text; they have no ranges, so the focus is then divided by time.
     """
 
     source_db: str
@@ -117,16 +125,17 @@ class JdbcSource:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     tables: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
+    text_keys: bool = False
+    focus: Days | None = None
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        stored_name, columns = self.tables.get(name, TILL_TABLES[name]), TILL_COLUMNS[name]
-        ranges = {}
-        if "order_key" in columns:
-            ranges = self._key_ranges(spark, stored_name, columns["order_key"])
-        stored = self._reader(spark).options(dbtable=stored_name, **ranges).load()
+        columns = TILL_COLUMNS[name]
+        ranges = self._ranges(spark) if "order_key" in columns else None
+        stored = self._reader(spark).jdbc(self.url, self._stored_name(name), predicates=ranges)
         ours = {theirs.lower(): column for column, theirs in columns.items()}
         renamed = stored.toDF(*(ours.get(column.lower(), column) for column in stored.columns))
-        return conform_table(renamed.withColumn("source_db", F.lit(self.source_db)), name)
+        as_text = ["order_key"] if self.text_keys else []
+        return conform_table(renamed.withColumn("source_db", F.lit(self.source_db)), name, as_text)
 
     def databases(self, spark: SparkSession) -> list[str]:
         return [self.source_db]
@@ -135,29 +144,61 @@ class JdbcSource:
         options = {"fetchsize": "10000", **self.options, "preferTimestampNTZ": "true"}
         return spark.read.format("jdbc").options(url=self.url, **options)
 
-    def _key_ranges(self, spark: SparkSession, table: str, key: str) -> dict[str, object]:
-        bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}"
+    def _stored_name(self, name: str) -> str:
+        return self.tables.get(name, TILL_TABLES[name])
+
+    def _ranges(self, spark: SparkSession) -> list[str] | None:
+        """One condition for each connection; every row meets exactly one.
+
+        The bounds are the headers': a line added to an old order would stretch those of the lines.
+        """
+        key, time = (TILL_COLUMNS["order_headers"][name] for name in ("order_key", "order_ts"))
+        column, headers = time if self.text_keys else key, self._stored_name("order_headers")
+        bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {headers}"
+        if self.focus:
+            start, end = map(_time_literal, (self.focus.first, self.focus.last + timedelta(days=1)))
+            bounds += f" WHERE {time} >= {start} AND {time} < {end}"
         lowest, highest = self._reader(spark).option("query", bounds).load().first()
-        if not isinstance(lowest, int):
-            return {}
-        return {
-            "partitionColumn": key,
-            "lowerBound": lowest,
-            "upperBound": highest,
-            "numPartitions": self.connections,
-        }
-
-
-def read_pos_tables(spark: SparkSession, *sources: PosSource) -> PosTables:
-    """Stack the order tables of all sources. Orders only ever match within one ``source_db``."""
+        if not isinstance(lowest, (int, Decimal, datetime)) or self.connections < 2:
+            return None
+        steps = range(1, self.connections)
+        if isinstance(lowest, datetime):
+            stride = (highest - lowest) / self.connections
+            cuts = [_time_literal(lowest + n * stride) for n in steps]
+        else:
+            cuts = [int(lowest + (highest + 1 - lowest) * n // self.connections) for n in steps]
+        inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *inner, f"{column} >= {cuts[-1]}"]
+
+
+def read_pos_tables(
+    spark: SparkSession, *sources: PosSource, focus: Days | None = None
+) -> PosTables:
+    """Stack the order tables of all sources. Orders only ever match within one ``source_db``.
+
+    ``focus`` names the days that will be read, so that databases spread those over their
+    connections. If any source has text keys, the keys of all become text.
+    """
     if not sources:
         raise ValueError("at least one source of order tables is needed")
-    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    if focus:
+        sources = [replace(s, focus=focus) if isinstance(s, JdbcSource) else s for s in sources]
     return PosTables(
-        *(reduce(stack, [s.table(spark, name) for s in sources]) for name in PosTables._fields)
+        *(_stacked([source.table(spark, name) for source in sources]) for name in PosTables._fields)
     )
 
 
+def _time_literal(moment: date) -> str:
+    """JDBC's own notation, which every database understands."""
+    return f"{{ts '{moment:%Y-%m-%d %H:%M:%S}'}}"
+
+
+def _stacked(tables: list[DataFrame]) -> DataFrame:
+    if len(tables) > 1 and any(("order_key", "string") in table.dtypes for table in tables):
+        tables = [t.withColumn("order_key", F.col("order_key").cast("string")) for t in tables]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def _databases_in(spark: SparkSession, source: PosSource) -> list[str]:
     names = (table.select("source_db") for table in read_pos_tables(spark, source))
     return sorted(row.source_db for row in reduce(DataFrame.union, names).distinct().collect())

@@ -1,5 +1,7 @@
 """Named Parquet tables, and the check of any input against its declared schema."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,23 +35,34 @@ def read_table(spark: SparkSession, folder: str, name: str, verify: bool = False
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
-def conform_table(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of table ``name``, or raise ``SchemaError`` with all faults."""
+def conform_table(df: DataFrame, name: str, as_text: Collection[str] = ()) -> DataFrame:
+    """Select the declared columns of table ``name``, or raise ``SchemaError`` with all faults.
+
+    The columns in ``as_text`` may be stored under any type, and become text.
+    """
     stored = {field.name: field.dataType for field in df.schema}
     faults = []
     for field in TABLES[name]:
         found, wanted = stored.get(field.name), field.dataType
         if found is None:
             faults.append(f"{field.name} is missing")
-        elif found != wanted and not isinstance(found, _STAND_INS.get(type(wanted), ())):
+        elif field.name not in as_text and not _can_stand_in(found, wanted):
             faults.append(f"{field.name} is {found.simpleString()}, not {wanted.simpleString()}")
     if faults:
         raise SchemaError(f"{name}: {'; '.join(faults)}")
-    return cast_table(df, name)
+    return cast_table(df, name, as_text)
+
+
+def cast_table(df: DataFrame, name: str, as_text: Collection[str] = ()) -> DataFrame:
+    """Select the declared columns of table ``name``, cast to their declared types or to text."""
+    kinds = {
+        field.name: "STRING" if field.name in as_text else field.dataType.simpleString()
+        for field in TABLES[name]
+    }
+    return df.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in kinds.items()))
 
 
-def cast_table(df: DataFrame, name: str) -> DataFrame:
-    """Select the declared columns of table ``name``, cast to their declared types."""
-    return df.selectExpr(
-        *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in TABLES[name])
-    )
+def _can_stand_in(found: T.DataType, wanted: T.DataType) -> bool:
+    if isinstance(found, T.DecimalType) and isinstance(wanted, T.IntegralType):
+        return found.scale == 0
+    return found == wanted or isinstance(found, _STAND_INS.get(type(wanted), ()))
