@@ -60,7 +60,9 @@ def test_product_mix(totals):
         assert_table(mix.product_mix(totals), columns)
 
 
-def test_store_mix(totals):
+@pytest.mark.parametrize("planned_cells", [0, mix.PLANNED_CELLS])
+def test_store_mix(totals, monkeypatch, planned_cells):
+    monkeypatch.setattr(mix, "PLANNED_CELLS", planned_cells)
     grid = mix.store_mix(totals)
     for columns in example.STORE_MIX:
         assert_table(label_report(grid.wide(), store_mix_layout(grid.stores)), columns)
@@ -71,12 +73,6 @@ def test_store_mix_for_chosen_stores(totals):
     assert_table(cake, "store,quantity,sales \n Gamma,1,5 \n Closed,0,0")
 
 
-def test_store_mix_refuses_more_stores_than_it_has_columns_for(totals, monkeypatch):
-    monkeypatch.setattr(mix, "MAX_STORE_COLUMNS", 4)
-    with pytest.raises(ValueError, match="store_product_sales"):
-        mix.store_mix(totals)
-
-
 def test_store_summary(checks):
     summary = store_summary(checks).checkpoint()
     for columns in example.STORE_SUMMARY:

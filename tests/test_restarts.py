@@ -13,11 +13,13 @@ from tillroll.period import Period
 from tillroll.plans.backfill import backfill_reports
 from tillroll.plans.corrections import HeaderStore, publish_store_summary, restate_store_summary
 from tillroll.plans.csv_loads import SalesArchive
+from tillroll.plans.landing import land_sources
 from tillroll.plans.monthly import Publisher
 from tillroll.plans.order_totals import OrderTotals
 from tillroll.sinks.layouts import STORE_SUMMARY
 from tillroll.sinks.merge_table import MergeTable
 from tillroll.sinks.reports import period_folder, read_report
+from tillroll.sources.pos import ParquetSource, read_pos_tables
 
 
 def test_a_merge_rewrites_only_the_shards_it_touches(spark, tmp_path):
@@ -100,7 +102,7 @@ def test_each_file_is_archived_once(spark, tmp_path):
     assert (archive.ledger().count(), archive.lines().sales().count()) == (1, 2)
 
     (inbox / "third.csv").write_text(f"{CSV_HEADER}\n")
-    archive.add_files(str(inbox))
+    archive.add_files(str(inbox), files_per_load=1)
     settled = file_states(tmp_path)
     archive.add_files(str(inbox))
     assert file_states(tmp_path) == settled
@@ -137,6 +139,27 @@ def test_a_backfill_skips_finished_periods_and_redoes_the_rest(inputs, tmp_path)
     assert file_states(period_folder(root, "store_summary", june)) == published_files != {}
 
 
+def test_a_backfill_restart_does_not_open_the_lines_of_finished_months(spark, inputs, tmp_path):
+    times = ["2023-05-10 12:00:00", "2023-06-01 03:00:00", "2023-06-10 12:00:00"]
+    data = inputs(
+        order_headers=[(n, "a", time, 1, 1, 1, 0) for n, time in enumerate(times)],
+        order_lines=[
+            (n, "a", 1, time, "Tea" if n else "Novelty", 1, 1, 0) for n, time in enumerate(times)
+        ],
+    )
+    landed = land_sources(spark, [ParquetSource(data.folder)], str(tmp_path))
+    root = str(tmp_path / "reports")
+    backfill_reports(read_pos_tables(spark, landed), data.lookups, root)
+    for table in ("order_lines", "order_headers"):
+        # Damaged on purpose: opening this file would fail the restart.
+        (file,) = tmp_path.glob(f"{table}/*/calendar_date=2023-06-10/*.parquet")
+        file.write_bytes(b"unreadable")
+
+    mended = inputs(product_map=example.TABLES["product_map"] + "10,Novelty,,,,").lookups
+    ledger = backfill_reports(read_pos_tables(spark, landed), mended, root, retry_blocked=True)
+    assert_table(ledger, "status,line_count \n published,2 \n published,1")
+
+
 def test_restating_a_month_leaves_the_others_alone(spark, inputs, tmp_path):
     data = inputs(
         branches="1,a,Alpha \n 99,a,Beta",

@@ -1,17 +1,30 @@
+import re
 import textwrap
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import example
-from tests.support import assert_rows, assert_table, file_states, physical_plan, tuples
-from tillroll.operators.extract import extract_sales
-from tillroll.period import Period
+from tests.support import (
+    assert_rows,
+    assert_table,
+    file_states,
+    physical_plan,
+    recorded_plans,
+    tuples,
+)
+from tillroll import cli
+from tillroll.operators.extract import extract_sales, filter_extract_window
+from tillroll.period import Days, Period
 from tillroll.plans.landing import land_sources
+from tillroll.schemas import TABLES
 from tillroll.sources.lookups import Lookups, read_lookup_tables
 from tillroll.sources.pos import (
+    LANDED_BY,
     TILL_COLUMNS,
     TILL_TABLES,
     CatalogSource,
@@ -22,6 +35,7 @@ from tillroll.sources.pos import (
 from tillroll.sources.tables import SchemaError
 
 JUNE = Period(2023, 6)
+WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "10000"}
 
 DATABASE_TYPES = {
     "bigint": "INT",
@@ -48,18 +62,102 @@ def till_url(spark, inputs):
     return url
 
 
+@pytest.fixture(scope="module")
+def year_of_orders(spark) -> JdbcSource:
+    """An order a day through 2023, with decimal keys, in tables of a schema of their own."""
+    url = "jdbc:derby:memory:year;create=true"
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    execute = connection.createStatement().execute
+    noons = list(enumerate(datetime(2023, 1, 1, 12) + timedelta(day) for day in range(365)))
+    late_line = (0, datetime(2023, 6, 10, 12))
+    contents = {
+        "order_lines": [(key, 1, noon, "Tea", 1, 2, 0) for key, noon in [*noons, late_line]],
+        "order_headers": [(key, noon, 1, 2, 2, 0) for key, noon in noons],
+        "branches": [(1, "Alpha")],
+    }
+    for name, rows in contents.items():
+        kinds = {f.name: DATABASE_TYPES[f.dataType.simpleString()] for f in TABLES[name]}
+        kinds["order_key"] = "DECIMAL(18, 0)"
+        columns = ", ".join(f"{till} {kinds[ours]}" for ours, till in TILL_COLUMNS[name].items())
+        execute(f"CREATE TABLE chain.{name} ({columns})")
+        values = ", ".join(f"({', '.join(map(sql_value, row))})" for row in rows)
+        execute(f"INSERT INTO chain.{name} VALUES {values}")
+    connection.close()
+    return JdbcSource("a", url, tables={name: f"chain.{name}" for name in contents}, connections=5)
+
+
 def sql_value(value: object) -> str:
     if value is None:
         return "NULL"
     return str(value) if isinstance(value, (int, float)) else f"'{value}'"
 
 
-def test_a_till_database_is_read_in_parallel_with_filters_pushed_down(spark, till_url):
+def test_a_till_database_is_read_in_parallel_with_filters_pushed_down(spark, till_url, settings):
     pos = read_pos_tables(spark, JdbcSource("a", till_url, connections=3))
-    extract = extract_sales(pos, JUNE)
-    assert_table(extract, example.JUNE_EXTRACT)
-    assert "[numPartitions=3]" in physical_plan(extract)
-    assert "*IsNotNull(ORDERDATETIME)" in physical_plan(extract)
+    with settings(WHOLE_PLANS), recorded_plans(spark) as plans:
+        assert_table(extract_sales(pos, JUNE), example.JUNE_EXTRACT)
+    plan = "\n".join(plans)
+    lines, headers = (re.search(f"JDBCRelation.{TILL_TABLES[n]}.*", plan)[0] for n in LANDED_BY)
+    assert "[numPartitions=3]" in lines
+    assert "*GreaterThanOrEqual(ORDERDATETIME,2023-06-01T00:00)" in lines
+    assert "*LessThanOrEqual(ORDERDATETIME,2023-07-02T00:00)" in lines
+    pushed_ranges = headers.partition("*Or(")[2]
+    assert "2023-06-01T06:00),LessThan(ORDERDATETIME,2023-07-01T06:00)" in pushed_ranges
+
+
+def test_a_month_is_spread_over_all_connections_and_fetched_once(spark, year_of_orders):
+    pos = read_pos_tables(spark, year_of_orders, focus=JUNE.days)
+    lines = filter_extract_window(pos.order_lines, JUNE)
+    per_connection = sorted(tuples(lines.groupBy(F.spark_partition_id()).count()))
+    assert [count for _, count in per_connection] == [7, 6, 6, 6, 7]
+
+    with recorded_plans(spark) as plans:
+        assert len(tuples(extract_sales(pos, JUNE))) == 30
+    for table in year_of_orders.tables.values():
+        assert sum(f"JDBCRelation({table})" in plan for plan in plans) == 1
+
+
+def test_text_keys_are_read_in_ranges_of_time_and_stack_with_numbers(spark, inputs, year_of_orders):
+    with_text = replace(year_of_orders, source_db="b", text_keys=True)
+    sources = [with_text, ParquetSource(inputs().folder)]
+    extract = extract_sales(read_pos_tables(spark, *sources, focus=JUNE.days), JUNE)
+    assert "[numPartitions=5]" in physical_plan(extract)
+    assert_rows(extract.select("check_id"), zip(map(str, [*range(151, 181), 2, 2, 3, 5, 7])))
+
+
+def test_the_command_line_lands_some_days_of_named_tables(spark, year_of_orders, tmp_path):
+    arguments = ["land", "--jdbc", f"a={year_of_orders.url}", "--jdbc-connections", "2"]
+    arguments += [f"--jdbc-table={name}={table}" for name, table in year_of_orders.tables.items()]
+    arguments += ["--days", "2023-03-01", "2023-03-04", f"--output={tmp_path}"]
+    with recorded_plans(spark) as plans:
+        assert cli.main(arguments) == 0
+    assert any("[numPartitions=2]" in plan for plan in plans)
+    assert spark.read.parquet(str(tmp_path / "order_lines")).count() == 4
+
+
+def test_landing_some_days_replaces_those_days_only(spark, inputs, tmp_path):
+    def land(item: str, on_days: list[int], days: Days | None = None):
+        data = inputs(order_lines=[(1, "a", 1, f"2023-06-0{n}", item, 1, 1, 0) for n in on_days])
+        return land_sources(spark, [ParquetSource(data.folder)], str(tmp_path), days)
+
+    land("old", [1, 2, 3])
+    landed = land("new", [1, 3, 4], Days(date(2023, 6, 2), date(2023, 6, 3)))
+    lines = read_pos_tables(spark, landed).order_lines
+    assert_table(lines, "calendar_date,item_text \n 2023-06-01,old \n 2023-06-03,new")
+
+
+def test_a_month_opens_only_its_own_days_of_landed_headers(spark, inputs, tmp_path, settings):
+    others = "9,a,2023-03-01 12:00:00,1,1,1,0 \n 10,a,2023-07-02 00:00:00,1,1,1,0"
+    data = inputs(order_headers=example.TABLES["order_headers"] + others)
+    landed = land_sources(spark, [ParquetSource(data.folder)], str(tmp_path))
+    for day in ("2023-03-01", "2023-07-02"):
+        # Damaged on purpose: opening this file would fail the extract.
+        (file,) = tmp_path.glob(f"order_headers/*/calendar_date={day}/*.parquet")
+        file.write_bytes(b"unreadable")
+    assert_table(extract_sales(read_pos_tables(spark, landed), JUNE), example.JUNE_EXTRACT)
+    with settings(WHOLE_PLANS):
+        plan = physical_plan(extract_sales(data.pos, JUNE))
+    assert "OrEqual(order_ts,2023-06-01T06:00),LessThan(order_ts,2023-07-01T06:00)" in plan
 
 
 def test_sources_of_different_kinds_stack(spark, inputs, till_url):
@@ -86,6 +184,16 @@ def test_lookups_can_be_kept_as_csv(spark, inputs, tmp_path):
         assert tuples(getattr(found, name)) == tuples(getattr(expected, name))
 
 
+def test_sheets_without_ordinals_are_ordered_by_line(spark, tmp_path):
+    (tmp_path / "alias_map.csv").write_text('Pop,"Cola, cold",a note\n\nNA\n')
+    (tmp_path / "product_map.csv").write_text("Any,heading\nTea,Hot Drink,Drink,,007\n")
+    (tmp_path / "store_map.csv").write_text("ownership,store,region\nFR,Beta,South\n")
+    found = read_lookup_tables(spark, str(tmp_path), "csv")
+    assert_rows(found.alias_map, [(1, "Pop", "Cola, cold"), (2, None, None), (3, "NA", None)])
+    assert_rows(found.product_map, [(2, "Tea", "Hot Drink", "Drink", None, "007")])
+    assert_rows(found.store_map, [(2, "Beta", "South", "FR")])
+
+
 def test_a_faulty_schema_stops_the_landing_before_any_write(spark, inputs, tmp_path):
     folder = inputs().folder
     pq.write_table(pa.table({"branch_id": ["1"], "source_db": ["a"]}), f"{folder}/branches.parquet")

@@ -43,8 +43,7 @@ def approx_product_penetration(
     data = Inputs(spark, data_dir)
     summaries = sketches.reach_summaries(data.sales, data.lookups)
     path = f"{output_folder(spark, output)}/reach_summaries"
-    summaries.write.parquet(path)
-    return sketches.product_reach(spark.read.schema(summaries.schema).parquet(path))
+    return sketches.product_reach(sketches.store_summaries(summaries, path, keep_others=False))
 
 
 def approx_common_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

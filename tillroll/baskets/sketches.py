@@ -27,6 +27,14 @@ def reach_summaries(sales: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def store_summaries(summaries: DataFrame, path: str, keep_others: bool = True) -> DataFrame:
+    """Write summaries by month, replacing the months that they cover; return all stored ones."""
+    mode = "dynamic" if keep_others else "static"
+    writer = summaries.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.partitionBy("month").parquet(path)
+    return summaries.sparkSession.read.schema(summaries.schema).parquet(path)
+
+
 def product_reach(summaries: DataFrame) -> DataFrame:
     """Estimated checks with each product and with any, by month and over ``all`` months."""
     estimate = "hll_sketch_estimate(hll_union_agg(summary))"

@@ -3,22 +3,28 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 
 from tillroll.catalog import all_queries
+from tillroll.period import Days, Period
 from tillroll.plans.backfill import backfill_reports
-from tillroll.plans.csv_loads import SalesArchive
+from tillroll.plans.csv_loads import SalesArchive, read_loaded_lines
 from tillroll.plans.landing import land_sources
-from tillroll.plans.monthly import run_from_databases, run_from_files
+from tillroll.plans.monthly import CSV_LOAD, run_from_databases, run_from_files
 from tillroll.session import build_session
-from tillroll.sinks.reports import FORMATS, UnmatchedProductsError
+from tillroll.sinks.reports import FORMATS, UnmatchedProductsError, period_folder
 from tillroll.sources.lookups import Lookups, read_lookup_tables
 from tillroll.sources.pos import (
+    TILL_TABLES,
     CatalogSource,
     JdbcSource,
     LandedSource,
     ParquetSource,
+    PosSource,
     read_pos_tables,
 )
+from tillroll.sources.sales_csv import Dialect
 
 # The exit status of a run that unmapped products held back.
 BLOCKED = 3
@@ -41,22 +47,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _monthly(options: argparse.Namespace) -> None:
     """Publish one month's five reports from order tables or sales CSV files."""
-    run = run_from_files if options.csv else run_from_databases
-    run(
-        build_session(),
-        options.year,
-        options.month,
-        options.csv or options.sources,
-        _lookups(options),
-        options.output,
-        options.format,
-        options.corrected,
-    ).row_counts().show()
+    spark, period = build_session(), Period(options.year, options.month)
+    when = (spark, period.year, period.month)
+    how = (_lookups(options), options.output, options.format, options.corrected)
+    if not options.csv:
+        run_from_databases(*when, _sources(options), *how).row_counts().show()
+        return
+    run_from_files(*when, options.csv, *how, _dialect(options)).row_counts().show()
+    loaded = read_loaded_lines(spark, period_folder(options.output, CSV_LOAD, period))
+    for status, count in loaded.rejected_counts().items():
+        print(f"{count} lines rejected as {status} are not in these reports", file=sys.stderr)
 
 
 def _backfill(options: argparse.Namespace) -> int:
     """Publish every month of the order tables, resuming where an earlier run stopped."""
-    pos = read_pos_tables(build_session(), *options.sources)
+    pos = read_pos_tables(build_session(), *_sources(options))
     ledger = backfill_reports(
         pos, _lookups(options), options.output, options.format, options.retry_blocked
     )
@@ -66,12 +71,13 @@ def _backfill(options: argparse.Namespace) -> int:
 
 def _land(options: argparse.Namespace) -> None:
     """Copy order tables into a landing area laid out by database and day."""
-    land_sources(build_session(), options.sources, options.output)
+    days = Days(*options.days) if options.days else None
+    land_sources(build_session(), _sources(options), options.output, days)
 
 
 def _archive(options: argparse.Namespace) -> None:
     """Add the sales CSV files that have not been loaded yet to a sales table."""
-    archive = SalesArchive(build_session(), options.output)
+    archive = SalesArchive(build_session(), options.output, _dialect(options))
     archive.add_files(options.csv)
     archive.ledger().orderBy("file_name").show(_SHOWN_ROWS, truncate=False)
 
@@ -95,6 +101,26 @@ def _lookups(options: argparse.Namespace) -> Lookups:
     return read_lookup_tables(build_session(), options.lookups, options.lookup_format, verify=True)
 
 
+def _sources(options: argparse.Namespace) -> list[PosSource]:
+    settings = {
+        "tables": dict(options.jdbc_table),
+        "connections": options.jdbc_connections,
+        "text_keys": options.jdbc_text_keys,
+    }
+    return [replace(s, **settings) if isinstance(s, JdbcSource) else s for s in options.sources]
+
+
+def _dialect(options: argparse.Namespace) -> Dialect:
+    return Dialect(options.date_format, options.decimal_mark, options.text_check_ids)
+
+
+def _stored_table(text: str) -> tuple[str, str]:
+    name, _, stored_name = text.partition("=")
+    if name not in TILL_TABLES or not stored_name:
+        raise argparse.ArgumentTypeError(f"expected {'|'.join(TILL_TABLES)}=STORED_NAME")
+    return name, stored_name
+
+
 def _jdbc_source(text: str) -> JdbcSource:
     name, _, url = text.partition("=")
     if not url.startswith("jdbc:"):
@@ -115,6 +141,18 @@ def _parser() -> argparse.ArgumentParser:
         ("--jdbc", _jdbc_source, "NAME=URL"),
     ):
         kinds.add_argument(flag, dest="sources", action="append", type=kind, metavar=value)
+    jdbc = sources.add_argument_group("databases", "these apply to every --jdbc source")
+    jdbc.add_argument(
+        "--jdbc-table", action="append", default=[], type=_stored_table, metavar="TABLE=STORED_NAME"
+    )
+    jdbc.add_argument("--jdbc-connections", type=int, default=JdbcSource.connections, metavar="N")
+    jdbc.add_argument("--jdbc-text-keys", action="store_true", help="order keys are not numbers")
+
+    dialect = argparse.ArgumentParser(add_help=False)
+    files = dialect.add_argument_group("sales files", "what to accept besides the standard form")
+    files.add_argument("--date-format", action="append", default=[], metavar="dd.MM.yyyy")
+    files.add_argument("--decimal-mark", default=".", metavar="MARK")
+    files.add_argument("--text-check-ids", action="store_true")
 
     reporting = argparse.ArgumentParser(add_help=False)
     reporting.add_argument("--lookups", required=True, metavar="LOCATION")
@@ -129,15 +167,16 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    monthly = command(_monthly, sources, reporting, output)
+    monthly = command(_monthly, sources, dialect, reporting, output)
     monthly.add_argument("--year", type=int, required=True)
     monthly.add_argument("--month", type=int, required=True, choices=range(1, 13), metavar="1-12")
     monthly.add_argument("--csv", metavar="PATH", help="sales files, instead of order tables")
     monthly.add_argument("--corrected", action="store_true", help="without the published quirks")
     backfill = command(_backfill, sources, reporting, output)
     backfill.add_argument("--retry-blocked", action="store_true")
-    command(_land, sources, output)
-    command(_archive, output).add_argument("--csv", required=True, metavar="PATH")
+    land = command(_land, sources, output)
+    land.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    command(_archive, dialect, output).add_argument("--csv", required=True, metavar="PATH")
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, metavar="FOLDER")

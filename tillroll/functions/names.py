@@ -1,5 +1,9 @@
 """Rules for product, store and order type names."""
 
+# File systems allow about 255 bytes for a name, and Spark escapes a few characters once more.
+_LONGEST_LABEL = 72
+_EMPTY_LABEL = "(empty)"
+
 
 def match_key(name: str) -> str:
     """What lookups compare: the name in lower case, neither trimmed nor normalised."""
@@ -7,5 +11,24 @@ def match_key(name: str) -> str:
 
 
 def folder_label(name: str) -> str:
-    """A folder name for any text: the text itself if it is short and plain, else its digest."""
-    return rf"IF({name} RLIKE r'\A[A-Za-z0-9][A-Za-z0-9 _-]{{0,59}}\z', {name}, sha2({name}, 256))"
+    """A folder name for any text, with unsafe bytes escaped: ``Gel/Al`` becomes ``Gel~2FAl``.
+
+    A label that would be too long ends in a digest instead, and cannot be read back on its own.
+    """
+    # Spark reads a partition value with leading underscores as its mark for null.
+    encoded = f"regexp_replace(url_encode({name}), '^_', '%5F')"
+    escaped = f"translate({encoded}, '+%', ' ~')"
+    return f"""CASE WHEN {name} = '' THEN '{_EMPTY_LABEL}'
+                    WHEN length({escaped}) <= {_LONGEST_LABEL} THEN {escaped}
+                    ELSE left({escaped}, 40) || '(' || sha2({name}, 256) || ')' END"""
+
+
+def is_shortened(label: str) -> str:
+    return f"length({label}) > {_LONGEST_LABEL}"
+
+
+def labelled_name(label: str) -> str:
+    """The text that a ``folder_label`` stands for; null if the label is shortened."""
+    decoded = f"url_decode(replace({label}, '~', '%'))"
+    return f"""CASE WHEN {label} = '{_EMPTY_LABEL}' THEN ''
+                    WHEN NOT {is_shortened(label)} THEN {decoded} END"""

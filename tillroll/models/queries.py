@@ -41,7 +41,7 @@ def check_segments(spark: SparkSession, data_dir: str, output: str | None = None
     """Each check in one of six kinds of visit. Their centres and sizes are written as a table."""
     segmented = segment_checks(Inputs(spark, data_dir).checks)
     path = f"{output_folder(spark, output)}/segment_centres"
-    segment_centres(segmented).write.parquet(path)
+    segment_centres(segmented).write.mode("overwrite").parquet(path)
     return segmented
 
 

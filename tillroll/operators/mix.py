@@ -4,15 +4,16 @@ Both leave out rows with a blank product attribute or ownership, which the check
 the totals of the reports need not agree; ``quality.sales.totals_bridge`` explains the difference.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.columns import all_present, named, sum_if, sums
 from tillroll.operators.enrich import enrich_sales
 from tillroll.operators.sales import sum_sales
+from tillroll.scale.joins import broadcast_if_small
 from tillroll.scale.scratch import checkpointed
 from tillroll.schemas import TAXONOMY
 from tillroll.sources.lookups import Lookups
@@ -21,12 +22,8 @@ from tillroll.vocabulary import CHANNELS, OWNERSHIPS
 MEASURES = ("quantity", "sales")
 STORE_MIX_KEYS = ("product", "order_type", *TAXONOMY)
 
-# A spreadsheet ends at 16,384 columns, and each store takes two.
-MAX_STORE_COLUMNS = 8000
-
-
-class TooManyStoresError(ValueError):
-    """There are more stores than a cross-table has columns for."""
+# Above this many columns, planning an expression for each costs more than starting a Python task.
+PLANNED_CELLS = 400
 
 
 def mix_totals(sales: DataFrame, lookups: Lookups) -> DataFrame:
@@ -78,41 +75,66 @@ class StoreMix:
     stores: Sequence[str]
 
     def wide(self) -> DataFrame:
-        """The keys, then ``quantity_<n>`` for each store number, then ``sales_<n>`` for each."""
-        cells = (f"{m}[{n}] AS {m}_{n}" for m in MEASURES for n in range(len(self.stores)))
-        return self.grid.selectExpr(*STORE_MIX_KEYS, *cells)
+        """The keys, then ``quantity_<n>`` for each store number, then ``sales_<n>`` for each.
+
+        The rows are in published order; they are sorted while they are still narrow.
+        """
+        cells = {f"{m}_{n}": f"{m}[{n}]" for m in MEASURES for n in range(len(self.stores))}
+        ordered = self.grid.orderBy("product", "order_type")
+        if len(cells) <= PLANNED_CELLS:
+            return ordered.selectExpr(*STORE_MIX_KEYS, *(f"{v} AS {k}" for k, v in cells.items()))
+
+        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                *keys, lists = batch.columns
+                values = lists.flatten().to_numpy().reshape(-1, len(cells))
+                yield pa.record_batch([*keys, *values.T], [*STORE_MIX_KEYS, *cells])
+
+        schema = [*(f"{key} STRING" for key in STORE_MIX_KEYS), *(f"{c} DOUBLE" for c in cells)]
+        packed = ordered.selectExpr(*STORE_MIX_KEYS, f"concat({', '.join(MEASURES)}) AS cells")
+        return packed.mapInArrow(spread, ", ".join(schema))
 
     def long(self) -> DataFrame:
         """One row for each row of the grid and each store, zeros included."""
-        cells = (f"double({measure}) AS {measure}" for measure in MEASURES)
+        cells = f"posexplode(arrays_zip({', '.join(MEASURES)})) AS (number, cell)"
         return (
-            self.grid.withColumn("store", F.lit(list(self.stores)).cast("array<string>"))
-            .selectExpr(*STORE_MIX_KEYS, "inline(arrays_zip(store, quantity, sales))")
-            .selectExpr("product", "order_type", "store", *TAXONOMY, *cells)
+            self.grid.selectExpr(*STORE_MIX_KEYS, cells)
+            .join(_numbered(self.grid.sparkSession, self.stores), "number")
+            .select("product", "order_type", "store", *TAXONOMY, "cell.*")
         )
 
 
 def store_mix(enriched: DataFrame, stores: Sequence[str] | None = None) -> StoreMix:
-    """Pivot sales by store: the given ``stores``, or all that sold, in code point order.
+    """Cross sales with any number of stores: those given, or all that sold in code point order.
 
     Finding the stores reads ``enriched`` a second time, so pass checkpointed :func:`mix_totals`.
     """
     classified = _fully_classified(enriched)
     if stores is None:
-        found = classified.select("store").distinct().take(MAX_STORE_COLUMNS + 1)
-        stores = sorted(row.store for row in found)
-    if len(stores) > MAX_STORE_COLUMNS:
-        raise TooManyStoresError(
-            f"a cross-table holds at most {MAX_STORE_COLUMNS} stores; use store_product_sales"
-        )
-
-    numbers = range(len(stores))
-    pivoted = (
-        classified.groupBy(*STORE_MIX_KEYS)
-        .pivot("store", list(stores))
+        stores = sorted(classified.select("store").distinct().toArrow()["store"].to_pylist())
+    stores = tuple(dict.fromkeys(stores))
+
+    cell = ", ".join(["number", *(f"double({m}) AS {m}" for m in MEASURES)])
+    sold = f"sort_array(collect_list(struct({cell})) FILTER (WHERE number IS NOT NULL))"
+    grid = (
+        classified.join(_numbered(enriched.sparkSession, stores), "store", "left")
+        .groupBy(*STORE_MIX_KEYS, "number")
         .agg(*sums(*MEASURES))
-        .toDF(*STORE_MIX_KEYS, *(f"{m}_{n}" for n in numbers for m in MEASURES))
+        .groupBy(*STORE_MIX_KEYS)
+        .agg(*named(sold=sold))
+        .select(*STORE_MIX_KEYS, *named(**{m: _zero_filled(m, len(stores)) for m in MEASURES}))
     )
-    cells = {m: ", ".join(f"coalesce(double({m}_{n}), 0D)" for n in numbers) for m in MEASURES}
-    arrays = (f"array({cells[m]}) AS {m}" for m in MEASURES)
-    return StoreMix(checkpointed(pivoted.selectExpr(*STORE_MIX_KEYS, *arrays)), tuple(stores))
+    return StoreMix(checkpointed(grid), stores)
+
+
+def _numbered(spark: SparkSession, stores: Sequence[str]) -> DataFrame:
+    names, numbers = pa.array(stores, pa.string()), pa.array(range(len(stores)), pa.int32())
+    return broadcast_if_small(spark.createDataFrame(pa.table({"store": names, "number": numbers})))
+
+
+def _zero_filled(measure: str, width: int) -> str:
+    """The measure of the sorted cells ``sold`` as an array with a place for every store."""
+    gap = "cell.number - coalesce(get(sold, place - 1).number, -1) - 1"
+    padded = f"array_repeat(0D, {gap}) || array(cell.{measure})"
+    last_gap = f"{width} - coalesce(try_element_at(sold, -1).number, -1) - 1"
+    return f"flatten(transform(sold, (cell, place) -> {padded})) || array_repeat(0D, {last_gap})"

@@ -16,10 +16,10 @@ from tillroll.scale.joins import join_small_or_spread
 from tillroll.scale.scratch import checkpointed
 from tillroll.schemas import SALES_COLUMNS
 from tillroll.sinks.batch_table import BatchTable
-from tillroll.sources.sales_csv import OK, parse_sales_lines, read_text_lines
+from tillroll.sources.sales_csv import OK, STANDARD, Dialect, parse_sales_lines, read_text_lines
 
 _LINES = """file_name STRING, line_no BIGINT, raw_line STRING, status STRING, store STRING,
-    business_date DATE, hour INT, check_id BIGINT, order_type STRING, product STRING,
+    business_date DATE, hour INT, check_id {check_id_type}, order_type STRING, product STRING,
     quantity DOUBLE, sales DOUBLE, dataset STRING, business_month STRING"""
 _LEDGER = """file_name STRING, ok_lines BIGINT, rejected_lines BIGINT, first_date DATE,
     last_date DATE, sales DOUBLE"""
@@ -41,26 +41,40 @@ class LoadedLines:
         rejected = self.stored.where("dataset = 'quarantine'")
         return rejected.select("file_name", "line_no", "raw_line", "status")
 
+    def rejected_counts(self) -> dict[str, int]:
+        """How many lines were rejected, by status."""
+        return dict(sorted(self.quarantine().groupBy("status").count().collect()))
+
     def verdicts(self) -> DataFrame:
         """Every line with its status and, if that is ok, its values."""
         return self.stored.select("file_name", "line_no", "status", *SALES_COLUMNS)
 
 
-def _line_table(spark: SparkSession, root: str) -> BatchTable:
+def _line_table(spark: SparkSession, root: str, dialect: Dialect) -> BatchTable:
+    schema = _LINES.format(check_id_type="STRING" if dialect.text_check_ids else "BIGINT")
     folders = ("dataset", "business_month")
-    return BatchTable(spark, f"{root}/lines", StructType.fromDDL(_LINES), folders)
+    return BatchTable(spark, f"{root}/lines", StructType.fromDDL(schema), folders)
+
 
+def read_loaded_lines(
+    spark: SparkSession, root: str, dialect: Dialect = STANDARD, before: int | None = None
+) -> LoadedLines:
+    """What :func:`load_sales_lines` stored under ``root``: all batches, or those ``before`` one."""
+    return LoadedLines(_line_table(spark, root, dialect).read(before))
 
-def load_sales_lines(text: DataFrame, root: str, batch: int = 0) -> LoadedLines:
+
+def load_sales_lines(
+    text: DataFrame, root: str, batch: int = 0, dialect: Dialect = STANDARD
+) -> LoadedLines:
     """Parse ``(file_name, line_no, raw_line)`` and store the outcome as a batch under ``root``."""
-    sorted_out = parse_sales_lines(text).withColumns(
+    sorted_out = parse_sales_lines(text, dialect).withColumns(
         exprs(
             raw_line=f"IF(status = '{OK}', NULL, raw_line)",
             dataset=f"IF(status = '{OK}', 'sales', 'quarantine')",
             business_month=month_start("business_date"),
         )
     )
-    return LoadedLines(_line_table(text.sparkSession, root).write(sorted_out, batch))
+    return LoadedLines(_line_table(text.sparkSession, root, dialect).write(sorted_out, batch))
 
 
 class SalesArchive:
@@ -70,26 +84,32 @@ class SalesArchive:
     earlier is invisible, and the next load takes over its number and its folders.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, dialect: Dialect = STANDARD) -> None:
         self._spark = spark
         self._root = root
+        self._dialect = dialect
         self._ledger = BatchTable(spark, f"{root}/ledger", StructType.fromDDL(_LEDGER))
         self._markers = Journal(spark, f"{root}/finished")
 
     def lines(self) -> LoadedLines:
         """The sales table and quarantine of all finished loads."""
-        return LoadedLines(_line_table(self._spark, self._root).read(before=self._next_load()))
+        return read_loaded_lines(self._spark, self._root, self._dialect, before=self._next_load())
 
     def ledger(self) -> DataFrame:
         """One row for each loaded file, even if it had no data lines."""
         return self._ledger.read(before=self._next_load()).drop("batch")
 
-    def add_files(self, path: str) -> None:
-        """Load the files under ``path`` that the ledger lacks, without opening the others."""
+    def add_files(self, path: str, files_per_load: int = 10_000) -> None:
+        """Load all files under ``path`` that the ledger lacks, without opening the others.
+
+        They are taken ``files_per_load`` at a time, so a stop loses at most one load's work.
+        """
         listing = self._spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        unseen = self._unseen(listing.selectExpr("path", "_metadata.file_path AS file_name"))
-        if paths := [row.path for row in unseen.collect()]:
+        files = listing.selectExpr("path", "_metadata.file_path AS file_name")
+        unseen, done = checkpointed(self._unseen(files)).orderBy("path"), ""
+        while paths := [row.path for row in unseen.where(unseen.path > done).take(files_per_load)]:
             self.add_text(read_text_lines(self._spark, paths))
+            done = paths[-1]
 
     def add_text(self, text: DataFrame) -> None:
         """Load the lines of those files in ``text`` that the ledger lacks."""
@@ -98,7 +118,7 @@ class SalesArchive:
         files = checkpointed(text.select("file_name").distinct())
         if files.isEmpty():
             return
-        verdicts = load_sales_lines(text, self._root, load).verdicts()
+        verdicts = load_sales_lines(text, self._root, load, self._dialect).verdicts()
         entries = (
             verdicts.unionByName(files, allowMissingColumns=True)
             .groupBy("file_name")

@@ -12,13 +12,7 @@ from tillroll.functions.columns import decimals_as_doubles, named
 from tillroll.operators.checks import rollup_checks
 from tillroll.operators.enrich import unmatched_products
 from tillroll.operators.extract import extract_sales
-from tillroll.operators.mix import (
-    TooManyStoresError,
-    mix_totals,
-    product_mix,
-    store_mix,
-    store_product_sales,
-)
+from tillroll.operators.mix import mix_totals, product_mix, store_mix
 from tillroll.operators.stores import store_summary
 from tillroll.operators.visitors import hourly_visitors, visitor_summary
 from tillroll.period import Period
@@ -35,7 +29,9 @@ from tillroll.sinks.reports import (
 )
 from tillroll.sources.lookups import Lookups
 from tillroll.sources.pos import PosSource, read_pos_tables
-from tillroll.sources.sales_csv import read_text_lines
+from tillroll.sources.sales_csv import STANDARD, Dialect, read_text_lines
+
+CSV_LOAD = "csv_load"
 
 _REPORT_KEYS = {
     "product_mix": ("product",),
@@ -59,14 +55,8 @@ class Publisher:
         return self._publish(product_mix(totals), layouts.PRODUCT_MIX)
 
     def store_mix(self, totals: DataFrame) -> DataFrame:
-        """Writes the wide table and returns its long form.
-
-        A chain with too many stores for that gets a row for each store that sold the product.
-        """
-        try:
-            mix = store_mix(totals)
-        except TooManyStoresError:
-            return self._publish(store_product_sales(totals), layouts.STORE_MIX_BY_ROW)
+        """Writes the wide table and returns its long form."""
+        mix = store_mix(totals)
         layout = layouts.store_mix_layout(mix.stores)
         write_report(mix.wide(), layout, self.root, self.period, self.fmt)
         return mix.long()
@@ -183,7 +173,7 @@ def run_from_databases(
 ) -> MonthlyReports:
     """The job in database mode. The month is extracted once, and kept as a snapshot."""
     period = Period(year, month)
-    extract = staged(extract_sales(read_pos_tables(spark, *sources), period))
+    extract = staged(extract_sales(read_pos_tables(spark, *sources, focus=period.days), period))
     return snapshot_and_report(extract, lookups, Publisher(root, period, fmt, corrected))
 
 
@@ -196,13 +186,14 @@ def run_from_files(
     root: str,
     fmt: str = "parquet",
     corrected: bool = False,
+    dialect: Dialect = STANDARD,
 ) -> MonthlyReports:
     """The job in file mode. ``files`` is a path to sales CSV files, or a table of their lines.
 
     The period only names the output folders: lines of every date count. Lines that do not parse
-    are set aside under ``<root>/csv_load``.
+    in the ``dialect`` are set aside under ``<root>/csv_load``.
     """
     period = Period(year, month)
     text = read_text_lines(spark, files) if isinstance(files, str) else files
-    sales = load_sales_lines(text, period_folder(root, "csv_load", period)).sales()
+    sales = load_sales_lines(text, period_folder(root, CSV_LOAD, period), dialect=dialect).sales()
     return run_monthly_reports(sales, lookups, Publisher(root, period, fmt, corrected))

@@ -166,7 +166,7 @@ def check_baskets(spark: SparkSession, data_dir: str, output: str | None = None)
     """Store each check's basket as a map, and return the stored baskets one product to a row."""
     nested = nest_baskets(decimals_as_doubles(Inputs(spark, data_dir).baskets))
     path = f"{output_folder(spark, output)}/check_baskets"
-    nested.write.parquet(path)
+    nested.write.mode("overwrite").parquet(path)
     return flatten_baskets(spark.read.schema(nested.schema).parquet(path))
 
 
@@ -194,7 +194,7 @@ def union_sales_sources(
     """One month of the databases, the typed export and the sales files in one table."""
     data, root = Inputs(spark, data_dir), output_folder(spark, output)
     files = load_sales_lines(
-        data.table("sales_csv"), reports.period_folder(root, "csv_load", period)
+        data.table("sales_csv"), reports.period_folder(root, monthly.CSV_LOAD, period)
     )
     feeds = {
         "database": extract_sales(data.pos, period),

@@ -40,12 +40,6 @@ PRODUCT_MIX = Layout(
     ["product"],
 )
 
-STORE_MIX_BY_ROW = Layout(
-    "store_mix",
-    {**_STORE_MIX_KEY_LABELS, "store": "Store", "quantity": "Quantity", "sales": "Sales"},
-    ["product", "order_type", "store"],
-)
-
 STORE_SUMMARY = Layout(
     "store_summary",
     {
@@ -100,7 +94,7 @@ def store_mix_layout(stores: Sequence[str]) -> Layout:
         for measure in ("Quantity", "Sales")
         for number, heading in enumerate(headings)
     }
-    return Layout("store_mix", _STORE_MIX_KEY_LABELS | cells, ["product", "order_type"])
+    return Layout("store_mix", _STORE_MIX_KEY_LABELS | cells, row_order=())
 
 
 def _distinct_ignoring_case(names: Iterable[str]) -> list[str]:
@@ -116,10 +110,12 @@ def _distinct_ignoring_case(names: Iterable[str]) -> list[str]:
 
 
 def order_report(report: DataFrame, layout: Layout) -> DataFrame:
-    """Put the rows in published order."""
-    return report.orderBy(*layout.row_order)
+    """Put the rows in published order. A layout without one takes them as they come."""
+    return report.orderBy(*layout.row_order) if layout.row_order else report
 
 
 def label_report(report: DataFrame, layout: Layout) -> DataFrame:
     """Select, order and rename the columns as they are published."""
-    return report.selectExpr(*layout.labels).toDF(*layout.labels.values())
+    if report.columns != list(layout.labels):
+        report = report.selectExpr(*layout.labels)
+    return report.toDF(*layout.labels.values())

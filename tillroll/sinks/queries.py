@@ -36,7 +36,7 @@ def write_sales_snapshot(
 ) -> DataFrame:
     """The month's extract, read back from its CSV snapshot."""
     sales, root = extract_sales(spark, data_dir, period), output_folder(spark, output)
-    return read_sales_csv(spark, reports.write_sales_snapshot(sales, root, period), multiline=True)
+    return read_sales_csv(spark, reports.write_sales_snapshot(sales, root, period))
 
 
 def write_hourly_visitors(

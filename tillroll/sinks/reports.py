@@ -7,7 +7,7 @@ old files in place whenever a rerun has no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.files import Folder
-from tillroll.functions.names import folder_label
+from tillroll.functions.names import folder_label, is_shortened, labelled_name
 from tillroll.period import Period
 from tillroll.scale.scratch import checkpointed
 from tillroll.schemas import SALES_LABELS
@@ -18,10 +18,14 @@ from tillroll.sinks.layouts import (
     label_report,
     order_report,
 )
+from tillroll.sources.sales_csv import SNAPSHOT_MARK
 from tillroll.vocabulary import DAY_GROUPS, TOTAL
 
 SALES_SNAPSHOT = Layout("sales_snapshot", SALES_LABELS, row_order=())
 
+# Beside the hourly files: the order types whose folder names had to be shortened, as JSON lines.
+LONG_NAMES = "_long_names"
+
 # Spark's CSV defaults would trim padded names and escape quotes with a backslash.
 _CSV_OPTIONS = {
     "header": True,
@@ -70,16 +74,21 @@ def read_report(
 
 
 def write_sales_snapshot(sales: DataFrame, root: str, period: Period) -> str:
-    """Save a period's unconsolidated lines as CSV files that the file-mode job accepts."""
-    return write_period(
-        label_report(sales, SALES_SNAPSHOT), root, SALES_SNAPSHOT.name, period, "csv"
-    )
+    """Save a period's unconsolidated lines as CSV files that the file-mode job accepts.
+
+    The folder is marked, so that the job lets a quoted name there run over several lines.
+    """
+    labelled = label_report(sales, SALES_SNAPSHOT)
+    path = write_period(labelled, root, SALES_SNAPSHOT.name, period, "csv")
+    Folder(sales.sparkSession, path).publish_json(SNAPSHOT_MARK, {"period": str(period)})
+    return path
 
 
 def write_hourly_visitors(hourly: DataFrame, root: str, period: Period) -> str:
     """Publish one CSV of ascending hours in each ``day_group=<group>/order_type=<type>`` folder.
 
-    Every day group gets its Total file, with just the header if it had no trade.
+    Every day group gets its Total file, with just the header if it had no trade. Order types are
+    escaped as by ``folder_label``, and those too long for a path are listed under ``LONG_NAMES``.
     """
     path = period_folder(root, HOURLY_VISITORS.name, period)
     folders = ("day_group", "order_type")
@@ -101,14 +110,25 @@ def write_hourly_visitors(hourly: DataFrame, root: str, period: Period) -> str:
         if folder not in written:
             header = label_report(hourly, HOURLY_VISITORS).where("false")
             header.write.options(**_CSV_OPTIONS).csv(f"{path}/{folder}/order_type={TOTAL}")
+    names = hourly.selectExpr(f"{folder_label('order_type')} AS label", "order_type AS name")
+    long_names = names.where(is_shortened("label"))
+    if not long_names.isEmpty():
+        long_names.distinct().write.json(f"{path}/{LONG_NAMES}/order_types")
     return path
 
 
 def read_hourly_visitors(spark: SparkSession, root: str, period: Period) -> DataFrame:
     """All hourly files of a period as one table."""
     reader = spark.read.schema("Hour INT, Visitor DOUBLE, day_group STRING, order_type STRING")
-    files = reader.csv(period_folder(root, HOURLY_VISITORS.name, period), header=True)
-    return files.selectExpr("day_group", "order_type", "Hour AS hour", "Visitor AS visitors")
+    path = period_folder(root, HOURLY_VISITORS.name, period)
+    files = reader.csv(path, header=True).withColumnRenamed("order_type", "label")
+    name = labelled_name("label")
+    if Folder(spark, path).has(LONG_NAMES):
+        index = spark.read.json(f"{path}/{LONG_NAMES}/order_types", "label STRING, name STRING")
+        files, name = files.join(index, "label", "left"), f"coalesce(name, {name})"
+    return files.selectExpr(
+        "day_group", f"{name} AS order_type", "Hour AS hour", "Visitor AS visitors"
+    )
 
 
 def require_mapped_products(unmatched: DataFrame, root: str, period: Period) -> None:

@@ -4,9 +4,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.sales_csv import read_strict_csv
+from tillroll.functions.columns import named
+from tillroll.scale.scratch import staged
+from tillroll.schemas import TABLES
+from tillroll.sources.sales_csv import csv_fields, read_strict_csv, read_text_lines
 from tillroll.sources.tables import cast_table, conform_table, read_table
 
+# The sheets whose first line is a heading, whatever it says. The alias sheet starts with data.
+_HEADED_SHEETS = ("product_map", "store_map")
+
 
 class Lookups(NamedTuple):
     """The lists as they are kept. ``ordinal`` is a row's position, and the first match wins."""
@@ -22,13 +28,35 @@ def read_lookup_tables(
     """Read the lookups from a folder of ``parquet`` or ``csv`` files, or a ``catalog`` database.
 
     Files and tables are named after the fields of :class:`Lookups`. ``verify`` is passed on to
-    :func:`read_table`; the other formats are always checked.
+    :func:`read_table`; the other formats are always checked. A CSV file needs no ``ordinal``
+    column: without one, the line number gives the order.
     """
     readers = {
         "parquet": lambda name: read_table(spark, location, name, verify),
-        "csv": lambda name: cast_table(read_strict_csv(spark, f"{location}/{name}.csv"), name),
+        "csv": lambda name: _read_sheet(spark, f"{location}/{name}.csv", name),
         "catalog": lambda name: conform_table(spark.table(f"{location}.{name}"), name),
     }
     if fmt not in readers:
         raise ValueError(f"lookup format must be one of {', '.join(readers)}, not {fmt!r}")
     return Lookups(*map(readers[fmt], Lookups._fields))
+
+
+def _read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A lookup saved as CSV. Columns bind by name if line 1 has their names, else by position."""
+    lines = read_text_lines(spark, path)
+    broken = "raise_error('broken quoting in line ' || line_no || ' of ' || file_name)"
+    lines = lines.select("line_no", *named(fields=f"coalesce({csv_fields('raw_line')}, {broken})"))
+    first_lines = lines.where("line_no = 1").take(2)
+    headings = first_lines[0].fields if first_lines else []
+    if "ordinal" in headings:
+        return cast_table(read_strict_csv(spark, path), name)
+    if len(first_lines) > 1:
+        raise ValueError(f"{path} has several files, so it needs an ordinal column for its order")
+
+    columns = TABLES[name].names[1:]
+    is_named = set(columns) <= set(headings)
+    if is_named or name in _HEADED_SHEETS:
+        lines = lines.where("line_no > 1")
+    order = headings if is_named else columns
+    fields = {column: f"get(fields, {order.index(column)})" for column in columns}
+    return staged(lines.select(*named(ordinal="line_no", **fields)))

@@ -8,10 +8,15 @@ has its own column order, and every line gets a verdict instead of stopping the
 """
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.columns import exprs, literals, named
+from tillroll.files import Folder
+from tillroll.functions.columns import exprs, literal, literals, named
 from tillroll.operators.sales import conform_sales
 from tillroll.scale.joins import join_small_or_spread
 from tillroll.scale.scratch import staged
@@ -19,6 +24,9 @@ from tillroll.schemas import SALES_COLUMNS, SALES_LABELS
 
 OK = "ok"
 
+# The file that marks a folder as a snapshot, whose quoting can be trusted across line breaks.
+SNAPSHOT_MARK = "_snapshot.json"
+
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 # One CSV field: quoted with inner quotes doubled, or bare. Possessive, so long names cost no stack.
@@ -36,11 +44,40 @@ _TYPED_FIELDS = {
 }
 
 
-def read_strict_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class Dialect:
+    """What sales files may hold besides ISO dates, decimal points and whole-number check ids.
+
+    ``date_formats`` are Spark patterns such as ``dd.MM.yyyy``; the first that fits a date counts.
+    """
+
+    date_formats: Sequence[str] = ()
+    decimal_mark: str = "."
+    text_check_ids: bool = False
+
+    def parse(self, column: str) -> str:
+        """The typed value of a field; null if it is misspelt or does not fit the type."""
+        pattern, kind = _TYPED_FIELDS[column]
+        if column == "check_id" and self.text_check_ids:
+            return column
+        text = column
+        if kind == "DOUBLE" and self.decimal_mark != ".":
+            text = f"replace({column}, {literal(self.decimal_mark)}, '.')"
+        readings = [rf"IF({text} RLIKE r'\A{pattern}\z', try_cast({text} AS {kind}), NULL)"]
+        if kind == "DATE":
+            readings += [f"try_to_date({column}, {literal(other)})" for other in self.date_formats]
+        return f"coalesce({', '.join(readings)})"
+
+
+STANDARD = Dialect()
+
+
+def read_strict_csv(
+    spark: SparkSession, path: str | list[str], multiline: bool = False, header: bool = True
+) -> DataFrame:
     """Text columns of CSV files that must all have the same header and no malformed record."""
-    return spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multiline
-    )
+    reader = spark.read.options(escape='"', enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, header=header, multiLine=multiline)
 
 
 def read_sales_csv(
@@ -52,32 +89,36 @@ def read_sales_csv(
 ) -> DataFrame:
     """Sales lines from uniform CSV files, bound by header name. Missing input is an error.
 
-    ``multiline`` allows line breaks inside quoted names, at the price of one task per file.
+    ``multiline`` allows line breaks inside quoted names, at the price of one task per file. A
+    snapshot folder is always read that way.
     """
+    multiline = multiline or Folder(spark, path).has(SNAPSHOT_MARK)
     return conform_sales(read_strict_csv(spark, path, multiline), date_format, check_id_type)
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``(file_name, line_no, raw_line)`` for a folder, a glob pattern or a list of exact files.
 
-    Missing input is an error.
+    Missing input is an error. In a snapshot folder, a "line" is a whole record, even if a quoted
+    name in it holds line breaks.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the
     lines of the file's earlier blocks, so no file has to pass through one task.
     """
-    if not isinstance(path, str):
-        path = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in path]
-    text = spark.read.text(path, recursiveFileLookup=True)
-    if not text.inputFiles():
-        raise FileNotFoundError(f"no sales files under {path}")
-    lines = staged(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            "value AS raw_line",
-        )
-    )
+    pattern = path if isinstance(path, str) else _exact(path)
+    text = spark.read.text(pattern, recursiveFileLookup=True)
+    files = {file: file.rpartition("/")[0] for file in map(unquote, text.inputFiles())}
+    if not files:
+        raise FileNotFoundError(f"no files under {path}")
+    marked = {folder for folder in set(files.values()) if Folder(spark, folder).has(SNAPSHOT_MARK)}
+    parts = [_placed(text, "value")]
+    if marked:
+        snapshots = _exact([file for file, folder in files.items() if folder in marked])
+        records = read_strict_csv(spark, snapshots, multiline=True, header=False)
+        parts = [_placed(records, _quoted_record(records.columns))]
+        if others := [file for file, folder in files.items() if folder not in marked]:
+            parts.append(_placed(spark.read.text(_exact(others)), "value"))
+    lines = staged(reduce(DataFrame.union, parts))
     offsets = (
         lines.groupBy("file_name", "block")
         .agg(*named(line_count="count(*)", last_serial="max(serial)"))
@@ -91,7 +132,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return shifted.selectExpr("file_name", "serial + shift AS line_no", "raw_line")
 
 
-def parse_sales_lines(text: DataFrame) -> DataFrame:
+def parse_sales_lines(text: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """Give every non-empty line after a file's header a ``status`` and the sales columns.
 
     The status is the first that applies:
@@ -114,7 +155,7 @@ def parse_sales_lines(text: DataFrame) -> DataFrame:
         .withColumns(exprs(fields=_split("raw_line")))
         .withColumns(exprs(**{c: f"get(fields, {c}_at)" for c in SALES_COLUMNS}))
         .withColumns(exprs(**{c: _unquote(c) for c in SALES_COLUMNS}))
-        .withColumns(exprs(**{f"typed_{c}": _parse(c) for c in _TYPED_FIELDS}))
+        .withColumns(exprs(**{f"typed_{c}": dialect.parse(c) for c in _TYPED_FIELDS}))
         .withColumns(exprs(status=status))
         .selectExpr(
             "file_name",
@@ -126,6 +167,29 @@ def parse_sales_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def csv_fields(line: str) -> str:
+    """The unquoted fields of a record, null where empty; null if its quoting is broken."""
+    return f"transform({_split(line)}, field -> {_unquote('field')})"
+
+
+def _exact(files: list[str]) -> list[str]:
+    return [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
+
+
+def _placed(rows: DataFrame, raw_line: str) -> DataFrame:
+    return rows.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        f"{raw_line} AS raw_line",
+    )
+
+
+def _quoted_record(columns: list[str]) -> str:
+    quoted = (f"""'"' || replace(coalesce({name}, ''), '"', '""') || '"' """ for name in columns)
+    return f"concat_ws(',', {', '.join(quoted)})"
+
+
 def _file_layouts(text: DataFrame) -> DataFrame:
     """For each file with a usable header: its field count and the position of each sales column."""
     spellings = {c: literals([c, label]) for c, label in SALES_LABELS.items()}
@@ -135,7 +199,7 @@ def _file_layouts(text: DataFrame) -> DataFrame:
     }
     return (
         text.where("line_no = 1")
-        .withColumns(exprs(headings=f"transform({_split('raw_line')}, h -> {_unquote('h')})"))
+        .withColumns(exprs(headings=csv_fields("raw_line")))
         .where("headings IS NOT NULL")
         .select("file_name", *named(field_count="size(headings)", **places))
         .where(" AND ".join(f"size({c}) = 1" for c in SALES_COLUMNS))
@@ -154,9 +218,3 @@ def _unquote(field: str) -> str:
     return f"""CASE WHEN {field} IN ('', '""') THEN NULL
                     WHEN NOT startswith({field}, '"') THEN {field}
                     ELSE replace(substring({field}, 2, length({field}) - 2), '""', '"') END"""
-
-
-def _parse(column: str) -> str:
-    """The typed value of a field; null if it is misspelt or does not fit the type."""
-    pattern, kind = _TYPED_FIELDS[column]
-    return rf"IF({column} RLIKE r'\A{pattern}\z', try_cast({column} AS {kind}), NULL)"
