@@ -87,7 +87,7 @@ def test_half_cents_go_up_despite_binary_division(spark):
 
 
 def test_the_extract_pushes_its_filters_into_the_scans(inputs, settings):
-    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+    with settings({"spark.sql.maxMetadataStringLength": "10000"}):
         plan = physical_plan(extract_sales(inputs().pos, Period(2023, 6)))
     assert "LessThanOrEqual(line_ts" in plan
     assert "EqualTo(line_deleted,0)" in plan

@@ -17,6 +17,11 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._to_path(path).getFileSystem(settings)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out, for code that does not know Spark's default."""
+        return self._fs.makeQualified(self._to_path(self.path)).toString()
+
     def create(self) -> None:
         self._fs.mkdirs(self._to_path(self.path))
 
@@ -24,6 +29,10 @@ class Folder:
         """For scratch folders that this run has just created under a name of its own."""
         self._fs.deleteOnExit(self._to_path(self.path))
 
+    def remove(self) -> None:
+        """Likewise only for scratch folders that this run has created under a name of its own."""
+        self._fs.delete(self._to_path(self.path), True)
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
         path = self._to_path(self.path)

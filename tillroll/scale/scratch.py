@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +58,12 @@ def staged(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = scratch_folder(df.sparkSession)
     df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staged_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`staged`, for a large table that nothing reads after the ``with`` block."""
+    folder = Folder(df.sparkSession, scratch_folder(df.sparkSession))
+    df.write.parquet(folder.path)
+    yield df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    folder.remove()
