@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import covered, is_among, run_heads
+from tillroll.llm.arrays import covered, is_among, mix, run_heads
 from tillroll.llm.frames import end_of_phase, ids_and_texts, shuffle_partitions, text_hash
 from tillroll.llm.parcels import PARCELS, deal, unpack_all
 from tillroll.llm.words import Words, gathered, row_slices
@@ -136,7 +136,8 @@ class _Search:
 
     def _anchor_starts(self, words: Words) -> np.ndarray:
         in_cover = np.isin(np.arange(self.period), COVERS[self.period])
-        return np.flatnonzero(in_cover[words.position % self.period] & words.fits(self.anchor_words))
+        at_cover = in_cover[words.position % self.period]
+        return np.flatnonzero(at_cover & words.fits(self.anchor_words))
 
     def _removed(self, words: Words, late: np.ndarray) -> np.ndarray:
         windows = words.window_hashes(self.window)
@@ -148,7 +149,8 @@ def _sightings(
     rows: pa.RecordBatch, words: Words, at: np.ndarray, hashes: np.ndarray, checks: np.ndarray | int
 ) -> np.ndarray:
     sightings, owners = np.zeros(len(at), _SIGHTING), words.owner[at]
-    sightings["hash"], sightings["check"], sightings["position"] = hashes, checks, words.position[at]
+    sightings["hash"], sightings["check"] = hashes, checks
+    sightings["position"] = words.position[at]
     for name in ("rank", "text_hash"):
         sightings[name] = rows[name].to_numpy()[owners]
     return sightings
@@ -171,16 +173,20 @@ def _compare(
         seen = (sight(part, Words(texts)) for part, texts in row_slices(batches))
         for group in gathered(seen, len, _LOCAL_SIGHTINGS):
             firsts, found = _contest(np.concatenate(group), first_counts)
-            found["hash"], found["check"] = found["text_hash"] ^ found["rank"], 0
-            found["found"] = True
-            outgoing = np.concatenate([firsts, found])
-            yield deal(outgoing, outgoing["hash"] % buckets)
+            routes = np.concatenate([firsts["hash"], _text_key(found)])
+            yield deal(np.concatenate([firsts, found]), routes % buckets)
 
     def settle(parcels: pa.Table) -> pa.Table:
         arrived = unpack_all(parcels["parcel"], _SIGHTING)
         _, found = _contest(arrived.compress(~arrived["found"]), first_counts)
         found = np.concatenate([arrived.compress(arrived["found"]), found])
-        found = found.take(np.lexsort((found["text_hash"], found["rank"])))
+        return pa.table(deal(found, _text_key(found) % buckets))
+
+    def gather(parcels: pa.Table) -> pa.Table:
+        found = unpack_all(parcels["parcel"], _SIGHTING)
+        places = [found[name] for name in ("position", "text_hash", "rank")]
+        order = np.lexsort(places)
+        found = found.take(order[run_heads(*(place[order] for place in places))])
         starts = np.flatnonzero(run_heads(found["rank"], found["text_hash"]))
         positions = pa.ListArray.from_arrays(np.append(starts, len(found)), found["position"])
         keys = {name: found[name][starts] for name in ("rank", "text_hash")}
@@ -189,12 +195,16 @@ def _compare(
     return end_of_phase(
         rows.mapInArrow(send, PARCELS)
         .groupBy("bucket")
-        .applyInArrow(settle, "rank long, text_hash long, positions array<int>")
-        .groupBy("rank", "text_hash")
-        .agg(F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions"))
+        .applyInArrow(settle, PARCELS)
+        .groupBy("bucket")
+        .applyInArrow(gather, "rank long, text_hash long, positions array<int>")
     )
 
 
+def _text_key(sightings: np.ndarray) -> np.ndarray:
+    return mix(sightings["text_hash"] ^ sightings["rank"])
+
+
 def _contest(sightings: np.ndarray, first_counts: bool) -> tuple[np.ndarray, np.ndarray]:
     """The sightings of each hash that have its smallest rank, and those that are to be reported."""
     order = np.argsort(sightings["hash"])
@@ -210,4 +220,7 @@ def _contest(sightings: np.ndarray, first_counts: bool) -> tuple[np.ndarray, np.
     is_first = np.ones(len(sightings), bool)
     is_first[rows] = distinct & (ranks == least)
     reported = distinct & (least < (greatest if first_counts else ranks))
-    return sightings.compress(is_first), sightings.take(np.sort(rows[reported]))
+    found = sightings.take(np.sort(rows[reported]))
+    # A settled sighting no longer needs its hashes, and travels far lighter without them.
+    found["hash"], found["check"], found["found"] = 0, 0, True
+    return sightings.compress(is_first), found
