@@ -1,5 +1,8 @@
 """DataFrame steps that several corpus operators share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from tillroll.scale.scratch import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -43,16 +48,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free finished jobs' shuffle files now instead of at its half-hourly clean-up."""
-    spark._jvm.System.gc()
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as it ends, not some time later."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def end_of_phase(df: DataFrame) -> DataFrame:
-    """Store the small result of a large shuffle, and free that shuffle's disk for the next one."""
-    result = staged(df)
-    release_shuffles(df.sparkSession)
-    return result
+    """Store the result of a large shuffle, and free that shuffle's disk for the next one."""
+    with releasing_shuffles(df.sparkSession):
+        return staged(df)
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:

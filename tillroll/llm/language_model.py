@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import bounds_of, mix, ranges, run_heads, run_sums
-from tillroll.llm.frames import ids_and_texts, release_shuffles
+from tillroll.llm.frames import end_of_phase, ids_and_texts
 from tillroll.llm.lexicon import Lexicon, build_lexicon, word_ids
 from tillroll.llm.ngram_trie import Smoothing, Trie, build_trie
 from tillroll.llm.parcels import PARCELS, bucket_order, deal, unpack, unpack_all
@@ -111,7 +111,6 @@ def train_language_model(
         model = LanguageModel(lexicon, order, discount, shards, part_tokens, np.empty(0, np.uint8))
         model = replace(model, spread_backoffs=_write_tries(blocks, model))
     model.save()
-    release_shuffles(spark)
     return model
 
 
@@ -233,7 +232,7 @@ def _write_tries(blocks: DataFrame, model: LanguageModel) -> np.ndarray:
         write_arrays(model.shard_file(key[0].as_py()), arrays)
         return pa.table([*Trie(arrays).successor_counts(n_spread)], ["word", "successors"])
 
-    spread = (
+    spread = end_of_phase(
         _per_block(blocks, word_ids(blocks, lexicon), send, PARCELS)
         .unionByName(empty_parcels(blocks.sparkSession, model.shards))
         .groupBy("bucket")
