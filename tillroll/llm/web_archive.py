@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.files import Folder
 from tillroll.llm.frames import whole_text
 from tillroll.llm.warc_source import WarcDataSource
 from tillroll.scale.joins import join_small_or_spread, join_spreading_hot_keys
@@ -29,7 +30,7 @@ def read_warc(
     see ``warc_source.SCHEMA`` for the columns. A damaged archive fails the read and is named.
     """
     _register(spark)
-    records = spark.read.format("warc").option("payloads", payloads).load(path).where(where)
+    records = spark.read.load(Folder(spark, path).uri, "warc", payloads=payloads).where(where)
     # Spark 4.1 keeps the last filters pushed into a Python source for every later use of the same
     # DataFrame. This condition is always true, but no later filter can be pushed past it.
     return records.where(F.spark_partition_id() >= 0)
@@ -38,7 +39,7 @@ def read_warc(
 def write_warc(records: DataFrame, path: str, **options: int) -> None:
     """Add rows with columns of ``warc_source.SCHEMA`` to a folder, as new WARC files."""
     _register(records.sparkSession)
-    records.write.format("warc").mode("append").options(**options).save(path)
+    records.write.save(Folder(records.sparkSession, path).uri, "warc", "append", **options)
 
 
 def archive_pages(
