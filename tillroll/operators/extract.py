@@ -40,7 +40,8 @@ def narrow_headers(headers: DataFrame, periods: Collection[Period]) -> DataFrame
     """Skip headers that cannot fall in the periods' months of any year, before they are read.
 
     No source can use a test of the business month. This states it as plain ranges of time for a
-    database or a file scan, and as a test of the day for landed folders. It may keep too many.
+    database, and as a test of the day for landed folders. It may keep too many. Spark's Parquet
+    reader gets the ranges too, but skips no data by clock times, so land a long history first.
     """
     months = sorted({period.month for period in periods})
     if len(months) in (0, 12):
