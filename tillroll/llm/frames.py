@@ -70,13 +70,10 @@ def end_of_phase(df: DataFrame) -> DataFrame:
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``(doc_id, text_hash)`` in ``chosen``."""
     key, rank = spare_name(docs, "row_key"), spare_name(docs, "row_rank")
-    identity = F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash")
-    )
     others = [column(name).cast("string") for name in docs.columns if name != "text"]
     return (
-        docs.withColumn(key, identity)
-        .join(chosen.select(F.struct("doc_id", "text_hash").alias(key)), key, "left_semi")
+        docs.withColumn(key, F.concat_ws(":", F.col("doc_id").cast("long"), text_hash()))
+        .join(chosen.select(F.concat_ws(":", "doc_id", "text_hash").alias(key)), key, "left_semi")
         .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
         .where(F.col(rank) == 1)
         .select(*map(column, docs.columns))
