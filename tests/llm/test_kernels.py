@@ -33,7 +33,7 @@ from tillroll.llm.words import Words
 
 repeatable = settings(derandomize=True, database=None, deadline=None)
 
-PARTS = ["a", "A", "é", "😀", "\0", "$", "abcdefgh", "a b c d ", *" \t\n\r\v\f\x1c\x85 "]
+PARTS = ["a", "A", "é", "😀", "\0", "$", "abcdefgh", "a b c d ", *" \t\n\r\v\f\x1c\x85\u00a0"]
 texts = st.lists(st.lists(st.sampled_from(PARTS), max_size=60).map("".join), min_size=1, max_size=5)
 
 
@@ -130,14 +130,14 @@ def test_parcels_keep_their_records_in_order():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer_file, name):
     definition, chance = Path(tokenizer_file).with_name(name).read_text("utf-8"), random.Random(3)
-    parts = [*"    \n\n\t\r\v\f\x1c\x85  '''.,!-_09×÷ª²éßЖ中😀́\0sdt", "ll", "The", "the"]
+    parts = [*"    \n\n\t\r\v\f\x1c\x85\u00a0\u2003'''.,!-_09×÷ª²éßЖ中😀\u0301\0sdt", "ll", "The", "the"]
     strings = ["".join(chance.choices(parts, k=n % 40)) for n in range(8000)]
     strings += [f"a{chr(code)}b {chr(code)}. \n{chr(code)}" for code in range(0x500)]
     strings.append("a  <|endoftext|> b")
     whole = Tokenizer.from_str(definition)
     whole.encode_special_tokens = True
-    encoded = utf8(strings)
-    slices = Encoder(definition).encode([encoded[:1], encoded[1:50], encoded[50:]])
+    encoder, groups = Encoder(definition), (strings[:1], strings[1:50], strings[50:])
+    slices = encoder.encode([encoder.split(utf8(group)) for group in groups])
     found = [part.tolist() for ids, bounds in slices for part in np.split(ids, bounds[1:-1])]
     assert found == [whole.encode(text, add_special_tokens=False).ids for text in strings]
 

@@ -57,8 +57,10 @@ def cut_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in gathered(row_slices(batches), lambda s: sum(map(len, s[1])), _ENCODED_BYTES):
-            encoded = Encoder(definition.value).encode([texts for _, texts in group])
+        encoder = Encoder(definition.value)
+        slices = ((rows, encoder.split(texts)) for rows, texts in row_slices(batches))
+        for group in gathered(slices, lambda split: split[1].n_bytes, _ENCODED_BYTES):
+            encoded = encoder.encode([fragments for _, fragments in group])
             for (rows, _), (ids, bounds) in zip(group, encoded, strict=True):
                 ended = np.insert(ids, bounds[1:], end_id).astype("<u4")
                 yield _pieces(rows["doc_id"], ended, np.diff(bounds) + 1, capacity)
@@ -105,6 +107,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
             F.struct(*map(column, carried)).alias("piece"),
             F.col("length").cast("long").alias("length"),
             F.pmod(F.hash("doc_id", "start"), F.lit(_LANES)).alias("lane"),
+            F.xxhash64(*(column(name).cast("string") for name in carried)).alias("tie_break"),
         )
     )
     same_length = Window.partitionBy("length")
@@ -123,9 +126,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFram
         raise ValueError(f"every piece must have a length between 1 and {capacity}")
 
     placements = _placement_table(pieces.sparkSession, histogram, capacity)
-    in_lane = Window.partitionBy("length", "lane").orderBy(
-        "piece.doc_id", "piece.start", F.xxhash64(F.to_json("piece"))
-    )
+    in_lane = Window.partitionBy("length", "lane").orderBy("piece.doc_id", "tie_break")
     return (
         rows.join(lanes, ["length", "lane"])
         .withColumn("rank", F.col("before") + F.row_number().over(in_lane) - 1)

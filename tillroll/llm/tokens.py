@@ -4,6 +4,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,14 @@ _SPELLING = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b n
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɿЀ-ѿ]+")
 
 
+class Fragments(NamedTuple):
+    """Texts cut into parts that can be encoded on their own, and which parts each text has."""
+
+    parts: pa.DictionaryArray
+    bounds: np.ndarray
+    n_bytes: int
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -32,26 +41,24 @@ class Encoder:
         self._tokenizer.no_padding()
         self._splits_at_words = _is_plain_byte_level(json.loads(definition))
 
-    def encode(self, slices: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each list of UTF-8 texts: all their ids, and the bounds of each text's share."""
-        fragments, text_bounds = zip(*map(self._fragments, slices), strict=True)
-        numbered = pa.chunked_array(fragments).dictionary_encode().combine_chunks()
-        known = self._encode_each(numbered.dictionary)
-        done = 0
-        for bounds in text_bounds:
-            ids = known.take(numbered.indices[done : done + bounds[-1]])
-            yield ids.values.to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64)
-            done += bounds[-1]
-
-    def _fragments(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-        """Parts of the texts that can be encoded on their own, and which parts each text has."""
+    def split(self, texts: list[bytes]) -> Fragments:
         data = np.frombuffer(b"".join(texts), np.uint8)
         ends = bounds_of([len(text) for text in texts])
         cuts = _word_edges(data, ends) if self._splits_at_words else np.zeros(len(data) + 1, bool)
         cuts[ends] = True
         offsets = np.flatnonzero(cuts).astype(np.int32)
-        buffers = pa.py_buffer(offsets), pa.py_buffer(data)
-        return pa.StringArray.from_buffers(len(offsets) - 1, *buffers), offsets.searchsorted(ends)
+        parts = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, data)))
+        n_bytes = data.nbytes + ends.nbytes
+        return Fragments(parts.dictionary_encode(), offsets.searchsorted(ends), n_bytes)
+
+    def encode(self, slices: list[Fragments]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each result of ``split``: all its ids, and the bounds of each text's share."""
+        distinct = [fragments.parts.dictionary for fragments in slices]
+        numbered = pa.concat_arrays(distinct).dictionary_encode()
+        known = self._encode_each(numbered.dictionary)
+        for fragments, first in zip(slices, bounds_of(list(map(len, distinct))), strict=False):
+            ids = known.take(numbered.indices[first:].take(fragments.parts.indices))
+            yield ids.values.to_numpy(), ids.offsets.to_numpy()[fragments.bounds].astype(np.int64)
 
     def _encode_each(self, fragments: pa.Array) -> pa.ListArray:
         merge, ids, ends = self._tokenizer.model.tokenize, array("I"), array("i", [0])
