@@ -155,7 +155,8 @@ def pipeline(spark, data_dir):
         heads.setdefault(roots[value], doc)
     assert_rows(distinct, heads.values())
     assert not raw or (len(set(mixed)) < len(distinct) and max(Counter(mixed).values()) in (2, 3))
-    assert_packed(pieces, mixed)
+    assert all(zlib.crc32(piece[5]) == piece[3] for piece in pieces)
+    assert_packed([piece[:5] + piece[6:] for piece in pieces], mixed)
 
 
 CHECKS = [

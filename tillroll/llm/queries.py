@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.frames import ids_and_texts, text_hash, word_count
 from tillroll.llm.language_model import score_texts, train_language_model
+from tillroll.llm.packing import pack_pieces
 from tillroll.llm.quality_classifier import fit_quality_model, score_quality, text_features
-from tillroll.llm.recipe import judged, mixed, packed, read_corpus_table
+from tillroll.llm.recipe import judged, mixed, pieces_of, read_corpus_table
 from tillroll.llm.sharding import assign_shards
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.substring_dedup import remove_repeated_passages
@@ -38,7 +39,7 @@ def sequence_packing(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packed(_documents(spark, sf_dir), tokenizer_dir)
+    return pack_pieces(pieces_of(_documents(spark, sf_dir), tokenizer_dir).drop("ids"))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.mixing import mix_sources
-from tillroll.llm.packing import cut_documents, pack_pieces
+from tillroll.llm.packing import cut_documents
 from tillroll.llm.quality_rules import apply_quality_rules, fit_likelihood_ratios
 from tillroll.scale.joins import join_small_or_spread
 from tillroll.scale.scratch import staged
@@ -42,10 +42,9 @@ def mixed(docs: DataFrame, size: Column, text_hash: Column) -> DataFrame:
     )
 
 
-def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece in the sequences, with the CRC-32 of its ids instead of the ids."""
+def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``cut_documents``, with the CRC-32 of each piece's ids as ``ids_crc32``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_documents(docs, tokenizer, END_OF_DOCUMENT_ID)
-    return pack_pieces(
-        pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return cut_documents(docs, tokenizer, END_OF_DOCUMENT_ID).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
     )
