@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.exact_dedup import drop_exact_duplicates
 from tillroll.llm.frames import column, end_of_phase, text_hash, word_count
 from tillroll.llm.mixing import repeat_rows
-from tillroll.llm.recipe import judged, mixed, packed, read_corpus_table
+from tillroll.llm.packing import pack_pieces
+from tillroll.llm.recipe import judged, mixed, pieces_of, read_corpus_table
 from tillroll.llm.simhash import drop_near_duplicates
 
 
@@ -36,8 +37,11 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, each repeat on its own, in sequences of 2,048 tokens."""
-    return packed(docs)
+    """Place the pieces of every row, each repeat on its own, in sequences of 2,048 tokens.
+
+    The pieces carry their token ids, so ``assemble_sequences`` can turn them into a trainer's rows.
+    """
+    return pack_pieces(pieces_of(docs))
 
 
 STAGES = [
