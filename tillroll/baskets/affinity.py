@@ -66,7 +66,7 @@ def frequent_sets(frequent: FrequentBaskets) -> DataFrame:
 
     The baskets are kept as rows ``(prefix, tail)``: a frequent set that a basket holds, and its
     later products that could still extend that set. Each pass joins them to the sets of the pass
-    before on the prefix, and moves one product over. Equal rows merge, and no task or driver ever
+    before on the prefix, and moves one product over. Equal rows merge, and no one process ever
     gathers the sets, or the baskets that share a product.
     """
     frequent = replace(frequent, baskets=staged(frequent.baskets))
