@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,12 +31,12 @@ def split_until_fit(rows: list[tuple], limit: int, bucket: int = 1, depth: int =
 def test_only_oversized_buckets_split_and_no_python_runs(spark):
     docs = [(n, "same é" * 3 if n % 3 else "x" * (n % 50)) for n in range(300)]
     docs += [(1000 + n, "y" * 990) for n in range(40)]
-    docs += [(None, None), (None, "z"), (7, "z" * 5000), *[(8, "z" * 300)] * 4]
+    docs += [(None, None), (None, "z"), (7, "z" * 5000), *[(8, "z" * 300)] * 3]
     table = documents(spark, docs).withColumns({"slot": F.lit("mine"), "SHARD_ID": F.lit("old")})
     hashed = table.fillna("").selectExpr("doc_id", "xxhash64(doc_id, text)", "octet_length(text)")
     expected = split_until_fit(tuples(hashed), 1000)
     assert 8 < max(row[2] for row in expected) < HASH_BITS
-    assert {row[0] for row in expected if row[-1]} == {7, 8}
+    assert {row[0] for row in expected if row[-1]} == {7}
 
     with recorded_plans(spark) as plans:
         found = assign_shards(table, max_bytes=1000).where("slot = 'mine'")
@@ -44,11 +45,12 @@ def test_only_oversized_buckets_split_and_no_python_runs(spark):
     assert plans and not any(step in plan for plan in plans for step in ("Python", "Arrow"))
 
 
-def test_each_shard_is_written_as_one_file(spark, tmp_path):
-    docs = [(n, prose(n, 20)) for n in range(60)]
+def test_each_shard_is_one_file_within_the_limit_even_if_half_the_rows_are_equal(spark, tmp_path):
+    docs = [(n, prose(n, 20)) for n in [*range(60), *[0] * 60]]
     write_shards(documents(spark, docs), str(tmp_path / "shards"), max_bytes=2000)
-    folders = list((tmp_path / "shards").glob("shard_id=*"))
-    assert len(folders) > 2 and all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
+    for folder in (tmp_path / "shards").glob("shard_id=*"):
+        (file,) = folder.glob("*.parquet")
+        assert len("".join(pq.read_table(file)["text"].to_pylist()).encode()) <= 2000
     assert_rows(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text"), docs)
 
 

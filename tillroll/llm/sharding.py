@@ -5,12 +5,15 @@ whole table is bucket 1, and the halves of bucket ``b`` are ``2b`` and ``2b + 1`
 its number and its rows when the corpus grows elsewhere.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import sums
 from tillroll.llm.frames import spare_name, whole_text
 from tillroll.scale.joins import broadcast_if_small
-from tillroll.scale.scratch import staged
+from tillroll.scale.scratch import checkpointed, staged
 
 HASH_BITS = 62
 DEFAULT_SHARD_BYTES = 64 * 1024 * 1024
@@ -28,24 +31,29 @@ def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> Data
     ``shard_bytes`` and ``oversized``. They replace input columns of those names; others stay.
 
     Only a bucket above the limit is split on the next bit. The hash covers id and text, so copies
-    of a text, and rows with a shared or null id, spread like any others. No bit can split a single
-    text above the limit, or rows equal in both id and text: these get a shard to themselves that
-    is marked ``oversized``. A null text takes no bytes, and an empty table has no shards.
+    of a text, and rows with a shared or null id, spread like any others. Rows equal in both stay
+    together if they fit a shard, and else have their position hashed in too. A single text above
+    the limit gets a shard to itself that is marked ``oversized``. A null text takes no bytes, and
+    an empty table has no shards.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
-    row_hash = F.xxhash64(F.col("doc_id").cast("long"), whole_text())
-    address = F.shiftrightunsigned(row_hash, 64 - HASH_BITS) + F.lit(1 << HASH_BITS)
-    sized = docs.withColumn("n_bytes", F.octet_length(whole_text()).cast("long"))
-    pages = _directory(staged(sized.select(address.alias("address"), "n_bytes")), max_bytes)
+    address, slot = spare_name(docs, "address"), spare_name(docs, "slot")
+    rows = docs.withColumn("n_bytes", F.octet_length(whole_text()).cast("long"))
+    rows = rows.withColumn(address, _address(F.col("doc_id").cast("long"), whole_text()))
+    pages = _directory(rows.select(address, "n_bytes"), max_bytes)
+
+    stuck = reduce(DataFrame.union, pages.values()).select(F.col("entry.stuck").alias(address))
+    if not stuck.dropna().isEmpty():
+        rows = _with_repeats_apart(rows, staged(stuck.dropna().distinct()), address)
+        pages = _directory(rows.select(address, "n_bytes"), max_bytes)
 
-    slot, entries = spare_name(docs, "slot"), []
-    for depth, page in pages.items():
-        entries.append(spare_name(docs, f"entry{depth}"))
-        sized = sized.withColumn(slot, _bucket(address, depth))
-        sized = sized.join(broadcast_if_small(page.toDF(slot, entries[-1])), slot, "left")
-    entry = F.coalesce(*entries)
-    return sized.withColumns({name: entry[name] for name in SHARD_COLUMNS}).drop(slot, *entries)
+    entries = [spare_name(docs, f"entry{depth}") for depth in pages]
+    for name, (depth, page) in zip(entries, pages.items(), strict=True):
+        rows = rows.withColumn(slot, _bucket(F.col(address), depth))
+        rows = rows.join(broadcast_if_small(page.toDF(slot, name)), slot, "left")
+    shard = {name: F.coalesce(*entries)[name] for name in SHARD_COLUMNS}
+    return rows.withColumns(shard).drop(address, slot, *entries)
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = DEFAULT_SHARD_BYTES) -> None:
@@ -54,6 +62,19 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = DEFAULT_SHARD_BYTE
     sharded.write.parquet(path, partitionBy="shard_id")
 
 
+def _address(*values: Column) -> Column:
+    """The number of the deepest bucket that holds a row."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 64 - HASH_BITS) + F.lit(1 << HASH_BITS)
+
+
+def _with_repeats_apart(rows: DataFrame, stuck: DataFrame, address: str) -> DataFrame:
+    """Give the rows at the ``stuck`` addresses new ones, fixed by a checkpoint."""
+    stuck = broadcast_if_small(stuck)
+    repeats, others = (rows.join(stuck, address, how) for how in ("left_semi", "left_anti"))
+    fresh = _address(F.col(address), F.monotonically_increasing_id())
+    return others.union(checkpointed(repeats.withColumn(address, fresh)))
+
+
 def _bucket(address: Column, depth: int) -> Column:
     return F.shiftright(address, HASH_BITS - depth)
 
@@ -64,6 +85,7 @@ def _directory(rows: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
     The first page has a few slots for each shard and normally settles every row. Further pages
     cover only what is left, so that two huge texts with similar hashes cannot inflate it.
     """
+    rows = staged(rows.toDF("address", "n_bytes"))
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     settled, depth = -1, min((total // max_bytes).bit_length() + 2, HASH_BITS)
     pages = {}
@@ -77,8 +99,12 @@ def _directory(rows: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
 
 
 def _page(rows: DataFrame, settled: int, depth: int, max_bytes: int) -> DataFrame:
-    """Point each slot to its shard, for the shards deeper than ``settled`` up to ``depth``."""
+    """Point each slot to its shard, for the shards deeper than ``settled`` up to ``depth``.
+
+    ``stuck`` is the address of equal rows that no bit can split although they exceed the limit.
+    """
     slots = rows.groupBy("slot").agg(
+        F.count("*").alias("n_rows"),
         F.sum("n_bytes").alias("bytes"),
         F.min("address").alias("low"),
         F.max("address").alias("high"),
@@ -86,7 +112,7 @@ def _page(rows: DataFrame, settled: int, depth: int, max_bytes: int) -> DataFram
     buckets = (
         slots.withColumn("depth", F.explode(F.sequence(F.lit(settled + 1), F.lit(depth))))
         .groupBy("depth", F.expr(f"shiftright(slot, {depth} - depth)").alias("bucket"))
-        .agg(F.sum("bytes").alias("bytes"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .agg(*sums("n_rows", "bytes"), F.min("low").alias("low"), F.max("high").alias("high"))
     )
     halves = Window.partitionBy(F.shiftright("bucket", 1))
     parent_splits = (F.sum("bytes").over(halves) > max_bytes) & (
@@ -105,6 +131,7 @@ def _page(rows: DataFrame, settled: int, depth: int, max_bytes: int) -> DataFram
                 F.col("depth").alias("shard_depth"),
                 F.col("bytes").alias("shard_bytes"),
                 (F.col("bytes") > max_bytes).alias("oversized"),
+                F.expr(f"IF(bytes > {max_bytes} AND n_rows > 1, low, NULL) AS stuck"),
             ).alias("entry"),
         )
     )
