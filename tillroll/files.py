@@ -22,6 +22,10 @@ class Folder:
         """The path with its file system spelt out, for code that does not know Spark's default."""
         return self._fs.makeQualified(self._to_path(self.path)).toString()
 
+    def exists(self) -> bool:
+        """False also if the path names a file or a pattern."""
+        return self._fs.isDirectory(self._to_path(self.path))
+
     def create(self) -> None:
         self._fs.mkdirs(self._to_path(self.path))
 

@@ -92,7 +92,8 @@ def read_sales_csv(
     ``multiline`` allows line breaks inside quoted names, at the price of one task per file. A
     snapshot folder is always read that way.
     """
-    multiline = multiline or Folder(spark, path).has(SNAPSHOT_MARK)
+    folder = Folder(spark, path)
+    multiline = multiline or (folder.exists() and folder.has(SNAPSHOT_MARK))
     return conform_sales(read_strict_csv(spark, path, multiline), date_format, check_id_type)
 
 
