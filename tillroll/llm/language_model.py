@@ -4,22 +4,21 @@ Every word and n-gram of the training texts is kept. They lie in memory-mapped s
 folder, and the number of shards grows with the corpus, so that no task needs more than one.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillroll.files import Folder
 from tillroll.llm.arrays import bounds_of, mix, ranges, run_heads, run_sums
 from tillroll.llm.frames import end_of_phase, ids_and_texts
 from tillroll.llm.lexicon import Lexicon, build_lexicon, word_ids
 from tillroll.llm.ngram_trie import Smoothing, Trie, build_trie
 from tillroll.llm.parcels import PARCELS, bucket_order, deal, unpack, unpack_all
-from tillroll.llm.storage import locate, map_arrays, write_arrays
+from tillroll.llm.storage import map_arrays, write_arrays
 from tillroll.llm.token_blocks import (
     MESSAGES,
     addressed,
@@ -28,7 +27,7 @@ from tillroll.llm.token_blocks import (
     token_blocks,
     word_places,
 )
-from tillroll.scale.scratch import scratch_folder, staged
+from tillroll.scale.scratch import scratch_folder, staged, staged_briefly
 
 # The tokens in a block of text, and those behind a shard. A task needs about 150 bytes for each.
 DEFAULT_TASK_TOKENS = 1_500_000
@@ -81,8 +80,8 @@ class LanguageModel:
         found = map_arrays(f"{folder}/summary")
         word_shards, order, shards, part_tokens = found["sizes"].tolist()
         lexicon = Lexicon(folder, word_shards, found["class_counts"], found["class_starts"])
-        discount = found["discount"].item()
-        return LanguageModel(lexicon, order, discount, shards, part_tokens, found["spread_backoffs"])
+        discount, backoffs = found["discount"].item(), found["spread_backoffs"]
+        return LanguageModel(lexicon, order, discount, shards, part_tokens, backoffs)
 
 
 def train_language_model(
@@ -102,11 +101,12 @@ def train_language_model(
     if order < 2 or not 0 < discount < 1:
         raise ValueError("order must be at least 2, and discount between 0 and 1")
     spark = docs.sparkSession
+    folder = Folder(spark, folder or scratch_folder(spark)).uri
     least_shards = spark.sparkContext.defaultParallelism
-    with _held(token_blocks(ids_and_texts(docs), task_tokens)) as blocks:
+    with staged_briefly(token_blocks(ids_and_texts(docs), task_tokens)) as blocks:
         n_tokens, n_words = (n or 0 for n in blocks.groupBy().sum("n_tokens", "n_words").first())
         shards, word_shards = (least_shards + n // task_tokens for n in (n_tokens, n_words))
-        lexicon = build_lexicon(blocks, folder or scratch_folder(spark), word_shards)
+        lexicon = build_lexicon(blocks, folder, word_shards)
         part_tokens = int(_LARGEST_SHARE * n_tokens / shards) + 1
         model = LanguageModel(lexicon, order, discount, shards, part_tokens, np.empty(0, np.uint8))
         model = replace(model, spread_backoffs=_write_tries(blocks, model))
@@ -174,7 +174,7 @@ class _Block:
         self.grams = np.column_stack([self._ids[column[order[heads]]] for column in columns])
 
     def scores(self, arrived: np.ndarray) -> dict[str, np.ndarray]:
-        """Interpolate from the unigrams upward, given the tries' codes in the order of the shards."""
+        """Interpolate from the unigrams upward, given the tries' codes in shard order."""
         model, bounds = self._model, bounds_of(self._lengths)
         codes = np.empty_like(arrived)
         codes[bucket_order(model.shard_of(self.grams))] = arrived
@@ -195,16 +195,6 @@ class _Block:
         }
 
 
-@contextmanager
-def _held(df: DataFrame) -> Iterator[DataFrame]:
-    """Store a large table in a new scratch folder for the length of a ``with`` block."""
-    folder = scratch_folder(df.sparkSession)
-    df.write.parquet(folder)
-    yield df.sparkSession.read.schema(df.schema).parquet(folder)
-    files, path = locate(folder)
-    files.delete_dir(path)
-
-
 def _per_block(
     blocks: DataFrame,
     replies: DataFrame,
