@@ -47,12 +47,13 @@ class EliasFano:
         targets = np.minimum(targets, self._largest + 1)
         high, low = targets >> self._low_bits, targets & (1 << self._low_bits) - 1
         index, end = (self._select(zeros, ones=False) - zeros for zeros in (high, high + 1))
-        limit, rows = end.copy(), np.flatnonzero(index < end)
-        while len(rows):
-            middle = (index[rows] + limit[rows]) >> 1
-            below = self._low(middle) < low[rows]
-            index[rows[below]], limit[rows[~below]] = middle[below] + 1, middle[~below]
-            rows = rows[index[rows] < limit[rows]]
+        sizes = end - index
+        for power in reversed(range(int(sizes.max(initial=0)).bit_length())):
+            rows = np.flatnonzero(sizes >= 1 << power)
+            probe = index[rows] + ((1 << power) - 1)
+            below = probe < end[rows]
+            below &= self._low(np.minimum(probe, self._count)) < low[rows]
+            index[rows] += below << power
         return index, (index < end) & (self._low(index) == low)
 
     def _low(self, index: np.ndarray) -> np.ndarray:

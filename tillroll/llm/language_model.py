@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillroll.files import Folder
-from tillroll.llm.arrays import bounds_of, mix, ranges, run_heads, run_sums
+from tillroll.llm.arrays import bounds_of, mix, ranges, run_heads, run_sums, stable_order
 from tillroll.llm.frames import end_of_phase, ids_and_texts
 from tillroll.llm.lexicon import Lexicon, build_lexicon, word_ids
 from tillroll.llm.ngram_trie import Smoothing, Trie, build_trie
@@ -168,7 +168,7 @@ class _Block:
         self.gram_at = columns[0].astype(np.int64)
         for column in columns[1:]:
             keys = self.gram_at * len(self._ids) + column
-            order = np.argsort(keys)
+            order = stable_order(keys)
             heads = run_heads(keys[order])
             self.gram_at[order] = np.cumsum(heads) - 1
         self.grams = np.column_stack([self._ids[column[order[heads]]] for column in columns])

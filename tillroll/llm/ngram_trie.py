@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillroll.llm.arrays import bounds_of, run_heads
+from tillroll.llm.arrays import bounds_of, run_heads, stable_order
 from tillroll.llm.elias_fano import EliasFano, encode
 
 _ZERO_CODE = 255
@@ -55,7 +55,9 @@ def build_trie(
     smoothing: Smoothing,
 ) -> dict[str, np.ndarray]:
     """The arrays of a ``Trie`` for rows of word ids. Repeated rows add up their counts."""
-    order = np.lexsort(grams.T[::-1])
+    order = np.arange(len(grams))
+    for column in grams.T[::-1]:
+        order = order[stable_order(column[order])]
     columns, counted = grams.take(order, axis=0).T, bounds_of(counts[order])
     heads = run_heads(columns[0])
     parents = np.append(np.flatnonzero(heads), len(order))
