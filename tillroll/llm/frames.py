@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.scale.scratch import staged
@@ -48,6 +48,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def by_bucket(parcels: DataFrame) -> GroupedData:
+    """Group by ``bucket`` number. Buckets are few and large, so they are dealt to tasks in turn."""
+    partitions = shuffle_partitions(parcels.sparkSession)
+    return parcels.repartitionById(partitions, "bucket").groupBy("bucket")
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees a query's shuffle files as it ends, not some time later."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.files import Folder
 from tillroll.llm.arrays import bounds_of, mix, ranges, run_heads, run_sums, stable_order
-from tillroll.llm.frames import end_of_phase, ids_and_texts
+from tillroll.llm.frames import by_bucket, end_of_phase, ids_and_texts
 from tillroll.llm.lexicon import Lexicon, build_lexicon, word_ids
 from tillroll.llm.ngram_trie import Smoothing, Trie, build_trie
 from tillroll.llm.parcels import PARCELS, bucket_order, deal, unpack, unpack_all
@@ -222,13 +222,9 @@ def _write_tries(blocks: DataFrame, model: LanguageModel) -> np.ndarray:
         write_arrays(model.shard_file(key[0].as_py()), arrays)
         return pa.table([*Trie(arrays).successor_counts(n_spread)], ["word", "successors"])
 
-    spread = end_of_phase(
-        _per_block(blocks, word_ids(blocks, lexicon), send, PARCELS)
-        .unionByName(empty_parcels(blocks.sparkSession, model.shards))
-        .groupBy("bucket")
-        .applyInArrow(write, "word long, successors long")
-        .groupBy("word")
-        .sum("successors")
-    )
+    parcels = _per_block(blocks, word_ids(blocks, lexicon), send, PARCELS)
+    shards = by_bucket(parcels.unionByName(empty_parcels(blocks.sparkSession, model.shards)))
+    shares = shards.applyInArrow(write, "word long, successors long")
+    spread = end_of_phase(shares.groupBy("word").sum("successors"))
     words, successors = (column.to_numpy() for column in spread.toArrow().sort_by("word").columns)
     return model.smoothing.backoff_codes(successors, lexicon.counts(words))

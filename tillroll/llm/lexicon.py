@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import bounds_of, ranges, run_heads
-from tillroll.llm.frames import end_of_phase
+from tillroll.llm.frames import by_bucket, end_of_phase
 from tillroll.llm.parcels import PARCELS, deal, pack, unpack, unpack_all
 from tillroll.llm.storage import map_arrays, write_arrays
 from tillroll.llm.token_blocks import MESSAGES, addressed, answered, empty_parcels
@@ -63,13 +63,10 @@ def build_lexicon(blocks: DataFrame, folder: str, shards: int) -> Lexicon:
                 pairs = np.column_stack([unpack(p.as_py(), np.uint64) for p in (words, counts)])
                 yield deal(pairs, _shard_of(pairs[:, 0], shards))
 
-    classes = end_of_phase(
-        blocks.select("words", "counts")
-        .mapInArrow(send, PARCELS)
-        .unionByName(empty_parcels(blocks.sparkSession, shards))
-        .groupBy("bucket")
-        .applyInArrow(_count_classes, "shard long, count long, size long, words binary")
-    )
+    parcels = blocks.select("words", "counts").mapInArrow(send, PARCELS)
+    counted = by_bucket(parcels.unionByName(empty_parcels(blocks.sparkSession, shards)))
+    schema = "shard long, count long, size long, words binary"
+    classes = end_of_phase(counted.applyInArrow(_count_classes, schema))
     sizes = classes.groupBy("count").sum("size").toArrow().sort_by([("count", "descending")])
     lexicon = Lexicon(folder, shards, sizes[0].to_numpy(), bounds_of(sizes[1].to_numpy())[:-1])
 

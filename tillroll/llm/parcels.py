@@ -13,7 +13,7 @@ from numpy.typing import DTypeLike
 
 from tillroll.llm.arrays import run_heads
 
-PARCELS = "bucket long, parcel binary"
+PARCELS = "bucket int, parcel binary"
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -51,7 +51,7 @@ def deal(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     parcels = [pack(records.take(rows, axis=0)) for rows in np.split(order, starts)[1:]]
     return pa.record_batch(
         {
-            "bucket": buckets[order[starts]].astype(np.int64),
+            "bucket": buckets[order[starts]].astype(np.int32),
             "parcel": pa.array(parcels, pa.binary()),
         }
     )

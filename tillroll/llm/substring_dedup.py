@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import covered, is_among, mix, run_heads
-from tillroll.llm.frames import end_of_phase, ids_and_texts, shuffle_partitions, text_hash
+from tillroll.llm.frames import (
+    by_bucket,
+    end_of_phase,
+    ids_and_texts,
+    shuffle_partitions,
+    text_hash,
+)
 from tillroll.llm.parcels import PARCELS, deal, unpack_all
 from tillroll.llm.words import Words, gathered, row_slices
 
@@ -192,13 +198,9 @@ def _compare(
         keys = {name: found[name][starts] for name in ("rank", "text_hash")}
         return pa.table({**keys, "positions": positions})
 
-    return end_of_phase(
-        rows.mapInArrow(send, PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(settle, PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(gather, "rank long, text_hash long, positions array<int>")
-    )
+    findings = by_bucket(rows.mapInArrow(send, PARCELS)).applyInArrow(settle, PARCELS)
+    schema = "rank long, text_hash long, positions array<int>"
+    return end_of_phase(by_bucket(findings).applyInArrow(gather, schema))
 
 
 def _text_key(sightings: np.ndarray) -> np.ndarray:

@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.frames import by_bucket
 from tillroll.llm.parcels import pack, unpack_all
 from tillroll.llm.words import Words, gathered, row_slices
 
 Shard = TypeVar("Shard")
 
-MESSAGES = "block long, bucket long, parcel binary"
+MESSAGES = "block long, bucket int, parcel binary"
 
 # The hash that stands for the end of a text.
 END_HASH = 0
@@ -74,13 +75,13 @@ def answered(
             parcels = [pack(answer(shard, parcel.as_py())) for parcel in batch["parcel"]]
             yield batch.set_column(2, "parcel", pa.array(parcels, pa.binary()))
 
-    return questions.groupBy("bucket").applyInArrow(reply, MESSAGES)
+    return by_bucket(questions).applyInArrow(reply, MESSAGES)
 
 
 def empty_parcels(spark: SparkSession, shards: int) -> DataFrame:
     """A parcel without records for every shard, so that none goes unbuilt."""
     nothing = F.lit(pack(np.empty(0, np.uint8)))
-    return spark.range(shards).select(F.col("id").alias("bucket"), nothing.alias("parcel"))
+    return spark.range(shards).select(F.expr("int(id) AS bucket"), nothing.alias("parcel"))
 
 
 def _by_frequency(counts: np.ndarray) -> np.ndarray:
