@@ -46,7 +46,7 @@ def odd_documents() -> list[tuple]:
         (2, " \t\r\n\v\f "),
         (3, "One"),
         (4, "oNE"),
-        (5, "É é x\x1cy\x85z \x00 😀 <|endoftext|> it's  \n\n 12,5"),
+        (5, "É\u00a0é\u2003x\x1cy\x85z \x00 😀 <|endoftext|> it's  \n\n 12,5"),
         (6, original),
         (-7, original.replace(" ", " \n\t", 40)),
         (8, original + " coda"),

@@ -10,6 +10,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,11 +20,12 @@ from tokenizers import Tokenizer
 from tests.llm import plain
 from tillroll.llm import elias_fano
 from tillroll.llm.additive_model import Boosting, fit_additive_model
+from tillroll.llm.arrays import stable_order
 from tillroll.llm.bit_slices import close_pairs
 from tillroll.llm.flow import capped_targets, route
 from tillroll.llm.ngram_trie import Smoothing, Trie, build_trie
 from tillroll.llm.packing import plan_packs
-from tillroll.llm.parcels import deal, unpack
+from tillroll.llm.parcels import deal, pack, unpack, unpack_all
 from tillroll.llm.simhash import fingerprint
 from tillroll.llm.storage import map_arrays, write_arrays
 from tillroll.llm.substring_dedup import COVERS
@@ -118,19 +120,33 @@ def test_a_mapped_trie_gives_the_smoothed_terms_of_every_context(tmp_path):
             assert terms == pytest.approx(expected, rel=0.013)
 
 
-def test_parcels_keep_their_records_in_order():
-    records = np.random.default_rng(2).integers(0, 2**32, (1000, 3), np.uint32)
-    buckets = records[:, 0] % 7 * 100_000
-    for row in deal(records, buckets).to_pylist():
+@pytest.mark.parametrize("n_buckets", [3, 300])
+def test_large_and_small_parcels_keep_their_records_in_order(n_buckets):
+    records, dtype = np.random.default_rng(2).integers(0, 2**32, (1000, 3), "u4"), ("u4", 3)
+    buckets = records[:, 0] % n_buckets * 100_000
+    dealt = deal(records, buckets)
+    assert dealt["bucket"].to_pylist() == sorted(set(buckets))
+    for row in dealt.to_pylist():
         expected = records[buckets == row["bucket"]]
-        np.testing.assert_array_equal(unpack(row["parcel"], (np.uint32, 3)), expected)
-    assert len(deal(records, buckets)) == 7 and not len(deal(records[:0], buckets[:0]))
+        np.testing.assert_array_equal(unpack(row["parcel"], dtype), expected)
+
+    both_kinds = pa.chunked_array([[pack(records), pack(records[:0])], dealt["parcel"][1:]])
+    later = records[np.argsort(buckets, kind="stable")][sum(buckets == buckets.min()) :]
+    np.testing.assert_array_equal(unpack_all(both_kinds, dtype), np.concatenate([records, later]))
+    assert not len(deal(records[:0], buckets[:0])) and not len(unpack_all(both_kinds[1:2], dtype))
+
+
+@pytest.mark.parametrize("largest", [5, 2**63 - 1])
+def test_stable_order_with_and_without_room_for_the_index(largest):
+    keys = np.random.default_rng(5).choice([0, 1, largest], 500)
+    np.testing.assert_array_equal(stable_order(keys), np.argsort(keys, kind="stable"))
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer_file, name):
     definition, chance = Path(tokenizer_file).with_name(name).read_text("utf-8"), random.Random(3)
-    parts = [*"    \n\n\t\r\v\f\x1c\x85\u00a0\u2003'''.,!-_09×÷ª²éßЖ中😀\u0301\0sdt", "ll", "The", "the"]
+    characters = "    \n\n\t\r\v\f\x1c\x85\u00a0\u2003'''.,!-_09×÷ª²éßЖ中😀\u0301\0sdt"
+    parts = [*characters, "ll", "The", "the"]
     strings = ["".join(chance.choices(parts, k=n % 40)) for n in range(8000)]
     strings += [f"a{chr(code)}b {chr(code)}. \n{chr(code)}" for code in range(0x500)]
     strings.append("a  <|endoftext|> b")

@@ -17,7 +17,7 @@ from tillroll.llm.arrays import bounds_of, mix, ranges, run_heads, run_sums, sta
 from tillroll.llm.frames import by_bucket, end_of_phase, ids_and_texts
 from tillroll.llm.lexicon import Lexicon, build_lexicon, word_ids
 from tillroll.llm.ngram_trie import Smoothing, Trie, build_trie
-from tillroll.llm.parcels import PARCELS, bucket_order, deal, unpack, unpack_all
+from tillroll.llm.parcels import PARCELS, deal, unpack_all
 from tillroll.llm.storage import map_arrays, write_arrays
 from tillroll.llm.token_blocks import (
     MESSAGES,
@@ -141,8 +141,9 @@ def score_texts(
     ids = word_ids(blocks, model.lexicon)
     codes = answered(
         _per_block(blocks, ids, ask, MESSAGES),
+        gram_type,
         lambda shard: Trie(map_arrays(model.shard_file(shard))),
-        lambda trie, parcel: trie.look_up(unpack(parcel, gram_type)),
+        Trie.look_up,
     )
     replies = ids.selectExpr("*", "false AS from_trie").union(codes.selectExpr("*", "true"))
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -177,7 +178,7 @@ class _Block:
         """Interpolate from the unigrams upward, given the tries' codes in shard order."""
         model, bounds = self._model, bounds_of(self._lengths)
         codes = np.empty_like(arrived)
-        codes[bucket_order(model.shard_of(self.grams))] = arrived
+        codes[stable_order(model.shard_of(self.grams))] = arrived
         spread = self.grams[:, 0] < len(model.spread_backoffs)
         codes[spread, 0, 1] = model.spread_backoffs[self.grams[spread, 0]]
 

@@ -95,8 +95,7 @@ def word_ids(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
                 words = unpack(parcel.as_py(), np.uint64)
                 yield addressed(block.as_py(), deal(words, _shard_of(words, lexicon.shards)))
 
-    def answer(shard: dict[str, np.ndarray], parcel: bytes) -> np.ndarray:
-        words = unpack(parcel, np.uint64)
+    def answer(shard: dict[str, np.ndarray], words: np.ndarray) -> np.ndarray:
         ids = np.full(len(words), lexicon.size, lexicon.id_type)
         if len(shard["words"]):
             places = np.searchsorted(shard["words"], words)
@@ -105,7 +104,9 @@ def word_ids(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
         return ids
 
     questions = blocks.select("block", "words").mapInArrow(ask, MESSAGES)
-    return end_of_phase(answered(questions, lambda n: map_arrays(lexicon.shard_file(n)), answer))
+    return end_of_phase(
+        answered(questions, np.uint64, lambda shard: map_arrays(lexicon.shard_file(shard)), answer)
+    )
 
 
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:

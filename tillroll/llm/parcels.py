@@ -1,57 +1,86 @@
 """Fixed-width records packed many to a row, for shuffles that have a record per word.
 
 A Spark row costs several times the bytes of such a record. Tasks therefore send each bucket one
-*parcel* of records, and Spark shuffles and groups the parcels.
+*parcel* of records, and Spark shuffles and groups the parcels. The more buckets a corpus needs, the
+smaller its parcels get, so small ones are left as they are and handled a whole column at a time. At
+worst, a record then costs what a row of its own would.
 """
 
-from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from numpy.typing import DTypeLike
 
-from tillroll.llm.arrays import run_heads
+from tillroll.llm.arrays import bounds_of, run_heads, stable_order
 
 PARCELS = "bucket int, parcel binary"
 
+# Parcels with fewer records than this, on average, are not worth compressing one by one.
+LEAST_COMPRESSED = 128
+
+# A parcel's first byte says which of the two it is.
+_PLAIN, _COMPRESSED = b"p", b"z"
+
 
 def pack(records: np.ndarray) -> bytes:
     """Compress records with their like bytes side by side, so that small numbers take little."""
-    width = records.itemsize * int(np.prod(records.shape[1:]))
-    planes = np.ascontiguousarray(records).reshape(-1).view(np.uint8).reshape(-1, width).T
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(records.nbytes)
     blocks = [
         compressor.compress(plane) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in np.ascontiguousarray(planes)
+        for plane in np.ascontiguousarray(_byte_rows(records).T)
     ]
-    return b"".join([*blocks, compressor.flush()])
+    return b"".join([_COMPRESSED, *blocks, compressor.flush()])
+
+
+def pack_runs(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A parcel of the records between each two bounds, which run from 0 to their number."""
+    if len(records) >= LEAST_COMPRESSED * (len(bounds) - 1):
+        return pa.array([pack(records[start:end]) for start, end in pairwise(bounds)], pa.binary())
+    data = _byte_rows(records)
+    buffers = [None, pa.py_buffer((bounds * data.shape[1]).astype(np.int32)), pa.py_buffer(data)]
+    bodies = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+    return pc.binary_join_element_wise(_PLAIN, bodies, b"")
 
 
 def unpack(parcel: bytes, dtype: DTypeLike) -> np.ndarray:
-    dtype = np.dtype(dtype)
-    planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(dtype.itemsize, -1)
-    return np.ascontiguousarray(planes.T).reshape(-1).view(dtype.base).reshape(-1, *dtype.shape)
+    return np.frombuffer(_plain_body(parcel, np.dtype(dtype).itemsize), dtype)
 
 
-def unpack_all(parcels: Iterable[pa.Scalar], dtype: DTypeLike) -> np.ndarray:
-    """The records of a column of parcels, in its order."""
-    return np.concatenate([unpack(parcel.as_py(), dtype) for parcel in parcels])
+def unpack_runs(
+    parcels: pa.Array | pa.ChunkedArray, dtype: DTypeLike
+) -> tuple[np.ndarray, np.ndarray]:
+    """The records of a column of parcels, in its order, and the bounds of each parcel's share."""
+    parcels, width = pa.chunked_array(parcels).combine_chunks(), np.dtype(dtype).itemsize
+    compressed = pc.starts_with(parcels, _COMPRESSED.decode())
+    opened = [_plain_body(parcel.as_py(), width) for parcel in parcels.filter(compressed)]
+    bodies = pc.binary_replace_slice(parcels, 0, 1, b"")
+    bodies = pc.replace_with_mask(bodies, compressed, pa.array(opened, pa.binary()))
+    bounds = bounds_of(pc.binary_length(bodies).to_numpy() // width)
+    return np.frombuffer(bodies.buffers()[2], dtype, bounds[-1]), bounds
 
 
-def bucket_order(buckets: np.ndarray) -> np.ndarray:
-    """The stable order by bucket. Narrow integers let NumPy sort by radix."""
-    return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+def unpack_all(parcels: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
+    return unpack_runs(parcels, dtype)[0]
 
 
 def deal(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One row of ``PARCELS`` for each bucket; its records keep their order."""
-    order = bucket_order(buckets)
+    order = stable_order(buckets)
     starts = np.flatnonzero(run_heads(buckets[order]))
-    parcels = [pack(records.take(rows, axis=0)) for rows in np.split(order, starts)[1:]]
-    return pa.record_batch(
-        {
-            "bucket": buckets[order[starts]].astype(np.int32),
-            "parcel": pa.array(parcels, pa.binary()),
-        }
-    )
+    parcels = pack_runs(records.take(order, axis=0), np.append(starts, len(order)))
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), "parcel": parcels})
+
+
+def _byte_rows(records: np.ndarray) -> np.ndarray:
+    width = records.itemsize * int(np.prod(records.shape[1:]))
+    return np.ascontiguousarray(records).reshape(-1).view(np.uint8).reshape(-1, width)
+
+
+def _plain_body(parcel: bytes, width: int) -> bytes:
+    if parcel.startswith(_PLAIN):
+        return parcel[1:]
+    planes = np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8).reshape(width, -1)
+    return np.ascontiguousarray(planes.T).tobytes()

@@ -10,12 +10,13 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.frames import by_bucket
-from tillroll.llm.parcels import pack, unpack_all
-from tillroll.llm.words import Words, gathered, row_slices
+from tillroll.llm.parcels import pack, pack_runs, unpack_all, unpack_runs
+from tillroll.llm.words import Words, byte_slices, gathered, row_slices
 
 Shard = TypeVar("Shard")
 
@@ -24,6 +25,9 @@ MESSAGES = "block long, bucket int, parcel binary"
 # The hash that stands for the end of a text.
 END_HASH = 0
 
+# Parcels are answered together up to this size, which keeps the working arrays in the CPU cache.
+_ANSWERED_BYTES = 128 * 1024
+
 
 def token_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
     """One row for each run of whole texts with about ``block_tokens`` tokens.
@@ -64,16 +68,18 @@ def addressed(block: int, parcels: pa.RecordBatch) -> pa.RecordBatch:
 
 def answered(
     questions: DataFrame,
+    key_type: DTypeLike,
     open_shard: Callable[[int], Shard],
-    answer: Callable[[Shard, bytes], np.ndarray],
+    answer: Callable[[Shard, np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """Stream ``MESSAGES`` past their shards, replacing each parcel by that of its answers."""
+    """Stream ``MESSAGES`` past their shards, replacing each parcel of keys by their answers."""
 
     def reply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = open_shard(key[0].as_py())
         for batch in batches:
-            parcels = [pack(answer(shard, parcel.as_py())) for parcel in batch["parcel"]]
-            yield batch.set_column(2, "parcel", pa.array(parcels, pa.binary()))
+            for rows in byte_slices(batch["parcel"], _ANSWERED_BYTES):
+                keys, bounds = unpack_runs(batch["parcel"][rows], key_type)
+                yield batch[rows].set_column(2, "parcel", pack_runs(answer(shard, keys), bounds))
 
     return by_bucket(questions).applyInArrow(reply, MESSAGES)
 

@@ -19,15 +19,19 @@ _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+def byte_slices(values: pa.Array, limit: int) -> Iterator[slice]:
+    """Runs of non-null strings with at most ``limit`` bytes; a longer one is a run of its own."""
+    bounds, start = bounds_of(pc.binary_length(values).to_numpy()), 0
+    while start < len(values):
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+        yield slice(start, end)
+        start = end
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """Runs of whole non-null texts of about ``SLICE_BYTES``: their rows and their UTF-8."""
     encoded = texts.cast(pa.large_binary())
-    bounds = bounds_of(pc.binary_length(encoded).to_numpy())
-    start = 0
-    while start < len(encoded):
-        end = max(start + 1, np.searchsorted(bounds, bounds[start] + SLICE_BYTES, "right") - 1)
-        yield slice(start, end), encoded[start:end].to_pylist()
-        start = end
+    return ((rows, encoded[rows].to_pylist()) for rows in byte_slices(encoded, SLICE_BYTES))
 
 
 def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
