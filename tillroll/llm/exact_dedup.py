@@ -23,9 +23,10 @@ def exact_duplicates(
     Each input row gives ``doc_id``, ``keep_id`` (the group's smallest id), ``group_size``,
     ``kept``, the ``digest`` of the normalised text and the ``text_hash`` of the original.
 
-    Copies are combined within each task, then within each of ``salts`` slices of a digest, and
-    last across the slices. Every stage compares the full text, so a digest collision merges
-    nothing, and a task sees at most one copy of a text for each earlier task or slice.
+    Copies are combined within each task, then within each of ``salts`` groups of tasks, and last
+    across those. Every stage compares the full text, so a digest collision merges nothing, and a
+    task receives at most one copy of a text from each earlier task or salt. The verdicts return to
+    a group's rows in up to as many lanes.
 
     Null and empty texts form one group; a text of spaces is not in it. Exactly one row of a group
     is kept, also if rows repeat or share the smallest id. A null id stays only in a group without
@@ -36,9 +37,9 @@ def exact_duplicates(
         ids_and_texts(docs)
         .select("doc_id", content.alias("content"), text_hash().alias("text_hash"))
         .withColumn("digest", digest(F.col("content")))
-        .withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(salts)))
+        .withColumn("lane", F.pmod(F.hash("doc_id"), F.lit(salts)))
     )
-    winners = end_of_phase(_combine(rows))
+    winners = end_of_phase(_combine(rows, salts))
 
     # A digest that was seen with one text only now stands for it, so these rows travel bare.
     members = _join_winners(rows, winners.where("content IS NULL").drop("content"), [])
@@ -53,11 +54,17 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return keep_rows(docs, exact_duplicates(docs).where("kept"))
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    """Each text's winner and size, once per salt. ``content`` is set only where digests collide."""
+def _combine(rows: DataFrame, salts: int) -> DataFrame:
+    """Each text's winner and size, once per lane. ``content`` is set only where digests collide."""
     # The partial half of this aggregate deduplicates locally; the final half merges a salt.
-    salted = rows.groupBy("digest", "salt", "content").agg(
-        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    salted = (
+        rows.withColumn("salt", F.spark_partition_id() % salts)
+        .groupBy("digest", "salt", "content")
+        .agg(
+            F.min("doc_id").alias("keep_id"),
+            F.count("*").alias("group_size"),
+            F.collect_set("lane").alias("lanes"),
+        )
     )
     overall = (
         salted.repartition("digest")
@@ -65,19 +72,19 @@ def _combine(rows: DataFrame) -> DataFrame:
         .agg(
             F.min("keep_id").alias("keep_id"),
             F.sum("group_size").alias("group_size"),
-            F.collect_list("salt").alias("salts"),
+            F.array_distinct(F.flatten(F.collect_list("lanes"))).alias("lanes"),
         )
     )
     collides = F.count("*").over(Window.partitionBy("digest")) > 1
     return (
         overall.withColumn("content", F.when(collides, F.col("content")))
-        .withColumn("salt", F.explode("salts"))
-        .drop("salts")
+        .withColumn("lane", F.explode("lanes"))
+        .drop("lanes")
     )
 
 
 def _join_winners(rows: DataFrame, winners: DataFrame, also_on: list[str]) -> DataFrame:
-    keys = ["digest", "salt", *also_on]
+    keys = ["digest", "lane", *also_on]
     is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("doc_id")))
     return rows.join(winners, keys).select(
         "doc_id",
