@@ -1,5 +1,6 @@
 """Web pages to WARC archives and back, storing a repeated payload only once."""
 
+import threading
 from collections.abc import Callable, Mapping
 from datetime import datetime, timezone
 
@@ -20,6 +21,9 @@ _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 
+# Spark fails one of two threads that register a source for the first time at once.
+_REGISTRATION = threading.Lock()
+
 
 def read_warc(
     spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True
@@ -143,4 +147,5 @@ def _register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     # A write looks the source up in its thread's active session, which a new thread lacks.
     spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
-    spark.dataSource.register(WarcDataSource)
+    with _REGISTRATION:
+        spark.dataSource.register(WarcDataSource)
