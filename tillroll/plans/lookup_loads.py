@@ -1,15 +1,28 @@
-"""Publishing the hand-kept lookups as clean tables."""
+"""Importing an edition of the hand-kept lookups, trying it out, and publishing it."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.columns import exprs, named
+from tillroll.plans.monthly import FIGURE_KEY, draft_figures
 from tillroll.quality.lookups import grade_lookup_rows
 from tillroll.scale.parallel import run_together
 from tillroll.scale.scratch import checkpointed
-from tillroll.sources.lookups import Lookups
+from tillroll.schemas import TAXONOMY
+from tillroll.sources.lookups import (
+    Lookups,
+    parse_lookup_sheets,
+    read_lookup_tables,
+    read_sheet_lines,
+)
 from tillroll.sources.tables import table_path
 
+IMPORTED_LOOKUPS = "imported_lookups"
+
+# Half of the smallest amount that sales are kept in. Less than that is rounding noise.
+_LEAST_MOVE = 0.0000005
+
 
 def publish_lookups(lookups: Lookups, root: str) -> DataFrame:
     """Write the rows in force and set the unusable ones aside; return the grade of every row.
@@ -26,3 +39,48 @@ def publish_lookups(lookups: Lookups, root: str) -> DataFrame:
     writes = [partial(rows.write.parquet, path) for path, rows in tables.items()]
     run_together(graded.sparkSession, writes)
     return graded
+
+
+def import_sheets(spark: SparkSession, sheets: str | DataFrame, root: str) -> DataFrame:
+    """Store the keeper's sheets as ordered lookups; return every row with its fields and status.
+
+    ``sheets`` is a folder of CSV files, or a table of their lines. ``<root>/imported_lookups``
+    becomes a valid lookup folder. As with :func:`publish_lookups`, each edition needs its own root.
+    """
+    lines = read_sheet_lines(spark, sheets) if isinstance(sheets, str) else sheets
+    folder = f"{root}/{IMPORTED_LOOKUPS}"
+    # All three are parsed before any is written, so that a broken sheet leaves no half edition.
+    parsed = run_together(spark, [partial(checkpointed, t) for t in parse_lookup_sheets(lines)])
+    for name, lookup in zip(Lookups._fields, parsed, strict=True):
+        lookup.write.parquet(table_path(folder, name))
+
+    stored = read_lookup_tables(spark, folder)
+    marked = (t.selectExpr(f"'{name}' AS lookup", "*") for name, t in stored._asdict().items())
+    fields = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+    return fields.join(grade_lookup_rows(stored), ["lookup", "ordinal"]).select(
+        "lookup", "ordinal", "name", "new_name", *TAXONOMY, "region", "ownership", "status"
+    )
+
+
+def compare_editions(sales: DataFrame, before: Lookups, after: Lookups) -> DataFrame:
+    """The report figures of ``sales`` that another edition of the lookups would move.
+
+    A figure is ``added`` or ``removed`` if only one edition has it, even as 0 or null, and
+    otherwise ``changed``. Unmatched names count as figures and stop nothing. Nothing is published.
+    """
+    drafts = [partial(draft_figures, sales, edition) for edition in (before, after)]
+    old, new = run_together(sales.sparkSession, drafts)
+    both = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
+    sides = named(
+        change="CASE WHEN every(is_new) THEN 'added' WHEN NOT any(is_new) THEN 'removed' END",
+        value_before="max(value) FILTER (WHERE NOT is_new)",
+        value_after="max(value) FILTER (WHERE is_new)",
+    )
+    differs = f"""value_before IS DISTINCT FROM value_after
+                  AND coalesce(abs(value_after - value_before) > {_LEAST_MOVE}, true)"""
+    return (
+        both.groupBy(*FIGURE_KEY)
+        .agg(*sides)
+        .where(f"change IS NOT NULL OR {differs}")
+        .withColumns(exprs(change="coalesce(change, 'changed')"))
+    )

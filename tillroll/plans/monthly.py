@@ -33,6 +33,9 @@ from tillroll.sources.sales_csv import STANDARD, Dialect, read_text_lines
 
 CSV_LOAD = "csv_load"
 
+# What identifies one number among those of all reports.
+FIGURE_KEY = ("report", "key_1", "key_2", "key_3", "measure")
+
 _REPORT_KEYS = {
     "product_mix": ("product",),
     "store_mix": ("product", "order_type", "store"),
@@ -132,6 +135,19 @@ def blocked_figures(unmatched: DataFrame) -> DataFrame:
     )
 
 
+def draft_figures(sales: DataFrame, lookups: Lookups) -> DataFrame:
+    """The figures that the reports would hold, and any unmatched names, without publishing."""
+    totals, checks = checkpointed(mix_totals(sales, lookups)), staged(rollup_checks(sales, lookups))
+    reports = MonthlyReports(
+        product_mix(totals),
+        store_mix(totals).long(),
+        store_summary(checks),
+        visitor_summary(checks),
+        hourly_visitors(checks),
+    )
+    return reports.figures().union(blocked_figures(unmatched_products(totals)))
+
+
 def run_monthly_reports(sales: DataFrame, lookups: Lookups, publisher: Publisher) -> MonthlyReports:
     """Publish the five reports of ``sales``, or raise ``UnmatchedProductsError`` before any.
 

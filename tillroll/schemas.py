@@ -63,6 +63,7 @@ TABLES = {
         detail=_TEXT,
     ),
     "store_map": _schema(ordinal=_LONG, store=_TEXT, region=_TEXT, ownership=_TEXT),
+    "lookup_sheets": _schema(sheet=_TEXT, line_no=_LONG, raw_line=_TEXT),
 }
 
 # The columns of a sales line, and the heading of each in a sales CSV file.

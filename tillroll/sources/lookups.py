@@ -1,5 +1,7 @@
 """The three hand-kept lists that name and classify products and stores."""
 
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +43,36 @@ def read_lookup_tables(
     return Lookups(*map(readers[fmt], Lookups._fields))
 
 
+def read_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``(sheet, line_no, raw_line)`` of the three ``<sheet>.csv``. A missing one is an error."""
+
+    def lines_of(name: str) -> DataFrame:
+        lines = read_text_lines(spark, f"{folder}/{name}.csv")
+        if len(lines.where("line_no = 1").take(2)) > 1:
+            raise ValueError(f"{folder}/{name}.csv has several files, so its lines have no order")
+        return lines.selectExpr(f"'{name}' AS sheet", "line_no", "raw_line")
+
+    return reduce(DataFrame.union, map(lines_of, Lookups._fields))
+
+
+def parse_lookup_sheets(sheets: DataFrame) -> Lookups:
+    """The lookups in ``(sheet, line_no, raw_line)``, with each line's number as its ordinal.
+
+    Fields bind by position, whatever a heading says. Empty and missing fields are null, further
+    fields and other sheets are ignored, and nothing is trimmed. Broken quoting is an error.
+    """
+
+    def parsed(name: str) -> DataFrame:
+        records = _records(sheets.where(f"sheet = '{name}'"), origin="sheet")
+        return _bound(records, name, TABLES[name].names[1:], name in _HEADED_SHEETS)
+
+    return Lookups(*map(parsed, Lookups._fields))
+
+
 def _read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A lookup saved as CSV. Columns bind by name if line 1 has their names, else by position."""
-    lines = read_text_lines(spark, path)
-    broken = "raise_error('broken quoting in line ' || line_no || ' of ' || file_name)"
-    lines = lines.select("line_no", *named(fields=f"coalesce({csv_fields('raw_line')}, {broken})"))
-    first_lines = lines.where("line_no = 1").take(2)
+    records = _records(read_text_lines(spark, path), origin="file_name")
+    first_lines = records.where("line_no = 1").take(2)
     headings = first_lines[0].fields if first_lines else []
     if "ordinal" in headings:
         return cast_table(read_strict_csv(spark, path), name)
@@ -55,8 +81,18 @@ def _read_sheet(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     columns = TABLES[name].names[1:]
     is_named = set(columns) <= set(headings)
-    if is_named or name in _HEADED_SHEETS:
-        lines = lines.where("line_no > 1")
     order = headings if is_named else columns
-    fields = {column: f"get(fields, {order.index(column)})" for column in columns}
-    return staged(lines.select(*named(ordinal="line_no", **fields)))
+    return staged(_bound(records, name, order, is_named or name in _HEADED_SHEETS))
+
+
+def _records(lines: DataFrame, origin: str) -> DataFrame:
+    broken = f"raise_error('broken quoting in line ' || line_no || ' of ' || {origin})"
+    return lines.select("line_no", *named(fields=f"coalesce({csv_fields('raw_line')}, {broken})"))
+
+
+def _bound(records: DataFrame, name: str, order: Sequence[str], headed: bool) -> DataFrame:
+    """The lookup ``name`` from records whose fields stand in the given order."""
+    if headed:
+        records = records.where("line_no != 1")
+    fields = {column: f"get(fields, {order.index(column)})" for column in TABLES[name].names[1:]}
+    return records.select(*named(ordinal="line_no", **fields))
