@@ -48,6 +48,8 @@ CSV_FILES = {
         "Alpha,2023-06-01,2147483648,1,Alacarte,Burger,1,10",
         "Alpha,2023-06-01,12,1,Alacarte,Burger,NaN,10",
         "Alpha,2023-06-01,12,1,Alacarte,Burger,1,1e999",
+        'Alpha,01.06.2023,12,A-007,Alacarte,Burger,"1,5","1,5e1"',
+        "Alpha,01.06.0000,12,1,Alacarte,Burger,1,10",
     ],
     "reordered.csv": [
         'sales,Till,"Order Type",check_id,Hour,business_date,Store,product,Quantity,Till',
@@ -98,6 +100,21 @@ LOOKUPS = {
     ],
 }
 
+SHEETS = {
+    "alias_map": ["Pop,", "POP,Tea,a note", "", "pop,Cola", '"",Cake', "Ping,Wrap", "Ping,Wrap"],
+    "product_map": [
+        "detail,product_group,category,product_type,product",
+        "Burger,Other,Food,Main,Beef",
+        '"Pizza 12""",Visitor,"Food, hot",Main,NA',
+        "Tea,Beverage,Drink,Hot,007",
+        "Wrap,Visitor",
+        "ЧАЙ,Soup,Food,Soup,Bowl",
+        "чай",
+    ],
+    "store_map": ["", "alpha,North,FR", " Padded ,null,OWN", ",North,OWN"],
+    "Store_Map": ["ignored", "Alpha,South,JV"],
+}
+
 
 def tables(seed: int = 7) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
@@ -113,7 +130,9 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     lines, headers, changes = _orders(chance)
     branches = [(n, db, STORES[-n - len(db)]) for n in (1, 2, 3, 3, 7) for db in ("a", "b/'")]
     text = [(name, n, line) for name, file in CSV_FILES.items() for n, line in enumerate(file, 1)]
+    sheets = [(name, n, line) for name, file in SHEETS.items() for n, line in enumerate(file, 1)]
     return LOOKUPS | {
+        "lookup_sheets": sheets[::-1],
         "order_lines": dirty(lines, never_null=(1,)),
         "order_headers": dirty(headers, never_null=(1,)),
         "header_changes": dirty(changes, never_null=(0, 1, 2, 3)),

@@ -65,7 +65,8 @@ class Dialect:
             text = f"replace({column}, {literal(self.decimal_mark)}, '.')"
         readings = [rf"IF({text} RLIKE r'\A{pattern}\z', try_cast({text} AS {kind}), NULL)"]
         if kind == "DATE":
-            readings += [f"try_to_date({column}, {literal(other)})" for other in self.date_formats]
+            days = (f"try_to_date({column}, {literal(other)})" for other in self.date_formats)
+            readings += [f"IF(year({day}) BETWEEN 1 AND 9999, {day}, NULL)" for day in days]
         return f"coalesce({', '.join(readings)})"
 
 
@@ -143,34 +144,55 @@ def parse_sales_lines(text: DataFrame, dialect: Dialect = STANDARD) -> DataFrame
     - ``bad_value``: a non-empty field is not a valid date or number;
     - ``ok``: only these lines have values. Empty fields are null, and nothing is trimmed.
     """
+    judged = _with_status(_bound_fields(text), dialect)
+    return judged.selectExpr("file_name", "line_no", "raw_line", "status", *_accepted_values())
+
+
+def reparse_sales_lines(text: DataFrame, dialect: Dialect) -> DataFrame:
+    """Like :func:`parse_sales_lines`, but a line with a bad value gets a second try in ``dialect``.
+
+    ``status`` stays the standard verdict, and all values are those of the dialect. ``outcome`` is
+    null for a line that was ok, and otherwise ``repeated_header``, ``recovered`` or ``rejected``.
+    """
+    first_try = _with_status(_bound_fields(text), STANDARD).withColumnRenamed("status", "verdict")
+    outcome = f"""CASE WHEN verdict = '{OK}' THEN NULL
+                       WHEN raw_line = header_line THEN 'repeated_header'
+                       WHEN status = '{OK}' THEN 'recovered' ELSE 'rejected' END AS outcome"""
+    return _with_status(first_try, dialect).selectExpr(
+        "file_name", "line_no", "raw_line", "verdict AS status", outcome, *_accepted_values()
+    )
+
+
+def csv_fields(line: str) -> str:
+    """The unquoted fields of a record, null where empty; null if its quoting is broken."""
+    return f"transform({_split(line)}, field -> {_unquote('field')})"
+
+
+def _bound_fields(text: DataFrame) -> DataFrame:
+    """The data lines with their file's layout, and each sales column as the text that it holds."""
     records, layouts = text.where("line_no > 1 AND raw_line != ''"), staged(_file_layouts(text))
-    has_bad_value = " OR ".join(f"({c} IS NOT NULL AND typed_{c} IS NULL)" for c in _TYPED_FIELDS)
-    overflows = "greatest(abs(typed_quantity), abs(typed_sales)) = double('Infinity')"
-    status = f"""CASE WHEN field_count IS NULL THEN 'bad_header'
-                      WHEN fields IS NULL OR size(fields) != field_count THEN 'bad_shape'
-                      WHEN {has_bad_value} OR {overflows} THEN 'bad_value'
-                      ELSE '{OK}' END"""
-    values = {c: f"typed_{c}" if c in _TYPED_FIELDS else c for c in SALES_COLUMNS}
     return (
         join_small_or_spread(records, layouts, ["file_name"], "left")
         .withColumns(exprs(fields=_split("raw_line")))
         .withColumns(exprs(**{c: f"get(fields, {c}_at)" for c in SALES_COLUMNS}))
         .withColumns(exprs(**{c: _unquote(c) for c in SALES_COLUMNS}))
-        .withColumns(exprs(**{f"typed_{c}": dialect.parse(c) for c in _TYPED_FIELDS}))
-        .withColumns(exprs(status=status))
-        .selectExpr(
-            "file_name",
-            "line_no",
-            "raw_line",
-            "status",
-            *(f"IF(status = '{OK}', {value}, NULL) AS {c}" for c, value in values.items()),
-        )
     )
 
 
-def csv_fields(line: str) -> str:
-    """The unquoted fields of a record, null where empty; null if its quoting is broken."""
-    return f"transform({_split(line)}, field -> {_unquote('field')})"
+def _with_status(bound: DataFrame, dialect: Dialect) -> DataFrame:
+    has_bad_value = " OR ".join(f"({c} IS NOT NULL AND typed_{c} IS NULL)" for c in _TYPED_FIELDS)
+    overflows = "greatest(abs(typed_quantity), abs(typed_sales)) = double('Infinity')"
+    status = f"""CASE WHEN field_count IS NULL THEN 'bad_header'
+                      WHEN fields IS NULL OR size(fields) != field_count THEN 'bad_shape'
+                      WHEN {has_bad_value} OR {overflows} THEN 'bad_value'
+                      ELSE '{OK}' END"""
+    typed = bound.withColumns(exprs(**{f"typed_{c}": dialect.parse(c) for c in _TYPED_FIELDS}))
+    return typed.withColumns(exprs(status=status))
+
+
+def _accepted_values() -> list[str]:
+    values = {c: f"typed_{c}" if c in _TYPED_FIELDS else c for c in SALES_COLUMNS}
+    return [f"IF(status = '{OK}', {value}, NULL) AS {c}" for c, value in values.items()]
 
 
 def _exact(files: list[str]) -> list[str]:
@@ -192,19 +214,23 @@ def _quoted_record(columns: list[str]) -> str:
 
 
 def _file_layouts(text: DataFrame) -> DataFrame:
-    """For each file with a usable header: its field count and the position of each sales column."""
+    """Each file's header, where the sales columns are and, only if it is usable, its width."""
     spellings = {c: literals([c, label]) for c, label in SALES_LABELS.items()}
     places = {
         c: f"filter(sequence(0, size(headings) - 1), i -> headings[i] IN ({spellings[c]}))"
         for c in SALES_COLUMNS
     }
+    usable = " AND ".join(f"size({c}) = 1" for c in SALES_COLUMNS)
     return (
         text.where("line_no = 1")
         .withColumns(exprs(headings=csv_fields("raw_line")))
-        .where("headings IS NOT NULL")
-        .select("file_name", *named(field_count="size(headings)", **places))
-        .where(" AND ".join(f"size({c}) = 1" for c in SALES_COLUMNS))
-        .selectExpr("file_name", "field_count", *(f"{c}[0] AS {c}_at" for c in SALES_COLUMNS))
+        .select("file_name", "raw_line", *named(field_count="size(headings)", **places))
+        .selectExpr(
+            "file_name",
+            "raw_line AS header_line",
+            f"IF({usable}, field_count, NULL) AS field_count",
+            *(f"get({c}, 0) AS {c}_at" for c in SALES_COLUMNS),
+        )
     )
 
 
