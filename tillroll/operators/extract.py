@@ -28,12 +28,13 @@ def in_extract_window(period: Period) -> str:
     return f"line_ts BETWEEN TIMESTAMP_NTZ '{period.first_day}' AND TIMESTAMP_NTZ '{closing_day}'"
 
 
-def filter_extract_window(lines: DataFrame, period: Period) -> DataFrame:
-    """Keep the lines in the period's window. Landed lines of other days are not even opened."""
+def filter_extract_window(lines: DataFrame, *periods: Period) -> DataFrame:
+    """Keep the lines in the periods' windows. Landed lines of other days are not even opened."""
     if LANDING_DATE in lines.columns:
-        days = f"DATE '{period.first_day}' AND DATE '{period.next.first_day}' + 1"
-        lines = lines.where(f"{LANDING_DATE} IS NULL OR {LANDING_DATE} BETWEEN {days}")
-    return lines.where(in_extract_window(period))
+        spans = (f"DATE '{p.first_day}' AND DATE '{p.next.first_day}' + 1" for p in periods)
+        days = (f"{LANDING_DATE} BETWEEN {span}" for span in spans)
+        lines = lines.where(f"{LANDING_DATE} IS NULL OR {' OR '.join(days)}")
+    return lines.where(" OR ".join(map(in_extract_window, periods)))
 
 
 def narrow_headers(headers: DataFrame, periods: Collection[Period]) -> DataFrame:
@@ -128,8 +129,11 @@ def with_net_sales(matched_lines: DataFrame) -> DataFrame:
     return matched_lines.withColumns(exprs(sales=f"extended_price * {paid_share()}"))
 
 
-def net_sales_lines(pos: PosTables) -> DataFrame:
-    """The sales columns, and ``line_ts``, of every live line whose live header has a time."""
+def net_sales_lines(pos: PosTables, *carried: str) -> DataFrame:
+    """The sales columns, and ``line_ts``, of every live line whose live header has a time.
+
+    ``carried`` names further columns of the lines or headers to keep.
+    """
     lines, headers = drop_deleted(pos.order_lines, pos.order_headers)
     headers = with_order_type(with_business_time(headers.where("order_ts IS NOT NULL")))
     return (
@@ -137,7 +141,7 @@ def net_sales_lines(pos: PosTables) -> DataFrame:
         .withColumnsRenamed(
             {"branch_name": "store", "order_key": "check_id", "item_text": "product"}
         )
-        .select(*SALES_COLUMNS, "line_ts")
+        .select(*SALES_COLUMNS, "line_ts", *carried)
     )
 
 
