@@ -22,7 +22,7 @@ from tillroll.functions.columns import decimals_as_doubles
 from tillroll.inputs import Inputs
 from tillroll.scale.parallel import run_together
 from tillroll.sinks.merge_table import IDS_PER_BLOCK
-from tillroll.streaming import branches, jobs, orders, sales
+from tillroll.streaming import branches, corrections, jobs, orders, sales
 from tillroll.streaming.jobs import StreamJob
 from tillroll.streaming.sources import read_arrivals, replay_table
 
@@ -55,12 +55,13 @@ def test_no_job_loses_or_doubles_a_row_when_a_batch_is_replayed(spark, awkward_d
         deliver(tmp_path / name, table[: len(table) // 2])
         deliver(tmp_path / name, table[len(table) // 2 :])
         feed[name] = read_arrivals(spark, str(tmp_path / name), name, files_per_batch=1)
-    lines, export = feed["order_lines"], feed["sales_export"]
+    lines, changes, export = feed["order_lines"], feed["header_changes"], feed["sales_export"]
     makers = {
         "sales_ingest": partial(orders.sales_ingest_job, lines, *data.pos[1:]),
         "line_header_match": partial(orders.line_header_match_job, lines, feed["order_headers"]),
         "unmatched_product_alerts": partial(orders.unmatched_alerts_job, lines, data.lookups),
-        "header_changes": partial(orders.header_changes_job, feed["header_changes"]),
+        "header_changes": partial(orders.header_changes_job, changes),
+        "corrected_sales": partial(corrections.corrected_sales_job, changes, data.pos),
         "hourly_visitors": partial(sales.hourly_visitors_job, export, data.lookups),
         "check_upsert": partial(sales.check_upsert_job, export, data.lookups),
         "branch_sales_pace": partial(branches.sales_pace_job, lines),

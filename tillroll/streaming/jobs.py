@@ -71,6 +71,11 @@ def near_orders_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
     The ranges reach the Parquet scan. A batch of recent orders skips the files of older ones, and
     a late row adds a range of its own instead of everything in between.
     """
+    return stored.where(in_key_ranges_of(batch))
+
+
+def in_key_ranges_of(batch: DataFrame) -> str:
+    """The condition of :func:`near_orders_of`, for narrowing several tables by one batch."""
     blocks = (
         batch.where("order_key IS NOT NULL")
         .groupBy("source_db", *named(block=f"order_key DIV {KEY_GAP}"))
@@ -89,4 +94,4 @@ def near_orders_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
         f"(source_db = {literal(database)} AND order_key BETWEEN {lowest}L AND {highest}L)"
         for database, _, lowest, highest in ranges.collect()
     ]
-    return stored.where(" OR ".join(in_range) or "false")
+    return " OR ".join(in_range) or "false"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.columns import decimals_as_doubles
 from tillroll.inputs import Inputs
 from tillroll.scale.scratch import new_folder
-from tillroll.streaming import branches, orders, sales
+from tillroll.streaming import branches, corrections, orders, sales
 from tillroll.streaming.sources import replay_table
 
 
@@ -38,6 +38,12 @@ def stream_header_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.header_changes_job(changes, new_folder(spark, "stream")).catch_up()
 
 
+def stream_corrected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's daily net sales, kept current as orders are voided, repriced or redated."""
+    changes, pos = replay_table(spark, data_dir, "header_changes"), Inputs(spark, data_dir).pos
+    return corrections.corrected_sales_job(changes, pos, new_folder(spark, "stream")).catch_up()
+
+
 def stream_hourly_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live visitors and sales for each store, business date and hour."""
     lines, lookups = replay_table(spark, data_dir, "sales_export"), Inputs(spark, data_dir).lookups
