@@ -11,7 +11,9 @@ from tillroll.period import Days, Period
 from tillroll.plans.backfill import backfill_reports
 from tillroll.plans.csv_loads import SalesArchive, read_loaded_lines
 from tillroll.plans.landing import land_sources
+from tillroll.plans.lookup_loads import import_sheets
 from tillroll.plans.monthly import CSV_LOAD, run_from_databases, run_from_files
+from tillroll.plans.restatement import restate_reports
 from tillroll.session import build_session
 from tillroll.sinks.reports import FORMATS, UnmatchedProductsError, period_folder
 from tillroll.sources.lookups import Lookups, read_lookup_tables
@@ -69,6 +71,24 @@ def _backfill(options: argparse.Namespace) -> int:
     return 0 if ledger.where("status = 'blocked'").isEmpty() else BLOCKED
 
 
+def _restate(options: argparse.Namespace) -> int:
+    """Republish every month that the given header corrections touch."""
+    spark = build_session()
+    changes = spark.read.parquet(options.changes)
+    figures = restate_reports(
+        spark, _sources(options), changes, _lookups(options), options.output, options.format
+    )
+    totals = figures.where("report = 'snapshot'").select("month_start", "measure", "value")
+    totals.orderBy("month_start", "measure").show(_SHOWN_ROWS)
+    return 0 if figures.where("report = 'unmatched_products'").isEmpty() else BLOCKED
+
+
+def _sheets(options: argparse.Namespace) -> None:
+    """Import the lookup sheets, saved as CSV, as a new edition of the lookups."""
+    rows = import_sheets(build_session(), options.csv, options.output)
+    rows.groupBy("lookup", "status").count().orderBy("lookup", "status").show()
+
+
 def _land(options: argparse.Namespace) -> None:
     """Copy order tables into a landing area laid out by database and day."""
     days = Days(*options.days) if options.days else None
@@ -174,6 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--corrected", action="store_true", help="without the published quirks")
     backfill = command(_backfill, sources, reporting, output)
     backfill.add_argument("--retry-blocked", action="store_true")
+    restate = command(_restate, sources, reporting, output)
+    restate.add_argument("--changes", required=True, metavar="PATH", help="corrections, as Parquet")
+    command(_sheets, output).add_argument("--csv", required=True, metavar="FOLDER")
     land = command(_land, sources, output)
     land.add_argument("--days", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
     command(_archive, dialect, output).add_argument("--csv", required=True, metavar="PATH")

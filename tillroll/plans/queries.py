@@ -27,12 +27,14 @@ from tillroll.plans.corrections import (
 from tillroll.plans.csv_loads import SalesArchive, load_sales_lines
 from tillroll.plans.feeds import publish_all_sales
 from tillroll.plans.landing import daily_row_counts, land_sources
-from tillroll.plans.lookup_loads import publish_lookups
+from tillroll.plans.lookup_loads import compare_editions, import_sheets, publish_lookups
 from tillroll.plans.order_totals import OrderTotals
+from tillroll.plans.recovery import recover_sales
+from tillroll.plans.restatement import restate_reports
 from tillroll.scale.parallel import run_together
 from tillroll.scale.scratch import checkpointed, output_folder, staged
 from tillroll.sinks import reports
-from tillroll.sources.lookups import Lookups, read_lookup_tables
+from tillroll.sources.lookups import Lookups, parse_lookup_sheets, read_lookup_tables
 from tillroll.sources.pos import ParquetSource, read_pos_tables
 
 
@@ -176,6 +178,14 @@ def load_sales_csv(spark: SparkSession, data_dir: str, output: str | None = None
     return load_sales_lines(text, output_folder(spark, output)).verdicts()
 
 
+def recover_quarantined_sales(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Win back the quarantined lines with day-first dates, decimal commas or text check ids."""
+    text = Inputs(spark, data_dir).table("sales_csv")
+    return recover_sales(text, output_folder(spark, output)).outcomes()
+
+
 def incremental_csv_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -221,6 +231,21 @@ def load_lookup_tables(spark: SparkSession, data_dir: str, output: str | None =
     return publish_lookups(lookups, output_folder(spark, output))
 
 
+def import_lookup_sheets(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Turn the keeper's sheets into ordered lookups, and say of every line whether it counts."""
+    sheets = Inputs(spark, data_dir).table("lookup_sheets")
+    return import_sheets(spark, sheets, output_folder(spark, output))
+
+
+def lookup_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report figures that would move if the keeper's sheets replaced the lookups in force."""
+    data = Inputs(spark, data_dir)
+    proposed = Lookups(*map(staged, parse_lookup_sheets(data.table("lookup_sheets"))))
+    return compare_editions(data.sales, data.lookups, proposed)
+
+
 def upsert_order_headers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -248,6 +273,13 @@ def restate_month(
     return restate_store_summary(data.pos, data.table("header_changes"), data.lookups, later)
 
 
+def restate_all_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Close every month, then republish all that the logged corrections touch; give the figures."""
+    data, root = Inputs(spark, data_dir), output_folder(spark, output)
+    changes = data.table("header_changes")
+    return restate_reports(spark, [ParquetSource(data_dir)], changes, data.lookups, root)
+
+
 def incremental_order_totals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
