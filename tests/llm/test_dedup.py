@@ -1,16 +1,17 @@
 """The three deduplications under collisions, crowding and every alignment."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.corpus import documents
-from tests.support import assert_rows, frame, recorded_plans, tuples
+from tests.support import assert_rows, frame, physical_plan, recorded_plans, tuples
 from tillroll.llm import simhash, substring_dedup
 from tillroll.llm.components import component_roots
-from tillroll.llm.exact_dedup import exact_duplicates
+from tillroll.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tillroll.llm.substring_dedup import remove_repeated_passages
 
 
@@ -24,6 +25,20 @@ def test_colliding_digests_merge_nothing_and_no_python_runs(spark):
     assert plans and not any(step in plan for plan in plans for step in ("Python", "Arrow"))
 
 
+def test_a_repeated_row_leaves_each_task_only_once(spark, settings):
+    docs = spark.range(0, 900, 1, 6).selectExpr(
+        "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 1L ELSE id END AS doc_id",
+        "'text ' || id % 3 AS text",
+        "id % 2 AS row_key",
+    )
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_exact_duplicates(docs)
+        shuffled = re.findall(r"Exchange hashpartitioning\(row_key_.*\n(.*)", physical_plan(kept))
+        assert_rows(kept, [(None, "text 0", 0), (1, "text 1", 0), (2, "text 2", 0)])
+    texts, _ = shuffled
+    assert "WindowGroupLimit" in texts
+
+
 def test_crowded_buckets_are_split_without_losing_a_link(spark):
     chance = random.Random(1)
     centres = [-(2**63), chance.getrandbits(63)]

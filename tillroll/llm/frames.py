@@ -74,13 +74,19 @@ def end_of_phase(df: DataFrame) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``(doc_id, text_hash)`` in ``chosen``."""
+    """One whole row of ``docs`` for each ``(doc_id, text_hash)`` in ``chosen``.
+
+    Rows are ranked before the join, so that a task forwards only one of its rows with the same id
+    and text, however often they repeat. The join reuses that shuffle and its order.
+    """
     key, rank = spare_name(docs, "row_key"), spare_name(docs, "row_rank")
     others = [column(name).cast("string") for name in docs.columns if name != "text"]
+    # Catalyst would move a semi join ahead of the ranking, hence an inner join on distinct keys.
+    keys = chosen.select(F.concat_ws(":", "doc_id", "text_hash").alias(key)).distinct()
     return (
         docs.withColumn(key, F.concat_ws(":", F.col("doc_id").cast("long"), text_hash()))
-        .join(chosen.select(F.concat_ws(":", "doc_id", "text_hash").alias(key)), key, "left_semi")
         .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
         .where(F.col(rank) == 1)
+        .join(keys.hint("merge"), key)
         .select(*map(column, docs.columns))
     )
