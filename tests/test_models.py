@@ -330,3 +330,16 @@ def test_planted_abuse_outranks_everyday_discounts(spark, inputs):
         4,corrected,1
         """,
     )
+
+
+def test_orders_later_found_abusive_gather_at_the_top(spark, medium_dir):
+    verdicts = (
+        spark.read.parquet(f"{medium_dir}/order_reviews.parquet")
+        .groupBy("order_key", "source_db")
+        .agg(F.max_by("verdict", F.struct("reviewed_ts", "review_id")).alias("verdict"))
+        .where("verdict IN ('abuse', 'cleared')")
+    )
+    ranking = queries.suspicious_order_scores(spark, medium_dir)
+    judged = ranking.join(verdicts, ["order_key", "source_db"]).orderBy("suspicion_rank")
+    abusive = [row.verdict == "abuse" for row in judged.select("verdict").collect()]
+    assert np.mean(abusive[: len(abusive) // 10]) > 2 * np.mean(abusive)
