@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import plain
 from tests.llm.corpus import documents
 from tests.support import assert_rows, frame, physical_plan, recorded_plans, tuples
-from tillroll.llm import simhash, substring_dedup
+from tillroll.llm import exact_dedup, simhash, substring_dedup
 from tillroll.llm.components import component_roots
 from tillroll.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tillroll.llm.substring_dedup import remove_repeated_passages
@@ -39,6 +40,15 @@ def test_a_repeated_row_leaves_each_task_only_once(spark, settings):
     assert "WindowGroupLimit" in texts
 
 
+def test_the_verdicts_of_a_repeated_row_are_spread_over_tasks(spark, settings, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_BLOCK_REPEATS", 7)
+    docs = [(None, None)] * 600 + [(1, "a")] * 7 + [(2, "a")] * 8 + [(3, "b")]
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = tuples(exact_duplicates(documents(spark, docs)).select("*", F.spark_partition_id()))
+    assert_rows([row[:4] for row in found], [row[:4] for row in plain.exact_duplicates(docs)])
+    assert max(Counter(row[-1] for row in found).values()) < len(docs) / 3
+
+
 def test_crowded_buckets_are_split_without_losing_a_link(spark):
     chance = random.Random(1)
     centres = [-(2**63), chance.getrandbits(63)]

@@ -7,16 +7,21 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.frames import end_of_phase, ids_and_texts, keep_rows, text_hash
 
+DEFAULT_SALTS = 256
+
 # Every run of white space but a lone space, which needs no replacing.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 
+# The repeats of one row are dealt to tasks in blocks of this many.
+_BLOCK_REPEATS = 65_536
+
 
 def _sha256(content: Column) -> Column:
     return F.sha2(content, 256)
 
 
 def exact_duplicates(
-    docs: DataFrame, salts: int = 256, digest: Callable[[Column], Column] = _sha256
+    docs: DataFrame, salts: int = DEFAULT_SALTS, digest: Callable[[Column], Column] = _sha256
 ) -> DataFrame:
     """Group the texts that are identical once each run of white space is a single space.
 
@@ -29,17 +34,12 @@ def exact_duplicates(
     a group's rows in up to as many lanes.
 
     Null and empty texts form one group; a text of spaces is not in it. Exactly one row of a group
-    is kept, also if rows repeat or share the smallest id. A null id stays only in a group without
-    any other. Other columns are ignored, and an empty table gives no rows.
+    is kept, also if rows repeat or share the smallest id; ``text_hash`` breaks such a tie. A null
+    id stays only in a group without any other. Other columns are ignored, and an empty table gives
+    no rows.
     """
-    content = F.regexp_replace("text", _IRREGULAR_SPACE, " ")
-    rows = (
-        ids_and_texts(docs)
-        .select("doc_id", content.alias("content"), text_hash().alias("text_hash"))
-        .withColumn("digest", digest(F.col("content")))
-        .withColumn("lane", F.pmod(F.hash("doc_id"), F.lit(salts)))
-    )
-    winners = end_of_phase(_combine(rows, salts))
+    rows = _normalised(docs, salts, digest)
+    winners = end_of_phase(_by_lane(_combine(rows, salts)))
 
     # A digest that was seen with one text only now stands for it, so these rows travel bare.
     members = _join_winners(rows, winners.where("content IS NULL").drop("content"), [])
@@ -54,43 +54,69 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return keep_rows(docs, exact_duplicates(docs).where("kept"))
 
 
+def _normalised(docs: DataFrame, salts: int, digest: Callable[[Column], Column]) -> DataFrame:
+    content = F.regexp_replace("text", _IRREGULAR_SPACE, " ")
+    return (
+        ids_and_texts(docs)
+        .select("doc_id", content.alias("content"), text_hash().alias("text_hash"))
+        .withColumn("digest", digest(F.col("content")))
+        .withColumn("lane", F.pmod(F.hash("doc_id", "text_hash"), F.lit(salts)))
+    )
+
+
 def _combine(rows: DataFrame, salts: int) -> DataFrame:
-    """Each text's winner and size, once per lane. ``content`` is set only where digests collide."""
+    """Each text's winning row, its number of rows, and the lanes that they are in."""
+    precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     # The partial half of this aggregate deduplicates locally; the final half merges a salt.
     salted = (
         rows.withColumn("salt", F.spark_partition_id() % salts)
         .groupBy("digest", "salt", "content")
         .agg(
-            F.min("doc_id").alias("keep_id"),
+            F.min(precedence).alias("winner"),
             F.count("*").alias("group_size"),
             F.collect_set("lane").alias("lanes"),
         )
     )
-    overall = (
+    return (
         salted.repartition("digest")
         .groupBy("digest", "content")
         .agg(
-            F.min("keep_id").alias("keep_id"),
+            F.min("winner").alias("winner"),
             F.sum("group_size").alias("group_size"),
             F.array_distinct(F.flatten(F.collect_list("lanes"))).alias("lanes"),
         )
     )
+
+
+def _by_lane(groups: DataFrame) -> DataFrame:
+    """Each group once per lane. ``content`` is set only where digests collide."""
     collides = F.count("*").over(Window.partitionBy("digest")) > 1
     return (
-        overall.withColumn("content", F.when(collides, F.col("content")))
+        groups.withColumn("content", F.when(collides, F.col("content")))
         .withColumn("lane", F.explode("lanes"))
         .drop("lanes")
     )
 
 
 def _join_winners(rows: DataFrame, winners: DataFrame, also_on: list[str]) -> DataFrame:
+    """Each row with its verdict. Rows equal in id and text share a lane, so they join as one."""
     keys = ["digest", "lane", *also_on]
-    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("doc_id")))
-    return rows.join(winners, keys).select(
-        "doc_id",
-        "keep_id",
-        "group_size",
-        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (is_first == 1)).alias("kept"),
-        "digest",
-        "text_hash",
+    blocks = f"sequence(1L, repeats, {_BLOCK_REPEATS}L)"
+    in_block = f"sequence(block, least(block + {_BLOCK_REPEATS - 1}, repeats))"
+    wins = "doc_id <=> winner.doc_id AND text_hash = winner.text_hash"
+    return (
+        rows.groupBy(*keys, "doc_id", "text_hash")
+        .agg(F.count("*").alias("repeats"))
+        .join(winners, keys)
+        .withColumn("block", F.explode(F.expr(blocks)))
+        .repartition("doc_id", "text_hash", "block")
+        .withColumn("copy", F.explode(F.expr(in_block)))
+        .selectExpr(
+            "doc_id",
+            "winner.doc_id AS keep_id",
+            "group_size",
+            f"{wins} AND copy = 1 AS kept",
+            "digest",
+            "text_hash",
+        )
     )
