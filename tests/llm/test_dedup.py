@@ -49,6 +49,15 @@ def test_the_verdicts_of_a_repeated_row_are_spread_over_tasks(spark, settings, m
     assert max(Counter(row[-1] for row in found).values()) < len(docs) / 3
 
 
+def test_a_tie_between_spacings_is_broken_alike_in_any_order(spark):
+    docs = [(1, "a b"), (1, "a  b"), (1, "a\tb"), (None, "a\nb"), (2, "b a")]
+    kept = tuples(exact_duplicates(documents(spark, docs)).where("kept").select("text_hash"))
+    assert len(kept) == 2
+    for ordered in (docs, docs[::-1]):
+        left = drop_exact_duplicates(documents(spark, ordered), digest=F.length)
+        assert_rows(left.select(F.xxhash64("text")), kept)
+
+
 def test_crowded_buckets_are_split_without_losing_a_link(spark):
     chance = random.Random(1)
     centres = [-(2**63), chance.getrandbits(63)]

@@ -49,9 +49,12 @@ def exact_duplicates(
     return members.unionByName(_join_winners(rows, collisions, ["content"]))
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+def drop_exact_duplicates(
+    docs: DataFrame, salts: int = DEFAULT_SALTS, digest: Callable[[Column], Column] = _sha256
+) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns and original texts."""
-    return keep_rows(docs, exact_duplicates(docs).where("kept"))
+    groups = _combine(_normalised(docs, salts, digest), salts)
+    return keep_rows(docs, end_of_phase(groups.select("winner.doc_id", "winner.text_hash")))
 
 
 def _normalised(docs: DataFrame, salts: int, digest: Callable[[Column], Column]) -> DataFrame:
