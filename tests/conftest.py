@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tests import awkward, example
 from tests.support import write_tables
 from tillroll.inputs import Inputs
+from tillroll.scale.scratch import shared_folder
 from tillroll.session import build_session
 
 # Tiny tables finish long before an optimising compiler or large buffers would pay off.
@@ -81,6 +82,18 @@ def inputs(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cal
     return build
 
 
+@pytest.fixture
+def new_scratch(spark: SparkSession) -> Callable[[], set[Path]]:
+    """Lists the scratch tables and checkpoints that the test has made and that still exist."""
+    shared = Path(shared_folder(spark))
+
+    def existing() -> set[Path]:
+        return {*shared.glob("scratch-*"), *shared.glob("*/rdd-*")}
+
+    earlier = existing()
+    return lambda: existing() - earlier
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Callable[[dict[str, str]], AbstractContextManager]:
     """Changes session settings within a ``with`` block."""

@@ -36,6 +36,7 @@ class Folder:
     def remove(self) -> None:
         """Likewise only for scratch folders that this run has created under a name of its own."""
         self._fs.delete(self._to_path(self.path), True)
+        self._fs.cancelDeleteOnExit(self._to_path(self.path))
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""

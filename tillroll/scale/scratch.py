@@ -1,9 +1,13 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+They stay until Spark ends, unless they were made inside a :func:`scratch_scope`.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +15,9 @@ from tillroll.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders made in the innermost open scope; None outside any.
+_SCOPE: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -31,10 +38,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path for intermediate data, inside a new folder that goes when Spark ends."""
+    """An unused path for intermediate data, inside a new folder that goes with its scope."""
     folder = Folder(spark, new_folder(spark, "scratch"))
     folder.create()
     folder.remove_when_spark_ends()
+    _entrust([folder])
     return f"{folder.path}/rows"
 
 
@@ -46,7 +54,11 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, once, and cut its lineage. Suits aggregates that several steps read."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if _SCOPE.get() is not None:
+        file = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+        _entrust([Folder(df.sparkSession, file.get())])
+    return stored
 
 
 def staged(df: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -60,6 +72,80 @@ def staged(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged_in_buckets(df: DataFrame, key: str) -> DataFrame:
+    """Like :func:`staged`, but grouping or joining the result by ``key`` does not shuffle it.
+
+    Nor does the write, so each task should hold few different keys. The table has a name in the
+    catalog only while it is written.
+    """
+    spark, name = df.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
+    path = Folder(spark, scratch_folder(spark)).uri
+    df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables and checkpoints made within the block when it ends, also after an error.
+
+    Nothing made inside may be read afterwards. Scopes nest. They cover the actions that the block
+    hands to ``run_together``, and no other thread.
+    """
+    made: list[Folder] = []
+    try:
+        with _collecting(made):
+            yield
+    finally:
+        _free(made)
+
+
+class ScratchSlot:
+    """Holds the latest result of a chain of steps, so that the chain's disk use does not grow."""
+
+    def __init__(self) -> None:
+        self._held: list[Folder] = []
+
+    def replace(
+        self, step: Callable[[], DataFrame], store: Callable[[DataFrame], DataFrame] = staged
+    ) -> DataFrame:
+        """Store what ``step`` builds, then free its own scratch and the result before it."""
+        result: list[Folder] = []
+        try:
+            with scratch_scope():
+                rows = step()
+                with _collecting(result):
+                    stored = store(rows)
+        finally:
+            _entrust(result)
+        _free(self._held)
+        self._held = result
+        return stored
+
+
+@contextmanager
+def _collecting(folders: list[Folder]) -> Iterator[None]:
+    outer = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+
+
+def _entrust(folders: list[Folder]) -> None:
+    if (scope := _SCOPE.get()) is not None:
+        scope.extend(folders)
+
+
+def _free(folders: list[Folder]) -> None:
+    for folder in folders:
+        folder.remove()
+
+
 @contextmanager
 def staged_briefly(df: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`staged`, for a large table that nothing reads after the ``with`` block."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.columns import exprs, literal, named
+from tillroll.scale.scratch import scratch_scope
 from tillroll.sinks.merge_table import Combine, MergeTable
 
 # The feed under which a stored table records the last batch that it took in.
@@ -23,7 +24,8 @@ class StreamJob:
     """A stream, what to do with each batch, and how to read the result so far.
 
     Progress is kept under ``root``. Spark offers a batch again after a stop, so ``handle_batch``
-    must leave the same tables behind however often it sees a batch number.
+    must leave the same tables behind however often it sees a batch number. The scratch tables
+    that it makes are freed as soon as it returns.
     """
 
     stream: DataFrame
@@ -44,9 +46,13 @@ class StreamJob:
         return (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/progress")
-            .foreachBatch(self.handle_batch)
+            .foreachBatch(self._handle_and_tidy)
         )
 
+    def _handle_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            self.handle_batch(rows, batch)
+
 
 def replacing(keys: Sequence[str]) -> Combine:
     """A merge in which each incoming row replaces the stored row with the same non-null keys."""
