@@ -3,7 +3,8 @@
 Nothing else in the library depends on this package. All of its operators agree that:
 
 - a *word* is a run of characters other than the space and the ASCII codes 9 to 13;
-- a null text is an empty text, and a text of any length is read whole;
+- a null text is an empty text, and no text is truncated: a long one is worked on in pieces, so that
+  a task needs only a few times its bytes;
 - a null ``doc_id`` ranks after every other, and a repeated row counts each time it occurs;
 - an empty table gives an empty result with the usual columns.
 """

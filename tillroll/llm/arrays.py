@@ -45,13 +45,13 @@ def run_heads(*keys: np.ndarray) -> np.ndarray:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of non-negative integers.
+    """A stable ``argsort`` of integers.
 
     NumPy sorts values several times faster than indices, so where there is room, each key carries
     its own index in its low bits.
     """
     index_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
+    if keys.min(initial=0) < 0 or int(keys.max(initial=0)).bit_length() + index_bits > 63:
         return np.argsort(keys, kind="stable")
     packed = keys.astype(np.int64)
     packed <<= index_bits
@@ -61,6 +61,21 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return packed
 
 
+def lexical_order(columns: list[np.ndarray]) -> np.ndarray:
+    """The stable order of rows of integers. Narrow columns are sorted together, as one key."""
+    room, keys, used = 63 - len(columns[0]).bit_length(), [], 64
+    for column in columns:
+        bits = 64 if column.min(initial=0) < 0 else int(column.max(initial=0)).bit_length()
+        if used + bits <= room:
+            keys[-1], used = keys[-1].astype(np.int64) << bits | column, used + bits
+        else:
+            keys, used = [*keys, column], bits
+    order = stable_order(keys.pop())
+    while keys:
+        order = order[stable_order(keys.pop()[order])]
+    return order
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Flags the positions below ``size`` that lie in any half-open interval."""
     opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
@@ -68,8 +83,7 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def is_among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Like ``np.isin``, but sorts only ``members``."""
+    """Like ``np.isin``, for sorted ``members``."""
     if not len(members):
         return np.zeros(len(values), bool)
-    members = np.sort(members)
     return members.take(np.searchsorted(members, values), mode="clip") == values

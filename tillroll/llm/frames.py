@@ -1,12 +1,12 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.scale.scratch import staged
+from tillroll.scale.settings import switched_on
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -48,23 +48,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def by_bucket(parcels: DataFrame) -> GroupedData:
-    """Group by ``bucket`` number. Buckets are few and large, so they are dealt to tasks in turn."""
-    partitions = shuffle_partitions(parcels.sparkSession)
-    return parcels.repartitionById(partitions, "bucket").groupBy("bucket")
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark frees a query's shuffle files as it ends, not some time later.
 
-
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a query's shuffle files as it ends, not some time later."""
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
-    if was_off:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+    This is a session setting, so meanwhile it also holds for the session's other threads. It
+    changes none of their results, but a DataFrame that they run twice will shuffle twice.
+    """
+    return switched_on(spark, _SHUFFLE_CLEANUP)
 
 
 def end_of_phase(df: DataFrame) -> DataFrame:

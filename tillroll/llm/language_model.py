@@ -2,116 +2,148 @@
 
 Every word and n-gram of the training texts is kept. They lie in memory-mapped shards in a shared
 folder, and the number of shards grows with the corpus, so that no task needs more than one.
+
+Tokens are the words, with A-Z lower-cased and compared by their bytes, and one end per text. A text
+starts in the context of an end.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.files import Folder
-from tillroll.llm.arrays import bounds_of, mix, ranges, run_heads, run_sums, stable_order
-from tillroll.llm.frames import by_bucket, end_of_phase, ids_and_texts
-from tillroll.llm.lexicon import Lexicon, build_lexicon, word_ids
-from tillroll.llm.ngram_trie import Smoothing, Trie, build_trie
-from tillroll.llm.parcels import PARCELS, deal, unpack_all
-from tillroll.llm.storage import map_arrays, write_arrays
-from tillroll.llm.token_blocks import (
+from tillroll.functions.columns import sums
+from tillroll.llm.arrays import bounds_of, lexical_order, run_heads, stable_order
+from tillroll.llm.crowded_contexts import CrowdedContexts, find_crowded_contexts
+from tillroll.llm.exchange import (
     MESSAGES,
-    addressed,
+    Exchange,
+    Records,
     answered,
-    empty_parcels,
-    token_blocks,
-    word_places,
+    per_block,
+    store_blocks,
+    with_answers,
 )
-from tillroll.scale.scratch import scratch_folder, staged, staged_briefly
+from tillroll.llm.frames import whole_text
+from tillroll.llm.lexicon import UNKNOWN, Lexicon, is_predicted, learn_words, number_words
+from tillroll.llm.ngram_trie import Smoothing, Trie, build_trie
+from tillroll.llm.storage import map_arrays, read_arrays, write_arrays
+from tillroll.llm.token_blocks import TokenBlock, block_totals, token_blocks
+from tillroll.scale.scratch import ScratchSlot, scratch_folder, scratch_scope
 
-# The tokens in a block of text, and those behind a shard. A task needs about 150 bytes for each.
-DEFAULT_TASK_TOKENS = 1_500_000
+# The tokens in a block of text, and those behind a shard. A task needs about 250 bytes for each.
+DEFAULT_TASK_TOKENS = 1_000_000
 
-# A first word is spread over several shards once it would fill this fraction of one.
-_LARGEST_SHARE = 1 / 4
+# What the unigram model adds to every word's count, and gives to all unknown words together.
+PSEUDO_COUNT = 0.1
+
+# The word that stands for the end of a text. No lower-cased text has it.
+_END = b"END"
+# A context is spread over several shards once it would fill this fraction of one.
+_LARGEST_SHARE = 1 / 8
+# N-grams are looked up this many at a time, which keeps the working arrays in the CPU cache.
+_LOOKUPS_AT_ONCE = 32_768
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Where the tries are, and the little that is needed to address them.
-
-    The successors of a word are dealt over one shard for every ``part_tokens`` of its count. Such
-    spread words have the lowest ids; ``spread_backoffs`` holds their backoff codes, since no single
-    shard sees all their successors. There are at most four of them for each shard.
-    """
+    """Where the model's files are, and the few numbers that describe it."""
 
     lexicon: Lexicon
     order: int
-    discount: float
     shards: int
-    part_tokens: int
-    spread_backoffs: np.ndarray
-
-    @property
-    def smoothing(self) -> Smoothing:
-        return Smoothing(self.discount, int(self.lexicon.class_counts[0]))
+    n_tokens: int
+    n_words: int
+    smoothing: Smoothing
 
     def shard_file(self, shard: int) -> str:
         return f"{self.lexicon.folder}/trie-{shard:08d}"
 
-    def shard_of(self, grams: np.ndarray) -> np.ndarray:
-        parts = (self.lexicon.counts(grams[:, 0]) // self.part_tokens + 1).astype(np.uint64)
-        return (mix(grams[:, 0]) + mix(grams[:, 1]) % parts) % np.uint64(self.shards)
+    def crowded(self, file: str = "contexts") -> CrowdedContexts:
+        """The file ``layout`` has them too, from before their totals were known."""
+        return CrowdedContexts(**map_arrays(f"{self.lexicon.folder}/{file}"))
 
     def save(self) -> None:
-        sizes = np.array([self.lexicon.shards, self.order, self.shards, self.part_tokens])
+        sizes = [self.lexicon.shards, self.order, self.shards, self.n_tokens, self.n_words]
         summary = {
-            "sizes": sizes,
-            "discount": np.array([self.discount]),
-            "class_counts": self.lexicon.class_counts,
-            "class_starts": self.lexicon.class_starts,
-            "spread_backoffs": self.spread_backoffs,
+            "sizes": np.array([*sizes, self.smoothing.largest_count]),
+            "discount": np.array([self.smoothing.discount]),
         }
         write_arrays(f"{self.lexicon.folder}/summary", summary)
 
     @staticmethod
     def load(folder: str) -> "LanguageModel":
-        """The model that ``train_language_model`` left in a folder."""
+        """The model that training left in a folder."""
         found = map_arrays(f"{folder}/summary")
-        word_shards, order, shards, part_tokens = found["sizes"].tolist()
-        lexicon = Lexicon(folder, word_shards, found["class_counts"], found["class_starts"])
-        discount, backoffs = found["discount"].item(), found["spread_backoffs"]
-        return LanguageModel(lexicon, order, discount, shards, part_tokens, backoffs)
+        word_shards, *sizes, largest_count = found["sizes"].tolist()
+        smoothing = Smoothing(found["discount"].item(), largest_count)
+        return LanguageModel(Lexicon(folder, word_shards), *sizes, smoothing)
 
+    def look_up(self, shard: int, keys: Records) -> Records:
+        """The own and backoff code of each level, for n-grams of one shard."""
+        trie, grams = Trie(map_arrays(self.shard_file(shard))), _grams_of(keys)
+        batches = np.array_split(grams, len(grams) // _LOOKUPS_AT_ONCE + 1)
+        codes = np.concatenate([trie.look_up(batch) for batch in batches])
+        columns = codes.reshape(len(grams), 2 * (self.order - 1)).T
+        return pa.record_batch({f"c{n}": column for n, column in enumerate(columns)})
 
-def train_language_model(
+
+def train_and_score(
     docs: DataFrame,
+    training: Column,
     folder: str | None = None,
-    order: int = 2,
+    order: int = 3,
     discount: float = 0.9,
     task_tokens: int = DEFAULT_TASK_TOKENS,
-) -> LanguageModel:
-    """Count all n-grams of up to ``order`` tokens in every row's text, and write the model.
+) -> tuple[LanguageModel, DataFrame]:
+    """``train_language_model`` on the rows where ``training`` is true, and ``score_texts`` of all.
 
-    Tokens are the words, with A-Z lower-cased and told apart by a 64-bit hash, and one end per
-    text; a text starts in the context of an end. ``folder`` must be reachable by Python on every
-    executor; by default it is a scratch folder that goes when Spark ends. ``task_tokens`` affects
-    only the size of tasks. Repeated rows count each time, and a null text is just an end.
+    This costs about as much as either alone. Each text is split once, and each block sends its
+    n-grams once: a shard builds its trie from their counts and then answers the same messages.
     """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("order must be at least 2, and discount between 0 and 1")
-    spark = docs.sparkSession
+    spark, slot = docs.sparkSession, ScratchSlot()
     folder = Folder(spark, folder or scratch_folder(spark)).uri
     least_shards = spark.sparkContext.defaultParallelism
-    with staged_briefly(token_blocks(ids_and_texts(docs), task_tokens)) as blocks:
-        n_tokens, n_words = (n or 0 for n in blocks.groupBy().sum("n_tokens", "n_words").first())
-        shards, word_shards = (least_shards + n // task_tokens for n in (n_tokens, n_words))
-        lexicon = build_lexicon(blocks, folder, word_shards)
-        part_tokens = int(_LARGEST_SHARE * n_tokens / shards) + 1
-        model = LanguageModel(lexicon, order, discount, shards, part_tokens, np.empty(0, np.uint8))
-        model = replace(model, spread_backoffs=_write_tries(blocks, model))
+
+    spelled = _spelled_blocks(slot, docs, training, order, task_tokens)
+    n_tokens, vocabulary_weight = block_totals(spelled)
+    lexicon = Lexicon(folder, least_shards + vocabulary_weight // task_tokens)
+    blocks = slot.replace(lambda: learn_words(spelled, lexicon), store_blocks)
+
+    *sizes, largest_count = lexicon.totals(spark)
+    shards = least_shards + n_tokens // task_tokens
+    model = LanguageModel(lexicon, order, shards, *sizes, Smoothing(discount, largest_count))
+    crowded = find_crowded_contexts(blocks, order - 1, int(_LARGEST_SHARE * task_tokens) + 1)
+    write_arrays(f"{folder}/layout", crowded._asdict())
+    answers = _write_tries(blocks, model)
+
+    tallies = read_arrays(spark, model.shard_file, shards, ["context", "count", "successors"])
+    write_arrays(f"{folder}/contexts", crowded.with_totals(tallies)._asdict())
     model.save()
-    return model
+    return model, _scores(blocks, answers, model)
+
+
+def train_language_model(
+    docs: DataFrame,
+    folder: str | None = None,
+    order: int = 3,
+    discount: float = 0.9,
+    task_tokens: int = DEFAULT_TASK_TOKENS,
+) -> LanguageModel:
+    """Count all n-grams of up to ``order`` tokens in every row's text, and write the model.
+
+    ``folder`` must be reachable by Python on every executor; by default it is a scratch folder.
+    ``task_tokens`` affects only the size of tasks and the rounding of probabilities. Repeated rows
+    count each time, and a null text is just an end.
+    """
+    folder = folder or scratch_folder(docs.sparkSession)
+    with scratch_scope():
+        return train_and_score(docs, F.lit(True), folder, order, discount, task_tokens)[0]
 
 
 def score_texts(
@@ -122,110 +154,129 @@ def score_texts(
     ``score`` is the model's. ``base_score`` is that of its unigram level alone, which gives a word
     ``(count + 0.1) / (N + 0.1 * (V + 1))`` for N training tokens of V kinds.
 
-    A null or empty text is one end token. Repeated rows and null ids are scored like any others,
-    and other columns are ignored. A model of no texts gives 0 for both; no rows give no rows.
+    A null or empty text is one end token, and a long one is scored in pieces by many tasks.
+    Repeated rows and null ids are scored like any others, and other columns are ignored. A model
+    of no texts gives 0 for both; no rows give no rows.
     """
-    gram_type, code_type = (model.lexicon.id_type, model.order), (np.uint8, (model.order - 1, 2))
-
-    def ask(block: pa.Table, ids: pa.Table) -> pa.Table:
-        grams = _Block(block, ids, model).grams
-        return pa.table(addressed(block["block"][0].as_py(), deal(grams, model.shard_of(grams))))
-
-    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        ids, codes = (replies.filter(pc.field("from_trie") == flag) for flag in (False, True))
-        arrived = unpack_all(codes.sort_by("bucket")["parcel"], code_type)
-        scores = _Block(block, ids, model).scores(arrived)
-        return pa.table({"doc_id": block["doc_ids"][0].values, **scores})
-
-    blocks = staged(token_blocks(ids_and_texts(docs), task_tokens))
-    ids = word_ids(blocks, model.lexicon)
-    codes = answered(
-        _per_block(blocks, ids, ask, MESSAGES),
-        gram_type,
-        lambda shard: Trie(map_arrays(model.shard_file(shard))),
-        Trie.look_up,
-    )
-    replies = ids.selectExpr("*", "false AS from_trie").union(codes.selectExpr("*", "true"))
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    return _per_block(blocks, replies, score, schema)
+    slot = ScratchSlot()
+    spelled = _spelled_blocks(slot, docs, F.lit(False), model.order, task_tokens)
+    n_tokens, vocabulary_weight = block_totals(spelled)
+
+    def reading(load: int, shards: int) -> dict[str, int]:
+        """More texts than the model has seen need more tasks than it has shards."""
+        return {"batch_bytes": 4 * task_tokens, "copies": load // (shards * task_tokens) + 1}
+
+    by_word = reading(vocabulary_weight, model.lexicon.shards)
+    blocks = slot.replace(lambda: number_words(spelled, model.lexicon, **by_word), store_blocks)
+    by_gram = reading(n_tokens, model.shards)
+    exchange = Exchange(model.shards, model.shards, {"count": np.add}, model.look_up, **by_gram)
+    answers = answered(exchange, _questions(blocks, exchange, model, "contexts"))
+    return _scores(blocks, answers, model)
 
 
-class _Block:
-    """A block's distinct n-grams as rows of word ids, in increasing order.
+class _Grams:
+    """A block's distinct n-grams as rows of word ``ids``, in order of shard and then of words.
 
-    Token ``t`` is the second word of ``grams[gram_at[t]]``. After an end, an n-gram has only ends.
+    The n-gram that starts at token ``t`` is ``ids[at[t]]``. It has only ``UNKNOWN`` beyond the end
+    of its piece, and after an unknown word, where no trie could continue.
     """
 
-    def __init__(self, block: pa.Table, id_replies: pa.Table, model: LanguageModel) -> None:
-        self._model, self._lengths = model, block["lengths"][0].values.to_numpy()
-        ids = unpack_all(id_replies.sort_by("bucket")["parcel"], model.lexicon.id_type)
-        self._ids, numbers = np.unique(ids, return_inverse=True)
-        self._tokens = numbers.astype(np.int32)[word_places(block)]
-
-        end = self._tokens[-1]
-        columns = [np.roll(self._tokens, 1), self._tokens]
-        while len(columns) < model.order:
-            columns.append(np.where(columns[-1] == end, end, np.roll(columns[-1], -1)))
-        self.gram_at = columns[0].astype(np.int64)
-        for column in columns[1:]:
-            keys = self.gram_at * len(self._ids) + column
-            order = stable_order(keys)
-            heads = run_heads(keys[order])
-            self.gram_at[order] = np.cumsum(heads) - 1
-        self.grams = np.column_stack([self._ids[column[order[heads]]] for column in columns])
-
-    def scores(self, arrived: np.ndarray) -> dict[str, np.ndarray]:
-        """Interpolate from the unigrams upward, given the tries' codes in shard order."""
-        model, bounds = self._model, bounds_of(self._lengths)
-        codes = np.empty_like(arrived)
-        codes[stable_order(model.shard_of(self.grams))] = arrived
-        spread = self.grams[:, 0] < len(model.spread_backoffs)
-        codes[spread, 0, 1] = model.spread_backoffs[self.grams[spread, 0]]
-
-        base = probability = model.lexicon.probabilities(self._ids)[self._tokens]
-        values, position = model.smoothing.values(), ranges(0, self._lengths)
-        for level in range(model.order - 1):
-            own, backoff = codes[:, level].take(np.roll(self.gram_at, level), axis=0).T
-            refined = values[own] + values[backoff] * probability
-            probability = np.where(position >= level, np.minimum(refined, 1), probability)
-        return {
-            "n_tokens": self._lengths,
-            "n_known": run_sums((self._ids < model.lexicon.size)[self._tokens], bounds),
-            "base_score": np.add.reduceat(np.log10(base), bounds[:-1]),
-            "score": np.add.reduceat(np.log10(probability), bounds[:-1]),
-        }
+    def __init__(self, block: TokenBlock, model: LanguageModel, crowded: CrowdedContexts) -> None:
+        columns = [block.tokens]
+        for step in range(1, model.order):
+            goes_on = (columns[-1] != UNKNOWN) & (block.left >= step)
+            columns.append(np.where(goes_on, np.roll(block.tokens, -step), UNKNOWN))
+        order = lexical_order(columns)
+        heads = run_heads(*(column[order] for column in columns))
+        word_ids, firsts = block.words["id"].to_numpy(), order[heads]
+        ids = np.column_stack([word_ids[column[firsts]] for column in columns])
+
+        shards = crowded.shards_of(ids, model.shards)
+        by_shard, places = stable_order(shards), np.empty(len(ids), np.int32)
+        places[by_shard] = np.arange(len(ids))
+        self.ids, self.shards = ids.take(by_shard, axis=0), shards[by_shard]
+        self.at = np.empty_like(block.tokens)
+        self.at[order] = places[np.cumsum(heads) - 1]
+
+
+def _spelled_blocks(
+    slot: ScratchSlot, docs: DataFrame, training: Column, order: int, task_tokens: int
+) -> DataFrame:
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(training, F.lit(False)).alias("training"),
+        whole_text().alias("text"),
+    )
+
+    def between_ends(text: bytes) -> bytes:
+        return b" ".join([_END, text.lower(), _END])
+
+    blocks = token_blocks(rows, between_ends, order - 1, task_tokens)
+    return slot.replace(lambda: blocks, store_blocks)
+
+
+def _as_questions(shards: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> Records:
+    words = {f"w{n}": column for n, column in enumerate(grams.T)}
+    return pa.record_batch({"shard": shards, **words, "count": counts})
+
+
+def _grams_of(questions: Records) -> np.ndarray:
+    return np.column_stack(questions.columns[1:-1])
 
 
-def _per_block(
-    blocks: DataFrame,
-    replies: DataFrame,
-    step: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+def _questions(
+    blocks: DataFrame, exchange: Exchange, model: LanguageModel, contexts_file: str
 ) -> DataFrame:
-    """Run ``step`` on each block's row together with the replies to it."""
-    contents = blocks.select("block", "doc_ids", "lengths", "tokens", "counts").groupBy("block")
-    return contents.cogroup(replies.groupBy("block")).applyInArrow(step, schema)
-
-
-def _write_tries(blocks: DataFrame, model: LanguageModel) -> np.ndarray:
-    """Write every shard's trie, and return the backoff codes of the words that span shards."""
-    lexicon = model.lexicon
-    n_spread = int(lexicon.class_starts[np.argmax(lexicon.class_counts < model.part_tokens)])
-
-    def send(block: pa.Table, ids: pa.Table) -> pa.Table:
-        found = _Block(block, ids, model)
-        counts = np.bincount(found.gram_at).astype(lexicon.id_type)
-        return pa.table(deal(np.column_stack([found.grams, counts]), model.shard_of(found.grams)))
-
-    def write(key: tuple, parcels: pa.Table) -> pa.Table:
-        rows = unpack_all(parcels["parcel"], (lexicon.id_type, model.order + 1))
-        arrays = build_trie(rows[:, :-1], rows[:, -1], lexicon.counts, model.smoothing)
-        write_arrays(model.shard_file(key[0].as_py()), arrays)
-        return pa.table([*Trie(arrays).successor_counts(n_spread)], ["word", "successors"])
-
-    parcels = _per_block(blocks, word_ids(blocks, lexicon), send, PARCELS)
-    shards = by_bucket(parcels.unionByName(empty_parcels(blocks.sparkSession, model.shards)))
-    shares = shards.applyInArrow(write, "word long, successors long")
-    spread = end_of_phase(shares.groupBy("word").sum("successors"))
-    words, successors = (column.to_numpy() for column in spread.toArrow().sort_by("word").columns)
-    return model.smoothing.backoff_codes(successors, lexicon.counts(words))
+    """Each block's distinct n-grams, with how often its training texts have them."""
+
+    def ask(row: pa.Table) -> Records:
+        block = TokenBlock(row)
+        grams = _Grams(block, model, model.crowded(contexts_file))
+        counted = grams.at[block.own & (block.left > 0) & block.of_tokens("training")]
+        counts = np.bincount(counted, minlength=len(grams.ids))
+        return exchange.ask(row, _as_questions(grams.shards, grams.ids, counts))
+
+    return per_block(blocks, ask, MESSAGES)
+
+
+def _write_tries(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+    """Write every shard's trie, and return what the tries say of the blocks' n-grams."""
+
+    def write_and_look_up(shard: int, keys: Records) -> Records:
+        seen = keys.filter(keys["count"].to_numpy() > 0)
+        grams, counts, crowded = _grams_of(seen), seen["count"].to_numpy(), model.crowded("layout")
+        trie = build_trie(grams, counts, crowded.numbers(grams) >= 0, model.smoothing)
+        write_arrays(model.shard_file(shard), trie | crowded.tallies(grams, counts))
+        return model.look_up(shard, keys)
+
+    exchange = Exchange(model.shards, model.shards, {"count": np.add}, write_and_look_up)
+    nothing = np.empty((0, model.order), np.int64)
+    blank = _as_questions(nothing[:, 0], nothing, nothing[:, 0])
+    return answered(exchange, _questions(blocks, exchange, model, "layout"), blank)
+
+
+def _scores(blocks: DataFrame, answers: DataFrame, model: LanguageModel) -> DataFrame:
+    """Interpolate every token from the unigrams upward, and add up the pieces of each text."""
+
+    def score(row: pa.Table, codes: Records) -> Records:
+        block, crowded = TokenBlock(row), model.crowded()
+        grams, position = _Grams(block, model, crowded), block.position
+        counts = block.words["count"].to_numpy()[block.tokens]
+        mass = model.n_tokens + PSEUDO_COUNT * (model.n_words + 1)
+        base = probability = (counts + PSEUDO_COUNT) / mass
+        terms = crowded.terms(grams.ids, [c.to_numpy() for c in codes.columns], model.smoothing)
+        for length, (own, backoff) in enumerate(terms, start=1):
+            contexts = np.roll(grams.at, length)
+            refined = np.minimum(own[contexts] + backoff[contexts] * probability, 1)
+            probability = np.where(position >= length, refined, probability)
+
+        scored, starts = is_predicted(block), bounds_of(block.lengths)[:-1]
+        by_token = (1, np.sign(counts), np.log10(base), np.log10(probability))
+        totals = [np.add.reduceat(scored * values, starts) for values in by_token]
+        return pa.record_batch([*map(block.pieces.field, keys), *totals], [*keys, *measures])
+
+    keys, measures = ("row", "doc_id"), ("n_tokens", "n_known", "base_score", "score")
+    schema = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+    pieces = with_answers(blocks, answers, score, schema)
+    return pieces.groupBy(*keys).agg(*sums(*measures)).drop("row")

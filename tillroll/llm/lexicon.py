@@ -1,133 +1,116 @@
-"""Every word of a corpus, numbered by falling frequency, in memory-mapped shards."""
+"""Every word of a corpus with its id and count, in memory-mapped shards.
+
+A hash picks a word's shard, and the shard knows the word by its bytes. Each shard ranks its own
+words by falling count, and the shards take turns in handing out ids. Frequent words thus get small
+ids without any step that sees the whole vocabulary.
+"""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tillroll.llm.arrays import bounds_of, ranges, run_heads
-from tillroll.llm.frames import by_bucket, end_of_phase
-from tillroll.llm.parcels import PARCELS, deal, pack, unpack, unpack_all
-from tillroll.llm.storage import map_arrays, write_arrays
-from tillroll.llm.token_blocks import MESSAGES, addressed, answered, empty_parcels
+from tillroll.llm.arrays import stable_order
+from tillroll.llm.exchange import (
+    MESSAGES,
+    Exchange,
+    Records,
+    answered,
+    in_order,
+    per_block,
+    with_answers,
+)
+from tillroll.llm.parcels import from_buffers, pack, string_buffers
+from tillroll.llm.storage import map_arrays, read_arrays, write_arrays
+from tillroll.llm.token_blocks import TokenBlock
+from tillroll.llm.words import hash_words
 
-# What the unigram model adds to every word's count, and gives to all unknown words together.
-PSEUDO_COUNT = 0.1
+# The id of every word that no training text has.
+UNKNOWN = 0
 
+_QUESTION = pa.schema({"shard": pa.int64(), "word": pa.binary(), "count": pa.int64()})
 
-@dataclass(frozen=True)
-class Lexicon:
-    """Word ids from 0 for the most frequent. All unknown words share the id ``size``.
 
-    The words with the count ``class_counts[k]`` have the ids from ``class_starts[k]`` on, so an id
-    tells its count. N tokens have fewer than ``sqrt(2 N) + 1`` such classes; nothing else of the
-    lexicon is held outside its shards. The last class has count 0 and no known word.
-    """
+def is_predicted(block: TokenBlock) -> np.ndarray:
+    """Flags the tokens that count. The first of a text, and the lead of a piece, are context."""
+    return block.position >= np.maximum(block.of_tokens("lead"), 1)
+
 
+@dataclass(frozen=True)
+class Lexicon:
     folder: str
     shards: int
-    class_counts: np.ndarray
-    class_starts: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return int(self.class_starts[-1])
-
-    @property
-    def n_tokens(self) -> int:
-        return int(self.class_counts[:-1] @ np.diff(self.class_starts))
-
-    @property
-    def id_type(self) -> np.dtype:
-        return np.promote_types(np.uint32, np.min_scalar_type(self.size))
-
-    def counts(self, ids: np.ndarray) -> np.ndarray:
-        return self.class_counts[np.searchsorted(self.class_starts, ids, "right") - 1]
-
-    def probabilities(self, ids: np.ndarray) -> np.ndarray:
-        return (self.counts(ids) + PSEUDO_COUNT) / (self.n_tokens + PSEUDO_COUNT * (self.size + 1))
 
     def shard_file(self, shard: int) -> str:
         return f"{self.folder}/words-{shard:08d}"
 
-
-def build_lexicon(blocks: DataFrame, folder: str, shards: int) -> Lexicon:
-    """Add up the word counts of stored ``token_blocks``, and write each shard's hashes and ids."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words, counts in zip(batch["words"], batch["counts"], strict=True):
-                pairs = np.column_stack([unpack(p.as_py(), np.uint64) for p in (words, counts)])
-                yield deal(pairs, _shard_of(pairs[:, 0], shards))
-
-    parcels = blocks.select("words", "counts").mapInArrow(send, PARCELS)
-    counted = by_bucket(parcels.unionByName(empty_parcels(blocks.sparkSession, shards)))
-    schema = "shard long, count long, size long, words binary"
-    classes = end_of_phase(counted.applyInArrow(_count_classes, schema))
-    sizes = classes.groupBy("count").sum("size").toArrow().sort_by([("count", "descending")])
-    lexicon = Lexicon(folder, shards, sizes[0].to_numpy(), bounds_of(sizes[1].to_numpy())[:-1])
-
-    def write(key: tuple, shard: pa.Table) -> pa.Table:
-        ranks = np.searchsorted(-lexicon.class_counts, -shard["count"].to_numpy())
-        firsts = lexicon.class_starts[ranks] + shard["before"].to_numpy()
-        ids = ranges(firsts, shard["size"].to_numpy()).astype(lexicon.id_type)
-        words = unpack_all(shard["words"], np.uint64)
-        order = np.argsort(words)
-        write_arrays(lexicon.shard_file(key[0].as_py()), {"words": words[order], "ids": ids[order]})
-        return shard.select(["shard"])[:1]
-
-    so_far = F.sum("size").over(Window.partitionBy("count").orderBy("shard"))
-    places = classes.select("shard", "count", (so_far - F.col("size")).alias("before"))
-    written = classes.join(places, ["shard", "count"]).groupBy("shard")
-    written.applyInArrow(write, "shard long").write.format("noop").mode("append").save()
-    return lexicon
-
-
-def word_ids(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``MESSAGES`` whose parcels, in bucket order, hold the ids of each block's ``words``."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, parcel in zip(batch["block"], batch["words"], strict=True):
-                words = unpack(parcel.as_py(), np.uint64)
-                yield addressed(block.as_py(), deal(words, _shard_of(words, lexicon.shards)))
-
-    def answer(shard: dict[str, np.ndarray], words: np.ndarray) -> np.ndarray:
-        ids = np.full(len(words), lexicon.size, lexicon.id_type)
-        if len(shard["words"]):
-            places = np.searchsorted(shard["words"], words)
-            known = shard["words"].take(places, mode="clip") == words
-            ids[known] = shard["ids"][places[known]]
-        return ids
-
-    questions = blocks.select("block", "words").mapInArrow(ask, MESSAGES)
-    return end_of_phase(
-        answered(questions, np.uint64, lambda shard: map_arrays(lexicon.shard_file(shard)), answer)
-    )
-
-
-def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Shards are ranges of hashes, so sorted words are already in the order of their answers."""
-    return (hashes >> 32) * np.uint64(shards) >> 32
-
-
-def _count_classes(key: tuple, parcels: pa.Table) -> pa.Table:
-    """A shard's words grouped by their total count, with an empty class for the count 0."""
-    words, counts = unpack_all(parcels["parcel"], (np.uint64, 2)).T
-    order = np.argsort(words)
-    heads = run_heads(words[order])
-    totals = np.diff(bounds_of(counts[order])[np.append(heads, True)])
-    by_total = np.argsort(totals, kind="stable")
-    values = np.union1d(totals, [0])
-    members = np.split(words[order][heads][by_total], totals[by_total].searchsorted(values[1:]))
-    return pa.table(
-        {
-            "shard": np.full(len(values), key[0].as_py()),
-            "count": values,
-            "size": [len(group) for group in members],
-            "words": [pack(group) for group in members],
+    def write_and_look_up(self, shard: int, keys: Records) -> Records:
+        counts = keys["count"].to_numpy()
+        ranked = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        bounds, letters = string_buffers(keys["word"].take(ranked))
+        arrays = {
+            "bounds": bounds,
+            "letters": letters,
+            "counts": counts[ranked],
+            "n_tokens": counts.sum(keepdims=True),
+            "n_words": np.array([len(ranked)]),
+            "largest_count": counts.max(initial=0, keepdims=True),
+        }
+        write_arrays(self.shard_file(shard), arrays)
+        return self.look_up(shard, keys)
+
+    def look_up(self, shard: int, keys: Records) -> Records:
+        stored = map_arrays(self.shard_file(shard))
+        ranks = pc.index_in(keys["word"], from_buffers(stored["bounds"], stored["letters"]))
+        ids = pc.add(pc.multiply(ranks.cast(pa.int64()), self.shards), UNKNOWN + 1 + shard)
+        counts = pa.array(stored["counts"]).take(ranks)
+        return pa.record_batch({"id": ids.fill_null(UNKNOWN), "count": counts.fill_null(0)})
+
+    def totals(self, spark: SparkSession) -> Row:
+        """The number of tokens and of different words, and the count of the commonest."""
+        names = ["n_tokens", "n_words", "largest_count"]
+        shards = read_arrays(spark, self.shard_file, self.shards, names)
+        return shards.selectExpr("sum(n_tokens)", "sum(n_words)", "max(largest_count)").first()
+
+
+def learn_words(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Write the lexicon from the blocks' ``training`` pieces, and ``number_words`` by it."""
+    totals = {"count": np.add}
+    exchange = Exchange(lexicon.shards, lexicon.shards, totals, lexicon.write_and_look_up)
+    return _numbered(blocks, exchange, Records.from_pylist([], _QUESTION))
+
+
+def number_words(blocks: DataFrame, lexicon: Lexicon, **reading: int) -> DataFrame:
+    """The blocks with ``(id, count)`` in place of their words, rising from ``UNKNOWN``."""
+    totals = {"count": np.add}
+    exchange = Exchange(lexicon.shards, lexicon.shards, totals, lexicon.look_up, **reading)
+    return _numbered(blocks, exchange, None)
+
+
+def _numbered(blocks: DataFrame, exchange: Exchange, blank: Records | None) -> DataFrame:
+    def shards_of(block: TokenBlock) -> np.ndarray:
+        return (hash_words(block.words["word"]) % exchange.shards).astype(np.int64)
+
+    def ask(row: pa.Table) -> Records:
+        block = TokenBlock(row)
+        counted = block.tokens[is_predicted(block) & block.of_tokens("training")]
+        shards, counts = shards_of(block), np.bincount(counted, minlength=len(block.words))
+        questions = pa.record_batch([shards, block.words["word"], counts], schema=_QUESTION)
+        return exchange.ask(row, in_order(questions))
+
+    def renumber(row: pa.Table, answers: Records) -> pa.Table:
+        block = TokenBlock(row)
+        ids, counts = np.append(UNKNOWN, answers["id"]), np.append(0, answers["count"])
+        ids, seen_at, numbers = np.unique(ids, return_index=True, return_inverse=True)
+        places = np.empty(len(block.words), np.int64)
+        places[stable_order(shards_of(block))] = numbers[1:]
+        changed = {
+            "tokens": [pack(pa.record_batch({"token": places[block.tokens]}))],
+            "words": [pack(pa.record_batch({"id": ids, "count": counts[seen_at]}))],
         }
-    )
+        return pa.table(dict(zip(row.column_names, row.columns, strict=True)) | changed)
+
+    answers = answered(exchange, per_block(blocks, ask, MESSAGES), blank)
+    return with_answers(blocks, answers, renumber, blocks.schema.toDDL())

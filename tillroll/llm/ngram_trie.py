@@ -6,12 +6,12 @@ monotone pointers say where a node's successors start. Successors are stored rel
 the range before them, which makes the whole level one increasing sequence.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 
-from tillroll.llm.arrays import bounds_of, run_heads, stable_order
+from tillroll.llm.arrays import bounds_of, run_heads
 from tillroll.llm.elias_fano import EliasFano, encode
 
 _ZERO_CODE = 255
@@ -49,34 +49,32 @@ class Smoothing:
 
 
 def build_trie(
-    grams: np.ndarray,
-    counts: np.ndarray,
-    word_counts: Callable[[np.ndarray], np.ndarray],
-    smoothing: Smoothing,
+    grams: np.ndarray, counts: np.ndarray, is_shared: np.ndarray, smoothing: Smoothing
 ) -> dict[str, np.ndarray]:
-    """The arrays of a ``Trie`` for rows of word ids. Repeated rows add up their counts."""
-    order = np.arange(len(grams))
-    for column in grams.T[::-1]:
-        order = order[stable_order(column[order])]
-    columns, counted = grams.take(order, axis=0).T, bounds_of(counts[order])
+    """The arrays of a ``Trie`` for rows of word ids in order. Repeated rows add up their counts.
+
+    ``is_shared[row, k]`` says that other tries have more successors of the row's first ``k + 1``
+    words. The count of such a context is not known here, so its terms are stored as if it were the
+    ``largest_count``, for readers to rescale.
+    """
+    columns, counted = grams.T, bounds_of(counts)
     heads = run_heads(columns[0])
-    parents = np.append(np.flatnonzero(heads), len(order))
+    parents = np.append(np.flatnonzero(heads), len(grams))
     arrays = {"words0": encode(columns[0][heads])}
-    parent_counts = word_counts(columns[0][heads])
     for level, column in enumerate(columns[1:], start=1):
         heads |= run_heads(column)
-        nodes = np.append(np.flatnonzero(heads), len(order))
-        words, node_counts = column[heads].astype(np.int64), np.diff(counted[nodes])
-        pointers = np.searchsorted(nodes, parents)
-        successors = np.diff(pointers)
+        nodes = np.append(np.flatnonzero(heads), len(grams))
+        words, pointers = column[heads].astype(np.int64), np.searchsorted(nodes, parents)
+        successors, totals = np.diff(pointers), np.diff(counted[parents])
+        totals[is_shared[parents[:-1], level - 1]] = smoothing.largest_count
         bases = bounds_of(words[pointers[1:] - 1] + 1)[:-1]
         arrays |= {
             f"pointers{level}": encode(pointers),
             f"words{level}": encode(words + np.repeat(bases, successors)),
-            f"backoff{level}": smoothing.backoff_codes(successors, parent_counts),
-            f"own{level}": smoothing.own_codes(node_counts, np.repeat(parent_counts, successors)),
+            f"backoff{level}": smoothing.backoff_codes(successors, totals),
+            f"own{level}": smoothing.own_codes(np.diff(counted[nodes]), totals.repeat(successors)),
         }
-        parents, parent_counts = nodes, node_counts
+        parents = nodes
     return arrays
 
 
@@ -89,12 +87,6 @@ class Trie:
             for name, array in arrays.items()
         }
 
-    def successor_counts(self, below: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first words with an id under ``below``, and how many different words follow each."""
-        (count,), _ = self._parts["words0"].successor(np.array([below]))
-        nodes = np.arange(count + 1)
-        return self._parts["words0"].at(nodes[:-1]), np.diff(self._parts["pointers1"].at(nodes))
-
     def look_up(self, grams: np.ndarray) -> np.ndarray:
         """``codes[row, k]``: own and backoff code of word ``k + 1`` after the words before it.
 

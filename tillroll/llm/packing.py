@@ -6,6 +6,7 @@ cross-contamination", 2021. It plans on the number of pieces of each length, nev
 
 import heapq
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -56,14 +57,26 @@ def cut_documents(
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
+    def split(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple]:
+        """The ids and fragments of runs of rows. Of a long text, only the last piece has its id."""
+        for rows, texts in row_slices(batches):
+            if len(texts) == 1:
+                for piece, following in pairwise(encoder.pieces(texts[0])):
+                    yield None, encoder.split([piece])
+                    texts = [following]
+            yield rows["doc_id"], encoder.split(texts)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
-        slices = ((rows, encoder.split(texts)) for rows, texts in row_slices(batches))
-        for group in gathered(slices, lambda split: split[1].n_bytes, _ENCODED_BYTES):
+        encoder, begun = Encoder(definition.value), []
+        for group in gathered(split(batches, encoder), lambda run: run[1].n_bytes, _ENCODED_BYTES):
             encoded = encoder.encode([fragments for _, fragments in group])
-            for (rows, _), (ids, bounds) in zip(group, encoded, strict=True):
-                ended = np.insert(ids, bounds[1:], end_id).astype("<u4")
-                yield _pieces(rows["doc_id"], ended, np.diff(bounds) + 1, capacity)
+            for (doc_ids, _), (ids, bounds) in zip(group, encoded, strict=True):
+                if doc_ids is None:
+                    begun.append(ids)
+                    continue
+                sizes = np.diff(bounds) + 1 + sum(map(len, begun))
+                ended, begun = np.concatenate([*begun, np.insert(ids, bounds[1:], end_id)]), []
+                yield _pieces(doc_ids, ended.astype("<u4", copy=False), sizes, capacity)
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long"
     return ids_and_texts(docs).mapInArrow(cut, schema)

@@ -1,86 +1,95 @@
-"""Fixed-width records packed many to a row, for shuffles that have a record per word.
+"""Records packed many to a row, for shuffles that have a record per word.
 
-A Spark row costs several times the bytes of such a record. Tasks therefore send each bucket one
-*parcel* of records, and Spark shuffles and groups the parcels. The more buckets a corpus needs, the
-smaller its parcels get, so small ones are left as they are and handled a whole column at a time. At
-worst, a record then costs what a row of its own would.
+A Spark row costs several times the bytes of such a record, so Spark moves *parcels* of them. A
+record has integers, which come back as 64-bit ones, and byte strings. A parcel lays the like bytes
+of its integers side by side and compresses them, so that small numbers take little. If the records
+ascend in their first column, it keeps only the steps between them.
 """
 
+import json
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
-from numpy.typing import DTypeLike
 
-from tillroll.llm.arrays import bounds_of, run_heads, stable_order
-
-PARCELS = "bucket int, parcel binary"
-
-# Parcels with fewer records than this, on average, are not worth compressing one by one.
-LEAST_COMPRESSED = 128
-
-# A parcel's first byte says which of the two it is.
-_PLAIN, _COMPRESSED = b"p", b"z"
-
-
-def pack(records: np.ndarray) -> bytes:
-    """Compress records with their like bytes side by side, so that small numbers take little."""
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(records.nbytes)
-    blocks = [
-        compressor.compress(plane) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in np.ascontiguousarray(_byte_rows(records).T)
-    ]
-    return b"".join([_COMPRESSED, *blocks, compressor.flush()])
-
-
-def pack_runs(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """A parcel of the records between each two bounds, which run from 0 to their number."""
-    if len(records) >= LEAST_COMPRESSED * (len(bounds) - 1):
-        return pa.array([pack(records[start:end]) for start, end in pairwise(bounds)], pa.binary())
-    data = _byte_rows(records)
-    buffers = [None, pa.py_buffer((bounds * data.shape[1]).astype(np.int32)), pa.py_buffer(data)]
-    bodies = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-    return pc.binary_join_element_wise(_PLAIN, bodies, b"")
-
-
-def unpack(parcel: bytes, dtype: DTypeLike) -> np.ndarray:
-    return np.frombuffer(_plain_body(parcel, np.dtype(dtype).itemsize), dtype)
-
-
-def unpack_runs(
-    parcels: pa.Array | pa.ChunkedArray, dtype: DTypeLike
-) -> tuple[np.ndarray, np.ndarray]:
-    """The records of a column of parcels, in its order, and the bounds of each parcel's share."""
-    parcels, width = pa.chunked_array(parcels).combine_chunks(), np.dtype(dtype).itemsize
-    compressed = pc.starts_with(parcels, _COMPRESSED.decode())
-    opened = [_plain_body(parcel.as_py(), width) for parcel in parcels.filter(compressed)]
-    bodies = pc.binary_replace_slice(parcels, 0, 1, b"")
-    bodies = pc.replace_with_mask(bodies, compressed, pa.array(opened, pa.binary()))
-    bounds = bounds_of(pc.binary_length(bodies).to_numpy() // width)
-    return np.frombuffer(bodies.buffers()[2], dtype, bounds[-1]), bounds
-
-
-def unpack_all(parcels: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> np.ndarray:
-    return unpack_runs(parcels, dtype)[0]
-
-
-def deal(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row of ``PARCELS`` for each bucket; its records keep their order."""
-    order = stable_order(buckets)
-    starts = np.flatnonzero(run_heads(buckets[order]))
-    parcels = pack_runs(records.take(order, axis=0), np.append(starts, len(order)))
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), "parcel": parcels})
-
-
-def _byte_rows(records: np.ndarray) -> np.ndarray:
-    width = records.itemsize * int(np.prod(records.shape[1:]))
-    return np.ascontiguousarray(records).reshape(-1).view(np.uint8).reshape(-1, width)
-
-
-def _plain_body(parcel: bytes, width: int) -> bytes:
-    if parcel.startswith(_PLAIN):
-        return parcel[1:]
-    planes = np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8).reshape(width, -1)
-    return np.ascontiguousarray(planes.T).tobytes()
+from tillroll.llm.arrays import bounds_of
+
+
+def pack(records: pa.RecordBatch) -> bytes:
+    return pack_runs(records, np.array([0, len(records)]))[0]
+
+
+def pack_runs(records: pa.RecordBatch, bounds: np.ndarray) -> list[bytes]:
+    """A parcel of the records between each two bounds."""
+    strings, numbers = {}, {}
+    for name, column in zip(records.column_names, records.columns, strict=True):
+        if pa.types.is_binary(column.type):
+            strings[name] = string_buffers(column)
+            numbers[name] = np.diff(strings[name][0]).astype("<i8")
+        else:
+            numbers[name] = column.to_numpy(zero_copy_only=False).astype("<i8", copy=False)
+
+    first, bases = numbers[records.column_names[0]], [None] * (len(bounds) - 1)
+    if len(first) and (first[1:] >= first[:-1]).all():
+        bases = first.take(bounds[:-1], mode="clip").tolist()
+        numbers[records.column_names[0]] = steps = np.diff(first, prepend=first[0])
+        steps[bounds[bounds < len(steps)]] = 0
+    planes = {name: _byte_planes(values) for name, values in numbers.items()}
+    layout = [(name, len(planes[name]), name in strings) for name in numbers]
+
+    parcels, compressor = [], zstandard.ZstdCompressor(level=1)
+    for (start, end), base in zip(pairwise(bounds.tolist()), bases, strict=True):
+        parts = [plane for column in planes.values() for plane in column[:, start:end]]
+        parts += [data[offsets[start] : offsets[end]] for offsets, data in strings.values()]
+        frame = compressor.compressobj(sum(map(len, parts)))
+        blocks = [frame.compress(p) + frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for p in parts]
+        header = json.dumps([end - start, base, layout], separators=(",", ":")).encode()
+        parcels.append(b"".join([header, b"\n", *blocks, frame.flush()]))
+    return parcels
+
+
+def unpack_runs(parcels: pa.Array | pa.ChunkedArray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The records of one or more like parcels, in order, and the bounds of each parcel's share."""
+    opened = [parcel.split(b"\n", 1) for parcel in parcels.to_pylist()]
+    headers = [json.loads(header) for header, _ in opened]
+    bounds, columns = bounds_of([count for count, _, _ in headers]), headers[0][2]
+    numbers = {name: np.zeros(bounds[-1], "<i8") for name, _, _ in columns}
+    strings = {name: [] for name, _, is_string in columns if is_string}
+
+    decompressor = zstandard.ZstdDecompressor()
+    for (count, base, layout), (_, frame), start in zip(headers, opened, bounds, strict=False):
+        body = np.frombuffer(decompressor.decompress(frame), np.uint8)
+        shares = {name: values[start : start + count] for name, values in numbers.items()}
+        for name, width, _ in layout:
+            for byte in range(width):
+                shares[name].view(np.uint8)[byte::8], body = body[:count], body[count:]
+        if base is not None:
+            shares[layout[0][0]][:] = base + np.cumsum(shares[layout[0][0]])
+        for name, parts in strings.items():
+            data, body = np.split(body, [shares[name].sum()])
+            parts.append(data)
+    texts = {n: from_buffers(bounds_of(numbers[n]), np.hstack(data)) for n, data in strings.items()}
+    return pa.record_batch(numbers | texts), bounds
+
+
+def unpack(parcels: pa.Array | pa.ChunkedArray) -> pa.RecordBatch:
+    return unpack_runs(parcels)[0]
+
+
+def string_buffers(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of byte strings, and the bytes that these refer to."""
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset)
+    return bounds, np.frombuffer(data or b"", np.uint8)
+
+
+def from_buffers(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _byte_planes(values: np.ndarray) -> np.ndarray:
+    """A row for each byte that any of the values needs, the lowest first."""
+    width = -(-int(values.view("<u8").max(initial=0)).bit_length() // 8)
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import run_sums
 from tillroll.llm.frames import spare_name, whole_text
-from tillroll.llm.text_measures import base_counts
-from tillroll.llm.words import Words, text_slices
+from tillroll.llm.text_measures import REPEAT_WINDOW, BaseCounts
+from tillroll.llm.words import Words, text_slices, words_by_piece
 
 # The model is one number per bucket, so this bounds what is collected and broadcast at 32 MB.
 MAX_HASH_BITS = 22
@@ -71,20 +71,24 @@ def apply_quality_rules(
     - ``kept``: not ``base_failed``, and a ``log_ratio`` of at least ``threshold``;
     - ``log_ratio``: the mean log-likelihood ratio of the text's n-grams, in nats.
 
-    A null or empty text has zeros and fails. Equal texts get equal verdicts, whatever their ids.
+    The counts compare words and lines by their bytes; only ``log_ratio`` rests on hashes. A null or
+    empty text has zeros and fails, and a long one is read in pieces. Equal texts get equal
+    verdicts, whatever their ids.
     """
     order, hash_bits = ratios.order, ratios.hash_bits
     units = np.rint(ratios.log_ratios / _RATIO_UNIT).astype(np.int32)
     table = docs.sparkSession.sparkContext.broadcast(units)
 
     def measure_slice(texts: list[bytes]) -> pa.StructArray:
-        words = Words(texts)
-        total = n_grams = 0
-        for buckets, fits in _ngram_buckets(words, order, hash_bits):
-            total += run_sums(table.value[buckets] * fits, words.bounds)
-            n_grams += run_sums(fits, words.bounds)
+        counts, total, n_grams = BaseCounts(texts), 0, 0
+        for words in words_by_piece(texts, max(order, REPEAT_WINDOW) - 1):
+            counts.add(words)
+            for starts, buckets in _ngram_buckets(words, order, hash_bits):
+                bounds = starts.searchsorted(words.bounds)
+                total += run_sums(table.value[buckets], bounds)
+                n_grams += np.diff(bounds)
         score = total * _RATIO_UNIT / np.maximum(n_grams, 1)
-        return pa.record_batch({**base_counts(texts, words), "log_ratio": score}).to_struct_array()
+        return pa.record_batch({**counts.totals(), "log_ratio": score}).to_struct_array()
 
     @F.arrow_udf(", ".join([*(f"{name} long" for name in _COUNTS), "log_ratio double"]))
     def measure(texts: pa.Array) -> pa.Array:
@@ -105,10 +109,11 @@ def apply_quality_rules(
 
 
 def _ngram_buckets(words: Words, order: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of n-gram: its bucket at every word, and whether it fits in its text."""
-    yield (words.ending_hashes(_ENDING_BYTES) >> (64 - bits)).view(np.int64), words.fits(1)
-    for n in range(1, order + 1):
-        yield (words.window_hashes(n) >> (64 - bits)).view(np.int64), words.fits(n)
+    """For each kind of n-gram: the words at which one starts, and its bucket."""
+    for n in range(order + 1):
+        starts = words.windows(max(n, 1))
+        hashes = words.window_hashes(starts, n) if n else words.ending_hashes(_ENDING_BYTES)[starts]
+        yield starts, (hashes >> (64 - bits)).view(np.int64)
 
 
 def _bucket_counts(docs: DataFrame, order: int, bits: int) -> np.ndarray:
@@ -118,8 +123,9 @@ def _bucket_counts(docs: DataFrame, order: int, bits: int) -> np.ndarray:
         counts = np.zeros(1 << bits, np.int64)
         for batch in batches:
             for _, texts in text_slices(batch["text"]):
-                for buckets, fits in _ngram_buckets(Words(texts), order, bits):
-                    np.add.at(counts, buckets[fits], 1)
+                for words in words_by_piece(texts, order - 1):
+                    for _, buckets in _ngram_buckets(words, order, bits):
+                        np.add.at(counts, buckets, 1)
         segments = pa.array(np.array_split(counts, _COUNT_SEGMENTS), pa.list_(pa.int64()))
         yield pa.record_batch({"segment": np.arange(_COUNT_SEGMENTS), "counts": segments})
 

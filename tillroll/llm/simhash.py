@@ -14,7 +14,7 @@ from tillroll.llm.arrays import run_heads
 from tillroll.llm.bit_slices import close_pairs
 from tillroll.llm.components import component_roots, unite
 from tillroll.llm.frames import ids_and_texts, keep_rows, text_hash
-from tillroll.llm.words import text_slices
+from tillroll.llm.words import text_pieces, text_slices
 from tillroll.scale.joins import broadcast_if_small, join_spreading_hot_keys
 from tillroll.scale.scratch import staged
 
@@ -48,11 +48,15 @@ def drop_near_duplicates(
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits set in over half of the XXH64 of a text's shingles, with A-Z lower-cased."""
-    words = text.lower().split()
-    shingles = zip(*(words[n:] for n in range(min(shingle_words, len(words)))), strict=False)
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+    votes, n_shingles = np.zeros(64, np.int64), 0
+    for piece in text_pieces(text, shingle_words - 1):
+        words = piece.text.lower().split()
+        width = shingle_words if piece.offset else min(shingle_words, len(words))
+        shingles = zip(*(words[n:] for n in range(width)), strict=False)
+        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        n_shingles += len(hashes)
+    return int.from_bytes(np.packbits(votes > n_shingles // 2).tobytes(), "little", signed=True)
 
 
 def fingerprint_links(fingerprints: DataFrame, radius: int, bucket_limit: int) -> DataFrame:

@@ -4,11 +4,13 @@ import json
 import os
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -18,29 +20,47 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
-def write_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
-    """Store one-dimensional arrays in a file that appears whole, even if a task runs twice."""
+def write_whole(uri: str, parts: Iterable[bytes]) -> None:
+    """Write a file that appears whole, even if a task runs twice."""
     files, path = locate(uri)
     files.create_dir(path.rpartition("/")[0])
-    contents = json.dumps([(name, a.dtype.str, len(a)) for name, a in arrays.items()]).encode()
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     with files.open_output_stream(draft, compression=None) as out:
-        out.write(len(contents).to_bytes(8, "little"))
-        for part in (contents, *(array.tobytes() for array in arrays.values())):
-            out.write(part + bytes(-len(part) % 8))
+        out.writelines(parts)
     files.move(draft, path)
 
 
-def map_arrays(uri: str) -> dict[str, np.ndarray]:
-    """The arrays of such a file: memory-mapped on a mounted file system, else fetched once."""
+def write_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
+    """Store one-dimensional arrays in one file, each aligned to eight bytes."""
+    contents = json.dumps([(name, a.dtype.str, len(a)) for name, a in arrays.items()]).encode()
+    parts = [len(contents).to_bytes(8, "little"), contents, *(a.tobytes() for a in arrays.values())]
+    write_whole(uri, (part + bytes(-len(part) % 8) for part in parts))
+
+
+def map_arrays(uri: str, names: Container[str] | None = None) -> dict[str, np.ndarray]:
+    """All or the named arrays of such a file: mapped on a mounted file system, else fetched."""
     files, path = locate(uri)
     opener = pa.memory_map if isinstance(files, fs.LocalFileSystem) else files.open_input_file
-    with opener(path) as file:
-        buffer = file.read_buffer()
-    end = 8 + int.from_bytes(buffer[:8].to_pybytes(), "little")
     arrays = {}
-    for name, dtype, count in json.loads(buffer[8:end].to_pybytes()):
-        end += -end % 8
-        arrays[name] = np.frombuffer(buffer, dtype, count, end)
-        end += arrays[name].nbytes
+    with opener(path) as file:
+        contents = file.read(int.from_bytes(file.read(8), "little"))
+        start = file.tell()
+        for name, dtype, count in json.loads(contents):
+            start, size = start + -start % 8, count * np.dtype(dtype).itemsize
+            if names is None or name in names:
+                file.seek(start)
+                arrays[name] = np.frombuffer(file.read_buffer(size), dtype)
+            start += size
     return arrays
+
+
+def read_arrays(
+    spark: SparkSession, file_of: Callable[[int], str], files: int, names: list[str]
+) -> DataFrame:
+    """The named arrays of 64-bit integers, from so many numbered files, as columns of one table."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+            yield pa.record_batch(map_arrays(file_of(number), names)).select(names)
+
+    return spark.range(files).mapInArrow(read, ", ".join(f"{name} long" for name in names))

@@ -4,29 +4,39 @@ A difference cover is a set of remainders whose differences give every remainder
 any two positions, some common step shorter than the period therefore leads to two cover positions.
 So if two windows are equal, they hold equal *anchors*, shorter windows that start at cover
 positions, however they are aligned (Burkhardt and Kärkkäinen, "Fast lightweight suffix array
-construction and checking", 2003). Only the anchors of all texts are compared; full windows are
-compared only around the anchors that turn out to be shared.
+construction and checking", 2003). Only the anchors of all texts are compared; they are extended to
+full windows only where they turn out to be shared.
+
+The texts are stored once, in blocks, and never shuffled. Each block first asks which of its anchors
+occur twice, and then which document first holds each window around those.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
+from functools import partial
+from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillroll.llm.arrays import covered, is_among, mix, run_heads
-from tillroll.llm.frames import (
-    by_bucket,
-    end_of_phase,
-    ids_and_texts,
-    shuffle_partitions,
-    text_hash,
+
+from tillroll.llm.arrays import bounds_of, covered, is_among
+from tillroll.llm.exchange import (
+    MESSAGES,
+    POINTER,
+    Exchange,
+    Records,
+    answered,
+    in_order,
+    per_block,
+    store_blocks,
+    with_answers,
 )
-from tillroll.llm.parcels import PARCELS, deal, unpack_all
-from tillroll.llm.words import Words, gathered, row_slices
+from tillroll.llm.frames import ids_and_texts
+from tillroll.llm.rolling import first_equal
+from tillroll.llm.words import Words, gathered, joined, row_slices, text_slices, words_by_piece
+from tillroll.scale.scratch import ScratchSlot
 
 # Perfect difference sets by period: the smallest covers that there can be.
 COVERS = {
@@ -39,190 +49,182 @@ COVERS = {
     57: (0, 1, 3, 13, 32, 36, 43, 52),
 }
 
-# A task compares this many sightings among themselves before it sends the rest to their buckets.
-_LOCAL_SIGHTINGS = 500_000
+# A task gathers this many questions before it sends them off.
+_QUESTIONS_AT_ONCE = 500_000
 _LAST_RANK = 2**63 - 1
-
-# An anchor or window at a position of a text. ``found`` is set once its fate is known.
-_SIGHTING = np.dtype(
-    [
-        ("hash", "u8"),
-        ("check", "u8"),
-        ("rank", "i8"),
-        ("text_hash", "i8"),
-        ("position", "i4"),
-        ("found", "?"),
-    ]
-)
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 50, bucket_bytes: int = 4 * 1024 * 1024
+    docs: DataFrame, window: int = 50, bucket_bytes: int = 8 * 1024 * 1024
 ) -> DataFrame:
     """Remove each word in a run of ``window`` words that a document with a smaller id also has.
 
     Each input row gives ``doc_id``, ``n_words``, ``n_removed``, ``text`` (the kept words, joined by
     one space) and ``removed_spans`` (half-open ranges of word positions). Windows are judged on the
-    input and compared by 128-bit fingerprints. There is a hash bucket for every ``bucket_bytes`` of
-    text, which affects only the size of tasks.
+    input. Those within a slice of text are compared word by word, and all others by 127 bits of the
+    SHA-256 of their bytes. There is a block and a shard for every ``bucket_bytes`` of text, which
+    affects only the size of tasks.
 
     Repeats within one document stay, and so do those between rows of the same id. Rows without an
-    id rank last, all alike. A null text has no words, and a text shorter than the window loses
-    nothing. Other columns are ignored, and an empty table gives no rows.
+    id rank last, all alike. A null text has no words, a text shorter than the window loses nothing,
+    and a long one is read in pieces. Other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    search = _Search(window, max(p for p in COVERS if p == 1 or 3 * p <= 2 * window))
-    rows = ids_and_texts(docs).withColumns(
-        {"rank": F.coalesce("doc_id", F.lit(_LAST_RANK)), "text_hash": text_hash()}
-    )
-    text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(docs.sparkSession), text_bytes // bucket_bytes)
-
-    keys = ["rank", "text_hash"]
-    shared_anchors = _compare(rows, search.anchors, buckets, first_counts=True)
-    late_windows = _compare(rows.join(shared_anchors, keys), search.extend, buckets)
-    return rows.join(late_windows, keys, "left").mapInArrow(
-        lambda batches: (search.cut(part, texts) for part, texts in row_slices(batches)),
-        "doc_id long, n_words long, n_removed long, text string, "
-        "removed_spans array<struct<start: long, end: long>>",
-    )
+    blocks = _text_blocks(ids_and_texts(docs), bucket_bytes)
+    text_bytes = blocks.groupBy().sum("n_bytes").first()[0] or 0
+    shards = docs.sparkSession.sparkContext.defaultParallelism + text_bytes // bucket_bytes
+    period = max(p for p in COVERS if p == 1 or 3 * p <= 2 * window)
+    search = _Search(window, period, anchor_bits=min(text_bytes.bit_length() + 6, 62))
+
+    anchors = Exchange(shards, 1 << search.anchor_bits, {"count": np.add}, reply=_shared)
+    windows = Exchange(shards, 2**63, {"rank": np.minimum}, reply=_outranked)
+
+    def ask_anchors(block: pa.Table) -> Records:
+        return _ask_in_batches(anchors, block, map(search.anchors, search.slices(block)))
+
+    def ask_windows(block: pa.Table, answers: Records) -> Records:
+        shared = np.sort(answers["anchor"])
+        extended = (search.extend(part, shared) for part in search.slices(block))
+        return _ask_in_batches(windows, block, extended)
+
+    def questions() -> DataFrame:
+        shared = answered(anchors, per_block(blocks, ask_anchors, MESSAGES))
+        return with_answers(blocks, shared, ask_windows, MESSAGES)
+
+    schema = """doc_id long, n_words long, n_removed long, text string,
+        removed_spans array<struct<start: long, end: long>>"""
+    outranked = ScratchSlot().replace(questions, partial(answered, windows))
+    return with_answers(blocks, outranked, search.cut, schema)
+
+
+class _Slice(NamedTuple):
+    """Words of a block, the rank of each text that they are from, and the pointer of the first."""
+
+    words: Words
+    rows: slice
+    ranks: np.ndarray
+    pointer: int
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The three passes over the texts. ``rows`` carry the ``positions`` that the last one found."""
+    """The three passes over a block. Anchors that only collide cost time, but change no result."""
 
     window: int
     period: int
-
-    @property
-    def anchor_words(self) -> int:
-        return self.window - self.period + 1
-
-    def anchors(self, rows: pa.RecordBatch, words: Words) -> np.ndarray:
-        at = self._anchor_starts(words)
-        return _sightings(rows, words, at, words.window_hashes(self.anchor_words)[at], 0)
-
-    def extend(self, rows: pa.RecordBatch, words: Words) -> np.ndarray:
-        """Every full window that holds a shared anchor."""
-        lists = rows["positions"]
-        found = np.repeat(words.bounds[:-1], lists.value_lengths()) + lists.flatten().to_numpy()
-        anchors = words.within_text(words.window_hashes(self.anchor_words))
-        starts = self._anchor_starts(words)
-        shared = starts[is_among(anchors[starts], anchors[found])]
-        reach = np.minimum(words.position[shared], self.period - 1)
-        around = covered(shared - reach, shared + 1, len(words))
+    anchor_bits: int
+
+    def slices(self, block: pa.Table) -> Iterator[_Slice]:
+        ranks, pointer = block["doc_ids"][0].values.fill_null(_LAST_RANK).to_numpy(), 0
+        for rows, texts in text_slices(block["texts"][0].values):
+            for words in words_by_piece(texts, self.window - 1):
+                yield _Slice(words, rows, ranks[rows], pointer)
+                pointer += len(words)
+
+    def anchors(self, part: _Slice) -> Records:
+        anchors, counts = np.unique(self._anchors(part.words)[1], return_counts=True)
+        return pa.record_batch({"anchor": anchors, "count": counts})
+
+    def extend(self, part: _Slice, shared: np.ndarray) -> Records:
+        """Each distinct window that holds one of the sorted ``shared`` anchors."""
+        words, (starts, anchors) = part.words, self._anchors(part.words)
+        starts = starts[is_among(anchors, shared)]
+        around = covered(np.maximum(starts + 1 - self.period, 0), starts + 1, len(words))
         at = np.flatnonzero(around & words.fits(self.window))
-        lanes = (words.window_hashes(self.window, lane)[at] for lane in (0, 1))
-        return _sightings(rows, words, at, *lanes)
-
-    def cut(self, rows: pa.RecordBatch, texts: list[bytes]) -> pa.RecordBatch:
-        n_words, kept_texts, all_spans = [], [], []
-        for text, late in zip(texts, rows["positions"], strict=True):
-            kept, spans = text.split(), []
-            n_words.append(len(kept))
-            if late.is_valid:
-                removed = self._removed(Words([text]), late.values.to_numpy())
-                kept = compress(kept, (~removed).tolist())
-                edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
-                spans = list(zip(edges[::2], edges[1::2], strict=True))
-            kept_texts.append(b" ".join(kept))
-            all_spans.append(spans)
+        firsts, ranks = self._first_holders(part, at)
+        at = at[firsts == at]
+
+        (spaced,) = joined(words.spellings, np.array([0, len(words)])).to_pylist()
+        edges = bounds_of(words.lengths + 1)
+        spans = map(slice, edges[at].tolist(), (edges[at + self.window] - 1).tolist())
+        digests = np.frombuffer(b"".join([sha256(spaced[span]).digest() for span in spans]), "<i8")
+        keys = {"high": digests[::4] & 2**63 - 1, "low": digests[1::4]}
+        return pa.record_batch({**keys, "rank": ranks[at], POINTER: part.pointer + at})
+
+    def cut(self, block: pa.Table, outranked: Records) -> Records:
+        doc_ids, outranked = block["doc_ids"][0].values, in_order(outranked)
+        kept, flags = ([[] for _ in range(len(doc_ids))] for _ in range(2))
+        handed_on = np.zeros(0, bool)
+        for part in self.slices(block):
+            words, removed = part.words, self._removed(part, outranked)
+            removed[: len(handed_on)] |= handed_on
+            handed_on, bounds = removed[words.own_end :], np.minimum(words.bounds, words.own_end)
+            texts = joined(words.spellings.filter(~removed), bounds_of(~removed)[bounds])
+            for n, text in enumerate(texts.to_numpy(zero_copy_only=False)):
+                kept[part.rows.start + n].append(text)
+                flags[part.rows.start + n].append(removed[bounds[n] : bounds[n + 1]])
+
+        flags = list(map(np.concatenate, flags))
+        texts = pa.array([b" ".join(filter(None, pieces)) for pieces in kept], pa.binary())
         return pa.record_batch(
             {
-                "doc_id": rows["doc_id"],
-                "n_words": n_words,
-                "n_removed": [sum(end - start for start, end in spans) for spans in all_spans],
-                "text": pa.array(kept_texts, pa.binary()).view(pa.string()),
-                "removed_spans": pa.array(all_spans, _SPANS),
+                "doc_id": doc_ids,
+                "n_words": list(map(len, flags)),
+                "n_removed": list(map(np.count_nonzero, flags)),
+                "text": texts.view(pa.string()),
+                "removed_spans": pa.array(map(_spans, flags), _SPANS),
             }
         )
 
-    def _anchor_starts(self, words: Words) -> np.ndarray:
+    def _anchors(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Where the anchors start, and their hashes."""
+        width = self.window - self.period + 1
         in_cover = np.isin(np.arange(self.period), COVERS[self.period])
-        at_cover = in_cover[words.position % self.period]
-        return np.flatnonzero(at_cover & words.fits(self.anchor_words))
-
-    def _removed(self, words: Words, late: np.ndarray) -> np.ndarray:
-        windows = words.window_hashes(self.window)
-        starts = np.flatnonzero(is_among(windows, windows[late]) & words.fits(self.window))
-        return covered(starts, starts + self.window, len(words))
-
-
-def _sightings(
-    rows: pa.RecordBatch, words: Words, at: np.ndarray, hashes: np.ndarray, checks: np.ndarray | int
-) -> np.ndarray:
-    sightings, owners = np.zeros(len(at), _SIGHTING), words.owner[at]
-    sightings["hash"], sightings["check"] = hashes, checks
-    sightings["position"] = words.position[at]
-    for name in ("rank", "text_hash"):
-        sightings[name] = rows[name].to_numpy()[owners]
-    return sightings
-
-
-def _compare(
-    rows: DataFrame,
-    sight: Callable[[pa.RecordBatch, Words], np.ndarray],
-    buckets: int,
-    first_counts: bool = False,
-) -> DataFrame:
-    """``(rank, text_hash, positions)`` of the sightings that a document of smaller rank shares.
+        starts = np.flatnonzero(np.resize(in_cover, len(words)) & words.fits(width))
+        return starts, (words.window_hashes(starts, width) >> 64 - self.anchor_bits).view(np.int64)
+
+    def _first_holders(self, part: _Slice, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each window first starts in its slice, and by that place, its least rank there."""
+        words, ranks = part.words, np.full(len(part.words), _LAST_RANK)
+        firsts = at[first_equal(words.ids, at, self.window, words.window_hashes(at, self.window))]
+        np.minimum.at(ranks, firsts, part.ranks[words.owner[at]])
+        return firsts, ranks
+
+    def _removed(self, part: _Slice, outranked: Records) -> np.ndarray:
+        words, at = part.words, part.words.windows(self.window)
+        firsts, ranks = self._first_holders(part, at)
+        pointers, lower_ranks = (column.to_numpy() for column in outranked.columns)
+        here = slice(*pointers.searchsorted([part.pointer, part.pointer + len(words)]))
+        ranks[pointers[here] - part.pointer] = lower_ranks[here]
+        late = at[ranks[firsts] < part.ranks[words.owner[at]]]
+        return covered(late, late + self.window, len(words))
+
+
+def _text_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
+    def size(run: tuple[pa.RecordBatch, list[bytes]]) -> int:
+        return run[0].nbytes + sum(map(len, run[1]))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in gathered(row_slices(batches), size, block_bytes):
+            columns = {
+                "doc_ids": pa.concat_arrays([others["doc_id"] for others, _ in runs]),
+                "texts": pa.array([text for _, texts in runs for text in texts], pa.binary()),
+            }
+            lists = {name: pa.ListArray.from_arrays([0, len(c)], c) for name, c in columns.items()}
+            yield pa.record_batch({**lists, "n_bytes": [sum(map(size, runs))]})
+
+    schema = "doc_ids array<long>, texts array<binary>, n_bytes long"
+    return store_blocks(rows.mapInArrow(build, schema))
+
+
+def _ask_in_batches(exchange: Exchange, block: pa.Table, questions: Iterator[Records]) -> Records:
+    batches = map(pa.concat_batches, gathered(questions, len, _QUESTIONS_AT_ONCE))
+    return pa.concat_batches([exchange.ask(block, in_order(batch)) for batch in batches])
+
+
+def _shared(asked: Records, totals: Records) -> Records:
+    return asked.select(["anchor"]).filter(totals["count"].to_numpy() > 1)
+
+
+def _outranked(asked: Records, least: Records) -> Records:
+    found = pa.record_batch({POINTER: asked[POINTER], "rank": least["rank"]})
+    return found.filter(least["rank"].to_numpy() < asked["rank"].to_numpy())
 
-    With ``first_counts``, that document's own sighting is reported too. Of equal sightings in one
-    text, one stands for all. A task settles what it can see for itself and forwards only its first
-    holder of each hash, so a passage that a third of the corpus shares makes no bucket large.
-    """
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = (sight(part, Words(texts)) for part, texts in row_slices(batches))
-        for group in gathered(seen, len, _LOCAL_SIGHTINGS):
-            firsts, found = _contest(np.concatenate(group), first_counts)
-            routes = np.concatenate([firsts["hash"], _text_key(found)])
-            yield deal(np.concatenate([firsts, found]), routes % buckets)
-
-    def settle(parcels: pa.Table) -> pa.Table:
-        arrived = unpack_all(parcels["parcel"], _SIGHTING)
-        _, found = _contest(arrived.compress(~arrived["found"]), first_counts)
-        found = np.concatenate([arrived.compress(arrived["found"]), found])
-        return pa.table(deal(found, _text_key(found) % buckets))
-
-    def gather(parcels: pa.Table) -> pa.Table:
-        found = unpack_all(parcels["parcel"], _SIGHTING)
-        places = [found[name] for name in ("position", "text_hash", "rank")]
-        order = np.lexsort(places)
-        found = found.take(order[run_heads(*(place[order] for place in places))])
-        starts = np.flatnonzero(run_heads(found["rank"], found["text_hash"]))
-        positions = pa.ListArray.from_arrays(np.append(starts, len(found)), found["position"])
-        keys = {name: found[name][starts] for name in ("rank", "text_hash")}
-        return pa.table({**keys, "positions": positions})
-
-    findings = by_bucket(rows.mapInArrow(send, PARCELS)).applyInArrow(settle, PARCELS)
-    schema = "rank long, text_hash long, positions array<int>"
-    return end_of_phase(by_bucket(findings).applyInArrow(gather, schema))
-
-
-def _text_key(sightings: np.ndarray) -> np.ndarray:
-    return mix(sightings["text_hash"] ^ sightings["rank"])
-
-
-def _contest(sightings: np.ndarray, first_counts: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The sightings of each hash that have its smallest rank, and those that are to be reported."""
-    order = np.argsort(sightings["hash"])
-    heads = run_heads(sightings["hash"][order])
-    rows = np.sort(order[~(heads & np.roll(heads, -1))])
-    keys = [sightings[name][rows] for name in ("hash", "check", "rank", "text_hash")]
-    order = np.lexsort(keys[::-1])
-    rows, (hashes, checks, ranks, texts) = rows[order], (key[order] for key in keys)
-
-    heads, distinct = run_heads(hashes, checks), run_heads(hashes, checks, ranks, texts)
-    group = np.cumsum(heads) - 1
-    least, greatest = ranks[heads][group], ranks[np.roll(heads, -1)][group]
-    is_first = np.ones(len(sightings), bool)
-    is_first[rows] = distinct & (ranks == least)
-    reported = distinct & (least < (greatest if first_counts else ranks))
-    found = sightings.take(np.sort(rows[reported]))
-    # A settled sighting no longer needs its hashes, and travels far lighter without them.
-    found["hash"], found["check"], found["found"] = 0, 0, True
-    return sightings.compress(is_first), found
+def _spans(removed: np.ndarray) -> list[tuple[int, int]]:
+    if not removed.any():
+        return []
+    edges = np.flatnonzero(np.diff(removed, prepend=False, append=False)).tolist()
+    return list(zip(edges[::2], edges[1::2], strict=True))

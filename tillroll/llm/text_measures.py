@@ -2,8 +2,9 @@
 
 import numpy as np
 
-from tillroll.llm.arrays import covered, is_among, run_heads, run_sums
-from tillroll.llm.words import Words
+from tillroll.llm.arrays import run_heads, run_sums
+from tillroll.llm.repeats import AT_ONCE, RepeatedWindows, duplicate_lines
+from tillroll.llm.words import Words, words_by_piece
 
 # Characters that are common in markup and spam, and rare in prose.
 SYMBOLS = b"#*$%&|<>"
@@ -37,55 +38,80 @@ FEATURES = (
 _NOT_A_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 
-def base_counts(texts: list[bytes], words: Words) -> dict[str, np.ndarray]:
-    """For each text: its words, their characters, symbols, repeated lines and repeated words."""
-    counts = {
-        "n_words": words.counts,
-        "word_chars": [len(text.translate(None, _NOT_A_CHARACTER)) for text in texts],
-        "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in texts],
-        "n_dup_lines": [_duplicate_lines(text) for text in texts],
-        "n_repeat_words": _repeated_words(words),
-    }
-    return {name: np.asarray(values, np.int64) for name, values in counts.items()}
+class BaseCounts:
+    """The counts of a run of texts, given each of its ``words_by_piece`` in turn.
+
+    The pieces must overlap by at least ``REPEAT_WINDOW - 1`` words.
+    """
+
+    def __init__(self, texts: list[bytes]) -> None:
+        self._texts, self._n_words = texts, 0
+        self._repeats = RepeatedWindows(texts, REPEAT_WINDOW)
+
+    def add(self, words: Words) -> None:
+        self._n_words += words.counts - words.tail
+        self._repeats.add(words)
+
+    def totals(self) -> dict[str, np.ndarray]:
+        """Each text's words, their characters, its symbols, repeated lines and repeated words."""
+        starts = self._repeats.marks()
+        repeated = starts.copy()
+        for step in range(1, REPEAT_WINDOW):
+            repeated[step:] |= starts[:-step]
+        by_text = np.split(repeated, np.cumsum(self._n_words)[:-1])
+        counts = {
+            "n_words": self._n_words,
+            "word_chars": [len(text.translate(None, _NOT_A_CHARACTER)) for text in self._texts],
+            "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in self._texts],
+            "n_dup_lines": [duplicate_lines(text) for text in self._texts],
+            "n_repeat_words": [np.count_nonzero(flags) for flags in by_text],
+        }
+        return {name: np.asarray(values, np.int64) for name, values in counts.items()}
 
 
 def feature_matrix(texts: list[bytes]) -> np.ndarray:
-    """One row of ``FEATURES`` for each text; a text without words has zeros."""
-    words = Words(texts)
-    base = base_counts(texts, words)
-    n_words, n_chars = np.maximum(words.counts, 1), np.maximum(base["word_chars"], 1)
-    classes = _byte_class_counts(texts)
-    own_words = words.within_text(words.hashes)
-    distinct = [run_heads(np.sort(own)).sum() for own in np.split(own_words, words.bounds[1:-1])]
+    """One row of ``FEATURES`` for each of a run of texts; a text without words has zeros.
+
+    Distinct words are counted by their 64-bit hashes, which is exact enough for a share.
+    """
+    counter, word_kinds, vocabularies = BaseCounts(texts), 0, []
+    for words in words_by_piece(texts, REPEAT_WINDOW - 1):
+        counter.add(words)
+        word_kinds += _word_kinds(words)
+        vocabularies.append([_distinct(own) for own in np.split(words.hashes, words.bounds[1:-1])])
+    base, classes = counter.totals(), _byte_class_counts(texts)
+    n_words, n_chars = np.maximum(base["n_words"], 1), np.maximum(base["word_chars"], 1)
+    if len(vocabularies) > 1:
+        vocabularies = [[_distinct(*(of_piece for (of_piece,) in vocabularies))]]
     features = [
-        np.log1p(words.counts),
+        np.log1p(base["n_words"]),
         base["word_chars"] / n_words,
         base["n_symbols"] / n_chars,
         base["n_dup_lines"] / (classes["line_break"] + 1),
         base["n_repeat_words"] / n_words,
-        distinct / n_words,
-        run_sums(~run_heads(own_words), words.bounds) / n_words,
-        run_sums(words.lengths <= 3, words.bounds) / n_words,
-        run_sums(words.lengths >= 12, words.bounds) / n_words,
+        list(map(len, vocabularies[0])) / n_words,
+        *(word_kinds / n_words),
         *(count / n_chars for count in classes.values()),
     ]
-    return np.column_stack(features) * (words.counts > 0)[:, None]
+    return np.column_stack(features) * (base["n_words"] > 0)[:, None]
 
 
-def _byte_class_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
-    counts = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts])
-    return {name: counts[:, list(members)].sum(axis=1) for name, members in _BYTE_CLASSES.items()}
+def _word_kinds(words: Words) -> np.ndarray:
+    """For each text: the words that the same word follows, the short words and the long ones."""
+    stutters = (words.ids == np.roll(words.ids, -1)) & words.fits(2)
+    kinds = (stutters, words.lengths <= 3, words.lengths >= 12)
+    return np.array([run_sums(flags, np.minimum(words.bounds, words.own_end)) for flags in kinds])
 
 
-def _duplicate_lines(text: bytes) -> int:
-    lines = [line for line in text.split(b"\n") if line.strip()]
-    return len(lines) - len(set(lines))
+def _distinct(*hashes: np.ndarray) -> np.ndarray:
+    ordered = np.concatenate(hashes)
+    ordered.sort()
+    return ordered[run_heads(ordered)]
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    """How many words lie in a window that occurs more than once in their text."""
-    starts = np.flatnonzero(words.fits(REPEAT_WINDOW))
-    windows = words.within_text(words.window_hashes(REPEAT_WINDOW))[starts]
-    ordered = np.sort(windows)
-    starts = starts[is_among(windows, ordered[~run_heads(ordered)])]
-    return run_sums(covered(starts, starts + REPEAT_WINDOW, len(words)), words.bounds)
+def _byte_class_counts(texts: list[bytes]) -> dict[str, np.ndarray]:
+    counts = np.zeros((len(texts), 256), np.int64)
+    for row, text in zip(counts, texts, strict=True):
+        for start in range(0, len(text), AT_ONCE):
+            row += np.bincount(np.frombuffer(text, np.uint8)[start:][:AT_ONCE], minlength=256)
+    return {name: counts[:, list(members)].sum(axis=1) for name, members in _BYTE_CLASSES.items()}

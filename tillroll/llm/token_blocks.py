@@ -1,114 +1,99 @@
-"""A corpus as blocks of numbered words, which put their questions to a sharded model.
-
-A model that grows with the corpus cannot be broadcast. Instead, a block sends each of its distinct
-keys once to the shard that knows it, and gets the answers back in the order in which it asked. A
-very frequent word thus costs a shard one key per block, like any other.
-"""
+"""A corpus split into words once, as blocks of numbered words."""
 
 from collections.abc import Callable, Iterator
-from typing import TypeVar
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tillroll.llm.frames import by_bucket
-from tillroll.llm.parcels import pack, pack_runs, unpack_all, unpack_runs
-from tillroll.llm.words import Words, byte_slices, gathered, row_slices
-
-Shard = TypeVar("Shard")
-
-MESSAGES = "block long, bucket int, parcel binary"
+from pyspark.sql import DataFrame
 
-# The hash that stands for the end of a text.
-END_HASH = 0
+from tillroll.llm.arrays import ranges
+from tillroll.llm.parcels import pack, unpack
+from tillroll.llm.words import Words, gathered, row_slices, text_pieces
 
-# Parcels are answered together up to this size, which keeps the working arrays in the CPU cache.
-_ANSWERED_BYTES = 128 * 1024
 
+def token_blocks(
+    rows: DataFrame, prepare: Callable[[bytes], bytes], overlap: int, block_tokens: int
+) -> DataFrame:
+    """Blocks of about ``block_tokens`` tokens, the words of each ``prepare``d ``text``.
 
-def token_blocks(texts: DataFrame, block_tokens: int) -> DataFrame:
-    """One row for each run of whole texts with about ``block_tokens`` tokens.
-
-    A text's tokens are its words, with A-Z lower-cased, and one end. ``words`` holds the block's
-    distinct 64-bit word hashes in order and ``counts`` their counts; ``word_places`` reads the
-    ``tokens``. The ``block`` numbers are fixed only once the result is stored.
+    A long text is cut into pieces that share ``overlap`` words, and may fill many blocks. Every
+    piece carries its row's other columns. ``TokenBlock`` reads a block.
     """
 
-    def tokenise(rows: pa.RecordBatch, part: list[bytes]) -> tuple:
-        words = Words([text.lower() for text in part])
-        return rows["doc_id"], words.counts + 1, np.insert(words.hashes, words.bounds[1:], END_HASH)
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+        for others, texts in row_slices(batches):
+            prepared = [prepare(text) for text in texts]
+            runs = [(prepared, 0, 0)]
+            if len(texts) == 1:
+                runs = (([p.text], p.lead, p.tail) for p in text_pieces(prepared[0], overlap))
+            for run, lead, tail in runs:
+                words = Words(run)
+                sizes = [words.counts, np.full(len(run), lead), np.full(len(run), tail)]
+                names = [*others.column_names, "length", "lead", "tail"]
+                yield pa.record_batch([*others.columns, *sizes], names), words.spellings
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (tokenise(rows, part) for rows, part in row_slices(batches))
-        for group in gathered(slices, lambda tokenised: len(tokenised[2]), block_tokens):
-            doc_ids, lengths, hashes = zip(*group, strict=True)
-            yield _block(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(hashes))
-
-    blocks = texts.mapInArrow(
-        build,
-        "doc_ids array<long>, lengths array<long>, tokens binary, words binary, counts binary, "
-        "n_tokens long, n_words long",
-    )
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+        return map(_block, gathered(tokenise(batches), lambda run: _weight(run[1]), block_tokens))
 
+    carried = ", ".join(f"{name}: {kind}" for name, kind in rows.drop("text").dtypes)
+    schema = f"""pieces array<struct<{carried}, length: long, lead: long, tail: long>>,
+        tokens binary, words binary, n_tokens long, vocabulary_weight long"""
+    return rows.mapInArrow(build, schema)
 
-def word_places(block: pa.Table) -> np.ndarray:
-    """The place of each of a block's tokens in its list of ``words``."""
-    counts = unpack_all(block["counts"], np.int64)
-    return _by_frequency(counts)[unpack_all(block["tokens"], np.uint32)]
 
+def block_totals(blocks: DataFrame) -> tuple[int, int]:
+    """The tokens of all blocks, and the size of their lists of words, likewise in tokens."""
+    return tuple(n or 0 for n in blocks.groupBy().sum("n_tokens", "vocabulary_weight").first())
 
-def addressed(block: int, parcels: pa.RecordBatch) -> pa.RecordBatch:
-    """Parcels as ``MESSAGES`` from a block."""
-    return parcels.add_column(0, "block", pa.array(np.full(len(parcels), block, np.int64)))
 
+class TokenBlock:
+    """A block's ``tokens``, as places in its list of distinct ``words``, piece after piece."""
 
-def answered(
-    questions: DataFrame,
-    key_type: DTypeLike,
-    open_shard: Callable[[int], Shard],
-    answer: Callable[[Shard, np.ndarray], np.ndarray],
-) -> DataFrame:
-    """Stream ``MESSAGES`` past their shards, replacing each parcel of keys by their answers."""
+    def __init__(self, block: pa.Table) -> None:
+        self.pieces = block["pieces"][0].values
+        self.words = unpack(block["words"])
+        self.tokens = unpack(block["tokens"])[0].to_numpy().astype(np.int32)
+        self.lengths = self.pieces.field("length").to_numpy()
 
-    def reply(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = open_shard(key[0].as_py())
-        for batch in batches:
-            for rows in byte_slices(batch["parcel"], _ANSWERED_BYTES):
-                keys, bounds = unpack_runs(batch["parcel"][rows], key_type)
-                yield batch[rows].set_column(2, "parcel", pack_runs(answer(shard, keys), bounds))
+    def of_tokens(self, name: str) -> np.ndarray:
+        """A column of the pieces, repeated for each of their tokens."""
+        return np.repeat(self.pieces.field(name).to_numpy(zero_copy_only=False), self.lengths)
 
-    return by_bucket(questions).applyInArrow(reply, MESSAGES)
+    @property
+    def position(self) -> np.ndarray:
+        """How many tokens of its piece precede each token."""
+        return ranges(0, self.lengths)
 
+    @cached_property
+    def left(self) -> np.ndarray:
+        """How many tokens of its piece follow each token."""
+        return -ranges(1 - self.lengths, self.lengths).astype(np.int32)
 
-def empty_parcels(spark: SparkSession, shards: int) -> DataFrame:
-    """A parcel without records for every shard, so that none goes unbuilt."""
-    nothing = F.lit(pack(np.empty(0, np.uint8)))
-    return spark.range(shards).select(F.expr("int(id) AS bucket"), nothing.alias("parcel"))
+    @property
+    def own(self) -> np.ndarray:
+        """Flags the tokens that the next piece does not have again."""
+        return self.left >= self.of_tokens("tail")
 
 
-def _by_frequency(counts: np.ndarray) -> np.ndarray:
-    return np.argsort(-counts, kind="stable")
+def _weight(words: pa.Array) -> int:
+    """The number of words, or more if they are long."""
+    return max(len(words), words.nbytes // 24)
 
 
-def _block(doc_ids: pa.Array, lengths: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    numbered = pa.array(hashes).dictionary_encode()
-    words, places = np.unique(numbered.dictionary.to_numpy(), return_inverse=True)
-    places = places[numbered.indices.to_numpy()]
-    counts = np.bincount(places)
-    # Tokens are stored by frequency rank, because mostly small numbers compress well.
-    tokens = np.argsort(_by_frequency(counts)).astype(np.uint32)[places]
+def _block(runs: list[tuple[pa.RecordBatch, pa.Array]]) -> pa.RecordBatch:
+    pieces, spellings = zip(*runs, strict=True)
+    pieces = pa.concat_batches(pieces).to_struct_array()
+    numbered = pa.concat_arrays(spellings).dictionary_encode()
+    # Words are listed by falling frequency, because mostly small numbers compress well.
+    by_frequency = np.argsort(-np.bincount(numbered.indices), kind="stable")
+    tokens = np.argsort(by_frequency)[numbered.indices]
     return pa.record_batch(
         {
-            "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
-            "lengths": [lengths],
-            "tokens": [pack(tokens)],
-            "words": [pack(words)],
-            "counts": [pack(counts)],
+            "pieces": pa.ListArray.from_arrays([0, len(pieces)], pieces),
+            "tokens": [pack(pa.record_batch({"token": tokens}))],
+            "words": [pack(pa.record_batch({"word": numbered.dictionary.take(by_frequency)}))],
             "n_tokens": [len(tokens)],
-            "n_words": [len(words)],
+            "vocabulary_weight": [_weight(numbered.dictionary)],
         }
     )

@@ -11,6 +11,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tillroll.llm.arrays import bounds_of
+from tillroll.llm.words import text_pieces
 
 # A byte-level vocabulary spells these bytes as themselves, and the others from U+0100 upward.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -19,6 +20,10 @@ _SPELLING = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b n
 # Latin and Cyrillic letters after an optional space, which the pre-tokenizer never splits.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɿЀ-ѿ]+")
 
+# The pre-tokenizer always splits before a run of white space. No white space in UTF-8 starts with
+# any of these bytes.
+_BEFORE_WHITE_SPACE = re.compile(rb"[!-~\xC3-\xE0\xE4-\xF4][\x80-\xBF]*(?=\s)")
+
 
 class Fragments(NamedTuple):
     """Texts cut into parts that can be encoded on their own, and which parts each text has."""
@@ -41,6 +46,12 @@ class Encoder:
         self._tokenizer.no_padding()
         self._splits_at_words = _is_plain_byte_level(json.loads(definition))
 
+    def pieces(self, text: bytes) -> Iterator[bytes]:
+        """A long text in pieces that encode to its ids, if this tokenizer's splits are known."""
+        if not self._splits_at_words:
+            return iter([text])
+        return (piece.text for piece in text_pieces(text, edge=_BEFORE_WHITE_SPACE))
+
     def split(self, texts: list[bytes]) -> Fragments:
         data = np.frombuffer(b"".join(texts), np.uint8)
         ends = bounds_of([len(text) for text in texts])

@@ -1,49 +1,81 @@
-"""Words and word windows of many texts at once, as arrays instead of Python strings."""
+"""Words and word windows of many texts at once, as arrays instead of Python strings.
 
+Working arrays take some thirty times the bytes of their text. Short texts are therefore read in
+runs of about ``SLICE_BYTES``, and a longer text in overlapping pieces of that size.
+"""
+
+import re
 from collections.abc import Callable, Iterable, Iterator
-from typing import TypeVar
+from functools import cached_property
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from tillroll.llm.arrays import bounds_of, mix, ranges
+from tillroll.llm.rolling import PrefixPolynomials
 
 Item = TypeVar("Item")
 
-# Working arrays take some twenty times the bytes of their text, so texts are read in slices.
 SLICE_BYTES = 512 * 1024
 
-# Odd bases of two independent polynomial hashes.
-_BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_WORD_END = re.compile(rb"\S(?=\s)")
 
 
-def byte_slices(values: pa.Array, limit: int) -> Iterator[slice]:
-    """Runs of non-null strings with at most ``limit`` bytes; a longer one is a run of its own."""
-    bounds, start = bounds_of(pc.binary_length(values).to_numpy()), 0
-    while start < len(values):
-        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
-        yield slice(start, end)
-        start = end
+class Piece(NamedTuple):
+    """Whole words of a text from byte ``offset`` on.
+
+    The first ``lead`` of them also end the piece before, and the last ``tail`` start the next.
+    """
+
+    text: bytes
+    offset: int
+    lead: int
+    tail: int
+
+
+def text_pieces(text: bytes, overlap: int = 0, edge: re.Pattern = _WORD_END) -> Iterator[Piece]:
+    """Cut a text after the first ``edge`` beyond each ``SLICE_BYTES``, repeating ``overlap`` words.
+
+    Every run of ``overlap + 1`` words then lies in exactly one piece.
+    """
+    start = done = lead = 0
+    while cut := edge.search(text, done + SLICE_BYTES):
+        done = cut.end()
+        before, *shared = text[start:done].rsplit(None, overlap)
+        if len(shared) == overlap:
+            yield Piece(text[start:done], start, lead, overlap)
+            start, lead = start + len(before), overlap
+    yield Piece(text[start:], start, lead, 0)
+
 
+def text_slices(texts: pa.Array, row_bytes: int = 0) -> Iterator[tuple[slice, list[bytes]]]:
+    """Runs of non-null texts of at most ``SLICE_BYTES``: their rows and their UTF-8.
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
-    """Runs of whole non-null texts of about ``SLICE_BYTES``: their rows and their UTF-8."""
+    A longer text is a run of its own. Each row counts ``row_bytes`` on top of its text.
+    """
     encoded = texts.cast(pa.large_binary())
-    return ((rows, encoded[rows].to_pylist()) for rows in byte_slices(encoded, SLICE_BYTES))
+    bounds, start = bounds_of(pc.binary_length(encoded).to_numpy() + row_bytes), 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, "right")) - 1)
+        yield slice(start, end), encoded[start:end].to_numpy(zero_copy_only=False).tolist()
+        start = end
 
 
-def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def row_slices(
+    batches: Iterable[pa.RecordBatch], row_bytes: int = 0
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """``text_slices`` of each batch's ``text``, with a copy of the rows' other columns."""
     for batch in batches:
         others = batch.drop_columns(["text"])
-        for rows, texts in text_slices(batch["text"]):
+        for rows, texts in text_slices(batch["text"], row_bytes):
             yield others.take(np.arange(rows.start, rows.stop)), texts
 
 
 def gathered(
-    items: Iterable[Item], size: Callable[[Item], int], limit: int
+    items: Iterable[Item], size: Callable[[Item], int], limit: float
 ) -> Iterator[list[Item]]:
     """Consecutive items in lists, each closed as soon as its total size reaches ``limit``."""
     group, total = [], 0
@@ -57,64 +89,90 @@ def gathered(
         yield group
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """The XXH3 of each byte string, for choosing its bucket."""
+    return np.fromiter(map(xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
+
+
+def joined(words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The words between each two bounds, with one space between them."""
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, words), b" ")
+
+
 class Words:
     """The words of some UTF-8 texts, numbered through from the first text to the last.
 
-    ``counts`` and ``bounds`` say which words each text has. For each word, ``owner`` is its text,
-    ``position`` its place there, and ``starts`` and ``lengths`` its bytes in ``data``.
+    ``counts`` and ``bounds`` say which words each text has. For each word, ``starts`` and
+    ``lengths`` locate its bytes in the texts joined by a space. ``offset`` and ``tail`` are those
+    of a ``Piece``: the words before ``own_end`` are this piece's to count.
     """
 
-    def __init__(self, texts: list[bytes]) -> None:
-        # The trailing spaces let eight bytes be read at the start of any word.
-        self.data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
-        in_word = (self.data != 32) & (self.data - 9 > 4)
-        edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-        self.starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
+    def __init__(self, texts: list[bytes], offset: int = 0, tail: int = 0) -> None:
+        self._data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
+        in_word = self._data - 9 > 4
+        in_word &= self._data != 32
+        self._edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        self.starts, self.lengths = self._edges[::2], self._edges[1::2] - self._edges[::2]
         self.bounds = np.searchsorted(self.starts, bounds_of([len(text) + 1 for text in texts]))
         self.counts = np.diff(self.bounds)
-        self.owner = np.repeat(np.arange(len(texts)), self.counts)
-        self.position = ranges(0, self.counts)
-        self.hashes = self._hash_words()
+        self.offset, self.tail, self.own_end = offset, tail, len(self.starts) - tail
+        self.is_piece = bool(offset or tail)
 
     def __len__(self) -> int:
         return len(self.starts)
 
+    @cached_property
+    def owner(self) -> np.ndarray:
+        """Each word's text."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+    @cached_property
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        offsets = np.append(0, self._edges + 1).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self._data)]
+        gaps_and_words = pa.Array.from_buffers(pa.binary(), len(self._edges), buffers)
+        return gaps_and_words.take(np.arange(1, len(self._edges), 2))
+
+    @property
+    def ids(self) -> np.ndarray:
+        """Numbers below ``len(self)`` that are equal exactly where the words' bytes are."""
+        return self._numbered.indices.to_numpy()
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return hash_words(self._numbered.dictionary)[self.ids]
+
     def fits(self, width: int) -> np.ndarray:
         """Flags the words at which a window of ``width`` words starts within one text."""
-        return self.position + width <= np.repeat(self.counts, self.counts)
+        return ranges(-self.counts, self.counts) <= -width
 
-    def window_hashes(self, width: int, lane: int = 0) -> np.ndarray:
-        """A 64-bit hash of the window at each word; meaningful where the window ``fits``.
+    def windows(self, width: int) -> np.ndarray:
+        """The words at which such a window starts, but for those left to the next piece."""
+        return np.flatnonzero(self.fits(width)[: self.own_end])
 
-        Lanes 0 and 1 are independent, and together make a 128-bit fingerprint.
-        """
-        base, size = _BASES[lane], len(self)
-        powers = np.cumprod(np.full(size, base, np.uint64))
-        inverses = np.cumprod(np.full(size, pow(base, -1, 1 << 64), np.uint64))
-        sums = np.zeros(size + width, np.uint64)
-        np.cumsum((mix(self.hashes) if lane else self.hashes) * powers, out=sums[1 : size + 1])
-        return mix((sums[width:] - sums[:size]) * inverses + np.uint64(width))
+    def window_hashes(self, starts: np.ndarray, width: int) -> np.ndarray:
+        return self._polynomials.hashes(starts, width)
 
     def ending_hashes(self, size: int) -> np.ndarray:
         """A 64-bit hash of each word's last ``size`` bytes, for a size of at most eight."""
-        sizes = np.minimum(self.lengths, size)
-        return mix(self._read(self.starts + self.lengths - sizes, sizes))
-
-    def within_text(self, hashes: np.ndarray) -> np.ndarray:
-        """Make per-word hashes equal only where they also belong to the same text."""
-        return hashes + np.repeat(mix(np.arange(len(self.counts))), self.counts)
-
-    def _hash_words(self) -> np.ndarray:
-        """Sum a scrambled value for each eight bytes of a word, all words in one pass."""
-        limbs = (self.lengths + 7) >> 3
-        offsets = ranges(0, limbs) << 3
-        left = np.repeat(self.lengths, limbs) - offsets
-        values = self._read(np.repeat(self.starts, limbs) + offsets, np.minimum(left, 8))
-        sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(mix(values + left.view(np.uint64) * np.uint64(_BASES[0])), out=sums[1:])
-        return np.diff(sums[bounds_of(limbs)])
-
-    def _read(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Up to eight bytes at each start, as one integer."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        return eights[starts] & _LOW_BYTES[sizes]
+        endings, last = np.zeros(len(self), np.uint64), self.starts + self.lengths
+        for back in range(size):
+            longer = endings << 8 | self._data.take(last - back, mode="clip")
+            endings = np.where(back < self.lengths, longer, endings)
+        return mix(endings)
+
+    @cached_property
+    def _numbered(self) -> pa.DictionaryArray:
+        return self.spellings.dictionary_encode()
+
+    @cached_property
+    def _polynomials(self) -> PrefixPolynomials:
+        return PrefixPolynomials(self.hashes)
+
+
+def words_by_piece(texts: list[bytes], overlap: int) -> Iterator[Words]:
+    """The ``Words`` of a run of texts: all at once, or piece by piece if it is one long text."""
+    if len(texts) > 1:
+        return iter([Words(texts)])
+    return (Words([p.text], p.offset, p.tail) for p in text_pieces(texts[0], overlap))
