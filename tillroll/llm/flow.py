@@ -1,27 +1,12 @@
-"""How many words each source should supply, and which documents' words they should be."""
+"""Which documents' words should fill the quota of each source."""
 
 from collections import deque
 from collections.abc import Hashable, Mapping
-from fractions import Fraction
 
 Source = Hashable
 Pattern = tuple[Source, ...]
 
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], budget: float, max_repeats: int
-) -> dict[Source, float]:
-    """Share ``budget`` by weight. What a source cannot supply is reshared among the others."""
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    targets = dict.fromkeys(sizes, 0.0)
-    left, weight_left = Fraction(budget), sum(shares.values())
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        target = min(left * shares[source] / weight_left, max_repeats * sizes[source])
-        targets[source] = float(target)
-        left, weight_left = left - target, weight_left - shares[source]
-    return targets
-
-
 def route(
     capacities: Mapping[Pattern, int], quotas: Mapping[Source, int], max_repeats: int
 ) -> dict[Pattern, dict[Source, int]]:

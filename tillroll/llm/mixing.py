@@ -1,32 +1,31 @@
-"""A mix of possibly overlapping sources in chosen proportions, with the least repetition."""
+"""A mix of possibly overlapping sources in chosen proportions, with the least repetition.
 
-import json
-from collections import Counter
+Sources, their sets and the rows are all tables. Nothing but a few totals leaves the cluster, so
+there may be as many sources as hosts on the web.
+"""
+
+import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.flow import Pattern, Source, capped_targets, route
-from tillroll.llm.frames import spare_name
-from tillroll.scale.joins import broadcast_if_small
+from tillroll.functions.columns import named
+from tillroll.llm.components import component_roots
+from tillroll.llm.flow import route
+from tillroll.llm.frames import column, spare_name
+from tillroll.scale.joins import broadcast_if_small, join_small_or_spread
 from tillroll.scale.running import with_running_totals
-from tillroll.scale.scratch import staged
+from tillroll.scale.scratch import ScratchSlot, checkpointed, staged
 
-Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
+# Either a weight for each name, or a rule over the columns of a name and of its rank from 1.
+Weights = Mapping[str | None, float] | Callable[[Column, Column], Column]
 
-_STRETCHES = pa.schema(
-    {
-        "pattern": pa.string(),
-        "place": pa.int32(),
-        "source": pa.string(),
-        "source_size": pa.int64(),
-        "target": pa.float64(),
-        "passes": pa.int64(),
-        "rest": pa.int64(),
-    }
-)
+# Unconnected flow networks are solved together, about this many arcs to a task.
+_ARCS_PER_TASK = 100_000
 
 
 def mix_sources(
@@ -39,51 +38,67 @@ def mix_sources(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
-    max_patterns: int = 1_000_000,
 ) -> DataFrame:
     """Decide how often each row enters the mix, and for which of its sources.
 
-    ``sources`` is the array of a row's source names and ``size`` its words or tokens. ``weights``
-    maps names to weights, or makes that map from the names in code-point order, null last. The
-    sources divide ``share`` times the corpus by weight, none beyond ``max_repeats`` times its size.
+    ``sources`` is the array of a row's source names and ``size`` its words or tokens. The sources
+    divide ``share`` times the corpus as ``source_targets`` says.
 
-    Rows are summed by their set of sources, a minimum-cost flow routes each set's words to the
-    quotas, and whole rows are then drawn in an order fixed by ``seed`` and ``identity``. A source
-    misses its routed words by at most one draw per set. Only the sets' totals are collected; more
-    than ``max_patterns`` sets raise ``ValueError``.
+    Rows are summed by their *pattern*, their set of sources, and a minimum-cost flow routes each
+    pattern's words to the targets. Sources that overlap, directly or through others, are routed in
+    one task. A pattern then gives whole passes over its rows, and a last partial one. That takes
+    rows in an order fixed by ``seed`` and ``identity`` until one does not fit, and then the
+    smallest others while they bring it closer. So a source that overlaps with none stays short only
+    if no further row would help. Any other misses its routed words by at most a row per pattern.
 
     Adds ``copies`` (at most ``max_repeats``) and ``shares``, an array of ``(source, source_size,
     target, copies)``; they replace input columns of those names. Null is a source name like any
-    other, and a name without a weight gets nothing. A row without sources gets no copies. A null
-    size is 0. Rows of equal identity and sources are one draw. An empty table gives no rows.
+    other. A row without sources gets no copies, and a null size is 0. Rows of equal identity are
+    drawn one by one like any others. An empty table gives no rows.
     """
+    working = [spare_name(docs, name) for name in ("pattern", "draw", "words")]
+    pattern, draw, words = working
     names = F.coalesce(sources.cast("array<string>"), F.array())
-    pattern = F.to_json(F.array_sort(F.array_distinct(names)))
-    draw = F.xxhash64(F.lit(seed), identity)
-    words = F.greatest(size.cast("long"), F.lit(0))
-    draws = staged(docs.select(pattern.alias("pattern"), draw.alias("draw"), words.alias("size")))
-
-    totals = draws.groupBy("pattern").agg(F.sum("size")).take(max_patterns + 1)
-    if len(totals) > max_patterns:
-        raise ValueError(f"the rows have more than {max_patterns} different sets of sources")
-    stretches = _stretches(dict(sorted(totals)), weights, share, max_repeats)
-    cuts = staged(_cuts(draws, staged(docs.sparkSession.createDataFrame(stretches))))
-
-    key, plan, drawn = (spare_name(docs, name) for name in ("pattern", "plan", "draw"))
+    rows = docs.withColumns(
+        {
+            pattern: F.to_json(F.array_sort(F.array_distinct(names))),
+            draw: F.xxhash64(F.lit(seed), identity),
+            words: F.greatest(size.cast("long"), F.lit(0)),
+        }
+    )
+    draws = staged(rows.select(*working))
+    if not (repeated := staged(draws.groupBy(draw).count().where("count > 1"))).isEmpty():
+        rows = _with_copies_apart(rows, repeated.select(draw))
+        draws = staged(rows.select(*working))
+    draws = draws.toDF("pattern", "draw", "size")
+
+    def plans() -> DataFrame:
+        totals = staged(draws.groupBy("pattern").agg(*named(total="sum(size)")))
+        members = "posexplode(from_json(pattern, 'array<string>')) AS (place, source)"
+        arcs = totals.selectExpr("*", members)
+        sizes = arcs.groupBy("source").agg(*named(source_size="sum(total)"))
+        budget = share * (totals.groupBy().sum("total").first()[0] or 0)
+        targets = source_targets(sizes, weights, budget, max_repeats)
+        return _cuts(draws, staged(_stretches(arcs, targets, max_repeats)))
+
+    plan = spare_name(docs, "plan")
+    turn = _turn(F.col(draw), F.col(words), F.col(plan).last_draw)
 
     def passes(cut: Column) -> Column:
-        return cut.passes + F.coalesce(F.col(drawn) <= cut.last_draw, F.lit(False)).cast("long")
+        return cut.passes + F.coalesce(F.col(draw) <= cut.last_turn, F.lit(False)).cast("long")
 
     def one_share(stretch: Column) -> Column:
         copies = passes(stretch.end) - F.coalesce(passes(stretch.begin), F.lit(0))
         return stretch.dropFields("place", "begin", "end").withField("copies", copies)
 
+    cuts = ScratchSlot().replace(plans).toDF(pattern, plan)
+    # The generator keeps Catalyst from measuring a row's size again for each of its sources.
     return (
-        docs.withColumns({key: pattern, drawn: draw})
-        .join(broadcast_if_small(cuts.toDF(key, plan)), key, "left")
-        .withColumn("shares", F.coalesce(F.transform(plan, one_share), F.array()))
+        rows.join(broadcast_if_small(cuts), pattern, "left")
+        .withColumn(draw, F.explode(F.array(turn)))
+        .withColumn("shares", F.coalesce(F.transform(F.col(plan).stretches, one_share), F.array()))
         .withColumn("copies", F.expr("aggregate(shares.copies, 0L, (total, n) -> total + n)"))
-        .drop(key, plan, drawn)
+        .drop(plan, *working)
     )
 
 
@@ -94,55 +109,127 @@ def repeat_rows(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn(copy, repeats).drop(copy, "copies", "shares")
 
 
-def _stretches(
-    totals: dict[str, int], weights: Weights, share: float, max_repeats: int
-) -> pa.Table:
-    """Lay each pattern's passes end to end, and give each of its sources one stretch of them.
+def source_targets(
+    sizes: DataFrame, weights: Weights, budget: float, max_repeats: int
+) -> DataFrame:
+    """Add to ``(source, source_size)`` the ``target``: a source's share of ``budget`` by weight.
 
-    A stretch ends after ``passes`` whole passes and ``rest`` more words.
+    No target exceeds ``max_repeats`` times its source. What is left over is reshared by weight, one
+    pass over the sources at a time, until no more of them reach that cap. Ranks are by code point,
+    with null last. A name without a positive weight gets nothing.
     """
-    patterns: dict[str, Pattern] = {key: tuple(json.loads(key)) for key in totals}
-    sizes = Counter()
-    for key, pattern in patterns.items():
-        sizes.update(dict.fromkeys(pattern, totals[key]))
+    weighted = staged(_weighted(sizes, weights))
+    weight, cap = F.col("weight"), F.col("source_size") * float(max_repeats)
+    left, weight_left, n_capped = 0.0, 0.0, -1
+    while True:
+        capped = cap * weight_left < weight * left
+        totals = (F.count_if(capped), F.sum(F.when(capped, cap)), F.sum(F.when(~capped, weight)))
+        found, spent, open_weight = weighted.where(weight > 0).agg(*totals).first()
+        if found <= n_capped:
+            break
+        left, weight_left, n_capped = budget - (spent or 0.0), open_weight or 0.0, found
+    target = F.when(weight > 0, F.least(F.try_divide(weight * left, F.lit(weight_left)), cap))
+    return weighted.select("source", "source_size", target.otherwise(0.0).alias("target"))
+
+
+def _weighted(sizes: DataFrame, weights: Weights) -> DataFrame:
     if callable(weights):
-        weights = weights(sorted(sizes, key=lambda name: (name is None, name)))
-    targets = capped_targets(sizes, weights, share * sum(totals.values()), max_repeats)
-    flows = route(
-        {patterns[key]: total for key, total in totals.items()},
-        {source: round(target) for source, target in targets.items()},
-        max_repeats,
-    )
-    rows = []
-    for key, pattern in patterns.items():
-        end = 0
-        for place, (source, amount) in enumerate(flows[pattern].items()):
-            end += amount
-            passes, rest = divmod(end, totals[key] or 1)
-            values = (key, place, source, sizes[source], targets[source], passes, rest)
-            rows.append(dict(zip(_STRETCHES.names, values, strict=True)))
-    return pa.Table.from_pylist(rows, _STRETCHES)
+        in_one_group = sizes.withColumn("everyone", F.lit(0))
+        by_name = [F.asc_nulls_last("source")]
+        ranked = with_running_totals(in_one_group, ["everyone"], by_name, {"rank": "1L"})
+        return ranked.withColumn("weight", weights(F.col("source"), F.col("rank")).cast("double"))
+    names, values = pa.array([*weights], pa.string()), pa.array([*weights.values()], pa.float64())
+    listed = pa.table({"name": names, "weight": values})
+    return sizes.join(sizes.sparkSession.createDataFrame(listed), F.expr("source <=> name"), "left")
+
+
+def _with_copies_apart(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give each of the rows that share one of the ``repeated`` draws a draw of its own.
+
+    They are numbered in the order of their contents, so reruns agree, and in ranges, so that even a
+    huge group of equal rows is spread over the tasks. The other rows do not move.
+    """
+    (draw,), serial, copy = repeated.columns, spare_name(rows, "serial"), spare_name(rows, "copy")
+    repeats, others = (rows.join(broadcast_if_small(repeated), draw, h) for h in ("semi", "anti"))
+    repeats = checkpointed(repeats.withColumn(serial, F.monotonically_increasing_id()))
+    content = F.xxhash64(*(column(name).cast("string") for name in rows.columns))
+    keys = repeats.select(draw, content, serial).toDF("draw", "content", "serial")
+    numbers = with_running_totals(keys, ["draw"], ["content", "serial"], {"copy": "1L"})
+    numbered = repeats.join(numbers.select("serial", "copy").toDF(serial, copy), serial)
+    return others.union(numbered.withColumn(draw, F.xxhash64(draw, copy)).drop(serial, copy))
+
+
+def _stretches(arcs: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
+    """Lay each pattern's passes end to end, and give each of its sources one stretch of them.
+
+    A stretch ends after ``passes`` whole passes and ``rest`` more half words, the unit in which the
+    middle of a row can be compared with a target.
+    """
+
+    def solve(network: pa.Table) -> pa.Table:
+        network = network.sort_by([("pattern", "ascending"), ("place", "ascending")])
+        members, totals, quotas = defaultdict(list), {}, {}
+        columns = network.select(["pattern", "total", "source", "target"]).to_pydict().values()
+        for key, total, source, target in zip(*columns, strict=True):
+            members[key].append(source)
+            totals[key], quotas[source] = 2 * total, math.ceil(round(2 * target, 6))
+        capacities = {tuple(members[key]): total for key, total in totals.items()}
+        ends = [
+            divmod(end, capacities[pattern] or 1)
+            for pattern, flows in route(capacities, quotas, max_repeats).items()
+            for end in accumulate(flows.values())
+        ]
+        passes, rests = map(pa.array, zip(*ends, strict=True))
+        return network.select(kept).append_column("passes", passes).append_column("rest", rests)
+
+    # Names with equal hashes only put two networks into one task.
+    node = F.xxhash64("source")
+    targets = targets.withColumnRenamed("source", "name")
+    arcs = staged(arcs.join(targets, F.expr("source <=> name")).withColumn("node", node))
+    network = F.col("node")
+    if not (overlaps := arcs.where("place > 0")).isEmpty():
+        first = "xxhash64(from_json(pattern, 'array<string>')[0])"
+        roots = component_roots(overlaps.selectExpr("node AS a", f"{first} AS b").distinct())
+        arcs, network = arcs.join(roots, "node", "left"), F.coalesce("root", "node")
+    task = F.pmod(F.xxhash64(network), F.lit(arcs.count() // _ARCS_PER_TASK + 1))
+    kept = ["pattern", "place", "source", "source_size", "target"]
+    schema = f"{arcs.select(*kept).schema.toDDL()}, passes long, rest long"
+    return arcs.withColumn("task", task).groupBy("task").applyInArrow(solve, schema)
+
+
+def _turn(draw: Column, size: Column, last_draw: Column) -> Column:
+    """A row's place in a pass: by draw up to ``last_draw``, then by size, and empty rows last."""
+    by_size = F.when(draw <= last_draw, 0).when(size > 0, size).otherwise(2**63 - 1)
+    return F.struct(by_size.alias("by_size"), draw.alias("draw"))
 
 
 def _cuts(draws: DataFrame, stretches: DataFrame) -> DataFrame:
-    """Each pattern's stretches, their ends turned from words into the last draw that they take.
+    """Each pattern's stretches, with their ends as the last turn that they take.
 
-    A draw goes to the stretch that holds its middle. With these cuts every row can decide for
+    A row goes to the stretch that holds its middle. With these cuts every row can decide for
     itself, so the texts are never sorted.
     """
-    merged = draws.groupBy("pattern", "draw").agg(F.sum("size").alias("size"))
-    last_draws = (
-        with_running_totals(merged, ["pattern"], ["draw"], {"through": "size"})
-        .join(broadcast_if_small(stretches), "pattern")
-        .where("2 * through - size < 2 * rest")
+    last_passes = staged(stretches.groupBy("pattern").agg(*named(rest="max_by(rest, place)")))
+    by_draw = with_running_totals(draws, ["pattern"], ["draw"], {"through": "size"})
+    fitting = join_small_or_spread(by_draw, last_passes, ["pattern"]).where("2 * through <= rest")
+    last_draws = staged(fitting.groupBy("pattern").agg(*named(last_draw="max(draw)")))
+
+    turn = _turn(*map(F.col, ("draw", "size", "last_draw"))).alias("turn")
+    turns = join_small_or_spread(draws, last_draws, ["pattern"], "left")["pattern", "size", turn]
+    by_turn = with_running_totals(turns, ["pattern"], ["turn"], {"through": "size"})
+    last_turns = (
+        join_small_or_spread(by_turn, stretches.select("pattern", "place", "rest"), ["pattern"])
+        .where("2 * through - size < rest")
         .groupBy("pattern", "place")
-        .agg(F.max("draw").alias("last_draw"))
+        .agg(F.max("turn").alias("last_turn"))
     )
     stretch = F.struct("place", "source", "source_size", "target", "begin", "end")
     return (
-        stretches.join(last_draws, ["pattern", "place"], "left")
-        .withColumn("end", F.struct("passes", "last_draw"))
+        stretches.join(last_turns, ["pattern", "place"], "left")
+        .withColumn("end", F.struct("passes", "last_turn"))
         .withColumn("begin", F.lag("end").over(Window.partitionBy("pattern").orderBy("place")))
         .groupBy("pattern")
-        .agg(F.sort_array(F.collect_list(stretch)).alias("plan"))
+        .agg(F.sort_array(F.collect_list(stretch)).alias("stretches"))
+        .join(last_draws, "pattern", "left")
+        .select("pattern", F.struct("last_draw", "stretches"))
     )

@@ -1,7 +1,6 @@
 """The production settings of the operators, shared by the ready-made queries and the pipeline."""
 
 import os
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ def mixed(docs: DataFrame, size: Column, text_hash: Column) -> DataFrame:
     """``mix_sources`` by the ``source`` column, to as many words as there are."""
     return mix_sources(
         docs,
-        lambda sources: dict(zip(sources, cycle(SOURCE_WEIGHTS))),
+        lambda _, rank: F.lit([*SOURCE_WEIGHTS])[((rank - 1) % len(SOURCE_WEIGHTS)).cast("int")],
         sources=F.array("source"),
         size=size,
         identity=F.xxhash64("doc_id", text_hash),
