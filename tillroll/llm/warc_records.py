@@ -43,17 +43,16 @@ def gzip_member(record: bytes, level: int) -> bytes:
 
 
 def scan_records(
-    file: BinaryIO, wanted: Callable[[Fields], bool], with_blocks: bool
+    file: BinaryIO, wanted: Callable[[Fields], bool], with_blocks: bool, end: int | None = None
 ) -> Iterator[tuple[Fields, bytes | None]]:
     """The wanted records of a plain or gzipped archive: fields by lower-case name, and the block.
 
+    They are read from where the file stands, up to one of its ``record_offsets`` or to its end.
     Other blocks are never held in memory. In a plain archive, or one whose gzip members state their
     length, they are not even read.
     """
-    while start := file.read(_MEMBER_HEAD_BYTES):
-        file.seek(-len(start), io.SEEK_CUR)
-        stream = _GzipMember(file, start) if start[:2] == _MEMBER_START[:2] else _PlainRun(file)
-        while (fields := _read_fields(stream)) is not None:
+    for _, stream in _entries(file, end):
+        for fields in stream.headers():
             size, is_wanted = _block_size(fields), wanted(fields)
             if is_wanted and with_blocks:
                 yield fields, _exactly(stream.read(size), size)
@@ -63,12 +62,26 @@ def scan_records(
                 yield fields, None
 
 
-class _PlainRun:
-    """Uncompressed records up to the end of the file."""
+def record_offsets(file: BinaryIO, spacing: int) -> list[int]:
+    """Places at which reading can start, ``spacing`` or more bytes apart, by headers alone."""
+    offsets = [0]
+    for offset, stream in _entries(file, None):
+        if offset - offsets[-1] >= spacing:
+            offsets.append(offset)
+        for fields in stream.headers():
+            stream.skip(_block_size(fields))
+    return offsets
+
+
+class _PlainRecord:
+    """One uncompressed record."""
 
     def __init__(self, file: BinaryIO) -> None:
         self._file, self.read, self.readline = file, file.read, file.readline
 
+    def headers(self) -> Iterator[Fields]:
+        yield _read_fields(self)
+
     def skip(self, size: int) -> None:
         _move_to(self._file, self._file.tell() + size)
 
@@ -85,6 +98,10 @@ class _GzipMember:
             stored_size, self._plain_size = struct.unpack(_TWO_NUMBERS, start[-8:])
             self._end = file.tell() + stored_size
 
+    def headers(self) -> Iterator[Fields]:
+        """The header of each record. Its block must be read or skipped before the next."""
+        return iter(lambda: _read_fields(self), None)
+
     def readline(self) -> bytes:
         while b"\n" not in self._ready and self._is_open:
             self._ready += self._inflate(max(_HEADER_STEP, len(self._ready)))
@@ -119,7 +136,21 @@ class _GzipMember:
         return plain
 
 
-def _read_fields(stream: _PlainRun | _GzipMember) -> Fields | None:
+def _entries(file: BinaryIO, end: int | None) -> Iterator[tuple[int, _PlainRecord | _GzipMember]]:
+    """Each plain record or gzip member with its offset. It must be used up before the next."""
+    while (offset := file.tell()) != end and (start := file.read(_MEMBER_HEAD_BYTES)):
+        if end is not None and offset > end:
+            break
+        blanks = len(start) - len(start.lstrip())
+        file.seek(offset + blanks)
+        if not blanks:
+            is_gzip = start[:2] == _MEMBER_START[:2]
+            yield offset, _GzipMember(file, start) if is_gzip else _PlainRecord(file)
+    if end not in (None, offset):
+        raise WarcError(f"no record ends at byte {end}; the archive or its index has changed")
+
+
+def _read_fields(stream: _PlainRecord | _GzipMember) -> Fields | None:
     """The next record's header, or None at the end. Values of a repeated field are joined."""
     while (line := stream.readline()) and not line.strip():
         continue

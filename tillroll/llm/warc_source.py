@@ -1,30 +1,38 @@
 """A Spark data source for folders of WARC files, written against the Python data source API.
 
-Reading options: ``payloads`` (``false`` reads headers only) and ``partition_bytes``. Writing
-options: ``gzip_level`` (0 writes plain files) and ``file_bytes``.
+Reading options: ``payloads`` (``false`` reads headers only), ``partition_bytes`` and
+``index_path`` (see ``warc_index``). Writing options: ``gzip_level`` (0 writes plain files),
+``file_bytes`` and ``index_spacing``.
 
 Prefer ``web_archive.read_warc``. A DataFrame loaded directly must serve one query only, because
 Spark 4.1 reuses the filters of one query for the next.
 """
 
-import io
 import operator
 import re
 import uuid
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import chain
+from functools import partial
+from itertools import chain, starmap
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.llm.storage import locate
-from tillroll.llm.warc_records import Fields, WarcError, encode_record, gzip_member, scan_records
+from tillroll.llm.warc_index import (
+    FILE_BUFFER_BYTES,
+    INDEX_SPACING,
+    INDEX_SUFFIX,
+    Indexes,
+    encode_index,
+    list_archives,
+    opened,
+)
+from tillroll.llm.warc_records import Fields, encode_record, gzip_member, scan_records
 from tillroll.llm.words import gathered
 
 # The header fields that have columns of their own. Filters on these are decided from the header.
@@ -51,10 +59,11 @@ SCHEMA = pa.schema(
     }
 )
 
+DEFAULT_PARTITION_BYTES = 16 * 1024 * 1024
+
 _FIELD_OF = {column: field.lower() for column, field in HEADER_COLUMNS.items()}
 _HTTP_HEAD_END = re.compile(rb"\n\r?\n|\Z")
 _BATCH_BYTES = 4 * 1024 * 1024
-_FILE_BUFFER_BYTES = 256 * 1024
 # By convention, the name of an archive that is still being written ends like this.
 _UNFINISHED = ".open"
 
@@ -91,7 +100,8 @@ class WarcReader(ds.DataSourceReader):
     def __init__(self, options: Mapping[str, str]) -> None:
         self._uri = options["path"]
         self._with_payloads = options.get("payloads", "true").lower() == "true"
-        self._partition_bytes = int(options.get("partition_bytes", 16 * 1024 * 1024))
+        self._partition_bytes = int(options.get("partition_bytes", DEFAULT_PARTITION_BYTES))
+        self._indexes = Indexes(self._uri, options.get("index_path"))
         self._filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
@@ -100,35 +110,27 @@ class WarcReader(ds.DataSourceReader):
         return [condition for condition in filters if not _is_on_header(condition)]
 
     def partitions(self) -> list[ds.InputPartition]:
-        """Whole files, largest first, with small ones packed together.
-
-        A file is not split, because a payload may hold bytes that look like the start of a record.
-        """
-        files, path = locate(self._uri)
-        found = [files.get_file_info(path)]
-        if not found[0].is_file:
-            listed = files.get_file_info(fs.FileSelector(path, recursive=True))
-            found = [f for f in listed if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
-        found.sort(key=lambda info: (-info.size, info.path))
-        groups = list(gathered(found, lambda info: info.size, self._partition_bytes)) or [[]]
-        return [ds.InputPartition([info.path for info in group]) for group in groups]
+        """Byte ranges, largest first: large files split by their index, and small ones packed."""
+        split = partial(self._indexes.split, range_bytes=self._partition_bytes)
+        with ThreadPoolExecutor() as pool:
+            found = list(chain.from_iterable(pool.map(split, list_archives(self._uri))))
+        found.sort(key=lambda part: (-part.size, part))
+        groups = list(gathered(found, lambda part: part.size, self._partition_bytes)) or [[]]
+        return [ds.InputPartition([tuple(part) for part in group]) for group in groups]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(map(self._rows, partition.value))
+        rows = chain.from_iterable(starmap(self._rows, partition.value))
         for group in gathered(rows, lambda row: 1024 + len(row.get("payload", b"")), _BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(group, SCHEMA)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, path: str, start: int, end: int) -> Iterator[dict]:
         def wanted(fields: Fields) -> bool:
             return all(_holds(condition, fields) for condition in self._filters)
 
-        files, _ = locate(self._uri)
-        with io.BufferedReader(files.open_input_file(path), _FILE_BUFFER_BYTES) as file:
-            try:
-                for fields, block in scan_records(file, wanted, self._with_payloads):
-                    yield _row(fields, block) | {"file": path}
-            except (WarcError, zlib.error, OSError) as error:
-                raise WarcError(f"{path}: {error}") from error
+        with opened(self._uri, path) as file:
+            file.seek(start)
+            for fields, block in scan_records(file, wanted, self._with_payloads, end):
+                yield _row(fields, block) | {"file": path}
 
 
 @dataclass
@@ -143,6 +145,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
         self._uri = options["path"]
         self._gzip_level = int(options.get("gzip_level", 1))
         self._file_bytes = int(options.get("file_bytes", 128 * 1024 * 1024))
+        self._index_spacing = int(options.get("index_spacing", INDEX_SPACING))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
         files, folder = locate(self._uri)
@@ -150,12 +153,18 @@ class WarcWriter(ds.DataSourceArrowWriter):
         suffix = ".warc.gz" if self._gzip_level else ".warc"
         records, drafts = map(self._encode, _each_row(iterator)), []
         for first in records:
-            drafts.append(f"{folder}/part-{uuid.uuid4().hex}{suffix}{_UNFINISHED}")
-            with files.open_output_stream(drafts[-1], None, _FILE_BUFFER_BYTES) as out:
+            path, offsets = f"{folder}/part-{uuid.uuid4().hex}{suffix}", [0]
+            archive, index = path + _UNFINISHED, path + INDEX_SUFFIX + _UNFINISHED
+            drafts += [archive, index]
+            with files.open_output_stream(archive, None, FILE_BUFFER_BYTES) as out:
                 for record in chain([first], records):
+                    if out.tell() - offsets[-1] >= self._index_spacing:
+                        offsets.append(out.tell())
                     out.write(record)
-                    if out.tell() >= self._file_bytes:
+                    if (size := out.tell()) >= self._file_bytes:
                         break
+            with files.open_output_stream(index, None) as out:
+                out.write(encode_index(offsets, size))
         return _Drafts(drafts)
 
     def commit(self, messages: list[_Drafts | None]) -> None:

@@ -1,17 +1,20 @@
 """Web pages to WARC archives and back, storing a repeated payload only once."""
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.files import Folder
 from tillroll.llm.frames import whole_text
-from tillroll.llm.warc_source import WarcDataSource
-from tillroll.scale.joins import join_small_or_spread, join_spreading_hot_keys
-from tillroll.scale.scratch import staged
+from tillroll.llm.warc_index import INDEX_SPACING, Indexes, list_archives
+from tillroll.llm.warc_source import DEFAULT_PARTITION_BYTES, WarcDataSource
+from tillroll.scale.joins import join_small_or_spread
+from tillroll.scale.scratch import scratch_folder, staged
+from tillroll.scale.settings import switch_on, switched_on
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -21,23 +24,35 @@ _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 
+# Spark refuses to read a Python source that takes filters unless this is on.
+_FILTER_PUSHDOWN = "spark.sql.python.filterPushdown.enabled"
+
 # Spark fails one of two threads that register a source for the first time at once.
 _REGISTRATION = threading.Lock()
 
 
 def read_warc(
-    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True
+    spark: SparkSession,
+    path: str,
+    where: Column | str = "true",
+    payloads: bool = True,
+    partition_bytes: int = DEFAULT_PARTITION_BYTES,
+    index_path: str | None = None,
 ) -> DataFrame:
     """The records that satisfy ``where``, from a WARC file or all those under a folder.
 
     The parts of ``where`` that concern header columns are decided before a record's block is read;
     see ``warc_source.SCHEMA`` for the columns. A damaged archive fails the read and is named.
+
+    A task reads about ``partition_bytes``. An archive from elsewhere has no index to split it by.
+    If it holds more than one core's share of the bytes, it gets one now, in ``index_path`` for
+    later reads or else in a scratch folder. A file that is a single gzip member cannot be split.
+
+    Spark plans the read later, and then needs its filter pushdown for Python sources. That session
+    setting is therefore left on.
     """
-    _register(spark)
-    records = spark.read.load(Folder(spark, path).uri, "warc", payloads=payloads).where(where)
-    # Spark 4.1 keeps the last filters pushed into a Python source for every later use of the same
-    # DataFrame. This condition is always true, but no later filter can be pushed past it.
-    return records.where(F.spark_partition_id() >= 0)
+    switch_on(spark, _FILTER_PUSHDOWN)
+    return _records(spark, path, where, payloads, partition_bytes, index_path)
 
 
 def write_warc(records: DataFrame, path: str, **options: int) -> None:
@@ -55,8 +70,9 @@ def archive_pages(
     ``response`` and the others ``revisit`` it without a payload. Smaller ones are all responses.
 
     A null html is empty, a null url is ``about:blank``, and a url's line breaks are escaped.
-    A null id ranks last. Rows equal in all three columns are the same record, written each time.
-    Other columns are ignored, and an empty table gives a folder without archives.
+    A null id ranks last. Rows that tie for the smallest id are all responses, so no page revisits
+    its own id. Rows equal in all three columns are the same record, written each time. Other
+    columns are ignored, and an empty table gives a folder without archives.
     """
     uri = F.coalesce(F.col("url").cast("string"), F.lit("about:blank"))
     for character, escape in (("\r", "%0D"), ("\n", "%0A")):
@@ -70,15 +86,15 @@ def archive_pages(
         .withColumn("payload_digest", F.concat(F.lit("sha256:"), F.sha2("payload", 256)))
         .withColumn("record_id", _record_id("page_id", "target_uri", "payload_digest"))
     )
-    precedence = F.struct(F.isnull("page_id"), "page_id", "record_id")
+    precedence = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "record_id")
     originals = staged(
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("payload_digest")
-        .agg(F.min(precedence).record_id.alias("original"), F.count("*").alias("pages"))
+        .agg(F.min(precedence).alias("original"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
 
-    revisits = F.coalesce(F.col("original") != F.col("record_id"), F.lit(False))
+    revisits = F.expr("original IS NOT NULL AND page_id IS DISTINCT FROM original.page_id")
     moment = (captured or datetime.now()).astimezone(timezone.utc)
     records = join_small_or_spread(rows, originals, ["payload_digest"], "left").select(
         F.when(revisits, "revisit").otherwise("response").alias("record_type"),
@@ -86,7 +102,7 @@ def archive_pages(
         F.lit(f"{moment:%Y-%m-%dT%H:%M:%SZ}").alias("date"),
         "target_uri",
         "payload_digest",
-        F.when(revisits, F.col("original")).alias("refers_to"),
+        F.when(revisits, F.col("original.record_id")).alias("refers_to"),
         F.lit("application/http; msgtype=response").alias("content_type"),
         F.create_map(
             *(F.lit(PAGE_ID_FIELD), F.col("page_id").cast("string")),
@@ -108,31 +124,66 @@ def restore_pages(
     """One row for each record of ``archive_pages``, a revisit with the content of its response.
 
     The columns are ``page_id``, ``url``, those that ``content`` makes of the payload,
-    ``record_type``, and for a revisit ``refers_to``, the page id of its response. ``content`` is
-    applied before the join, so that only what it keeps of the payloads is shuffled.
+    ``record_type``, and for a revisit ``refers_to``, the page id of its response. The archives are
+    read once, and only what ``content`` keeps of the payloads is stored and joined.
     """
     page_id = F.try_element_at("headers", F.lit(PAGE_ID_FIELD.lower())).cast("long")
-    index = staged(
-        read_warc(spark, path, "record_type IN ('response', 'revisit')", payloads=False).select(
-            page_id.alias("page_id"),
-            F.col("target_uri").alias("url"),
-            "record_type",
-            F.coalesce("refers_to", "record_id").alias("record_id"),
-        )
-    )
     columns = (value.alias(name) for name, value in content(F.col("payload")).items())
-    responses = staged(
-        read_warc(spark, path, "record_type = 'response'")
-        .select("record_id", page_id.alias("original"), F.struct(*columns).alias("content"))
+    with switched_on(spark, _FILTER_PUSHDOWN):
+        records = staged(
+            _records(spark, path, "record_type IN ('response', 'revisit')").select(
+                page_id.alias("page_id"),
+                F.col("target_uri").alias("url"),
+                F.struct(*columns).alias("content"),
+                "record_type",
+                F.coalesce("refers_to", "record_id").alias("record_id"),
+            )
+        )
+    responses, revisits = (records.where(f"record_type = '{t}'") for t in ("response", "revisit"))
+    revisited = staged(revisits.select("record_id").distinct())
+    originals = staged(
+        join_small_or_spread(responses, revisited, ["record_id"], "semi")
+        .selectExpr("record_id", "content", "page_id AS refers_to")
         .dropDuplicates(["record_id"])
     )
-    return join_spreading_hot_keys(index, responses, ["record_id"], "left").selectExpr(
-        "page_id",
-        "url",
-        "content.*",
-        "record_type",
-        "IF(record_type = 'revisit', original, NULL) AS refers_to",
-    )
+    resolved = join_small_or_spread(revisits.drop("content"), originals, ["record_id"], "left")
+    pages = responses.unionByName(resolved, allowMissingColumns=True)
+    return pages.select("page_id", "url", "content.*", "record_type", "refers_to")
+
+
+def _records(
+    spark: SparkSession,
+    path: str,
+    where: Column | str,
+    payloads: bool = True,
+    partition_bytes: int = DEFAULT_PARTITION_BYTES,
+    index_path: str | None = None,
+) -> DataFrame:
+    _register(spark)
+    indexes = Indexes(*(Folder(spark, p).uri for p in (path, index_path or scratch_folder(spark))))
+    _index_large_archives(spark, indexes, partition_bytes)
+    options = {"payloads": payloads, "partition_bytes": partition_bytes}
+    records = spark.read.load(indexes.uri, "warc", index_path=indexes.folder, **options)
+    # Spark 4.1 keeps the last filters pushed into a Python source for every later use of the same
+    # DataFrame. This condition is always true, but no later filter can be pushed past it.
+    return records.where(where).where(F.spark_partition_id() >= 0)
+
+
+def _index_large_archives(spark: SparkSession, indexes: Indexes, partition_bytes: int) -> None:
+    """Index, one task each, the archives that would hold up a read. They are fewer than cores."""
+    archives = list_archives(indexes.uri)
+    even_share = sum(archive.size for archive in archives) // spark.sparkContext.defaultParallelism
+    large = (archive for archive in archives if archive.size > max(partition_bytes, even_share))
+    lacking = [archive for archive in large if not indexes.offsets(archive)]
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                indexes.build(lacking[number], min(partition_bytes, INDEX_SPACING))
+            yield batch
+
+    if lacking:
+        spark.range(len(lacking), numPartitions=len(lacking)).mapInArrow(build, "id long").collect()
 
 
 def _record_id(*names: str) -> Column:
@@ -143,8 +194,6 @@ def _record_id(*names: str) -> Column:
 
 
 def _register(spark: SparkSession) -> None:
-    # Spark refuses a Python source that takes filters unless this is on.
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     # A write looks the source up in its thread's active session, which a new thread lacks.
     spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     with _REGISTRATION:
