@@ -59,11 +59,12 @@ def drop_exact_duplicates(
 
 def _normalised(docs: DataFrame, salts: int, digest: Callable[[Column], Column]) -> DataFrame:
     content = F.regexp_replace("text", _IRREGULAR_SPACE, " ")
+    # Were the join keys nullable, Catalyst would compute them once more to filter out nulls.
     return (
         ids_and_texts(docs)
         .select("doc_id", content.alias("content"), text_hash().alias("text_hash"))
-        .withColumn("digest", digest(F.col("content")))
-        .withColumn("lane", F.pmod(F.hash("doc_id", "text_hash"), F.lit(salts)))
+        .withColumn("digest", F.coalesce(digest(F.col("content")).cast("string"), F.lit("")))
+        .withColumn("lane", F.expr(f"coalesce(pmod(hash(doc_id, text_hash), {salts}), 0)"))
     )
 
 
