@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from math import inf, nan
 from pathlib import Path
 
 import duckdb
@@ -13,7 +14,8 @@ from tests.llm.plain import Doc
 from tests.support import frame, tuples
 
 SCHEMAS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()},
+    "documents": {"doc_id": pa.int64(), **dict.fromkeys(["text", "source", "lang"], pa.string())},
+    "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
     "labels": {"doc_id": pa.int64(), "quality": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
 }
@@ -22,6 +24,7 @@ SCHEMAS = {
 CLASHING_NAMES = """
     kept n_words measures content digest salt rank text_hash fingerprint row_key size copies shares
     pattern plan draw copy slot shard_id score length offset payload others a.b
+    block row training node count phrase n_shingles component_id code error components words serial
 """.split()
 
 _SYLLABLES = "ta ri mo ne su ka lé vi do pa".split()
@@ -67,13 +70,27 @@ def odd_documents() -> list[tuple]:
         *((200 + n, junk(200 + n, 40 + 9 * n)) for n in range(15)),
     ]
     sources = ["hot", "hot", "É", "Z", None, "hot", ""]
-    return [(*doc, sources[n % len(sources)]) for n, doc in enumerate(docs)]
+    langs = ["en", None, "en", "und", "é"]
+    return [(*doc, sources[n % len(sources)], langs[n % len(langs)]) for n, doc in enumerate(docs)]
+
+
+def odd_embeddings() -> list[tuple]:
+    """Coarse vectors with many ties, repeated rows and ids, and every kind of unusable vector."""
+    chance = random.Random(0)
+    rows = [(n, chance.choices([-0.3, 0, 0.3], k=16), [1, 1, None, 2][n % 4]) for n in range(120)]
+    unusable = [None, [], [0.5] * 8, *([0.5] * 15 + [x] for x in (None, nan, inf, -inf))]
+    return [
+        *rows,
+        *(rows[0], rows[50], (1, [-1e-9] * 16, 3), (None, [900.0] * 16, 1)),
+        *((-n, vector, 4) for n, vector in enumerate(unusable, 1)),
+    ]
 
 
 def odd_tables() -> dict[str, list[tuple]]:
     large = "<p>é\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n</p>" * 4
     return {
         "documents": odd_documents(),
+        "embeddings": odd_embeddings(),
         "labels": [
             *((100 + n, 1) for n in range(30)),
             *((200 + n, 0) for n in range(12)),
@@ -87,6 +104,7 @@ def odd_tables() -> dict[str, list[tuple]]:
             (None, "http://a.example/none", large),
             *((10 + n, "", "é" * 49 + "x") for n in range(2)),
             *((20 + n, "http://b.example/", "é" * 50) for n in (0, 0, 1)),
+            (20, "http://b.example/same-id", "é" * 50),
             (30, "http://c.example/", None),
             (31, "http://c.example/", ""),
             (32, "http://c.example/long", prose(12, 100_000)),

@@ -5,7 +5,9 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
+import numpy as np
 import xxhash
 
 Doc = tuple[int | None, str | None]
@@ -48,6 +50,60 @@ def base_counts(text: str | None) -> tuple:
     )
 
 
+def _scrambled(value: int) -> int:
+    """The SplitMix64 finaliser."""
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+@cache
+def ngram_buckets(text: str | None) -> list[int]:
+    """The 18-bit bucket of each word's ending, each word, and each pair of words."""
+    found = [word.encode() for word in words(text)]
+    hashes = [xxhash.xxh3_64_intdigest(word) for word in found]
+    values = [int.from_bytes(word[-3:], "little") for word in found]
+    values += [1 + value for value in hashes]
+    values += [2 + first + second * 0x9E3779B97F4A7C15 for first, second in windows(hashes, 2)]
+    return [_scrambled(value) >> 46 for value in values]
+
+
+def likelihood_ratio(trusted: Iterable[str | None], raw: Iterable[str | None]) -> Callable:
+    """The function that gives a text's mean log-likelihood ratio, with a prior of 20."""
+    good, seen = (Counter(b for t in texts for b in ngram_buckets(t)) for texts in (trusted, raw))
+    scale = good.total() / max(seen.total(), 1)
+
+    def log_ratio(text: str | None) -> float:
+        terms = [math.log((good[b] + 20) / (scale * seen[b] + 20)) for b in ngram_buckets(text)]
+        return sum(terms) / max(len(terms), 1)
+
+    return log_ratio
+
+
+def features(text: str | None) -> list[float]:
+    found, text = words(text), text or ""
+    if not found:
+        return [0.0] * 17
+    n_words, n_chars, n_symbols, n_dup_lines, n_repeat_words, _ = base_counts(text)
+    of_words = [
+        n_repeat_words,
+        len(set(found)),
+        sum(a == b for a, b in windows(found, 2)),
+        sum(len(word.encode()) <= 3 for word in found),
+        sum(len(word.encode()) >= 12 for word in found),
+    ]
+    classes = ["[A-Z]", "[a-z]", "[0-9]", "[.]", "[,;:]", "[!?]", "\n", r"[^\x00-\x7F]"]
+    return [
+        math.log1p(n_words),
+        n_chars / n_words,
+        n_symbols / n_chars,
+        n_dup_lines / (text.count("\n") + 1),
+        *(count / n_words for count in of_words),
+        *(len(re.findall(pattern, text)) / n_chars for pattern in classes),
+    ]
+
+
 def exact_duplicates(docs: Iterable[Doc]) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in docs:
@@ -94,6 +150,117 @@ def near_duplicates(docs: Sequence[Doc]) -> list[tuple]:
     return [(d, f"{value:016x}", min(members[roots[value]], key=rank)) for d, value in prints]
 
 
+def shingles(text: str | None, width: int) -> frozenset[tuple]:
+    found = lower_words(text)
+    return frozenset(windows(found, min(width, len(found))) if found else ())
+
+
+def similar_documents(docs: Sequence[Doc], width: int = 3, percent: int = 85) -> list[tuple]:
+    """Each document's id, number of shingles, component, and whether it names that component."""
+    sets = [shingles(text, width) for _, text in docs]
+
+    def linked(a: int, b: int) -> bool:
+        shared = len(sets[a] & sets[b])
+        return 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared) > 0
+
+    roots, members = components(range(len(docs)), linked), defaultdict(list)
+    for row, (doc_id, _) in enumerate(docs):
+        members[roots[row]].append(doc_id)
+    names = [min(members[roots[row]], key=rank) for row in range(len(docs))]
+    return [(d, len(s), name, d == name) for (d, _), s, name in zip(docs, sets, names, strict=True)]
+
+
+def phrase_counts(rows: Iterable[tuple[str | None, str | None]]) -> dict[str, Counter]:
+    """For the rows ``(lang, text)``: each language's phrases, and its words as the empty one."""
+    counts = defaultdict(Counter)
+    for lang, text in rows:
+        of_lang = counts["und" if lang is None else lang]
+        for found in map(lower_words, re.split(r"[.,;:!?\x0A-\x0D]", text or "")):
+            of_lang[()] += len(found)
+            of_lang.update(window for n in range(1, 6) for window in windows(found, n))
+    return counts
+
+
+def collocations(
+    rows: Iterable[tuple], min_count: int = 100, nested_percent: int = 100, top: int = 2000
+) -> list[tuple]:
+    ranked = []
+    for lang, f in phrase_counts(rows).items():
+        candidates, scored = [p for p, a in f.items() if len(p) > 1 and a >= min_count], []
+        inner = ((w, p) for p in candidates for n in range(2, len(p)) for w in windows(p, n))
+        nested = {w for w, longer in inner if 100 * f[longer] >= nested_percent * f[w]}
+        for p in set(candidates) - nested:
+            cuts = ((k, f[p[:k]], f[p[k:]]) for k in range(1, len(p)))
+            score, _, *parts = min((1000 * f[p] * f[()] // (a * b), k, a, b) for k, a, b in cuts)
+            scored.append((" ".join(p), f[p], *parts, f[()], score))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        ranked += [(lang, place, *row) for place, row in enumerate(scored[:top], 1)]
+    return ranked
+
+
+def product_codes(
+    rows: Iterable[tuple], length: int, parts: int = 8, entries: int = 16, rounds: int = 6
+) -> tuple[np.ndarray, list[tuple]]:
+    """Lloyd's rounds over all distances: the codebooks, and ``(vec_id, label, code, error)``."""
+    kept = [
+        (vec_id, [math.floor(4096 * x) for x in vector], label)
+        for vec_id, vector, label in rows
+        if len(vector or ()) == length and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    if not kept:
+        return np.empty(0), []
+    kept.sort(key=lambda row: (rank(row[0]), row[1]))
+    points = np.array([vector for _, vector, _ in kept]).reshape(len(kept), parts, 1, -1)
+    books = points[:entries, :, 0].swapaxes(0, 1).copy()
+    for _ in range(rounds):
+        nearest = ((points - books) ** 2).sum(axis=3).argmin(axis=2)
+        for part, entry in np.ndindex(books.shape[:2]):
+            if len(members := points[nearest[:, part] == entry, part, 0]):
+                books[part, entry] = members.sum(axis=0) // len(members)
+    distances = ((points - books) ** 2).sum(axis=3)
+    return books, [
+        (vec_id, label, bytes(squares.argmin(axis=1).tolist()), int(squares.min(axis=1).sum()))
+        for (vec_id, _, label), squares in zip(kept, distances, strict=True)
+    ]
+
+
+def capped_targets(sizes: Counter, weights: dict, budget: float) -> dict:
+    targets = {}
+    while weights:
+        unit = (budget - sum(targets.values())) / sum(weights.values())
+        capped = {s: 3 * sizes[s] for s, weight in weights.items() if weight * unit > 3 * sizes[s]}
+        targets |= capped or {s: weight * unit for s, weight in weights.items()}
+        weights = {s: weight for s, weight in weights.items() if s not in targets}
+    return targets
+
+
+def archived_pages(pages: Iterable[tuple[int | None, str | None]]) -> list[tuple]:
+    """For the rows ``(page_id, html)``: id, payload size and digest, record type, and original."""
+    holders, rows = defaultdict(list), []
+    for page_id, html in pages:
+        holders[html or ""].append(page_id)
+    for html, ids in holders.items():
+        first, size = min(ids, key=rank), len(html.encode())
+        for page_id in ids:
+            role = ("revisit", first) if size >= 100 and page_id != first else ("response", None)
+            rows.append((page_id, size, sha256(html), *role))
+    return rows
+
+
+def warc_records(data: bytes) -> list[tuple[dict[str, str], bytes]]:
+    """The fields and block of each record of an uncompressed archive, strictly by the standard."""
+    records = []
+    while data:
+        head, _, data = data.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        size = int(fields["Content-Length"])
+        assert version == "WARC/1.1" and data[size : size + 4] == b"\r\n\r\n"
+        records.append((fields, data[:size]))
+        data = data[size + 4 :]
+    return records
+
+
 def without_repeats(docs: Sequence[Doc], width: int = 50) -> list[tuple]:
     """Each document's id, number of words, number removed, and kept text."""
     first = {}

@@ -5,6 +5,7 @@ import pickle
 import random
 import subprocess
 import sys
+import tracemalloc
 from bisect import bisect_left
 from collections import Counter
 from pathlib import Path
@@ -18,20 +19,23 @@ from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from tests.llm import plain
+from tests.llm.corpus import prose
 from tillroll.llm import elias_fano
 from tillroll.llm.additive_model import Boosting, fit_additive_model
-from tillroll.llm.arrays import stable_order
+from tillroll.llm.arrays import lexical_order, stable_order
 from tillroll.llm.bit_slices import close_pairs
-from tillroll.llm.flow import capped_targets, route
+from tillroll.llm.flow import route
 from tillroll.llm.ngram_trie import Smoothing, Trie, build_trie
 from tillroll.llm.packing import plan_packs
-from tillroll.llm.parcels import deal, pack, unpack, unpack_all
+from tillroll.llm.parcels import pack, pack_runs, unpack, unpack_runs
+from tillroll.llm.rolling import first_equal
+from tillroll.llm.shingle_sets import sketch_texts
 from tillroll.llm.simhash import fingerprint
 from tillroll.llm.storage import map_arrays, write_arrays
 from tillroll.llm.substring_dedup import COVERS
-from tillroll.llm.text_measures import FEATURES, base_counts, feature_matrix
+from tillroll.llm.text_measures import FEATURES, BaseCounts, feature_matrix
 from tillroll.llm.tokens import Encoder
-from tillroll.llm.words import Words
+from tillroll.llm.words import Words, words_by_piece
 
 repeatable = settings(derandomize=True, database=None, deadline=None)
 
@@ -44,23 +48,69 @@ def utf8(strings: list[str]) -> list[bytes]:
 
 
 @repeatable
-@given(texts, st.integers(1, 4), st.sampled_from([0, 1]))
-def test_windows_hash_alike_exactly_when_they_are_equal(strings, width, lane):
+@given(texts, st.integers(1, 4))
+def test_windows_hash_alike_exactly_when_they_are_equal(strings, width):
     words = Words(utf8(strings))
     windows = [window for text in strings for window in plain.windows(plain.words(text), width)]
-    hashes = words.window_hashes(width, lane)[words.fits(width)].tolist()
+    hashes = words.window_hashes(words.windows(width), width).tolist()
     assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
 
 
+@repeatable
+@given(texts, st.integers(1, 4))
+def test_windows_are_told_apart_even_if_all_hashes_collide(strings, width):
+    words = Words(utf8(strings))
+    windows = [window for text in strings for window in plain.windows(plain.words(text), width)]
+    firsts = first_equal(words.ids, words.windows(width), width, np.zeros(len(windows), np.uint64))
+    assert firsts.tolist() == list(map(windows.index, windows))
+
+
+def base_counts(run: list[bytes]) -> dict[str, np.ndarray]:
+    counts = BaseCounts(run)
+    for words in words_by_piece(run, overlap=7):
+        counts.add(words)
+    return counts.totals()
+
+
+@repeatable
+@given(texts, st.sampled_from([1, 9, 40]), st.booleans())
+def test_a_text_read_in_tiny_pieces_gives_the_same_results(strings, slice_bytes, colliding):
+    text = "\n".join(strings * 2)
+    run = utf8([text])
+    _, sketch = sketch_texts(run, 3, 32)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("tillroll.llm.words.SLICE_BYTES", slice_bytes)
+        patch.setattr("tillroll.llm.repeats.AT_ONCE", 3)
+        assert fingerprint(run[0], 3) % 2**64 == plain.simhash(text)
+        assert feature_matrix(run).tolist() == [pytest.approx(plain.features(text))]
+        np.testing.assert_array_equal(sketch_texts(run, 3, 32)[1], sketch)
+        if colliding:
+            patch.setattr("tillroll.llm.words.xxh3_64_intdigest", bool)
+        assert [*zip(*base_counts(run).values(), strict=True)] == [plain.base_counts(text)[:5]]
+        assert sketch_texts(run, 3, 32)[0] == [len(plain.shingles(text, 3))]
+
+
+@pytest.mark.parametrize("kernel", [feature_matrix, lambda run: fingerprint(run[0], 3)])
+def test_a_long_text_takes_only_a_few_times_its_bytes(monkeypatch, kernel):
+    monkeypatch.setattr("tillroll.llm.words.SLICE_BYTES", 16_384)
+    run = utf8([prose(1, 200_000)])
+    tracemalloc.start()
+    kernel(run)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * len(run[0])
+
+
 @repeatable
 @given(texts)
 def test_text_measures_and_fingerprints(strings):
     strings = [*strings, strings[0] * 3]
-    counts = base_counts(utf8(strings), Words(utf8(strings)))
+    counts = base_counts(utf8(strings))
     assert list(zip(*counts.values(), strict=True)) == [plain.base_counts(s)[:5] for s in strings]
     assert [fingerprint(t, 3) % 2**64 for t in utf8(strings)] == list(map(plain.simhash, strings))
     features = feature_matrix(utf8(strings))
     assert features.shape == (len(strings), len(FEATURES)) and np.isfinite(features).all()
+    np.testing.assert_allclose(features, list(map(plain.features, strings)))
     assert (features[0] == feature_matrix(utf8(strings[:1]))).all()
 
 
@@ -104,8 +154,8 @@ def test_elias_fano_takes_about_two_bits_more_than_the_gaps():
 def test_a_mapped_trie_gives_the_smoothed_terms_of_every_context(tmp_path):
     grams = np.random.default_rng(1).integers(0, 7, (150, 3)) ** 2 % 11
     seen = Counter(tuple(gram[:n]) for gram in grams.tolist() for n in (1, 2, 3))
-    smoothing, firsts = Smoothing(0.75, 150), np.bincount(grams[:, 0])
-    built = build_trie(grams, np.ones(150, int), firsts.take, smoothing)
+    smoothing, grams = Smoothing(0.75, 150), np.array(sorted(grams.tolist()))
+    built = build_trie(grams, np.ones(150, int), np.zeros(grams.shape, bool), smoothing)
     write_arrays(f"file://{tmp_path}/trie", built)
     arrays = map_arrays(f"{tmp_path}/trie")
     assert not any(array.flags.owndata for array in arrays.values())
@@ -120,20 +170,29 @@ def test_a_mapped_trie_gives_the_smoothed_terms_of_every_context(tmp_path):
             assert terms == pytest.approx(expected, rel=0.013)
 
 
-@pytest.mark.parametrize("n_buckets", [3, 300])
-def test_large_and_small_parcels_keep_their_records_in_order(n_buckets):
-    records, dtype = np.random.default_rng(2).integers(0, 2**32, (1000, 3), "u4"), ("u4", 3)
-    buckets = records[:, 0] % n_buckets * 100_000
-    dealt = deal(records, buckets)
-    assert dealt["bucket"].to_pylist() == sorted(set(buckets))
-    for row in dealt.to_pylist():
-        expected = records[buckets == row["bucket"]]
-        np.testing.assert_array_equal(unpack(row["parcel"], dtype), expected)
+@repeatable
+@given(
+    st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.binary(), st.integers(0, 300))),
+    st.lists(st.integers(0, 9)),
+    st.booleans(),
+)
+def test_parcels_keep_their_records_in_order(rows, cuts, ascending):
+    rows = sorted(rows) if ascending else rows
+    schema = pa.schema({"key": pa.int64(), "word": pa.binary(), "count": pa.int64()})
+    records = pa.record_batch([[row[n] for row in rows] for n in range(3)], schema=schema)
+    bounds = np.minimum([0, *sorted(cuts), len(rows)], len(rows))
+    found, found_bounds = unpack_runs(pa.array(pack_runs(records, bounds)))
+    assert found == records and found_bounds.tolist() == bounds.tolist()
+
+    parts = [records[1:], records[:0], records[:1]]
+    assert unpack(pa.chunked_array([[pack(part)] for part in parts])) == pa.concat_batches(parts)
+
 
-    both_kinds = pa.chunked_array([[pack(records), pack(records[:0])], dealt["parcel"][1:]])
-    later = records[np.argsort(buckets, kind="stable")][sum(buckets == buckets.min()) :]
-    np.testing.assert_array_equal(unpack_all(both_kinds, dtype), np.concatenate([records, later]))
-    assert not len(deal(records[:0], buckets[:0])) and not len(unpack_all(both_kinds[1:2], dtype))
+@repeatable
+@given(st.lists(st.tuples(*[st.integers(0, 2) | st.sampled_from([-1, 2**30, 2**62])] * 3)))
+def test_rows_of_narrow_and_wide_columns_sort_stably(rows):
+    order = lexical_order(list(np.array(rows, np.int64).reshape(-1, 3).T))
+    assert order.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
 
 
 @pytest.mark.parametrize("largest", [5, 2**63 - 1])
@@ -143,7 +202,7 @@ def test_stable_order_with_and_without_room_for_the_index(largest):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer_file, name):
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer_file, name, monkeypatch):
     definition, chance = Path(tokenizer_file).with_name(name).read_text("utf-8"), random.Random(3)
     characters = "    \n\n\t\r\v\f\x1c\x85\u00a0\u2003'''.,!-_09×÷ª²éßЖ中😀\u0301\0sdt"
     parts = [*characters, "ll", "The", "the"]
@@ -157,6 +216,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer_file, n
     found = [part.tolist() for ids, bounds in slices for part in np.split(ids, bounds[1:-1])]
     assert found == [whole.encode(text, add_special_tokens=False).ids for text in strings]
 
+    monkeypatch.setattr("tillroll.llm.words.SLICE_BYTES", 1)
+    pieces = list(encoder.pieces("".join(strings).encode()))
+    ((ids, _),) = encoder.encode([encoder.split(pieces)])
+    assert len(pieces) > 10_000 if name == "byte_bpe_50k.json" else len(pieces) == 1
+    assert ids.tolist() == whole.encode("".join(strings), add_special_tokens=False).ids
+
 
 @repeatable
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 30)))
@@ -177,12 +242,6 @@ def test_a_packing_plan_does_not_grow_with_the_corpus():
     assert len(plan) == 21 and max(p.first_sequence + p.count for p in plan) == 2 * 10**12
 
 
-def test_what_a_small_source_cannot_supply_is_reshared():
-    sizes = {"tiny": 1, "small": 10, "large": 89, "unweighted": 5, None: 0}
-    targets = capped_targets(sizes, {"tiny": 3, "small": 2, "large": 1, None: 1}, 100, 3)
-    assert targets == {"tiny": 3, "small": 30, "large": 67, "unweighted": 0, None: 0}
-
-
 @repeatable
 @given(st.lists(st.integers(0, 2), min_size=4, max_size=4), st.tuples(*[st.integers(0, 5)] * 3))
 def test_the_flow_is_largest_and_then_cheapest(sizes, wanted):

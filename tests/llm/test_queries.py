@@ -1,14 +1,19 @@
 """Every corpus query and the pipeline against brute force, on realistic, odd and empty tables."""
 
 import os
+import pickle
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from itertools import cycle
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -21,6 +26,10 @@ from tillroll.llm.recipe import TOKENIZER_FILE, read_corpus_table
 from tillroll.scale.scratch import staged
 
 
+class TooInaccurate(AssertionError):
+    """A model's rows are sound, but it gets too few of the held-out ones right."""
+
+
 def texts_of(data_dir: str) -> list[plain.Doc]:
     return stored_rows(data_dir, "documents", "doc_id", "text")
 
@@ -53,9 +62,26 @@ def assert_packed(pieces: list[tuple], docs: list[plain.Doc]) -> None:
     assert len(filled) <= 1.03 * filled.total() / 2048 + 1
 
 
+def assert_split(rows: list[tuple], sizes: list[tuple], limit: int) -> None:
+    assert_rows([row[:2] for row in rows], sizes)
+    shards = defaultdict(list)
+    for _, size, shard, *_ in rows:
+        shards[shard].append(size)
+    assert len(shards) > 2 or not rows
+    assert all(sum(own) <= limit or len(own) == 1 for own in shards.values())
+
+
 def quality_rules(spark, data_dir):
     expected = [(d, *plain.base_counts(text), is_clean(text)) for d, text in texts_of(data_dir)]
-    assert_rows(queries.quality_rules(spark, data_dir).drop("log_ratio"), expected)
+    found = tuples(queries.quality_rules(spark, data_dir))
+    assert_rows([row[:-1] for row in found], expected)
+
+    docs, labels = texts_of(data_dir), stored_rows(data_dir, "labels", "doc_id", "quality")
+    trusted = [text for doc_id, text in docs if doc_id is not None and (doc_id, 1) in labels]
+    log_ratio = plain.likelihood_ratio(trusted, [text for _, text in docs])
+    ratios = [sorted((plain.rank(row[0]), row[-1]) for row in found)]
+    ratios += [sorted((plain.rank(doc_id), log_ratio(text)) for doc_id, text in docs)]
+    np.testing.assert_allclose(*ratios, atol=1e-6)
 
 
 def simhash_dedup(spark, data_dir):
@@ -68,7 +94,7 @@ def sequence_packing(spark, data_dir):
 
 def language_model_scores(spark, data_dir):
     docs = texts_of(data_dir)
-    model = plain.NgramModel(text for doc_id, text in docs if not is_held_out(doc_id, 10))
+    model = plain.NgramModel((text for d, text in docs if not is_held_out(d, 10)), order=3)
     expected = []
     for doc_id, text in docs:
         *counts, base, score = model.score(text)
@@ -84,6 +110,13 @@ def hash_shards(spark, data_dir):
     sizes = [(doc_id, len((text or "").encode())) for doc_id, text in texts_of(data_dir)]
     total = sum(size for _, size in sizes)
     assert_rows(queries.hash_shards(spark, data_dir), [(*row, 1, 0, total, False) for row in sizes])
+    assert_split(tuples(queries.hash_shards(spark, data_dir, max_bytes=40_000)), sizes, 40_000)
+
+
+def shard_files(spark, data_dir):
+    sizes = [(doc_id, len((text or "").encode())) for doc_id, text in texts_of(data_dir)]
+    found = queries.shard_files(spark, data_dir, max_bytes=40_000)
+    assert_split(tuples(found.select("doc_id", "n_bytes", "shard_id")), sizes, 40_000)
 
 
 def quality_classifier(spark, data_dir):
@@ -93,7 +126,8 @@ def quality_classifier(spark, data_dir):
     stored = stored_rows(data_dir, "labels", "doc_id", "quality")
     labels = dict(row for row in stored if None not in row)
     right = [guess == labels[d] for d, held_out, _, guess in found if held_out and d in labels]
-    assert sum(right) >= 0.85 * len(right)
+    if sum(right) < 0.85 * len(right):
+        raise TooInaccurate(f"{sum(right)} of {len(right)} held-out documents are right")
 
 
 def exact_dedup(spark, data_dir):
@@ -114,12 +148,7 @@ def source_mix(spark, data_dir):
     for _, size, source in docs:
         sizes[source] += size
     weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s)), cycle([1, 2, 3])))
-    targets = {}
-    while weights:
-        unit = (sizes.total() - sum(targets.values())) / sum(weights.values())
-        capped = {s: 3 * sizes[s] for s, weight in weights.items() if weight * unit > 3 * sizes[s]}
-        targets |= capped or {s: weight * unit for s, weight in weights.items()}
-        weights = {s: weight for s, weight in weights.items() if s not in targets}
+    targets = plain.capped_targets(sizes, weights, sizes.total())
 
     found, taken = tuples(queries.source_mix(spark, data_dir)), defaultdict(list)
     assert_rows([row[:4] for row in found], [(d, n, sizes[s], targets[s]) for d, n, s in docs])
@@ -129,11 +158,34 @@ def source_mix(spark, data_dir):
     for source, (own_sizes, words, copies) in ((s, zip(*r, strict=True)) for s, r in taken.items()):
         assert abs(sum(words) - targets[source]) <= max(own_sizes) / 2 + 1
         assert max(copies) - min(copies) <= 1
+        short_by, level = targets[source] - sum(words), min(*copies, 2)
+        assert not any(0 < size < 2 * short_by - 1e-6 for size, _, n in taken[source] if n == level)
 
 
 def warc_round_trip(spark, data_dir):
-    expected = sql_rows(data_dir, sql_for("warc_round_trip"))
-    assert_rows(queries.warc_round_trip(spark, data_dir), expected)
+    found = tuples(queries.warc_round_trip(spark, data_dir))
+    assert_rows(found, plain.archived_pages(stored_rows(data_dir, "pages", "page_id", "html")))
+    assert_rows(found, sql_rows(data_dir, sql_for("warc_round_trip")))
+
+
+def phrase_collocations(spark, data_dir):
+    found = tuples(queries.phrase_collocations(spark, data_dir))
+    assert_rows(found, plain.collocations(stored_rows(data_dir, "documents", "lang", "text")))
+    assert_rows(found, sql_rows(data_dir, sql_for("phrase_collocations")))
+
+
+def vector_codes(spark, data_dir):
+    rows = stored_rows(data_dir, "embeddings", "vec_id", "embedding", "label")
+    books, coded = plain.product_codes(rows, length=len(rows[0][1]) if rows else 0)
+    digest, errors = plain.sha256(",".join(map(str, books.reshape(-1).tolist()))), Counter()
+    for _, label, _, error in coded:
+        errors[label] += error
+    expected = [(v, code.hex(), error, errors[label], digest) for v, label, code, error in coded]
+    assert_rows(queries.vector_codes(spark, data_dir), expected)
+
+
+def minhash_dedup(spark, data_dir):
+    assert_rows(queries.minhash_dedup(spark, data_dir), plain.similar_documents(texts_of(data_dir)))
 
 
 def pipeline(spark, data_dir):
@@ -161,11 +213,15 @@ def pipeline(spark, data_dir):
 
 CHECKS = [
     pipeline,
+    minhash_dedup,
+    vector_codes,
+    phrase_collocations,
     simhash_dedup,
     language_model_scores,
     quality_rules,
     sequence_packing,
     hash_shards,
+    shard_files,
     quality_classifier,
     exact_dedup,
     substring_dedup,
@@ -175,7 +231,20 @@ CHECKS = [
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request) -> Iterator[dict[tuple, Future]]:
+def task_code() -> Iterator[list[bytes]]:
+    """Gains everything that is sent to the tasks."""
+    sent, dumps = [], CloudPickleSerializer.dumps
+
+    def recording(serializer: CloudPickleSerializer, command: object) -> bytes:
+        sent.append(pickled := dumps(serializer, command))
+        return pickled
+
+    with mock.patch.object(CloudPickleSerializer, "dumps", recording):
+        yield sent
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, task_code, request) -> Iterator[dict[tuple, Future]]:
     """The selected cases, run several at a time: a tiny job mostly waits."""
     selected = (item for item in request.session.items if item.function is test_query)
     cases = [(item.callspec.params["check"], item.callspec.params["data"]) for item in selected]
@@ -192,10 +261,42 @@ def outcomes(spark, request) -> Iterator[dict[tuple, Future]]:
 def test_query(outcomes, request, check, data):
     if (check, data) == (quality_classifier, "small_dir"):
         reason = "eight bad examples are too few: 16 of 19 held-out documents are right, not 85%"
-        request.applymarker(pytest.mark.xfail(reason=reason, raises=AssertionError))
+        request.applymarker(pytest.mark.xfail(reason=reason, raises=TooInaccurate, strict=True))
     outcomes[check, data].result()
 
 
+def test_no_task_needs_the_library_to_be_installed(outcomes, task_code, tmp_path):
+    wait(outcomes.values())
+    script = (
+        "import pickle, sys, pyspark.core.broadcast as broadcasts; broadcasts._from_id = str; "
+        "[pickle.loads(task) for task in pickle.load(sys.stdin.buffer)]"
+    )
+    command = [sys.executable, "-I", "-c", script]
+    subprocess.run(command, input=pickle.dumps(task_code), cwd=tmp_path, check=True)
+
+
+def test_the_whole_pipeline_holds_one_result_between_stages(
+    spark, odd_corpus, new_scratch, monkeypatch
+):
+    held, inputs = [], []
+
+    def watched(stage):
+        def run(spark, docs, data_dir):
+            held.append(len(new_scratch()))
+            inputs.append(tuples(docs.select("doc_id", "text")))
+            return stage(spark, docs, data_dir)
+
+        return run
+
+    stages = [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    pieces = tuples(corpus_pipeline.run(spark, odd_corpus).drop("ids"))
+    assert held == [0, 1, 1, 1, 1] and len(new_scratch()) == 1
+    assert_rows(inputs[1], [doc for doc in texts_of(odd_corpus) if is_clean(doc[1])])
+    assert len(inputs[1]) > len(inputs[2]) > len(inputs[3]) > len(set(inputs[4]))
+    assert_packed(pieces, inputs[4])
+
+
 def test_the_pipeline_feeds_each_stage_what_the_last_one_stored(spark, odd_corpus, monkeypatch):
     def drop_first(_, docs, __):
         assert all(file.endswith(".parquet") for file in docs.inputFiles())

@@ -1,26 +1,35 @@
 """Each corpus operator with its production settings, over the whole tables of a data folder.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality) and ``pages``
-(page_id, url, html) as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``pages``
+(page_id, url, html) and ``embeddings`` (vec_id, embedding, label) as ``<name>.parquet``.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.collocations import frequent_phrases, score_collocations, top_collocations
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.frames import ids_and_texts, text_hash, word_count
-from tillroll.llm.language_model import score_texts, train_language_model
+from tillroll.llm.language_model import train_and_score
+from tillroll.llm.minhash import Similarity, similar_documents
 from tillroll.llm.packing import pack_pieces
 from tillroll.llm.quality_classifier import fit_quality_model, score_quality, text_features
 from tillroll.llm.recipe import judged, mixed, pieces_of, read_corpus_table
-from tillroll.llm.sharding import assign_shards
+from tillroll.llm.sharding import DEFAULT_SHARD_BYTES, assign_shards, write_shards
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.substring_dedup import remove_repeated_passages
+from tillroll.llm.vector_codes import compress_vectors
 from tillroll.llm.web_archive import archive_pages, restore_pages
-from tillroll.scale.scratch import scratch_folder, staged
+from tillroll.scale.joins import join_small_or_spread
+from tillroll.scale.scratch import output_folder, scratch_folder, staged
 
 GOOD_QUALITY_SCORE = 0.3
 
+# The text in one file of a sharded corpus: little enough that a data loader can shuffle many.
+LOADER_FILE_BYTES = 8 * 1024 * 1024
+
 
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, and whether it reads enough like the trusted ones to stay."""
@@ -43,18 +52,30 @@ def sequence_packing(
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's log10 probability under a bigram model of nine tenths of the documents."""
-    docs, held_out = _documents(spark, sf_dir), _held_out(one_in=10)
-    model = train_language_model(docs.where(~held_out))
-    train_tokens = F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens")
-    return score_texts(docs, model).select(
+    """Each document's log10 probability under a trigram model of nine tenths of the documents."""
+    held_out = _held_out(one_in=10)
+    model, scores = train_and_score(_documents(spark, sf_dir), training=~held_out, order=3)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return scores.select(
         "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
 
-def hash_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's shard, such that no shard has more than 64 MiB of text."""
-    return assign_shards(ids_and_texts(_documents(spark, sf_dir))).drop("text")
+def hash_shards(
+    spark: SparkSession, sf_dir: str, max_bytes: int = DEFAULT_SHARD_BYTES
+) -> DataFrame:
+    """Each document's shard, such that no shard has more than ``max_bytes`` of text."""
+    return assign_shards(ids_and_texts(_documents(spark, sf_dir)), max_bytes).drop("text")
+
+
+def shard_files(
+    spark: SparkSession, sf_dir: str, output: str | None = None, max_bytes: int = LOADER_FILE_BYTES
+) -> DataFrame:
+    """Write the documents as one file for each shard, and read back which shard each one is in."""
+    docs, folder = _documents(spark, sf_dir), f"{output_folder(spark, output)}/shards"
+    write_shards(docs, folder, max_bytes)
+    schema = "doc_id long, n_bytes long, shard_bytes long, oversized boolean, shard_id long"
+    return spark.read.schema(schema).parquet(folder)
 
 
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,6 +128,34 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return restore_pages(spark, folder, summary).drop("url")
 
 
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words, of those seen 100 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` all words.
+    """
+    scored = score_collocations(frequent_phrases(_documents(spark, sf_dir)))
+    counts = ("count AS a", "first_count AS l", "rest_count AS r", "total AS n")
+    return top_collocations(scored).selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's eight-byte code in hex, its error and its label's, and which codebooks."""
+    vectors = read_corpus_table(spark, sf_dir, "embeddings")
+    # Wrapped in an array, a null label joins like any other.
+    books, codes = compress_vectors(vectors.selectExpr("vec_id", "embedding", "array(label) label"))
+    by_label = staged(codes.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()
+    return join_small_or_spread(codes, by_label, ["label"]).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{digest}' codebooks_sha256"
+    )
+
+
+def minhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 85% of their three-word shingles."""
+    similarity = Similarity(shingle_words=3, percent=85)
+    return similar_documents(_documents(spark, sf_dir), similarity).drop("text_hash")
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_corpus_table(spark, sf_dir, "documents")
 
