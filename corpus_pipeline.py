@@ -4,6 +4,8 @@ Each stage takes the session, what the stage before it kept, and the data folder
 return rows with the columns of ``documents``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,26 +15,39 @@ from tillroll.llm.mixing import repeat_rows
 from tillroll.llm.packing import pack_pieces
 from tillroll.llm.recipe import judged, mixed, pieces_of, read_corpus_table
 from tillroll.llm.simhash import drop_near_duplicates
+from tillroll.scale.scratch import ScratchSlot
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive, or unlike the documents labelled as good."""
+    """Drop what is too short, too repetitive, or unlike the documents labelled as good.
+
+    Null and empty texts go. A row is judged by its text alone, so repeats all stay or all go.
+    """
     verdicts = judged(_sheltered(docs), read_corpus_table(spark, sf_dir, "labels"))
     return _restored(verdicts.where("kept"), docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, white space aside."""
+    """Keep one row of each text, white space aside.
+
+    The smallest id stays, and a null id only if there is no other. Null and empty texts are equal.
+    """
     return drop_exact_duplicates(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of texts whose fingerprints are linked."""
+    """Keep one row of each group of texts whose fingerprints are linked.
+
+    The smallest id stays, once even if its row repeats. Texts without words form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat whole rows until the sources have their weights. Repeats keep their id."""
+    """Drop or repeat whole rows until the sources have their weights. Repeats keep their id.
+
+    Null is a source like any other, a null text has no words, and equal rows are drawn one by one.
+    """
     return _restored(repeat_rows(mixed(_sheltered(docs), word_count(), text_hash())), docs)
 
 
@@ -40,6 +55,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row, each repeat on its own, in sequences of 2,048 tokens.
 
     The pieces carry their token ids, so ``assemble_sequences`` can turn them into a trainer's rows.
+    A null or empty text is one end token, and a long one fills as many sequences as it needs.
     """
     return pack_pieces(pieces_of(docs))
 
@@ -56,12 +72,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
 
+    Once a result is stored, its stage's scratch tables and the result before it are freed.
+
     Null and empty texts go in the first stage and repeated rows in the second. A null id or source
     is carried through. Extra columns are kept unchanged until packing, and no rows give no rows.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, latest = read_corpus_table(spark, sf_dir, "documents"), ScratchSlot()
     for _, stage in STAGES:
-        docs = end_of_phase(stage(spark, docs, sf_dir))
+        docs = latest.replace(partial(stage, spark, docs, sf_dir), end_of_phase)
     return docs
 
 
