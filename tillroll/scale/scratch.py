@@ -144,12 +144,3 @@ def _entrust(folders: list[Folder]) -> None:
 def _free(folders: list[Folder]) -> None:
     for folder in folders:
         folder.remove()
-
-
-@contextmanager
-def staged_briefly(df: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`staged`, for a large table that nothing reads after the ``with`` block."""
-    folder = Folder(df.sparkSession, scratch_folder(df.sparkSession))
-    df.write.parquet(folder.path)
-    yield df.sparkSession.read.schema(df.schema).parquet(folder.path)
-    folder.remove()
