@@ -70,13 +70,26 @@ def with_answers(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
 
 
+def spans(shards: int) -> list[int]:
+    """For each hop on the way to so many shards, how many of them one receiver stands for."""
+    hops = next(n for n in range(1, 64) if FAN_OUT**n >= shards)
+    fan_out = next(n for n in range(1, FAN_OUT + 1) if n**hops >= shards)
+    return [fan_out**left for left in reversed(range(hops))]
+
+
+def rounded_down(owners: np.ndarray, shards: int, hop: int = 0) -> np.ndarray:
+    """Shard numbers only as exact as a hop needs them. In a parcel they are all the same."""
+    return owners - owners % spans(shards)[hop]
+
+
 @dataclass(frozen=True)
 class Exchange:
     """How questions reach ``shards`` shards, and what those say.
 
     A question is a record whose first column, a number below ``key_space``, picks the shard; each
     shard owns an equal range. Questions that agree outside ``totals`` and the ``POINTER`` are one
-    key, and ``totals`` says how their other columns combine.
+    key, and ``totals`` says how their other columns combine. If ``locate`` can tell the shard from
+    the rest of a key, the first column need only be its ``rounded_down`` number, and costs nothing.
 
     ``answer`` gets a shard's number and its keys in order, and returns a record for each; by
     default, their totals. If ``reply`` is given, it turns the questions of one block and their
@@ -89,12 +102,13 @@ class Exchange:
     totals: Mapping[str, np.ufunc]
     answer: Callable[[int, Records], Records] | None = None
     reply: Callable[[Records, Records], Records] | None = None
+    locate: Callable[[Records], np.ndarray] | None = None
     batch_bytes: float = math.inf
     copies: int = 1
 
     def ask(self, block: pa.Table, questions: Records, hop: int = 0) -> Records:
         """A block's ``MESSAGES``, at least one. Its questions must ascend in their first column."""
-        number, span = block["block"][0].as_py(), self.spans()[hop]
+        number, span = block["block"][0].as_py(), spans(self.shards)[hop]
         lane = int(mix(np.array([number + hop]))[0])
         keys_per_shard = np.uint64(-(-self.key_space // self.shards))
         groups = (questions[0].to_numpy().view(np.uint64) // keys_per_shard).view(np.int64) // span
@@ -118,12 +132,6 @@ class Exchange:
             answers = self.answer(node // self.copies, inbox.keys)
         return inbox.replies(answers, None if hop else self.reply)
 
-    def spans(self) -> list[int]:
-        """For each hop, how many shards one of its receivers stands for."""
-        hops = next(n for n in range(1, 64) if FAN_OUT**n >= self.shards)
-        fan_out = next(n for n in range(1, FAN_OUT + 1) if n**hops >= self.shards)
-        return [fan_out**left for left in reversed(range(hops))]
-
 
 def answered(
     exchange: Exchange, messages: DataFrame, blank: Records | None = None, hop: int = 0
@@ -133,7 +141,7 @@ def answered(
     Given ``blank``, a batch of no questions, even the shards that nobody asks are visited.
     """
     spark = messages.sparkSession
-    if exchange.spans()[hop] > 1:
+    if spans(exchange.shards)[hop] > 1:
         return ScratchSlot().replace(lambda: _relayed(exchange, messages, blank, hop), end_of_phase)
 
     def respond(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
@@ -152,8 +160,12 @@ def answered(
 def _relayed(exchange: Exchange, messages: DataFrame, blank: Records | None, hop: int) -> DataFrame:
     """Store each relay's messages as a block, which asks the next hop and then replies."""
 
+    def readdress(questions: Records) -> np.ndarray:
+        return rounded_down(exchange.locate(questions), exchange.shards, hop + 1)
+
     def inbox(relay: pa.Table) -> _Inbox:
-        return _Inbox(relay.drop("block").rename_columns({"asker": "block"}), exchange.totals)
+        received = relay.drop("block").rename_columns({"asker": "block"})
+        return _Inbox(received, exchange.totals, readdress if exchange.locate else None)
 
     def forward(relay: pa.Table) -> pa.Table:
         return pa.table(exchange.ask(relay, inbox(relay).keys, hop + 1))
@@ -170,11 +182,19 @@ def _relayed(exchange: Exchange, messages: DataFrame, blank: Records | None, hop
 class _Inbox:
     """The messages to one node, and the distinct ``keys`` that they ask for."""
 
-    def __init__(self, messages: pa.Table, totals: Mapping[str, np.ufunc]) -> None:
+    def __init__(
+        self,
+        messages: pa.Table,
+        totals: Mapping[str, np.ufunc],
+        readdress: Callable[[Records], np.ndarray] | None = None,
+    ) -> None:
         messages = messages.sort_by("block")
         self._askers = {name: messages[name].combine_chunks() for name in ("block", "node")}
         self._questions, self._bounds = unpack_runs(messages["parcel"])
         names = [name for name in self._questions.column_names if name not in (*totals, POINTER)]
+        if readdress:
+            addresses = pa.array(readdress(self._questions))
+            self._questions = self._questions.set_column(0, names[0], addresses)
         columns = [_as_numbers(self._questions[name]) for name in names]
         order = lexical_order(columns)
         heads = run_heads(*(column[order] for column in columns))
@@ -203,8 +223,3 @@ class _Inbox:
 def _as_numbers(column: pa.Array) -> np.ndarray:
     is_string = pa.types.is_binary(column.type)
     return (column.dictionary_encode().indices if is_string else column).to_numpy()
-
-
-def _dealt(messages: DataFrame) -> DataFrame:
-    """Nodes are few and large, so they are dealt to the tasks in turn instead of by hash."""
-    return messages.repartitionById(shuffle_partitions(messages.sparkSession), "node")

@@ -7,6 +7,7 @@ Tokens are the words, with A-Z lower-cased and compared by their bytes, and one
 starts in the context of an end.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ from tillroll.llm.exchange import (
     Records,
     answered,
     per_block,
+    rounded_down,
     store_blocks,
     with_answers,
 )
@@ -168,9 +170,7 @@ def score_texts(
 
     by_word = reading(vocabulary_weight, model.lexicon.shards)
     blocks = slot.replace(lambda: number_words(spelled, model.lexicon, **by_word), store_blocks)
-    by_gram = reading(n_tokens, model.shards)
-    exchange = Exchange(model.shards, model.shards, {"count": np.add}, model.look_up, **by_gram)
-    answers = answered(exchange, _questions(blocks, exchange, model, "contexts"))
+    answers = _ask_tries(blocks, model, model.look_up, **reading(n_tokens, model.shards))
     return _scores(blocks, answers, model)
 
 
@@ -191,7 +191,7 @@ class _Grams:
         word_ids, firsts = block.words["id"].to_numpy(), order[heads]
         ids = np.column_stack([word_ids[column[firsts]] for column in columns])
 
-        shards = crowded.shards_of(ids, model.shards)
+        shards = rounded_down(crowded.shards_of(ids, model.shards), model.shards)
         by_shard, places = stable_order(shards), np.empty(len(ids), np.int32)
         places[by_shard] = np.arange(len(ids))
         self.ids, self.shards = ids.take(by_shard, axis=0), shards[by_shard]
@@ -225,19 +225,28 @@ def _grams_of(questions: Records) -> np.ndarray:
     return np.column_stack(questions.columns[1:-1])
 
 
-def _questions(
-    blocks: DataFrame, exchange: Exchange, model: LanguageModel, contexts_file: str
+def _ask_tries(
+    blocks: DataFrame,
+    model: LanguageModel,
+    answer: Callable[[int, Records], Records],
+    blank: Records | None = None,
+    **reading: int,
 ) -> DataFrame:
-    """Each block's distinct n-grams, with how often its training texts have them."""
+    """Send each block's distinct n-grams, with their counts in its training texts, for answers."""
+
+    def locate(keys: Records) -> np.ndarray:
+        return model.crowded("layout").shards_of(_grams_of(keys), model.shards)
 
     def ask(row: pa.Table) -> Records:
         block = TokenBlock(row)
-        grams = _Grams(block, model, model.crowded(contexts_file))
+        grams = _Grams(block, model, model.crowded("layout"))
         counted = grams.at[block.own & (block.left > 0) & block.of_tokens("training")]
         counts = np.bincount(counted, minlength=len(grams.ids))
         return exchange.ask(row, _as_questions(grams.shards, grams.ids, counts))
 
-    return per_block(blocks, ask, MESSAGES)
+    totals = {"count": np.add}
+    exchange = Exchange(model.shards, model.shards, totals, answer, locate=locate, **reading)
+    return answered(exchange, per_block(blocks, ask, MESSAGES), blank)
 
 
 def _write_tries(blocks: DataFrame, model: LanguageModel) -> DataFrame:
@@ -250,10 +259,9 @@ def _write_tries(blocks: DataFrame, model: LanguageModel) -> DataFrame:
         write_arrays(model.shard_file(shard), trie | crowded.tallies(grams, counts))
         return model.look_up(shard, keys)
 
-    exchange = Exchange(model.shards, model.shards, {"count": np.add}, write_and_look_up)
     nothing = np.empty((0, model.order), np.int64)
     blank = _as_questions(nothing[:, 0], nothing, nothing[:, 0])
-    return answered(exchange, _questions(blocks, exchange, model, "layout"), blank)
+    return _ask_tries(blocks, model, write_and_look_up, blank)
 
 
 def _scores(blocks: DataFrame, answers: DataFrame, model: LanguageModel) -> DataFrame:

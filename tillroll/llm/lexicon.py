@@ -5,6 +5,7 @@ words by falling count, and the shards take turns in handing out ids. Frequent w
 ids without any step that sees the whole vocabulary.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ from tillroll.llm.exchange import (
     answered,
     in_order,
     per_block,
+    rounded_down,
     with_answers,
 )
 from tillroll.llm.parcels import from_buffers, pack, string_buffers
@@ -46,6 +48,13 @@ class Lexicon:
     def shard_file(self, shard: int) -> str:
         return f"{self.folder}/words-{shard:08d}"
 
+    def exchange(self, answer: Callable[[int, Records], Records], **reading: int) -> Exchange:
+        def locate(keys: Records) -> np.ndarray:
+            return (hash_words(keys["word"]) % self.shards).astype(np.int64)
+
+        totals = {"count": np.add}
+        return Exchange(self.shards, self.shards, totals, answer, locate=locate, **reading)
+
     def write_and_look_up(self, shard: int, keys: Records) -> Records:
         counts = keys["count"].to_numpy()
         ranked = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
@@ -77,21 +86,18 @@ class Lexicon:
 
 def learn_words(blocks: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Write the lexicon from the blocks' ``training`` pieces, and ``number_words`` by it."""
-    totals = {"count": np.add}
-    exchange = Exchange(lexicon.shards, lexicon.shards, totals, lexicon.write_and_look_up)
-    return _numbered(blocks, exchange, Records.from_pylist([], _QUESTION))
+    blank = Records.from_pylist([], _QUESTION)
+    return _numbered(blocks, lexicon.exchange(lexicon.write_and_look_up), blank)
 
 
 def number_words(blocks: DataFrame, lexicon: Lexicon, **reading: int) -> DataFrame:
     """The blocks with ``(id, count)`` in place of their words, rising from ``UNKNOWN``."""
-    totals = {"count": np.add}
-    exchange = Exchange(lexicon.shards, lexicon.shards, totals, lexicon.look_up, **reading)
-    return _numbered(blocks, exchange, None)
+    return _numbered(blocks, lexicon.exchange(lexicon.look_up, **reading), None)
 
 
 def _numbered(blocks: DataFrame, exchange: Exchange, blank: Records | None) -> DataFrame:
     def shards_of(block: TokenBlock) -> np.ndarray:
-        return (hash_words(block.words["word"]) % exchange.shards).astype(np.int64)
+        return rounded_down(exchange.locate(block.words), exchange.shards)
 
     def ask(row: pa.Table) -> Records:
         block = TokenBlock(row)
