@@ -27,6 +27,9 @@ CLASHING_NAMES = """
     block row training node count phrase n_shingles component_id code error components words serial
 """.split()
 
+# Two made-up words that collide under hashes which add up a value for every eight bytes.
+LOOKALIKES = ("yz$hecup![xa000a", "yz$gdbto![xb111b")
+
 _SYLLABLES = "ta ri mo ne su ka lé vi do pa".split()
 _VOCABULARY = [*_SYLLABLES, *(a + b for a in _SYLLABLES for b in _SYLLABLES)]
 

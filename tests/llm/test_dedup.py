@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
-from tests.llm.corpus import documents
+from tests.llm.corpus import LOOKALIKES, documents, prose
 from tests.support import assert_rows, frame, physical_plan, recorded_plans, tuples
 from tillroll.llm import exact_dedup, simhash, substring_dedup
 from tillroll.llm.components import component_roots
@@ -26,6 +26,12 @@ def test_colliding_digests_merge_nothing_and_no_python_runs(spark):
     assert plans and not any(step in plan for plan in plans for step in ("Python", "Arrow"))
 
 
+def test_no_filter_hashes_the_texts_again(spark, odd_corpus):
+    with recorded_plans(spark) as plans:
+        tuples(exact_duplicates(spark.read.parquet(f"{odd_corpus}/documents.parquet")))
+    assert not re.findall(r"Filter .*(?:sha2|xxhash64)", "\n".join(plans))
+
+
 def test_a_repeated_row_leaves_each_task_only_once(spark, settings):
     docs = spark.range(0, 900, 1, 6).selectExpr(
         "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 1L ELSE id END AS doc_id",
@@ -98,8 +104,32 @@ def test_a_passage_of_exactly_one_window_is_found_at_every_alignment(spark):
 
 @pytest.mark.parametrize("window", [1, 12])
 def test_overlapping_repeats_among_few_different_words(spark, monkeypatch, window):
-    monkeypatch.setattr(substring_dedup, "_LOCAL_SIGHTINGS", 10)
+    monkeypatch.setattr(substring_dedup, "_QUESTIONS_AT_ONCE", 10)
     chance = random.Random(window)
     docs = [(n % 37, " ".join(chance.choices("ab", k=n * 3))) for n in range(50)]
     found = remove_repeated_passages(documents(spark, docs), window, bucket_bytes=500)
     assert_rows(found.drop("removed_spans"), plain.without_repeats(docs, window))
+
+
+def test_passages_are_cut_alike_in_tiny_pieces_and_with_colliding_words(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.words.SLICE_BYTES", 25)
+    monkeypatch.setattr("tillroll.llm.words.xxh3_64_intdigest", len)
+    monkeypatch.setattr("tillroll.llm.exchange.FAN_OUT", 6)
+    docs = [(n, f"{prose(0, 49)} {word}") for n, word in enumerate(LOOKALIKES)]
+    docs += [(2, prose(2, 200)), (3, f"{prose(3, 70)} {prose(2, 130)} x {prose(2, 50)} \n")]
+    found = tuples(remove_repeated_passages(documents(spark, docs), bucket_bytes=200))
+    assert_rows([row[:4] for row in found], plain.without_repeats(docs))
+    spans = [{"start": 70, "end": 200}, {"start": 201, "end": 251}]
+    assert [row[4] for row in sorted(found)] == [[], [], [], spans]
+
+
+def test_equal_rows_stay_spread_because_no_text_is_shuffled(spark):
+    docs = [(7, prose(0, 60)) if n % 3 == 0 else (n, prose(n, 60)) for n in range(1, 600)]
+    docs.append((0, prose(0, 55)))
+    with recorded_plans(spark) as plans:
+        cut = remove_repeated_passages(documents(spark, docs), bucket_bytes=20_000)
+        found = tuples(cut.drop("removed_spans").select("*", F.spark_partition_id()))
+    assert_rows([row[:4] for row in found], plain.without_repeats(docs))
+    assert max(Counter(row[4] for row in found if row[0] == 7).values()) <= 100
+    shuffled = re.findall(r"Exchange .*\n(.*)", "\n".join(plans))
+    assert shuffled and all("parcel" in source or "n_bytes" in source for source in shuffled)

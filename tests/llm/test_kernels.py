@@ -94,6 +94,7 @@ def test_a_text_read_in_tiny_pieces_gives_the_same_results(strings, slice_bytes,
 def test_a_long_text_takes_only_a_few_times_its_bytes(monkeypatch, kernel):
     monkeypatch.setattr("tillroll.llm.words.SLICE_BYTES", 16_384)
     run = utf8([prose(1, 200_000)])
+    kernel([b"the first call also imports modules"])
     tracemalloc.start()
     kernel(run)
     _, peak = tracemalloc.get_traced_memory()

@@ -1,15 +1,26 @@
 """The language model and the quality models on texts that they have not seen."""
 
+import math
 import random
+import zlib
+from bisect import bisect_left
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
-from tests.llm.corpus import documents, junk, prose, stored_rows
+from tests.llm.corpus import LOOKALIKES, documents, junk, prose, stored_rows, write_corpus
 from tests.support import assert_rows, frame, tuples
 from tillroll.llm import quality_classifier, queries
-from tillroll.llm.language_model import LanguageModel, score_texts, train_language_model
+from tillroll.llm.language_model import (
+    LanguageModel,
+    score_texts,
+    train_and_score,
+    train_language_model,
+)
 from tillroll.llm.quality_rules import apply_quality_rules, fit_likelihood_ratios
+from tillroll.llm.storage import map_arrays
 
 
 def phrases(seed: int) -> str:
@@ -21,7 +32,7 @@ def test_a_stored_trigram_model_over_many_shards(spark, tmp_path):
     docs = [(n, phrases(n)) for n in range(120)]
     train_language_model(documents(spark, docs[:100]), str(tmp_path), order=3, task_tokens=200)
     model = LanguageModel.load(str(tmp_path))
-    assert len(list(tmp_path.glob("trie-*"))) == model.shards > 6 and len(model.spread_backoffs)
+    assert len(list(tmp_path.glob("trie-*"))) == model.shards > 6 and len(model.crowded().keys)
 
     exact = plain.NgramModel((text for _, text in docs[:100]), order=3)
     found = np.array(sorted(tuples(score_texts(documents(spark, docs), model))))
@@ -32,6 +43,47 @@ def test_a_stored_trigram_model_over_many_shards(spark, tmp_path):
     assert base < score < 0
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_pieces_relays_and_colliding_words_change_no_score(spark, monkeypatch, order):
+    monkeypatch.setattr("tillroll.llm.words.SLICE_BYTES", 20)
+    monkeypatch.setattr("tillroll.llm.words.xxh3_64_intdigest", len)
+    monkeypatch.setattr("tillroll.llm.exchange.FAN_OUT", 6 if order == 4 else 256)
+    docs = [(-1, LOOKALIKES[0]), *((n, phrases(n)) for n in range(120)), (120, LOOKALIKES[1])]
+    model, scores = train_and_score(
+        documents(spark, docs), F.col("doc_id") < 100, order=order, task_tokens=200
+    )
+    exact = plain.NgramModel((text for doc_id, text in docs if doc_id < 100), order)
+    found = np.array(sorted(tuples(scores)))
+    expected = np.array([(doc_id, *exact.score(text)) for doc_id, text in docs])
+    np.testing.assert_allclose(found[:, :4], expected[:, :4])
+    assert (abs(found[:, 4] - expected[:, 4]) <= model.smoothing.step * found[:, 1]).all()
+    assert found[-1, 2] == 1, "only the end of the last text is known"
+
+
+def test_the_successors_of_a_very_frequent_pair_are_spread_over_the_shards(spark):
+    docs = [(n, " ".join(f"of the w{n}.{k}" for k in range(50))) for n in range(60)]
+    model = train_language_model(documents(spark, docs), task_tokens=500)
+    sizes = [len(map_arrays(model.shard_file(n))["own2"]) for n in range(model.shards)]
+    assert max(sizes) < 2 * np.mean(sizes)
+
+
+def test_the_ratio_rejects_junk_without_symbols_and_lookalikes_are_no_repeat(spark):
+    def garbled(seed: int) -> str:
+        return " ".join(word[::-1] + "qz" for word in prose(seed, 300).split())
+
+    trusted = [prose(n, 300) for n in range(40)]
+    lookalikes = " ".join([*(f"{prose(1, 7)} {word}" for word in LOOKALIKES), prose(2, 10)])
+    raw = [*trusted, prose(99, 300), lookalikes, *map(garbled, range(15))]
+    docs = documents(spark, enumerate(raw))
+    verdicts = apply_quality_rules(docs, fit_likelihood_ratios(docs.where("doc_id < 40"), docs))
+    found = sorted(tuples(verdicts.select("doc_id", "n_repeat_words", "kept", "log_ratio")))
+
+    expected = list(map(plain.likelihood_ratio(trusted, raw), raw))
+    assert [row[3] for row in found] == pytest.approx(expected, abs=1e-6)
+    assert [row[2] for row in found] == [r >= -0.25 for r in expected] == [True] * 42 + [False] * 15
+    assert found[41][1] == 0
+
+
 def test_models_of_no_texts_still_score(spark):
     docs = documents(spark, [(1, prose(1, 30)), (2, junk(2, 30)), (3, None)])
     nothing = docs.where("false")
@@ -50,6 +102,36 @@ def test_the_classifier_finds_bad_documents_that_it_has_not_seen(spark, medium_d
         assert np.mean(right) >= 0.9
 
 
+def test_a_score_is_the_sum_of_table_entries_for_plain_features(spark, small_dir):
+    docs = stored_rows(small_dir, "documents", "doc_id", "text")
+    features = quality_classifier.text_features(documents(spark, docs))
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    model = quality_classifier.fit_quality_model(features, labels)
+
+    def score(text: str | None) -> float:
+        values, log_odds = plain.features(text), model.intercept
+        for term in model.terms:
+            cell = map(bisect_left, term.edges, (values[n] for n in term.features))
+            log_odds += term.table[tuple(cell)]
+        return 1 / (1 + math.exp(-log_odds))
+
+    assert {len(term.features) for term in model.terms} == {1, 2}
+    expected = [(doc_id, score(text)) for doc_id, text in docs]
+    assert_rows(quality_classifier.score_quality(features, model), expected)
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, tmp_path_factory):
+    docs = [(n, [junk, prose][n % 2](n, 50), None, None) for n in range(80)]
+
+    def scores(flipped_fold: int | None) -> list[tuple]:
+        flips = (zlib.crc32(str(n).encode()) % 5 == flipped_fold for n in range(80))
+        labels = [(n, (n + flip) % 2) for n, flip in enumerate(flips)]
+        folder = write_corpus(tmp_path_factory.mktemp("labels"), documents=docs, labels=labels)
+        return sorted(tuples(queries.quality_classifier(spark, folder)))
+
+    assert scores(0) == scores(None) != scores(1)
+
+
 def test_the_classifier_fits_on_a_bounded_sample(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "fit_additive_model", lambda rows, *_: len(rows))
     features = quality_classifier.text_features(documents(spark, enumerate(["text"] * 500)))

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tests.llm import plain
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, frame, recorded_plans, tuples
-from tillroll.llm.mixing import mix_sources, repeat_rows
+from tillroll.llm.mixing import mix_sources, repeat_rows, source_targets
 from tillroll.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from tillroll.llm.sharding import HASH_BITS, assign_shards, write_shards
 
@@ -75,12 +76,55 @@ def test_shared_documents_go_where_they_spare_a_repeat(spark):
     assert first != second and first.total() == second.total() == 500
 
 
-def test_too_many_sets_of_sources_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 3 different sets"):
-        overlapping_mix(spark, max_patterns=3)
-
-
-def test_sequences_decode_to_the_documents(spark, tokenizer_file):
+def test_what_a_small_source_cannot_supply_is_reshared(spark):
+    sizes = {"tiny": 1, "small": 10, "large": 89, "unweighted": 5, None: 0}
+    table = frame(spark, sizes.items(), "source STRING, source_size BIGINT")
+    targets = source_targets(table, {"tiny": 3, "small": 2, "large": 1, None: 1}, 100, 3)
+    expected = {"tiny": 3, "small": 30, "large": 67, "unweighted": 0, None: 0}
+    assert dict(tuples(targets.select("source", "target"))) == expected
+
+
+def mix_by_source(docs, weights):
+    columns = {"sources": F.array("source"), "size": F.col("size"), "identity": F.col("doc_id")}
+    return mix_sources(docs, weights, **columns)
+
+
+def test_equal_rows_are_drawn_one_by_one_and_alike_in_any_order(spark):
+    rows = [(0, "equal", 10, n % 7) for n in range(1000)]
+    rows += [(n, "distinct", 10, 0) for n in range(1, 401)]
+    schema = "doc_id BIGINT, source STRING, size INT, serial INT"
+    first, second = (
+        Counter(tuples(repeat_rows(mix_by_source(docs, {"equal": 1, "distinct": 2}))))
+        for docs in (frame(spark, rows, schema), frame(spark, rows[::-1], schema).repartition(3))
+    )
+    assert first == second
+    assert Counter(row[1] for row in first.elements()) == {"equal": 467, "distinct": 933}
+
+
+def test_thousands_of_sources_each_come_as_close_as_another_row_could(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.mixing._ARCS_PER_TASK", 500)
+    sizes = np.random.default_rng(0).choice([0, 1, 5, 20, 900], 15_000).tolist()
+    rows, totals = [(n, f"host{n % 3000}", size) for n, size in enumerate(sizes)], Counter()
+    for _, source, size in rows:
+        totals[source] += size
+    weights = {source: rank % 5 + 1 for rank, source in enumerate(sorted(totals), 1)}
+    short_by = plain.capped_targets(totals, weights, totals.total())
+
+    docs = frame(spark, rows, "doc_id BIGINT, source STRING, size INT")
+    mixed = mix_by_source(docs, lambda _, rank: rank % 5 + 1)
+    found = tuples(mixed.selectExpr("source", "size", "copies", "shares[0].target"))
+    assert {source: target for source, _, _, target in found} == pytest.approx(short_by)
+    for source, size, copies, _ in found:
+        short_by[source] -= size * copies
+    assert min(short_by.values()) > -450
+    for source, size, copies, target in found:
+        assert not (0 < size < 2 * short_by[source] - 1e-5 and copies <= target // totals[source])
+
+
+@pytest.mark.parametrize("slice_bytes", [20, 100_000])
+def test_sequences_decode_to_the_documents(spark, tokenizer_file, monkeypatch, slice_bytes):
+    monkeypatch.setattr("tillroll.llm.words.SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr("tillroll.llm.packing._ENCODED_BYTES", 3 * slice_bytes)
     docs = [(n, prose(n, n)) for n in range(40)]
     packed = pack_pieces(cut_documents(documents(spark, docs), tokenizer_file, 1, 24), 24)
     sequences = {row[0]: row[1:] for row in tuples(assemble_sequences(packed, 24, pad_id=50256))}

@@ -3,14 +3,24 @@
 import gzip
 import io
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import datasource as ds
 
+from tests.llm import plain
+from tests.llm.corpus import stored_rows
 from tests.support import assert_rows, frame, physical_plan, tuples
-from tillroll.llm.warc_records import WarcError, encode_record, gzip_member, scan_records
+from tillroll.llm.warc_index import INDEX_SUFFIX, Indexes, encode_index, list_archives
+from tillroll.llm.warc_records import (
+    WarcError,
+    encode_record,
+    gzip_member,
+    record_offsets,
+    scan_records,
+)
 from tillroll.llm.warc_source import WarcDataSource, WarcReader
-from tillroll.llm.web_archive import archive_pages, read_warc, restore_pages
+from tillroll.llm.web_archive import archive_pages, read_warc, restore_pages, write_warc
 
 BLOCKS = {
     "warcinfo": b"",
@@ -97,3 +107,62 @@ def test_pages_come_back_whole_and_filters_reach_the_source(spark, tmp_path):
     payloads = revisits.select("payload")
     assert tuples(payloads.where("target_uri LIKE '%/2'")) == [(b"",)]
     assert tuples(payloads) == [(b"",)] * 3
+
+
+@pytest.mark.parametrize("form", ARCHIVES)
+def test_the_ranges_between_offsets_hold_every_record_once(form):
+    file, found = io.BytesIO(ARCHIVES[form]), []
+    offsets = record_offsets(file, spacing=1)
+    assert len(offsets) == (1 if form == "one member" else len(RECORDS))
+    for start, end in pairwise([*offsets, len(ARCHIVES[form])]):
+        file.seek(start)
+        found += [block for _, block in scan_records(file, lambda _: True, True, end)]
+    assert found == [*BLOCKS.values()] * 2
+
+
+def test_an_index_of_another_file_is_ignored_or_fails_the_read(tmp_path):
+    (tmp_path / "a.warc").write_bytes(ARCHIVES["plain"])
+    (archive,), index = list_archives(str(tmp_path)), tmp_path / f"a.warc{INDEX_SUFFIX}"
+    inside_a_payload = ARCHIVES["plain"].index(b"WARC/1.1", 5000)
+    index.write_bytes(encode_index([0, inside_a_payload], archive.size + 1))
+    assert Indexes(str(tmp_path), None).split(archive, 100) == [archive]
+
+    index.write_bytes(encode_index([0, inside_a_payload], archive.size))
+    reader = WarcReader({"path": str(tmp_path), "partition_bytes": "100"})
+    with pytest.raises(WarcError, match="no record ends at"):
+        list(reader.read(reader.partitions()[-1]))
+
+
+@pytest.mark.parametrize("writer", ["ours", "foreign"])
+def test_one_archive_is_read_by_several_tasks(spark, tmp_path, writer):
+    payloads = [encode_record({"WARC-Type": "forged"}, b"%d" % n) * 9 for n in range(100)]
+    if writer == "ours":
+        records = frame(spark, zip(payloads), "payload BINARY").coalesce(1)
+        write_warc(records, str(tmp_path), gzip_level=0, index_spacing=1000)
+    else:
+        (tmp_path / "a.warc").write_bytes(b"".join(encode_record({}, p) for p in payloads))
+    files = set(tmp_path.iterdir())
+    found = read_warc(spark, str(tmp_path), partition_bytes=10_000)
+    found = tuples(found.selectExpr("payload", "file", "spark_partition_id()"))
+    assert sorted(row[0] for row in found) == sorted(payloads)
+    assert len({row[1] for row in found}) == 1 and len({row[2] for row in found}) >= 5
+    assert set(tmp_path.iterdir()) == files
+
+
+def test_the_files_parse_without_our_reader(spark, odd_corpus, tmp_path):
+    archive_pages(spark.read.parquet(f"{odd_corpus}/pages.parquet"), str(tmp_path))
+    data = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("*.warc.gz"))
+    records, found = plain.warc_records(data), []
+    by_id = {fields["WARC-Record-ID"]: (fields, block) for fields, block in records}
+
+    def page_id(fields: dict) -> int | None:
+        return int(fields["Page-ID"]) if "Page-ID" in fields else None
+
+    for fields, block in records:
+        original, stored = by_id.get(fields.get("WARC-Refers-To"), ({}, block))
+        payload = stored.partition(b"\r\n\r\n")[2]
+        digest = plain.sha256(payload.decode())
+        assert fields["WARC-Payload-Digest"] == f"sha256:{digest}"
+        assert not original or len(block) == len(stored) - len(payload)
+        found.append((page_id(fields), len(payload), digest, fields["WARC-Type"], page_id(original)))
+    assert_rows(found, plain.archived_pages(stored_rows(odd_corpus, "pages", "page_id", "html")))

@@ -44,6 +44,8 @@ _RING_COVERS = 3
 # The nodes of a crowded bucket reach its least node through one of each so many neighbours.
 _NODES_PER_LANE = 4096
 
+_SET = pa.struct({"node": pa.int64(), "n_shingles": pa.int64(), "keys": pa.list_(pa.int64())})
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -229,7 +231,7 @@ class _Verifier:
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in gathered(sets(batches), lambda row: len(row["keys"]), block_shingles):
-                yield pa.record_batch({"sets": [block]})
+                yield pa.record_batch({"sets": pa.array([block], pa.list_(_SET))})
 
         def keys_of(block: pa.Table) -> np.ndarray:
             return block["sets"][0].values.field("keys").flatten().to_numpy()
