@@ -5,8 +5,9 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_rows, assert_table, run_sql, tuples
+from tests.support import assert_rows, assert_table, file_states, run_sql, stopping, tuples
 from tillroll.cli import main
 from tillroll.crosscheck import sql_for
 from tillroll.plans.lookup_loads import IMPORTED_LOOKUPS, compare_editions, import_sheets
@@ -78,3 +79,17 @@ def test_the_moves_are_the_difference_between_two_whole_runs(spark, request, dat
             expected.append((*key, "changed", old, new))
     assert {row[5] for row in expected} == {"added", "removed", "changed"}
     assert_rows(lookup_change_impact(spark, folder), expected)
+
+
+def test_a_stopped_import_is_finished_and_a_finished_one_is_kept(spark, inputs, tmp_path):
+    def load(target: str):
+        data = inputs(lookup_sheets=[("alias_map", 1, f"Pop,{target}")])
+        return import_sheets(spark, data.table("lookup_sheets"), str(tmp_path))
+
+    with stopping(DataFrameWriter, "parquet", on_call=2):
+        load("Tea")
+    assert_table(load("Cola"), "name,new_name,status \n Pop,Cola,active")
+    finished = file_states(tmp_path)
+    with pytest.raises(FileExistsError, match="finished edition"):
+        load("Cake")
+    assert file_states(tmp_path) == finished

@@ -1,9 +1,11 @@
 """Importing an edition of the hand-kept lookups, trying it out, and publishing it."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.files import Folder
 from tillroll.functions.columns import exprs, named
 from tillroll.plans.monthly import FIGURE_KEY, draft_figures
 from tillroll.quality.lookups import grade_lookup_rows
@@ -19,6 +21,10 @@ from tillroll.sources.lookups import (
 from tillroll.sources.tables import table_path
 
 IMPORTED_LOOKUPS = "imported_lookups"
+ACTIVE_LOOKUPS = "active_lookups"
+
+# The file that an edition's folder gets once all its tables are written.
+_FINISHED = "_finished.json"
 
 # Half of the smallest amount that sales are kept in. Less than that is rounding noise.
 _LEAST_MOVE = 0.0000005
@@ -29,15 +35,15 @@ def publish_lookups(lookups: Lookups, root: str) -> DataFrame:
 
     ``<root>/active_lookups`` is itself a valid lookup folder. ``<root>/rejected_lookup_rows`` lists
     the rows without a name and the aliases without a target. Each edition needs its own ``root``,
-    so that a report can always be rerun with the lookups it was made from.
+    so that a report can always be rerun with the lookups it was made from: a finished one is
+    refused with ``FileExistsError``, and one that a stop left unfinished is written again.
     """
     graded = checkpointed(grade_lookup_rows(lookups))
     tables = {f"{root}/rejected_lookup_rows": graded.where("status IN ('no_key', 'no_target')")}
     for name, lookup in lookups._asdict().items():
         active = graded.where(f"lookup = '{name}' AND status = 'active'")
-        tables[table_path(f"{root}/active_lookups", name)] = lookup.join(active, "ordinal", "semi")
-    writes = [partial(rows.write.parquet, path) for path, rows in tables.items()]
-    run_together(graded.sparkSession, writes)
+        tables[table_path(f"{root}/{ACTIVE_LOOKUPS}", name)] = lookup.join(active, "ordinal", "semi")
+    _write_edition(graded.sparkSession, f"{root}/{ACTIVE_LOOKUPS}", tables)
     return graded
 
 
@@ -51,8 +57,8 @@ def import_sheets(spark: SparkSession, sheets: str | DataFrame, root: str) -> Da
     folder = f"{root}/{IMPORTED_LOOKUPS}"
     # All three are parsed before any is written, so that a broken sheet leaves no half edition.
     parsed = run_together(spark, [partial(checkpointed, t) for t in parse_lookup_sheets(lines)])
-    for name, lookup in zip(Lookups._fields, parsed, strict=True):
-        lookup.write.parquet(table_path(folder, name))
+    paths = (table_path(folder, name) for name in Lookups._fields)
+    _write_edition(spark, folder, dict(zip(paths, parsed, strict=True)))
 
     stored = read_lookup_tables(spark, folder)
     marked = (t.selectExpr(f"'{name}' AS lookup", "*") for name, t in stored._asdict().items())
@@ -62,6 +68,15 @@ def import_sheets(spark: SparkSession, sheets: str | DataFrame, root: str) -> Da
     )
 
 
+def _write_edition(spark: SparkSession, edition: str, tables: Mapping[str, DataFrame]) -> None:
+    folder = Folder(spark, edition)
+    if folder.has(_FINISHED):
+        raise FileExistsError(f"{edition} holds a finished edition; choose another folder")
+    writes = [partial(rows.write.parquet, path, "overwrite") for path, rows in tables.items()]
+    run_together(spark, writes)
+    folder.publish_json(_FINISHED, {})
+
+
 def compare_editions(sales: DataFrame, before: Lookups, after: Lookups) -> DataFrame:
     """The report figures of ``sales`` that another edition of the lookups would move.
 
