@@ -73,6 +73,17 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, settings,
     assert all(text == f"{file[-1]}{number}" for file, number, text in lines)
 
 
+def test_lines_are_numbered_without_a_copy_even_if_splits_change(spark, settings, tmp_path):
+    # The last line is made-up text that is not valid UTF-8.
+    lines = [*(b"line %d" % n for n in range(1, 1000)), b"caf\xe9"]
+    (tmp_path / "a").write_bytes(b"\n".join(lines))
+    with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
+        numbered = read_text_lines(spark, str(tmp_path))
+    stored = spark.read.parquet(*numbered.inputFiles())
+    assert stored.columns == ["file_name", "block", "shift"] and 5 < stored.count() < 12
+    assert_rows(numbered.selectExpr("line_no", "binary(raw_line)"), enumerate(lines, 1))
+
+
 @pytest.mark.parametrize("read", [read_sales_csv, read_text_lines])
 def test_missing_input_is_an_error(spark, tmp_path, read):
     for nothing in (tmp_path / "absent.csv", tmp_path):

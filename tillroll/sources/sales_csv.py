@@ -8,7 +8,8 @@ has its own column order, and every line gets a verdict instead of stopping the
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -44,6 +45,10 @@ _TYPED_FIELDS = {
 }
 
 
+class UnfinishedSnapshotError(Exception):
+    """The run that writes a snapshot has not finished, so lines may be missing from it."""
+
+
 @dataclass(frozen=True)
 class Dialect:
     """What sales files may hold besides ISO dates, decimal points and whole-number check ids.
@@ -93,8 +98,7 @@ def read_sales_csv(
     ``multiline`` allows line breaks inside quoted names, at the price of one task per file. A
     snapshot folder is always read that way.
     """
-    folder = Folder(spark, path)
-    multiline = multiline or (folder.exists() and folder.has(SNAPSHOT_MARK))
+    multiline = multiline or (Folder(spark, path).exists() and _is_snapshot(spark, path))
     return conform_sales(read_strict_csv(spark, path, multiline), date_format, check_id_type)
 
 
@@ -104,15 +108,15 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     Missing input is an error. In a snapshot folder, a "line" is a whole record, even if a quoted
     name in it holds line breaks.
 
-    Large files are read in parallel blocks. A line's number is its place in its block plus the
-    lines of the file's earlier blocks, so no file has to pass through one task.
+    Large files are read in parallel blocks, and their text is neither stored nor shuffled. A first
+    pass counts the lines of each block; the result reads the blocks again and numbers their lines.
     """
     pattern = path if isinstance(path, str) else _exact(path)
     text = spark.read.text(pattern, recursiveFileLookup=True)
     files = {file: file.rpartition("/")[0] for file in map(unquote, text.inputFiles())}
     if not files:
         raise FileNotFoundError(f"no files under {path}")
-    marked = {folder for folder in set(files.values()) if Folder(spark, folder).has(SNAPSHOT_MARK)}
+    marked = {folder for folder in set(files.values()) if _is_snapshot(spark, folder)}
     parts = [_placed(text, "value")]
     if marked:
         snapshots = _exact([file for file, folder in files.items() if folder in marked])
@@ -120,18 +124,17 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         parts = [_placed(records, _quoted_record(records.columns))]
         if others := [file for file, folder in files.items() if folder not in marked]:
             parts.append(_placed(spark.read.text(_exact(others)), "value"))
-    lines = staged(reduce(DataFrame.union, parts))
-    offsets = (
-        lines.groupBy("file_name", "block")
-        .agg(*named(line_count="count(*)", last_serial="max(serial)"))
-        .selectExpr(
-            "file_name",
-            "block",
-            "sum(line_count) OVER (PARTITION BY file_name ORDER BY block) - last_serial AS shift",
-        )
-    )
-    shifted = join_small_or_spread(lines, staged(offsets), ["file_name", "block"])
-    return shifted.selectExpr("file_name", "serial + shift AS line_no", "raw_line")
+    return _numbered(_with_fixed_blocks(reduce(DataFrame.union, parts)))
+
+
+@contextmanager
+def writing_snapshot(spark: SparkSession, path: str) -> Iterator[None]:
+    """Announce a snapshot beside its folder before the block writes it, and mark it afterwards."""
+    parent, announcement = _announcement(spark, path)
+    if not parent.has(announcement):
+        parent.publish_json(announcement, {})
+    yield
+    Folder(spark, path).publish_json(SNAPSHOT_MARK, {})
 
 
 def parse_sales_lines(text: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
@@ -199,6 +202,46 @@ def _exact(files: list[str]) -> list[str]:
     return [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
 
 
+def _announcement(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    parent, _, name = Folder(spark, path).uri.rpartition("/")
+    return Folder(spark, f"{parent}/"), f"_snapshot-in-{name.replace('=', '-')}"
+
+
+def _is_snapshot(spark: SparkSession, path: str) -> bool:
+    if Folder(spark, path).has(SNAPSHOT_MARK):
+        return True
+    parent, announcement = _announcement(spark, path)
+    if parent.has(f"./{announcement}"):
+        raise UnfinishedSnapshotError(f"{path} is not whole; run the job that writes it again")
+    return False
+
+
+def _with_fixed_blocks(rows: DataFrame) -> DataFrame:
+    """The same rows, but dealt to the same tasks on every read.
+
+    Spark would cut the files anew for each query, by settings and cores that may have changed.
+    Nothing is stored: a lost task reads its blocks again. Text passes as bytes, to stay as it is.
+    """
+    spark, raw = rows.sparkSession, rows.withColumns(exprs(raw_line="binary(raw_line)"))._jdf
+    fixed = DataFrame(spark._jsparkSession.createDataFrame(raw.javaRDD(), raw.schema()), spark)
+    return fixed.withColumns(exprs(raw_line="string(raw_line)"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """A line's number is its place in its block plus the lines of the file's earlier blocks."""
+    offsets = staged(
+        lines.groupBy("file_name", "block")
+        .agg(*named(line_count="count(*)", last_serial="max(serial)"))
+        .selectExpr(
+            "file_name",
+            "block",
+            "sum(line_count) OVER (PARTITION BY file_name ORDER BY block) - last_serial AS shift",
+        )
+    )
+    shifted = join_small_or_spread(lines, offsets, ["file_name", "block"])
+    return shifted.selectExpr("file_name", "serial + shift AS line_no", "raw_line")
+
+
 def _placed(rows: DataFrame, raw_line: str) -> DataFrame:
     return rows.selectExpr(
         "_metadata.file_path AS file_name",
