@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from tillroll.catalog import all_queries
 from tillroll.period import Days, Period
 from tillroll.plans.backfill import backfill_reports
@@ -13,9 +15,11 @@ from tillroll.plans.csv_loads import SalesArchive, read_loaded_lines
 from tillroll.plans.landing import land_sources
 from tillroll.plans.lookup_loads import import_sheets
 from tillroll.plans.monthly import CSV_LOAD, run_from_databases, run_from_files
+from tillroll.plans.republishing import refresh_periods, roll_out_lookups
 from tillroll.plans.restatement import restate_reports
 from tillroll.session import build_session
 from tillroll.sinks.reports import FORMATS, UnmatchedProductsError, period_folder
+from tillroll.sinks.status import PUBLISHED, status_table
 from tillroll.sources.lookups import Lookups, read_lookup_tables
 from tillroll.sources.pos import (
     TILL_TABLES,
@@ -28,7 +32,7 @@ from tillroll.sources.pos import (
 )
 from tillroll.sources.sales_csv import Dialect
 
-# The exit status of a run that unmapped products held back.
+# The exit status when a month is not published, mostly because of unmapped products.
 BLOCKED = 3
 
 _SHOWN_ROWS = 100
@@ -67,8 +71,28 @@ def _backfill(options: argparse.Namespace) -> int:
     ledger = backfill_reports(
         pos, _lookups(options), options.output, options.format, options.retry_blocked
     )
-    ledger.orderBy("month_start").show(_SHOWN_ROWS)
-    return 0 if ledger.where("status = 'blocked'").isEmpty() else BLOCKED
+    return _show_periods(ledger)
+
+
+def _refresh(options: argparse.Namespace) -> int:
+    """Republish every month that no longer agrees with the order tables and lookups."""
+    pos = read_pos_tables(build_session(), *_sources(options))
+    return _show_periods(refresh_periods(pos, _lookups(options), options.output, options.format))
+
+
+def _rollout(options: argparse.Namespace) -> int:
+    """Apply an edition of the lookups to every stored month, without reading the order tables."""
+    return _show_periods(roll_out_lookups(build_session(), _lookups(options), options.output))
+
+
+def _status(options: argparse.Namespace) -> int:
+    """Show which months are published, and with which edition of the lookups."""
+    return _show_periods(status_table(build_session(), options.output))
+
+
+def _show_periods(statuses: DataFrame) -> int:
+    statuses.orderBy("month_start").show(_SHOWN_ROWS)
+    return 0 if statuses.where(f"status != '{PUBLISHED}'").isEmpty() else BLOCKED
 
 
 def _restate(options: argparse.Namespace) -> int:
@@ -174,9 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--decimal-mark", default=".", metavar="MARK")
     files.add_argument("--text-check-ids", action="store_true")
 
-    reporting = argparse.ArgumentParser(add_help=False)
-    reporting.add_argument("--lookups", required=True, metavar="LOCATION")
-    reporting.add_argument("--lookup-format", choices=[*FORMATS, "catalog"], default="parquet")
+    lookups = argparse.ArgumentParser(add_help=False)
+    lookups.add_argument("--lookups", required=True, metavar="LOCATION")
+    lookups.add_argument("--lookup-format", choices=[*FORMATS, "catalog"], default="parquet")
+    reporting = argparse.ArgumentParser(add_help=False, parents=[lookups])
     reporting.add_argument("--format", choices=FORMATS, default="parquet", help="of the reports")
 
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
@@ -194,6 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--corrected", action="store_true", help="without the published quirks")
     backfill = command(_backfill, sources, reporting, output)
     backfill.add_argument("--retry-blocked", action="store_true")
+    command(_refresh, sources, reporting, output)
+    command(_rollout, lookups, output)
+    command(_status, output)
     restate = command(_restate, sources, reporting, output)
     restate.add_argument("--changes", required=True, metavar="PATH", help="corrections, as Parquet")
     command(_sheets, output).add_argument("--csv", required=True, metavar="FOLDER")

@@ -3,6 +3,7 @@
 Each lives in the ``sql`` folder beside its query, and expects the inputs as views under their own
 names. A line ``-- uses: a, b`` makes the statements ``a`` and ``b`` available to it as tables, and
 ``-- uses: a AS sales_export`` lets the statements after it read ``a`` in place of that input.
+``(anew a)`` is the whole of ``a`` as a subquery, for a place where its inputs mean something else.
 """
 
 import re
@@ -10,6 +11,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_ANEW = re.compile(r"\(anew (\w+)\)")
 
 # Queries whose rows are stated under another name, mostly because they also publish them.
 _STATED_AS = {
@@ -55,4 +57,4 @@ def _steps(name: str) -> dict[str, str]:
             steps |= _steps(used)
             if alias:
                 steps[alias] = f"SELECT * FROM {used}"
-    return steps | {name: _statements()[name]}
+    return steps | {name: _ANEW.sub(lambda used: f"({sql_for(used[1])})", _statements()[name])}

@@ -38,6 +38,13 @@ class Folder:
         self._fs.delete(self._to_path(self.path), True)
         self._fs.cancelDeleteOnExit(self._to_path(self.path))
 
+    def move_to(self, path: str) -> None:
+        """Give the folder an unused path on the same file system."""
+        target = self._to_path(path)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._to_path(self.path), target):
+            raise OSError(f"could not move {self.path} to {path}")
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
         path = self._to_path(self.path)

@@ -42,6 +42,12 @@ def sums(*columns: str) -> list[Column]:
     return named(**{column: f"sum({column})" for column in columns})
 
 
+def rows_digest(*columns: str) -> str:
+    """An aggregate that tells one collection of rows from another in any order; null for none."""
+    values = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    return f"left(sha2(string(sum(CAST(xxhash64({values}) AS DECIMAL(28, 0)))), 256), 16)"
+
+
 def decimals_as_doubles(df: DataFrame) -> DataFrame:
     """Present exact decimal amounts as doubles. Do this last, after all adding and comparing."""
     decimals = [field.name for field in df.schema if isinstance(field.dataType, DecimalType)]

@@ -36,6 +36,11 @@ class Period:
     def first_day(self) -> date:
         return date(self.year, self.month, 1)
 
+    @property
+    def subfolder(self) -> str:
+        """Where a table that is laid out by period keeps this one."""
+        return f"year={self.year}/month={self.month:02d}"
+
     @property
     def days(self) -> Days:
         return Days(self.first_day, self.next.first_day - timedelta(days=1))

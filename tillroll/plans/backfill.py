@@ -1,13 +1,8 @@
 """Publishing every month of the order tables in one restartable run."""
 
-from functools import partial
-from typing import Any
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.files import Folder
-from tillroll.functions.columns import named
 from tillroll.operators.extract import (
     extract_all_periods,
     narrow_headers,
@@ -15,65 +10,36 @@ from tillroll.operators.extract import (
     window_months,
 )
 from tillroll.period import Period
-from tillroll.plans.monthly import Publisher, snapshot_and_report
-from tillroll.scale.parallel import run_together
-from tillroll.scale.scratch import staged
-from tillroll.sinks.reports import UnmatchedProductsError
+from tillroll.plans.republishing import publish_extracts, redo_from_stored_lines
+from tillroll.sinks.status import BLOCKED, REPLACING, read_statuses, status_table
 from tillroll.sources.lookups import Lookups
 from tillroll.sources.pos import PosTables
 
-_LEDGER_FOLDER = "backfill_ledger"
-_LEDGER = """month_start DATE, status STRING, line_count BIGINT, sales DOUBLE,
-    unmatched_count BIGINT, product_rows BIGINT, store_rows BIGINT, hourly_rows BIGINT"""
-
 
 def backfill_reports(
     pos: PosTables, lookups: Lookups, root: str, fmt: str = "parquet", retry_blocked: bool = False
 ) -> DataFrame:
-    """Run the monthly job for each period with sales, and return the ledger.
+    """Run the monthly job for each period with sales that no job has finished; return the ledger.
 
-    A period with unmapped products is recorded as blocked and does not stop the others. A period
-    enters the ledger only after all its files, so a restart skips finished periods and redoes
-    half-written ones. ``retry_blocked`` tries the blocked ones again once the lookups are mended.
+    A period with unmapped products is recorded as blocked and does not stop the others.
+    ``retry_blocked`` tries those again once the lookups are mended. They, and half-written periods,
+    are redone from their stored lines, so a restatement's corrections are not lost.
 
-    Lines meet their headers once for all periods; each period then reads only its own share. A
-    restart does not read the lines and headers that only finished periods can use.
+    A restart does not read the lines and headers that only finished periods can use.
     """
-    spark = pos.order_lines.sparkSession
-    ledger = Folder(spark, f"{root}/{_LEDGER_FOLDER}")
-    ledger.create()
-    finished = [
-        entry.month_start
-        for entry in read_backfill_ledger(spark, root).collect()
-        if entry.status == "published" or not retry_blocked
-    ]
+    spark, due = pos.order_lines.sparkSession, [REPLACING] + [BLOCKED] * retry_blocked
+    redo_from_stored_lines(spark, lookups, root, lambda status: status.state in due)
+    finished = {p for p, status in read_statuses(spark, root).items() if status.state != REPLACING}
     if finished:
-        pos = _unfinished_part(pos, set(map(Period.containing, finished)))
-    pending = extract_all_periods(pos).where(~F.col("month_start").isin(finished))
-    extracts = staged(pending, partition_by="month_start")
-
-    def finish(month: Row) -> None:
-        period = Period.containing(month.month_start)
-        sales = extracts.where(f"month_start = DATE '{period.first_day}'")
-        entry = month.asDict() | _publish(sales, lookups, Publisher(root, period, fmt))
-        attempt = sum(name.startswith(f"{period}-") for name in ledger.names())
-        entry |= {"month_start": str(period.first_day), "attempt": attempt}
-        ledger.publish_json(f"{period}-{attempt}.json", entry)
-
-    totals = named(line_count="count(*)", sales="coalesce(sum(sales), 0D)")
-    months = extracts.groupBy("month_start").agg(*totals).collect()
-    run_together(spark, [partial(finish, month) for month in months])
+        pos = _unfinished_part(pos, finished)
+    is_finished = F.col("month_start").isin([period.first_day for period in finished])
+    publish_extracts(extract_all_periods(pos).where(~is_finished), (), lookups, root, fmt)
     return read_backfill_ledger(spark, root)
 
 
 def read_backfill_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The latest outcome of each finished period."""
-    attempts = spark.read.schema(f"{_LEDGER}, attempt INT").json(f"{root}/{_LEDGER_FOLDER}")
-    return (
-        attempts.selectExpr("*", "max(attempt) OVER (PARTITION BY month_start) AS last_attempt")
-        .where("attempt = last_attempt")
-        .drop("attempt", "last_attempt")
-    )
+    """The latest outcome of each period, whichever job brought it about."""
+    return status_table(spark, root).drop("edition")
 
 
 def _unfinished_part(pos: PosTables, finished: set[Period]) -> PosTables:
@@ -83,18 +49,3 @@ def _unfinished_part(pos: PosTables, finished: set[Period]) -> PosTables:
     if not periods:
         lines = lines.where("false")
     return PosTables(lines, narrow_headers(pos.order_headers, periods), pos.branches)
-
-
-def _publish(sales: DataFrame, lookups: Lookups, publisher: Publisher) -> dict[str, Any]:
-    try:
-        reports = snapshot_and_report(sales, lookups, publisher)
-    except UnmatchedProductsError as blocked:
-        return {"status": "blocked", "unmatched_count": blocked.count}
-    rows = dict(reports.row_counts().collect())
-    return {
-        "status": "published",
-        "unmatched_count": 0,
-        "product_rows": rows["product_mix"],
-        "store_rows": rows["store_summary"],
-        "hourly_rows": rows["hourly_visitors"],
-    }

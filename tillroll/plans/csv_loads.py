@@ -18,6 +18,9 @@ from tillroll.schemas import SALES_COLUMNS
 from tillroll.sinks.batch_table import BatchTable
 from tillroll.sources.sales_csv import OK, STANDARD, Dialect, parse_sales_lines, read_text_lines
 
+# Where the accepted lines of batch 0 are, below the root of a load.
+FIRST_SALES = "lines/batch=0/dataset=sales"
+
 _LINES = """file_name STRING, line_no BIGINT, raw_line STRING, status STRING, store STRING,
     business_date DATE, hour INT, check_id {check_id_type}, order_type STRING, product STRING,
     quantity DOUBLE, sales DOUBLE, dataset STRING, business_month STRING"""

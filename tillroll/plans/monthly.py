@@ -1,14 +1,15 @@
 """The monthly job: classify a month of sales, stop on unmapped products, publish five reports."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType
 
-from tillroll.functions.columns import decimals_as_doubles, named
+from tillroll.files import Folder
+from tillroll.functions.columns import decimals_as_doubles, named, rows_digest
 from tillroll.operators.checks import rollup_checks
 from tillroll.operators.enrich import unmatched_products
 from tillroll.operators.extract import extract_sales
@@ -16,25 +17,46 @@ from tillroll.operators.mix import mix_totals, product_mix, store_mix
 from tillroll.operators.stores import store_summary
 from tillroll.operators.visitors import hourly_visitors, visitor_summary
 from tillroll.period import Period
-from tillroll.plans.csv_loads import load_sales_lines
+from tillroll.plans.csv_loads import FIRST_SALES, load_sales_lines
 from tillroll.scale.parallel import run_together
 from tillroll.scale.scratch import checkpointed, staged
+from tillroll.schemas import SALES_COLUMNS
 from tillroll.sinks import layouts
 from tillroll.sinks.reports import (
+    UnmatchedProductsError,
     period_folder,
     require_mapped_products,
+    withdraw_reports,
     write_hourly_visitors,
+    write_period,
     write_report,
     write_sales_snapshot,
 )
-from tillroll.sources.lookups import Lookups
+from tillroll.sinks.status import (
+    BLOCKED,
+    PUBLISHED,
+    REPLACING,
+    NotPublishedError,
+    Status,
+    StatusLog,
+)
+from tillroll.sources.lookups import Lookups, lookup_edition
 from tillroll.sources.pos import PosSource, read_pos_tables
 from tillroll.sources.sales_csv import STANDARD, Dialect, read_text_lines
 
 CSV_LOAD = "csv_load"
+EXTRACTS = "_extracts"
+FIGURES = "figures"
 
 # What identifies one number among those of all reports.
 FIGURE_KEY = ("report", "key_1", "key_2", "key_3", "measure")
+FIGURE_COLUMNS = ", ".join([*(f"{key} STRING" for key in FIGURE_KEY), "value DOUBLE"])
+
+_LINE_TOTALS = {
+    "line_count": "count(*)",
+    "sales": "coalesce(double(sum(sales)), 0D)",
+    "lines_digest": rows_digest(*SALES_COLUMNS),
+}
 
 _REPORT_KEYS = {
     "product_mix": ("product",),
@@ -149,7 +171,96 @@ def draft_figures(sales: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def run_monthly_reports(sales: DataFrame, lookups: Lookups, publisher: Publisher) -> MonthlyReports:
-    """Publish the five reports of ``sales``, or raise ``UnmatchedProductsError`` before any.
+    """Publish the five reports of ``sales`` as a whole, or raise ``UnmatchedProductsError``.
+
+    The period reads as published only once all its files are written. If it is blocked, its earlier
+    reports are withdrawn. ``sales`` are not kept, so only a new run can redo this one.
+    """
+    begun = Status(REPLACING, publisher.fmt, publisher.corrected)
+    return _replace_period(sales, lookups, publisher, begun)
+
+
+def snapshot_and_report(
+    extract: DataFrame, lookups: Lookups, publisher: Publisher
+) -> MonthlyReports:
+    """Store a period's extract, and then replace its snapshot and reports, or block it.
+
+    A period has two places for its extract and takes the one not in use. So nothing current is
+    touched until the new lines are safe, and from then on any job can finish the period from them.
+    """
+    root, period = publisher.root, publisher.period
+    status = StatusLog(extract.sparkSession, root, period).current()
+    first, second = (f"{EXTRACTS}/{period.subfolder}/{place}" for place in "ab")
+    folder = second if status and status.lines_folder == first else first
+    lines = extract.select(*SALES_COLUMNS)
+    lines.write.mode("overwrite").parquet(f"{root}/{folder}")
+    begun = replace(_with_lines(publisher, folder, lines), snapshot_due=True)
+    return report_stored_lines(lookups, root, period, begun)
+
+
+def report_stored_lines(
+    lookups: Lookups, root: str, period: Period, status: Status
+) -> MonthlyReports:
+    """``run_monthly_reports`` on the lines that a status names, and with its settings."""
+    reader = lookups.product_map.sparkSession.read.schema(status.lines_schema)
+    sales = reader.parquet(f"{root}/{status.lines_folder}").select(*SALES_COLUMNS)
+    begun = replace(status, state=REPLACING, reports={}, edition=None, unmatched_count=None)
+    publisher = Publisher(root, period, status.fmt, status.corrected)
+    return _replace_period(sales, lookups, publisher, begun)
+
+
+def read_figures(spark: SparkSession, root: str, period: Period) -> DataFrame:
+    """The ``figures`` of a published period, or the ``blocked_figures`` of a blocked one."""
+    status = StatusLog(spark, root, period).current()
+    if not (status and status.is_whole):
+        raise NotPublishedError(f"no run over the whole of {period} has finished")
+    return spark.read.schema(FIGURE_COLUMNS).parquet(period_folder(root, FIGURES, period))
+
+
+def _with_lines(publisher: Publisher, folder: str, lines: DataFrame) -> Status:
+    stored = {"lines_folder": folder, "lines_schema": lines.schema.toNullable().toDDL()}
+    return Status(REPLACING, publisher.fmt, publisher.corrected, **stored)
+
+
+def _replace_period(
+    sales: DataFrame, lookups: Lookups, publisher: Publisher, begun: Status
+) -> MonthlyReports:
+    """Write all of a period's files between the record ``begun`` and that of the outcome."""
+    spark, root, period = sales.sparkSession, publisher.root, publisher.period
+    log = StatusLog(spark, root, period)
+    record = log.record(begun)
+
+    def publish() -> tuple[MonthlyReports | UnmatchedProductsError, dict]:
+        try:
+            reports = _write_reports(sales, lookups, publisher)
+        except UnmatchedProductsError as blocked:
+            withdraw_reports(spark, root, period, record)
+            write_period(blocked_figures(blocked.names), root, FIGURES, period)
+            return blocked, {"state": BLOCKED, "unmatched_count": blocked.count}
+        finish = (
+            lambda: write_period(reports.figures(), root, FIGURES, period),
+            lambda: dict(reports.row_counts().collect()),
+        )
+        _, rows = run_together(spark, finish)
+        return reports, {"state": PUBLISHED, "unmatched_count": 0, "reports": rows}
+
+    def snapshot_and_describe() -> dict:
+        found = {"edition": lookup_edition(lookups), "snapshot_due": False}
+        if begun.snapshot_due:
+            write_sales_snapshot(sales, root, period)
+        if begun.lines_folder and begun.line_count is None:
+            found |= sales.agg(*named(**_LINE_TOTALS)).first().asDict()
+        return found
+
+    (outcome, verdict), inputs = run_together(spark, [publish, snapshot_and_describe])
+    log.record(replace(begun, **verdict, **inputs))
+    if isinstance(outcome, UnmatchedProductsError):
+        raise outcome
+    return outcome
+
+
+def _write_reports(sales: DataFrame, lookups: Lookups, publisher: Publisher) -> MonthlyReports:
+    """Pass the gate, and then write the five reports.
 
     The lines are read twice: once into small totals for the gate and both mixes, and once into
     checks for the other three reports. Only the second shuffles more than a menu's worth of rows.
@@ -168,15 +279,6 @@ def run_monthly_reports(sales: DataFrame, lookups: Lookups, publisher: Publisher
     return MonthlyReports(*mix_reports, *check_reports)
 
 
-def snapshot_and_report(
-    extract: DataFrame, lookups: Lookups, publisher: Publisher
-) -> MonthlyReports:
-    """Save a staged extract as the period's snapshot while its reports are made, or blocked."""
-    snapshot = partial(write_sales_snapshot, extract, publisher.root, publisher.period)
-    reports = partial(run_monthly_reports, extract, lookups, publisher)
-    return run_together(extract.sparkSession, [snapshot, reports])[-1]
-
-
 def run_from_databases(
     spark: SparkSession,
     year: int,
@@ -189,7 +291,7 @@ def run_from_databases(
 ) -> MonthlyReports:
     """The job in database mode. The month is extracted once, and kept as a snapshot."""
     period = Period(year, month)
-    extract = staged(extract_sales(read_pos_tables(spark, *sources, focus=period.days), period))
+    extract = extract_sales(read_pos_tables(spark, *sources, focus=period.days), period)
     return snapshot_and_report(extract, lookups, Publisher(root, period, fmt, corrected))
 
 
@@ -211,5 +313,10 @@ def run_from_files(
     """
     period = Period(year, month)
     text = read_text_lines(spark, files) if isinstance(files, str) else files
+    StatusLog(spark, root, period).record(Status(REPLACING, fmt, corrected))
     sales = load_sales_lines(text, period_folder(root, CSV_LOAD, period), dialect=dialect).sales()
-    return run_monthly_reports(sales, lookups, Publisher(root, period, fmt, corrected))
+    folder = f"{CSV_LOAD}/{period.subfolder}/{FIRST_SALES}"
+    Folder(spark, f"{root}/{folder}").create()
+    publisher = Publisher(root, period, fmt, corrected)
+    begun = _with_lines(publisher, folder, sales.select(*SALES_COLUMNS))
+    return report_stored_lines(lookups, root, period, begun)

@@ -4,7 +4,8 @@ Those that write do so under ``output``, by default a new folder in the cluster'
 and return a table that shows what they did.
 """
 
-from functools import partial
+from contextlib import suppress
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tillroll.plans import monthly
 from tillroll.plans.backfill import backfill_reports
 from tillroll.plans.corrections import (
     HeaderStore,
+    apply_header_changes,
     correction_impact,
     publish_store_summary,
     restate_store_summary,
@@ -30,11 +32,17 @@ from tillroll.plans.landing import daily_row_counts, land_sources
 from tillroll.plans.lookup_loads import compare_editions, import_sheets, publish_lookups
 from tillroll.plans.order_totals import OrderTotals
 from tillroll.plans.recovery import recover_sales
+from tillroll.plans.republishing import current_figures, refresh_periods, roll_out_lookups
 from tillroll.plans.restatement import restate_reports
 from tillroll.scale.parallel import run_together
 from tillroll.scale.scratch import checkpointed, output_folder, staged
 from tillroll.sinks import reports
-from tillroll.sources.lookups import Lookups, parse_lookup_sheets, read_lookup_tables
+from tillroll.sources.lookups import (
+    Lookups,
+    append_lookups,
+    parse_lookup_sheets,
+    read_lookup_tables,
+)
 from tillroll.sources.pos import ParquetSource, read_pos_tables
 
 
@@ -43,12 +51,10 @@ def monthly_reports_from_db(
 ) -> DataFrame:
     """The monthly job on the order tables: every published figure, or the names that blocked it."""
     sources, lookups = [ParquetSource(data_dir)], read_lookup_tables(spark, data_dir, verify=True)
-    try:
-        return monthly.run_from_databases(
-            spark, period.year, period.month, sources, lookups, output_folder(spark, output)
-        ).figures()
-    except reports.UnmatchedProductsError as blocked:
-        return monthly.blocked_figures(blocked.names)
+    root = output_folder(spark, output)
+    with suppress(reports.UnmatchedProductsError):
+        monthly.run_from_databases(spark, period.year, period.month, sources, lookups, root)
+    return monthly.read_figures(spark, root, period)
 
 
 def monthly_reports_from_csv(
@@ -57,12 +63,10 @@ def monthly_reports_from_csv(
     """The monthly job on the sales files: every published figure, or the names that blocked it."""
     text = Inputs(spark, data_dir).table("sales_csv")
     lookups = read_lookup_tables(spark, data_dir, verify=True)
-    try:
-        return monthly.run_from_files(
-            spark, period.year, period.month, text, lookups, output_folder(spark, output)
-        ).figures()
-    except reports.UnmatchedProductsError as blocked:
-        return monthly.blocked_figures(blocked.names)
+    root = output_folder(spark, output)
+    with suppress(reports.UnmatchedProductsError):
+        monthly.run_from_files(spark, period.year, period.month, text, lookups, root)
+    return monthly.read_figures(spark, root, period)
 
 
 def run_monthly_reports(
@@ -280,6 +284,30 @@ def restate_all_reports(spark: SparkSession, data_dir: str, output: str | None =
     return restate_reports(spark, [ParquetSource(data_dir)], changes, data.lookups, root)
 
 
+def roll_out_lookup_edition(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Take every month through a change of lookups, and give what is current after each step.
+
+    Run 1 publishes the months as they were closed. Run 2 brings in the header corrections and the
+    keeper's sheets, which may block months. Run 3 fills the sheets' gaps from the old lookups and
+    rolls that edition out, without reading the order tables again.
+    """
+    data, root = Inputs(spark, data_dir), output_folder(spark, output)
+    imported = Lookups(*map(staged, parse_lookup_sheets(data.table("lookup_sheets"))))
+    headers = apply_header_changes(data.pos.order_headers, data.table("header_changes"))
+    runs = [
+        partial(refresh_periods, data.pos, data.lookups, root),
+        partial(refresh_periods, data.pos._replace(order_headers=headers), imported, root),
+        partial(roll_out_lookups, spark, append_lookups(imported, data.lookups), root),
+    ]
+    found = []
+    for number, run in enumerate(runs, 1):
+        run()
+        found.append(staged(current_figures(spark, root).selectExpr(f"{number} AS run_no", "*")))
+    return reduce(DataFrame.union, found)
+
+
 def incremental_order_totals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -1,27 +1,23 @@
 """Republishing every closed month that a batch of header corrections touches."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named
 from tillroll.operators.extract import extract_all_periods, filter_extract_window, narrow_headers
 from tillroll.period import Period
 from tillroll.plans.backfill import backfill_reports
 from tillroll.plans.corrections import apply_header_changes, correction_impact
-from tillroll.plans.monthly import Publisher, blocked_figures, snapshot_and_report
+from tillroll.plans.republishing import current_figures, publish_extracts
 from tillroll.scale.parallel import run_together
 from tillroll.scale.scratch import staged
-from tillroll.sinks.reports import UnmatchedProductsError
+from tillroll.sinks.status import status_table
 from tillroll.sources.lookups import Lookups
 from tillroll.sources.pos import PosSource, PosTables, read_pos_tables
 from tillroll.sources.tables import conform_table
 
-_FIGURES = """month_start DATE, report STRING, key_1 STRING, key_2 STRING, key_3 STRING,
-    measure STRING, value DOUBLE"""
-
 
 def restate_reports(
     spark: SparkSession,
@@ -34,32 +30,25 @@ def restate_reports(
     """Replace the snapshot and five reports of each touched period, and return their new figures.
 
     ``changes`` must hold all corrections that the sources lack, earlier batches included. Periods
-    that the backfill ledger under ``root`` lacks are first published from the uncorrected headers.
+    that no job has finished under ``root`` are first published from the uncorrected headers.
 
-    A period with unmapped products gets its new snapshot and their list, and returns their names;
-    as in the monthly job, its earlier reports stay until a run succeeds. It does not stop the
-    others. A period is always replaced whole, so running again finishes a run that was stopped.
+    A period with unmapped products gets its new snapshot and their list, and returns their names.
+    It is recorded as blocked, its earlier reports are withdrawn, and it does not stop the others.
+    Running again finishes a run that was stopped, and otherwise changes nothing.
     """
     pos = read_pos_tables(spark, *sources)
     text_keys = ["order_key"] if ("order_key", "string") in pos.order_headers.dtypes else []
     changes = conform_table(changes, "header_changes", as_text=text_keys)
     first_edition = partial(backfill_reports, pos, lookups, root, fmt)
     _, periods = run_together(spark, [first_edition, partial(touched_periods, pos, changes)])
-    if not periods:
-        return spark.createDataFrame([], _FIGURES)
-    extracts = staged(_corrected_extracts(pos, changes, periods), partition_by="month_start")
-
-    def restate(period: Period) -> DataFrame:
-        first_day = f"DATE '{period.first_day}'"
-        sales = extracts.where(f"month_start = {first_day}")
-        try:
-            figures = snapshot_and_report(sales, lookups, Publisher(root, period, fmt)).figures()
-        except UnmatchedProductsError as blocked:
-            figures = blocked_figures(blocked.names)
-        figures = figures.union(_snapshot_figures(sales))
-        return staged(figures.selectExpr(f"{first_day} AS month_start", "*"))
+    if periods:
+        publish_extracts(_corrected_extracts(pos, changes, periods), periods, lookups, root, fmt)
 
-    return reduce(DataFrame.union, run_together(spark, [partial(restate, p) for p in periods]))
+    totals = "stack(2, 'line_count', double(line_count), 'sales', sales)"
+    keys = ("month_start", "'snapshot'", "''", "''", "''")
+    snapshots = status_table(spark, root).selectExpr(*keys, totals)
+    figures = current_figures(spark, root).drop("status").union(snapshots)
+    return staged(figures.where(F.col("month_start").isin([p.first_day for p in periods])))
 
 
 def touched_periods(pos: PosTables, changes: DataFrame) -> list[Period]:
@@ -74,9 +63,3 @@ def _corrected_extracts(pos: PosTables, changes: DataFrame, periods: list[Period
     headers = apply_header_changes(narrow_headers(pos.order_headers, periods), changes)
     extracts = extract_all_periods(PosTables(lines, headers, pos.branches))
     return extracts.where(F.col("month_start").isin([period.first_day for period in periods]))
-
-
-def _snapshot_figures(sales: DataFrame) -> DataFrame:
-    totals = sales.agg(*named(line_count="double(count(*))", sales="coalesce(sum(sales), 0D)"))
-    figures = "stack(2, 'line_count', line_count, 'sales', sales) AS (measure, value)"
-    return totals.selectExpr("'snapshot'", "''", "''", "''", figures)

@@ -85,6 +85,9 @@ HOURLY_VISITORS = Layout("hourly_visitors", {"hour": "Hour", "visitors": "Visito
 
 UNMATCHED_PRODUCTS = Layout("unmatched_products", {"product": "Product"}, ["product"])
 
+# The folders of the reports that a period publishes together.
+REPORTS = ("product_mix", "store_mix", "store_summary", "visitor_summary", "hourly_visitors")
+
 
 def store_mix_layout(stores: Sequence[str]) -> Layout:
     """The layout of ``StoreMix.wide``: every ``Quantity_<store>``, then every ``Sales_<store>``."""

@@ -1,7 +1,7 @@
 """Publishing under ``<root>/<name>/year=<year>/month=<month>``.
 
 Every writer overwrites exactly its own period folder. Dynamic partition overwrite would leave the
-old files in place whenever a rerun has no rows.
+old files in place whenever a rerun has no rows. Readers honour the period's ``status``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,14 @@ from tillroll.scale.scratch import checkpointed
 from tillroll.schemas import SALES_LABELS
 from tillroll.sinks.layouts import (
     HOURLY_VISITORS,
+    REPORTS,
     UNMATCHED_PRODUCTS,
     Layout,
     label_report,
     order_report,
 )
-from tillroll.sources.sales_csv import SNAPSHOT_MARK
+from tillroll.sinks.status import StatusLog
+from tillroll.sources.sales_csv import writing_snapshot
 from tillroll.vocabulary import DAY_GROUPS, TOTAL
 
 SALES_SNAPSHOT = Layout("sales_snapshot", SALES_LABELS, row_order=())
@@ -26,6 +28,9 @@ SALES_SNAPSHOT = Layout("sales_snapshot", SALES_LABELS, row_order=())
 # Beside the hourly files: the order types whose folder names had to be shortened, as JSON lines.
 LONG_NAMES = "_long_names"
 
+# Under the root: the reports of periods that were blocked later. Spark's readers skip this name.
+WITHDRAWN = "_withdrawn"
+
 # Spark's CSV defaults would trim padded names and escape quotes with a backslash.
 _CSV_OPTIONS = {
     "header": True,
@@ -47,7 +52,7 @@ class UnmatchedProductsError(Exception):
 
 
 def period_folder(root: str, name: str, period: Period) -> str:
-    return f"{root}/{name}/year={period.year}/month={period.month:02d}"
+    return f"{root}/{name}/{period.subfolder}"
 
 
 def write_period(df: DataFrame, root: str, name: str, period: Period, fmt: str = "parquet") -> str:
@@ -62,13 +67,31 @@ def write_report(
 ) -> str:
     """Publish a report in its layout, as ``parquet`` or ``csv``, and return its folder."""
     published = label_report(order_report(report, layout), layout)
-    return write_period(published, root, layout.name, period, fmt)
+    if layout.name not in REPORTS:
+        return write_period(published, root, layout.name, period, fmt)
+    with StatusLog(report.sparkSession, root, period).rewriting(layout.name):
+        return write_period(published, root, layout.name, period, fmt)
+
+
+def withdraw_reports(spark: SparkSession, root: str, period: Period, record: int) -> None:
+    """Take a period's reports out of their tables, and keep them under ``WITHDRAWN`` for audits.
+
+    ``record`` is the number of the status with which the run that withdraws them began.
+    """
+    for name in REPORTS:
+        if (folder := Folder(spark, period_folder(root, name, period))).exists():
+            folder.move_to(f"{period_folder(root, WITHDRAWN, period)}/{record}/{name}")
 
 
 def read_report(
     spark: SparkSession, layout: Layout, root: str, period: Period, fmt: str = "parquet"
 ) -> DataFrame:
-    """A published report under its plain column names. From CSV, every column is text."""
+    """A published report under its plain column names. From CSV, every column is text.
+
+    Raises ``NotPublishedError`` if the period is blocked or is being replaced.
+    """
+    if layout.name in REPORTS:
+        StatusLog(spark, root, period).require(layout.name)
     reader = spark.read.format(fmt).options(**FORMATS[fmt], multiLine=True)
     return reader.load(period_folder(root, layout.name, period)).toDF(*layout.labels)
 
@@ -76,12 +99,12 @@ def read_report(
 def write_sales_snapshot(sales: DataFrame, root: str, period: Period) -> str:
     """Save a period's unconsolidated lines as CSV files that the file-mode job accepts.
 
-    The folder is marked, so that the job lets a quoted name there run over several lines.
+    The folder is marked, so that the job lets a quoted name there run over several lines, and
+    refuses it if this write does not finish.
     """
     labelled = label_report(sales, SALES_SNAPSHOT)
-    path = write_period(labelled, root, SALES_SNAPSHOT.name, period, "csv")
-    Folder(sales.sparkSession, path).publish_json(SNAPSHOT_MARK, {"period": str(period)})
-    return path
+    with writing_snapshot(sales.sparkSession, period_folder(root, SALES_SNAPSHOT.name, period)):
+        return write_period(labelled, root, SALES_SNAPSHOT.name, period, "csv")
 
 
 def write_hourly_visitors(hourly: DataFrame, root: str, period: Period) -> str:
@@ -91,6 +114,12 @@ def write_hourly_visitors(hourly: DataFrame, root: str, period: Period) -> str:
     escaped as by ``folder_label``, and those too long for a path are listed under ``LONG_NAMES``.
     """
     path = period_folder(root, HOURLY_VISITORS.name, period)
+    with StatusLog(hourly.sparkSession, root, period).rewriting(HOURLY_VISITORS.name):
+        _write_hourly_files(hourly, path)
+    return path
+
+
+def _write_hourly_files(hourly: DataFrame, path: str) -> None:
     folders = ("day_group", "order_type")
     files = hourly.selectExpr(
         "day_group",
@@ -114,11 +143,11 @@ def write_hourly_visitors(hourly: DataFrame, root: str, period: Period) -> str:
     long_names = names.where(is_shortened("label"))
     if not long_names.isEmpty():
         long_names.distinct().write.json(f"{path}/{LONG_NAMES}/order_types")
-    return path
 
 
 def read_hourly_visitors(spark: SparkSession, root: str, period: Period) -> DataFrame:
-    """All hourly files of a period as one table."""
+    """All hourly files of a period as one table, if they are current."""
+    StatusLog(spark, root, period).require(HOURLY_VISITORS.name)
     reader = spark.read.schema("Hour INT, Visitor DOUBLE, day_group STRING, order_type STRING")
     path = period_folder(root, HOURLY_VISITORS.name, period)
     files = reader.csv(path, header=True).withColumnRenamed("order_type", "label")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import exprs, named, rows_digest
 from tillroll.scale.scratch import staged
 from tillroll.schemas import TABLES
 from tillroll.sources.sales_csv import csv_fields, read_strict_csv, read_text_lines
@@ -43,6 +43,26 @@ def read_lookup_tables(
     return Lookups(*map(readers[fmt], Lookups._fields))
 
 
+def lookup_edition(lookups: Lookups) -> str:
+    """A short name for the lookups' contents, which changes with any row of them."""
+    rows = (
+        lookup.selectExpr(f"'{name}' AS lookup", "to_json(struct(*)) AS entry")
+        for name, lookup in lookups._asdict().items()
+    )
+    return reduce(DataFrame.union, rows).selectExpr(rows_digest("lookup", "entry")).first()[0]
+
+
+def append_lookups(first: Lookups, second: Lookups) -> Lookups:
+    """Each lookup followed by the rows of another edition, which so fill only its gaps."""
+
+    def appended(upper: DataFrame, lower: DataFrame) -> DataFrame:
+        rows = upper.selectExpr("0 AS edition", "*").union(lower.selectExpr("1", *upper.columns))
+        place = "bigint(row_number() OVER (ORDER BY edition, ordinal))"
+        return staged(rows.withColumns(exprs(ordinal=place)).drop("edition"))
+
+    return Lookups(*map(appended, first, second))
+
+
 def read_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(sheet, line_no, raw_line)`` of the three ``<sheet>.csv``. A missing one is an error."""
 
