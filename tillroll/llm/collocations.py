@@ -1,9 +1,12 @@
 """Phrases whose words occur together far more often than chance would have it.
 
-Every n-gram of every text is counted, but as a short Karp-Rabin fingerprint with a pointer to its
-place. Only the fingerprints that turn out to be frequent are followed back to their words.
+Every n-gram of every text is hashed, and counted as a short Karp-Rabin fingerprint with a pointer
+to its place. Only the fingerprints that turn out to be frequent are followed back to their words.
+The lengths take turns, so that an n-gram with a rare part need not be shuffled at all.
 """
 
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,8 +39,8 @@ PHRASE_BREAKS = b".,;:!?\n\v\f\r"
 # The code of an undetermined language, for rows that name none.
 NO_LANGUAGE = "und"
 
-# The tokens in a block of text, and those behind a shard. A task needs about 400 bytes for each.
-DEFAULT_TASK_TOKENS = 600_000
+# The tokens in a block of text, for each of which its task needs about 150 bytes.
+DEFAULT_TASK_TOKENS = 1_500_000
 
 _BREAK = b"."
 _ONE_KIND_OF_BREAK = bytes.maketrans(PHRASE_BREAKS, _BREAK * len(PHRASE_BREAKS))
@@ -73,22 +76,26 @@ def frequent_phrases(
     rows = docs.select(lang.cast("binary").alias("lang"), whole_text().alias("text"))
 
     def frequent(asked: Records, totals: Records) -> Records:
-        return asked.select([POINTER, "count"]).filter(totals["count"].to_numpy() >= min_count)
+        return asked.filter(totals["count"].to_numpy() >= min_count)
 
     def count() -> DataFrame:
         blocks = store_blocks(token_blocks(rows, _with_breaks_as_words, max_words - 1, task_tokens))
         n_tokens, _ = block_totals(blocks)
-        bits = fingerprint_bits or min((n_tokens * max_words).bit_length() + 1, 62)
-        shards = docs.sparkSession.sparkContext.defaultParallelism + n_tokens // task_tokens
+        bits = fingerprint_bits or min(n_tokens.bit_length() + 2, 62)
+        shards = docs.sparkSession.sparkContext.defaultParallelism + n_tokens // (3 * task_tokens)
         exchange = Exchange(shards, 1 << bits, {"count": np.add}, reply=frequent)
 
-        def ask(block: pa.Table) -> Records:
-            return exchange.ask(block, _Phrases(block, max_words).fingerprints(bits))
+        def ask(n: int, block: pa.Table, shorter: Records | None = None) -> Records:
+            return exchange.ask(block, _Phrases(block, max_words).fingerprints(n, bits, shorter))
 
         def spell(block: pa.Table, nominated: Records) -> Records:
             return _Phrases(block, max_words).spelled(nominated)
 
-        answers = answered(exchange, per_block(blocks, ask, MESSAGES))
+        by_length = [answered(exchange, per_block(blocks, partial(ask, 1), MESSAGES))]
+        for n in range(2, max_words + 1):
+            questions = with_answers(blocks, by_length[-1], partial(ask, n), MESSAGES)
+            by_length.append(answered(exchange, questions))
+        answers = reduce(DataFrame.union, by_length)
         schema = "lang binary, phrase binary, n_words long, count long"
         return (
             with_answers(blocks, answers, spell, schema)
@@ -162,25 +169,31 @@ class _Phrases:
         self._language_of = np.repeat(languages.indices.to_numpy(), self._block.lengths)
         self._is_word = self._tokens != pc.index(self._words, _BREAK).as_py()
 
-    def fingerprints(self, bits: int) -> Records:
-        """``(fingerprint, count, pointer)`` of each distinct n-gram, by rising fingerprint."""
-        ids = self._language_of.astype(np.int64) * len(self._words) + self._tokens
+    def fingerprints(self, n: int, bits: int, shorter: Records | None) -> Records:
+        """``(fingerprint, count, pointer)`` of each distinct n-gram, by rising fingerprint.
+
+        Those are left out that start or end with none of the frequent ``shorter`` ones.
+        """
         salts = mix(hash_words(self._languages))[self._language_of]
         polynomials = PrefixPolynomials(hash_words(self._words)[self._tokens] ^ salts)
-        starts, found = np.flatnonzero(self._block.own), []
-        for n in range(1, self._max_words + 1):
-            starts = starts[self._block.left[starts] >= n - 1]
-            starts = starts[self._is_word[starts + n - 1]]
-            hashes = polynomials.hashes(starts, n)
-            counts = np.bincount(first_equal(ids, starts, n, hashes))
-            firsts = np.flatnonzero(counts)
-            columns = {
-                "fingerprint": (hashes[firsts] >> 64 - bits).view(np.int64),
-                "count": counts[firsts],
-                POINTER: starts[firsts] * self._max_words + n - 1,
-            }
-            found.append(pa.record_batch(columns))
-        return in_order(pa.concat_batches(found))
+        starts = np.flatnonzero(self._block.own & (self._block.left >= n - 1))
+        n_breaks = bounds_of(~self._is_word)
+        starts = starts[n_breaks[starts] == n_breaks[starts + n]]
+        hashes = polynomials.hashes(starts, n)
+        for step in (0, 1) if n > 1 else ():
+            parts = (polynomials.hashes(starts + step, n - 1) >> 64 - bits).view(np.int64)
+            viable = pc.is_in(parts, shorter["fingerprint"]).to_numpy(zero_copy_only=False)
+            starts, hashes = starts[viable], hashes[viable]
+
+        ids = self._language_of.astype(np.int64) * len(self._words) + self._tokens
+        counts = np.bincount(first_equal(ids, starts, n, hashes))
+        firsts = np.flatnonzero(counts)
+        columns = {
+            "fingerprint": (hashes[firsts] >> 64 - bits).view(np.int64),
+            "count": counts[firsts],
+            POINTER: starts[firsts] * self._max_words + n - 1,
+        }
+        return in_order(pa.record_batch(columns))
 
     def spelled(self, nominated: Records) -> Records:
         """The phrases at the pointers with their counts, and the empty phrase of each language."""
