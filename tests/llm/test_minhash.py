@@ -59,20 +59,33 @@ def test_links_are_confirmed_on_the_words_even_if_their_hashes_collide(monkeypat
     assert roots[-8:].tolist() == [90, 90, 92, 92, 94, 95, 95, 97]
 
 
-def test_crowded_groups_are_verified_in_bounded_tiles_without_losing_a_link(spark, monkeypatch):
+@pytest.fixture
+def tile_sizes(monkeypatch) -> list[list[int]]:
+    """Gains, for each round of verification, the number of texts in each tile."""
+    sizes, links = [], minhash._Verifier._links
+
+    def watched(verifier, tiles):
+        sizes.append([size for *_, size in tuples(tiles.groupBy("group", "tile").count())])
+        return links(verifier, tiles)
+
+    monkeypatch.setattr(minhash._Verifier, "_links", watched)
+    return sizes
+
+
+def test_two_texts_far_longer_than_a_chunk_are_compared_once(spark, tile_sizes):
+    docs = documents(spark, [(1, numbered(0, 3000)), (2, numbered(100, 3000))])
+    found = similar_documents(docs, THREE_WORDS, chunk_shingles=300).drop("text_hash")
+    assert_rows(found, [(1, 2998, 1, True), (2, 2898, 1, False)])
+    assert tile_sizes == [[2]]
+
+
+def test_crowded_groups_are_verified_in_bounded_tiles_without_losing_a_link(spark, tile_sizes):
     near_copies = [edited(prose(0, 90), n, 1 + n % 3) for n in range(150)]
     chain = [numbered(4 * n, 4 * n + 60) for n in range(60)]
     boilerplate = [f"{prose(1, 80)} {numbered(1000 + 20 * n, 1020 + 20 * n)}" for n in range(80)]
     texts = [*near_copies, *chain, *boilerplate, boilerplate[7] + " more", *["same row"] * 150]
     docs = list(enumerate(random.Random(0).sample(texts, len(texts))))
 
-    tile_sizes, links = [], minhash._Verifier._links
-
-    def watched(verifier, tiles):
-        tile_sizes.append([size for *_, size in tuples(tiles.groupBy("group", "tile").count())])
-        return links(verifier, tiles)
-
-    monkeypatch.setattr(minhash._Verifier, "_links", watched)
     found = similar_documents(documents(spark, docs), THREE_WORDS, chunk_shingles=2560)
     assert_rows(found.drop("text_hash"), plain.similar_documents(docs))
     ring, rest = tile_sizes

@@ -180,17 +180,19 @@ class _Verifier:
         return staged(join_small_or_spread(members, staged(sizes), ["group"]))
 
     def _chunks_of(self, condition: str) -> str:
-        weight = f"IF({condition}, greatest(n_shingles, {_LEAST_WEIGHT}), 0)"
-        return f"ceil(sum({weight}) / {self.chunk_shingles})"
+        """The chunks that some of a group's texts fill. However long, one fills at most one."""
+        weight = f"least(greatest(n_shingles, {_LEAST_WEIGHT}), {self.chunk_shingles})"
+        return f"ceil(sum(IF({condition}, {weight}, 0)) / {self.chunk_shingles})"
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Edges ``(a, b)`` that span the links among the nodes of each ``(group, tile)``."""
-        similarity, at_once = self.similarity, 3 * self.chunk_shingles
+        width, percent = self.similarity.shingle_words, self.similarity.percent
+        at_once = 3 * self.chunk_shingles
 
         def link(tile: pa.Table) -> pa.Table:
             nodes, texts = tile["node"].to_numpy(), tile["text"].combine_chunks()
             passes = int(tile["n_shingles"].to_numpy().sum()) // at_once + 1
-            roots = nodes[linked_roots(texts, similarity.shingle_words, similarity.percent, passes)]
+            roots = nodes[linked_roots(texts, width, percent, passes)] if len(nodes) > 1 else nodes
             return pa.table({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
         rows = tiles.select("node", "group", "tile", "n_shingles").join(self.texts, "node")
