@@ -67,19 +67,22 @@ def mix_sources(
         }
     )
     draws = staged(rows.select(*working))
-    if not (repeated := staged(draws.groupBy(draw).count().where("count > 1"))).isEmpty():
-        rows = _with_copies_apart(rows, repeated.select(draw))
+    if not (repeated := draws.groupBy(draw).count().where("count > 1")).isEmpty():
+        rows = _with_copies_apart(rows, staged(repeated.select(draw)))
         draws = staged(rows.select(*working))
     draws = draws.toDF("pattern", "draw", "size")
 
     def plans() -> DataFrame:
         totals = staged(draws.groupBy("pattern").agg(*named(total="sum(size)")))
-        members = "posexplode(from_json(pattern, 'array<string>')) AS (place, source)"
-        arcs = totals.selectExpr("*", members)
+        totals = totals.withColumn("names", F.from_json("pattern", "array<string>"))
+        overall = ("sum(total)", "sum(size(names))", "any(size(names) > 1)")
+        n_words, n_arcs, overlap = (n or 0 for n in totals.selectExpr(*overall).first())
+
+        arcs = totals.selectExpr("*", "posexplode(names) AS (place, source)")
         sizes = arcs.groupBy("source").agg(*named(source_size="sum(total)"))
-        budget = share * (totals.groupBy().sum("total").first()[0] or 0)
-        targets = source_targets(sizes, weights, budget, max_repeats)
-        return _cuts(draws, staged(_stretches(arcs, targets, max_repeats)))
+        targets = source_targets(sizes, weights, share * n_words, max_repeats)
+        dealt = _in_tasks(arcs, n_arcs // _ARCS_PER_TASK + 1, overlap)
+        return _cuts(draws, staged(_stretches(dealt, targets, max_repeats)))
 
     plan = spare_name(docs, "plan")
     turn = _turn(F.col(draw), F.col(words), F.col(plan).last_draw)
@@ -120,14 +123,14 @@ def source_targets(
     """
     weighted = staged(_weighted(sizes, weights))
     weight, cap = F.col("weight"), F.col("source_size") * float(max_repeats)
-    left, weight_left, n_capped = 0.0, 0.0, -1
+    per_weight = 0.0
     while True:
-        capped = cap * weight_left < weight * left
-        totals = (F.count_if(capped), F.sum(F.when(capped, cap)), F.sum(F.when(~capped, weight)))
-        found, spent, open_weight = weighted.where(weight > 0).agg(*totals).first()
-        if found <= n_capped:
+        capped = cap / weight < per_weight
+        others = (F.sum(F.when(~capped, weight)), F.min(F.when(~capped, cap / weight)))
+        totals = weighted.where(weight > 0).agg(F.sum(F.when(capped, cap)), *others).first()
+        left, weight_left = budget - (totals[0] or 0.0), totals[1] or 0.0
+        if not weight_left or (per_weight := left / weight_left) <= totals[2]:
             break
-        left, weight_left, n_capped = budget - (spent or 0.0), open_weight or 0.0, found
     target = F.when(weight > 0, F.least(F.try_divide(weight * left, F.lit(weight_left)), cap))
     return weighted.select("source", "source_size", target.otherwise(0.0).alias("target"))
 
@@ -159,6 +162,17 @@ def _with_copies_apart(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     return others.union(numbered.withColumn(draw, F.xxhash64(draw, copy)).drop(serial, copy))
 
 
+def _in_tasks(arcs: DataFrame, tasks: int, overlap: bool) -> DataFrame:
+    """Give each arc from a pattern to a source the ``task`` that solves its whole network."""
+    # Names with equal hashes only put two networks into one task.
+    arcs, network = arcs.withColumn("node", F.xxhash64("source")), F.col("node")
+    if overlap:
+        edges = arcs.where("place > 0").selectExpr("node AS a", "xxhash64(names[0]) AS b")
+        arcs = arcs.join(component_roots(edges.distinct()), "node", "left")
+        network = F.coalesce("root", "node")
+    return arcs.withColumn("task", F.pmod(F.xxhash64(network), F.lit(tasks)))
+
+
 def _stretches(arcs: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
     """Lay each pattern's passes end to end, and give each of its sources one stretch of them.
 
@@ -182,19 +196,14 @@ def _stretches(arcs: DataFrame, targets: DataFrame, max_repeats: int) -> DataFra
         passes, rests = map(pa.array, zip(*ends, strict=True))
         return network.select(kept).append_column("passes", passes).append_column("rest", rests)
 
-    # Names with equal hashes only put two networks into one task.
-    node = F.xxhash64("source")
-    targets = targets.withColumnRenamed("source", "name")
-    arcs = staged(arcs.join(targets, F.expr("source <=> name")).withColumn("node", node))
-    network = F.col("node")
-    if not (overlaps := arcs.where("place > 0")).isEmpty():
-        first = "xxhash64(from_json(pattern, 'array<string>')[0])"
-        roots = component_roots(overlaps.selectExpr("node AS a", f"{first} AS b").distinct())
-        arcs, network = arcs.join(roots, "node", "left"), F.coalesce("root", "node")
-    task = F.pmod(F.xxhash64(network), F.lit(arcs.count() // _ARCS_PER_TASK + 1))
-    kept = ["pattern", "place", "source", "source_size", "target"]
+    kept = ["pattern", "place", "is_last", "source", "source_size", "target"]
+    arcs = (
+        arcs.join(targets.withColumnRenamed("source", "name"), F.expr("source <=> name"))
+        .withColumn("is_last", F.col("place") == F.size("names") - 1)
+        .select(*kept, "total", "task")
+    )
     schema = f"{arcs.select(*kept).schema.toDDL()}, passes long, rest long"
-    return arcs.withColumn("task", task).groupBy("task").applyInArrow(solve, schema)
+    return arcs.groupBy("task").applyInArrow(solve, schema)
 
 
 def _turn(draw: Column, size: Column, last_draw: Column) -> Column:
@@ -209,7 +218,7 @@ def _cuts(draws: DataFrame, stretches: DataFrame) -> DataFrame:
     A row goes to the stretch that holds its middle. With these cuts every row can decide for
     itself, so the texts are never sorted.
     """
-    last_passes = staged(stretches.groupBy("pattern").agg(*named(rest="max_by(rest, place)")))
+    last_passes = stretches.where("is_last").select("pattern", "rest")
     by_draw = with_running_totals(draws, ["pattern"], ["draw"], {"through": "size"})
     fitting = join_small_or_spread(by_draw, last_passes, ["pattern"]).where("2 * through <= rest")
     last_draws = staged(fitting.groupBy("pattern").agg(*named(last_draw="max(draw)")))
