@@ -1,4 +1,4 @@
-"""A period is published, blocked or withdrawn as a whole, and can be redone from its stored lines."""
+"""A period is published or blocked as a whole, and can be redone from its stored lines."""
 
 import shutil
 from pathlib import Path

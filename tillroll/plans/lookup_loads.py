@@ -38,12 +38,12 @@ def publish_lookups(lookups: Lookups, root: str) -> DataFrame:
     so that a report can always be rerun with the lookups it was made from: a finished one is
     refused with ``FileExistsError``, and one that a stop left unfinished is written again.
     """
-    graded = checkpointed(grade_lookup_rows(lookups))
+    graded, edition = checkpointed(grade_lookup_rows(lookups)), f"{root}/{ACTIVE_LOOKUPS}"
     tables = {f"{root}/rejected_lookup_rows": graded.where("status IN ('no_key', 'no_target')")}
     for name, lookup in lookups._asdict().items():
         active = graded.where(f"lookup = '{name}' AND status = 'active'")
-        tables[table_path(f"{root}/{ACTIVE_LOOKUPS}", name)] = lookup.join(active, "ordinal", "semi")
-    _write_edition(graded.sparkSession, f"{root}/{ACTIVE_LOOKUPS}", tables)
+        tables[table_path(edition, name)] = lookup.join(active, "ordinal", "semi")
+    _write_edition(graded.sparkSession, edition, tables)
     return graded
 
 

@@ -21,7 +21,8 @@ FROM run_periods r, LATERAL (
         SELECT * EXCLUDE (run_no, month_start) FROM run_lines l
         WHERE l.run_no = r.run AND l.month_start = r.month_start),
     edition AS (FROM editions WHERE run_no = r.run),
-    alias_map AS (SELECT ordinal, name AS old_name, new_name FROM edition WHERE lookup = 'alias_map'),
+    alias_map AS (
+        SELECT ordinal, name AS old_name, new_name FROM edition WHERE lookup = 'alias_map'),
     product_map AS (
         SELECT ordinal, name AS product, product_type, category, product_group, detail
         FROM edition WHERE lookup = 'product_map'),
