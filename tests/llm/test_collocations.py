@@ -9,7 +9,8 @@ from tests.support import assert_rows, frame
 from tillroll.llm.collocations import frequent_phrases, score_collocations, top_collocations
 
 PHRASES = "lang STRING, phrase STRING, n_words INT, count BIGINT"
-STOCK = ["New York", "new\tyork city", "É é", "la la la la", "a b c d e f", "b c", "😀 ｚ", *".,;:!?\n\v"]
+STOCK = ["New York", "new\tyork city", "É é", "la la la la", "a b c d e f", "b c", "😀 ｚ"]
+STOCK += ".,;:!?\n\v"
 
 
 def stock_rows() -> list[tuple]:
@@ -25,7 +26,7 @@ def phrases(spark):
         patch.setattr("tillroll.llm.words.SLICE_BYTES", 30)
         patch.setattr("tillroll.llm.exchange.FAN_OUT", 6)
         docs = frame(spark, stock_rows(), "lang STRING, text STRING")
-        return frequent_phrases(docs, min_count=6, task_tokens=600, fingerprint_bits=3)
+        return frequent_phrases(docs, min_count=6, task_tokens=300, fingerprint_bits=3)
 
 
 def test_collisions_pieces_and_relays_change_no_count(phrases):
@@ -48,7 +49,8 @@ def test_the_weakest_cut_ranks_the_phrases_that_are_not_nested(phrases, nested_p
 
 def test_scores_are_exact_beyond_64_bits_and_a_tie_goes_to_the_earliest_cut(spark):
     n, part, whole = 10**15, 10**12, 10**11
-    counts = {"": n, "a": part, "b": part, "c": part + 2, "a b": part, "b c": part + 1, "a b c": whole}
+    counts = {"": n, "a": part, "b": part, "c": part + 2}
+    counts |= {"a b": part, "b c": part + 1, "a b c": whole}
     rows = [("en", phrase, len(phrase.split()), count) for phrase, count in counts.items()]
     found = score_collocations(frame(spark, rows, PHRASES)).where("phrase = 'a b c'")
     assert_rows(found.select("score", "cut", "rest_count"), [(99_999, 1, part + 1)])

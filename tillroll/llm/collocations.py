@@ -23,7 +23,9 @@ from tillroll.llm.exchange import (
     answered,
     in_order,
     per_block,
+    rounded_down,
     store_blocks,
+    totalled,
     with_answers,
 )
 from tillroll.llm.frames import end_of_phase, whole_text
@@ -76,7 +78,8 @@ def frequent_phrases(
     rows = docs.select(lang.cast("binary").alias("lang"), whole_text().alias("text"))
 
     def frequent(asked: Records, totals: Records) -> Records:
-        return asked.filter(totals["count"].to_numpy() >= min_count)
+        nominated = asked.filter(totals["count"].to_numpy() >= min_count)
+        return in_order(nominated.select([POINTER, "count"]))
 
     def count() -> DataFrame:
         blocks = store_blocks(token_blocks(rows, _with_breaks_as_words, max_words - 1, task_tokens))
@@ -88,22 +91,11 @@ def frequent_phrases(
         def ask(n: int, block: pa.Table, shorter: Records | None = None) -> Records:
             return exchange.ask(block, _Phrases(block, max_words).fingerprints(n, bits, shorter))
 
-        def spell(block: pa.Table, nominated: Records) -> Records:
-            return _Phrases(block, max_words).spelled(nominated)
-
         by_length = [answered(exchange, per_block(blocks, partial(ask, 1), MESSAGES))]
         for n in range(2, max_words + 1):
             questions = with_answers(blocks, by_length[-1], partial(ask, n), MESSAGES)
             by_length.append(answered(exchange, questions))
-        answers = reduce(DataFrame.union, by_length)
-        schema = "lang binary, phrase binary, n_words long, count long"
-        return (
-            with_answers(blocks, answers, spell, schema)
-            .groupBy("lang", "phrase", "n_words")
-            .agg(F.sum("count").alias("count"))
-            .where(F.col("count") >= min_count)
-            .selectExpr("string(lang)", "string(phrase)", "int(n_words)", "count")
-        )
+        return _verified(blocks, reduce(DataFrame.union, by_length), shards, min_count, max_words)
 
     return ScratchSlot().replace(count, end_of_phase)
 
@@ -158,6 +150,29 @@ def top_collocations(scored: DataFrame, per_language: int = 2000) -> DataFrame:
     return ranked.where(F.col("rank") <= per_language).drop("rank_overall")
 
 
+def _verified(
+    blocks: DataFrame, nominated: DataFrame, shards: int, min_count: int, max_words: int
+) -> DataFrame:
+    """Spell out the nominated pointers, and add up their counts again, now by their text."""
+
+    def locate(phrases: Records) -> np.ndarray:
+        hashes = hash_words(pc.binary_join_element_wise(phrases["lang"], phrases["phrase"], b" "))
+        return (hashes % shards).astype(np.int64)
+
+    def frequent(shard: int, phrases: Records) -> Records:
+        return phrases.filter(phrases["count"].to_numpy() >= min_count).drop_columns(["shard"])
+
+    def send(block: pa.Table, pointers: Records) -> Records:
+        phrases = _Phrases(block, max_words).spelled(pointers)
+        owners = pa.array(rounded_down(locate(phrases), shards))
+        return exchange.ask(block, in_order(phrases.add_column(0, "shard", owners)))
+
+    exchange = Exchange(shards, shards, {"count": np.add}, frequent, locate=locate)
+    schema = "lang binary, phrase binary, n_words long, count long"
+    phrases = totalled(exchange, with_answers(blocks, nominated, send, MESSAGES), schema)
+    return phrases.selectExpr("string(lang)", "string(phrase)", "int(n_words)", "count")
+
+
 class _Phrases:
     """The n-grams of a block. A pointer is ``start * max_words + n - 1``."""
 
@@ -176,14 +191,17 @@ class _Phrases:
         """
         salts = mix(hash_words(self._languages))[self._language_of]
         polynomials = PrefixPolynomials(hash_words(self._words)[self._tokens] ^ salts)
-        starts = np.flatnonzero(self._block.own & (self._block.left >= n - 1))
-        n_breaks = bounds_of(~self._is_word)
+        own, n_breaks = self._block.own, bounds_of(~self._is_word)
+        starts = np.flatnonzero(own & (self._block.left >= n - 1))
         starts = starts[n_breaks[starts] == n_breaks[starts + n]]
         hashes = polynomials.hashes(starts, n)
-        for step in (0, 1) if n > 1 else ():
-            parts = (polynomials.hashes(starts + step, n - 1) >> 64 - bits).view(np.int64)
-            viable = pc.is_in(parts, shorter["fingerprint"]).to_numpy(zero_copy_only=False)
-            starts, hashes = starts[viable], hashes[viable]
+        if shorter is not None:
+            frequent = polynomials.hashes(shorter[POINTER].to_numpy() // self._max_words, n - 1)
+            for step in (0, 1):
+                known = pc.is_in(polynomials.hashes(starts + step, n - 1), pa.array(frequent))
+                # A part that starts in the next piece may have been counted by another block.
+                viable = np.asarray(known) | ~own[starts + step]
+                starts, hashes = starts[viable], hashes[viable]
 
         ids = self._language_of.astype(np.int64) * len(self._words) + self._tokens
         counts = np.bincount(first_equal(ids, starts, n, hashes))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import lexical_order, mix, run_heads, stable_order
@@ -126,7 +126,7 @@ class Exchange:
 
     def respond(self, node: int, messages: pa.Table, hop: int) -> Records:
         """A shard's ``MESSAGES`` in answer to those that it got."""
-        inbox = _Inbox(messages, self.totals)
+        inbox = _Inbox(messages, self, hop)
         answers = inbox.keys.select([*self.totals])
         if self.answer:
             answers = self.answer(node // self.copies, inbox.keys)
@@ -152,20 +152,37 @@ def answered(
         node = (F.col("id") * exchange.copies).cast("int")
         visits = spark.range(exchange.shards).select(F.lit(None), node, F.lit(pack(blank)))
         messages = messages.union(visits)
-    # Shards are few and large, so they are dealt to the tasks in turn instead of by hash.
-    shards = messages.repartitionById(shuffle_partitions(spark), "node").groupBy("node")
-    return end_of_phase(shards.applyInArrow(respond, MESSAGES).where("block IS NOT NULL"))
+    replies = _by_node(messages).applyInArrow(respond, MESSAGES)
+    return end_of_phase(replies.where("block IS NOT NULL"))
+
+
+def totalled(exchange: Exchange, messages: DataFrame, schema: str, hop: int = 0) -> DataFrame:
+    """The rows that ``answer`` makes of each shard's keys, where no block needs to hear back."""
+
+    def forward(received: pa.Table) -> pa.Table:
+        relay = pa.table({"block": received["node"]})
+        return pa.table(exchange.ask(relay, _Inbox(received, exchange, hop).keys, hop + 1))
+
+    def finish(key: tuple, received: pa.Table) -> pa.Table:
+        return pa.table(exchange.answer(key[0].as_py(), _Inbox(received, exchange, hop).keys))
+
+    if spans(exchange.shards)[hop] == 1:
+        return _by_node(messages).applyInArrow(finish, schema)
+    return totalled(exchange, _by_node(messages).applyInArrow(forward, MESSAGES), schema, hop + 1)
+
+
+def _by_node(messages: DataFrame) -> GroupedData:
+    """Nodes are few and large, so they are dealt to the tasks in turn instead of by hash."""
+    tasks = shuffle_partitions(messages.sparkSession)
+    return messages.repartitionById(tasks, "node").groupBy("node")
 
 
 def _relayed(exchange: Exchange, messages: DataFrame, blank: Records | None, hop: int) -> DataFrame:
     """Store each relay's messages as a block, which asks the next hop and then replies."""
 
-    def readdress(questions: Records) -> np.ndarray:
-        return rounded_down(exchange.locate(questions), exchange.shards, hop + 1)
-
     def inbox(relay: pa.Table) -> _Inbox:
         received = relay.drop("block").rename_columns({"asker": "block"})
-        return _Inbox(received, exchange.totals, readdress if exchange.locate else None)
+        return _Inbox(received, exchange, hop)
 
     def forward(relay: pa.Table) -> pa.Table:
         return pa.table(exchange.ask(relay, inbox(relay).keys, hop + 1))
@@ -182,19 +199,14 @@ def _relayed(exchange: Exchange, messages: DataFrame, blank: Records | None, hop
 class _Inbox:
     """The messages to one node, and the distinct ``keys`` that they ask for."""
 
-    def __init__(
-        self,
-        messages: pa.Table,
-        totals: Mapping[str, np.ufunc],
-        readdress: Callable[[Records], np.ndarray] | None = None,
-    ) -> None:
-        messages = messages.sort_by("block")
+    def __init__(self, messages: pa.Table, exchange: Exchange, hop: int) -> None:
+        messages, totals = messages.sort_by("block"), exchange.totals
         self._askers = {name: messages[name].combine_chunks() for name in ("block", "node")}
         self._questions, self._bounds = unpack_runs(messages["parcel"])
         names = [name for name in self._questions.column_names if name not in (*totals, POINTER)]
-        if readdress:
-            addresses = pa.array(readdress(self._questions))
-            self._questions = self._questions.set_column(0, names[0], addresses)
+        if exchange.locate and spans(exchange.shards)[hop] > 1:
+            owners = rounded_down(exchange.locate(self._questions), exchange.shards, hop + 1)
+            self._questions = self._questions.set_column(0, names[0], pa.array(owners))
         columns = [_as_numbers(self._questions[name]) for name in names]
         order = lexical_order(columns)
         heads = run_heads(*(column[order] for column in columns))

@@ -7,7 +7,8 @@ WITH pieces AS (
 starts AS MATERIALIZED (
     SELECT lang, list(word) OVER (
                PARTITION BY piece ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
-    FROM (SELECT lang, piece, unnest(words) AS word, unnest(range(len(words))) AS place FROM pieces)),
+    FROM (SELECT lang, piece, unnest(words) AS word, unnest(range(len(words))) AS place
+          FROM pieces)),
 totals AS (SELECT lang, count(*) AS n FROM starts GROUP BY lang),
 frequent AS MATERIALIZED (
     SELECT lang, ahead[:size] AS words, count(*) AS f
