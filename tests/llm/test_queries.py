@@ -92,6 +92,15 @@ def sequence_packing(spark, data_dir):
     assert_packed(tuples(queries.sequence_packing(spark, data_dir)), texts_of(data_dir))
 
 
+def training_sequences(spark, data_dir):
+    found = []
+    for _, n_tokens, lengths, ids in tuples(queries.training_sequences(spark, data_dir)):
+        *pieces, padding = np.split(np.frombuffer(ids, "<u4"), np.cumsum(lengths))
+        assert padding.tolist() == [0] * (0 if n_tokens.bit_count() == 1 else 2048 - n_tokens)
+        found += [(len(piece), zlib.crc32(piece)) for piece in pieces]
+    assert_rows(queries.sequence_packing(spark, data_dir).select("length", "ids_crc32"), found)
+
+
 def language_model_scores(spark, data_dir):
     docs = texts_of(data_dir)
     model = plain.NgramModel((text for d, text in docs if not is_held_out(d, 10)), order=3)
@@ -220,6 +229,7 @@ CHECKS = [
     language_model_scores,
     quality_rules,
     sequence_packing,
+    training_sequences,
     hash_shards,
     shard_files,
     quality_classifier,

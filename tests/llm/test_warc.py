@@ -164,5 +164,6 @@ def test_the_files_parse_without_our_reader(spark, odd_corpus, tmp_path):
         digest = plain.sha256(payload.decode())
         assert fields["WARC-Payload-Digest"] == f"sha256:{digest}"
         assert not original or len(block) == len(stored) - len(payload)
-        found.append((page_id(fields), len(payload), digest, fields["WARC-Type"], page_id(original)))
+        role = fields["WARC-Type"], page_id(original)
+        found.append((page_id(fields), len(payload), digest, *role))
     assert_rows(found, plain.archived_pages(stored_rows(odd_corpus, "pages", "page_id", "html")))

@@ -14,7 +14,7 @@ from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.frames import ids_and_texts, text_hash, word_count
 from tillroll.llm.language_model import train_and_score
 from tillroll.llm.minhash import Similarity, similar_documents
-from tillroll.llm.packing import pack_pieces
+from tillroll.llm.packing import assemble_sequences, pack_pieces
 from tillroll.llm.quality_classifier import fit_quality_model, score_quality, text_features
 from tillroll.llm.recipe import judged, mixed, pieces_of, read_corpus_table
 from tillroll.llm.sharding import DEFAULT_SHARD_BYTES, assign_shards, write_shards
@@ -51,6 +51,13 @@ def sequence_packing(
     return pack_pieces(pieces_of(_documents(spark, sf_dir), tokenizer_dir).drop("ids"))
 
 
+def training_sequences(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The packed sequences themselves, as a trainer reads them: padded ids and piece lengths."""
+    return assemble_sequences(pack_pieces(pieces_of(_documents(spark, sf_dir), tokenizer_dir)))
+
+
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of nine tenths of the documents."""
     held_out = _held_out(one_in=10)
