@@ -98,7 +98,8 @@ def read_sales_csv(
     ``multiline`` allows line breaks inside quoted names, at the price of one task per file. A
     snapshot folder is always read that way.
     """
-    multiline = multiline or (Folder(spark, path).exists() and _is_snapshot(spark, path))
+    folder = Folder(spark, path)
+    multiline = (folder.exists() and _is_snapshot(folder)) or multiline
     return conform_sales(read_strict_csv(spark, path, multiline), date_format, check_id_type)
 
 
@@ -116,7 +117,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     files = {file: file.rpartition("/")[0] for file in map(unquote, text.inputFiles())}
     if not files:
         raise FileNotFoundError(f"no files under {path}")
-    marked = {folder for folder in set(files.values()) if _is_snapshot(spark, folder)}
+    marked = {folder for folder in set(files.values()) if _is_snapshot(Folder(spark, folder))}
     parts = [_placed(text, "value")]
     if marked:
         snapshots = _exact([file for file, folder in files.items() if folder in marked])
@@ -130,11 +131,11 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 @contextmanager
 def writing_snapshot(spark: SparkSession, path: str) -> Iterator[None]:
     """Announce a snapshot beside its folder before the block writes it, and mark it afterwards."""
-    parent, announcement = _announcement(spark, path)
-    if not parent.has(announcement):
-        parent.publish_json(announcement, {})
+    folder = Folder(spark, path)
+    if not folder.has(_announcement(path)):
+        folder.publish_json(_announcement(path), {})
     yield
-    Folder(spark, path).publish_json(SNAPSHOT_MARK, {})
+    folder.publish_json(SNAPSHOT_MARK, {})
 
 
 def parse_sales_lines(text: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
@@ -202,17 +203,17 @@ def _exact(files: list[str]) -> list[str]:
     return [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
 
 
-def _announcement(spark: SparkSession, path: str) -> tuple[Folder, str]:
-    parent, _, name = Folder(spark, path).uri.rpartition("/")
-    return Folder(spark, f"{parent}/"), f"_snapshot-in-{name.replace('=', '-')}"
+def _announcement(path: str) -> str:
+    """The hidden file beside a snapshot's folder. Spark would not skip a name with ``=`` in it."""
+    name = path.rstrip("/").rpartition("/")[2]
+    return f"../_snapshot-in-{name.replace('=', '-')}"
 
 
-def _is_snapshot(spark: SparkSession, path: str) -> bool:
-    if Folder(spark, path).has(SNAPSHOT_MARK):
+def _is_snapshot(folder: Folder) -> bool:
+    if folder.has(SNAPSHOT_MARK):
         return True
-    parent, announcement = _announcement(spark, path)
-    if parent.has(f"./{announcement}"):
-        raise UnfinishedSnapshotError(f"{path} is not whole; run the job that writes it again")
+    if folder.has(_announcement(folder.path)):
+        raise UnfinishedSnapshotError(f"{folder.path} is not whole; rerun the job that writes it")
     return False
 
 
