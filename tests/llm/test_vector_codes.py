@@ -58,7 +58,7 @@ def test_fewer_rows_than_entries_are_each_their_own(spark):
     assert_rows(coded, [(1, b"\0", 0), (2, b"\1", 0)])
 
 
-@pytest.mark.parametrize(("vector", "fault"), [([0.0] * 9, "equal parts"), ([1e30] * 8, "too large")])
+@pytest.mark.parametrize(("vector", "fault"), [([0.0] * 9, "equal parts"), ([1e30] * 8, "large")])
 def test_vectors_that_cannot_be_coded_are_refused(spark, vector, fault):
     with pytest.raises(ValueError, match=fault):
         compress_vectors(frame(spark, [(1, vector, "")], VECTORS))

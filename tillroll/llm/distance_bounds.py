@@ -9,8 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The lower bound on the distance to no entry at all.
-_FAR = 2**62
+# The lower bound on the distance to no entry at all. The root of any 64-bit square is less.
+_FAR = 2**32 - 1
 
 # One more runner-up is tracked if this share of the points needed a full search.
 _TOO_MANY_SEARCHES = 0.25

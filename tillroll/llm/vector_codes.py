@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillroll.functions.columns import named
 from tillroll.llm.distance_bounds import (
@@ -25,10 +25,9 @@ from tillroll.llm.distance_bounds import (
     squared_distances,
 )
 from tillroll.llm.frames import column
-from tillroll.llm.parcels import from_buffers
+from tillroll.llm.parcels import from_buffers, string_buffers
 from tillroll.scale.scratch import ScratchSlot
 
-_BOUNDS = "struct<entries: array<long>, upper: long, lower: array<long>, settled_by: long>"
 # A task works on this many components at a time.
 _COMPONENTS_AT_ONCE = 500_000
 
@@ -71,13 +70,13 @@ def compress_vectors(
         raise ValueError("there must be 1 to 256 entries, a part or more, and no negative rounds")
     slot = ScratchSlot()
     points = slot.replace(lambda: _as_integers(vectors, vector, scale))
-    length = _common_length(points, parts)
+    length, component_type = _common_shape(points, parts)
     points = points.where(F.size("components") == length)
     firsts = points.orderBy(F.asc_nulls_last("row.vec_id"), "components").limit(entries)
     seeds = np.array([row.components for row in firsts.select("components").collect()], np.int64)
     books = seeds.reshape(len(seeds), parts, length // parts).swapaxes(0, 1)
 
-    step = _Assignment(None, books, tracked=[len(seeds) // 4] * parts)
+    step = _Assignment(None, books, [len(seeds) // 4] * parts, component_type)
     for _ in range(rounds if len(seeds) else 0):
         points = slot.replace(partial(step.with_bounds, points))
         step = step.following(points)
@@ -94,26 +93,28 @@ class _Assignment:
     earlier: np.ndarray | None
     books: np.ndarray
     tracked: list[int]
+    component_type: np.dtype
 
     def with_bounds(self, points: DataFrame) -> DataFrame:
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, parts in self._slices(batches):
-                columns = [*batch.columns[:2], *map(_stored, self._bounds(batch, parts))]
-                yield pa.record_batch(columns, ["row", "components", *self._names])
+                components = _as_bytes(parts.swapaxes(0, 1).astype(self.component_type))
+                bounds = map(_stored, self._bounds(batch, parts))
+                yield pa.record_batch([batch["row"], components, *bounds], ["row", *packed])
 
-        bounds = StructType.fromDDL(", ".join(f"{name} {_BOUNDS}" for name in self._names))
-        return points.mapInArrow(assign, StructType([*points.schema[:2], *bounds]))
+        packed = ["components", *self._names]
+        fields = [points.schema["row"], *(StructField(name, BinaryType()) for name in packed)]
+        return points.mapInArrow(assign, StructType(fields))
 
     def with_codes(self, points: DataFrame) -> DataFrame:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, parts in self._slices(batches):
                 nearest = np.array([found.entries[:, 0] for found in self._bounds(batch, parts)])
                 chosen = np.take_along_axis(self.books, nearest[:, :, None], axis=1)
-                codes = nearest.T.reshape(-1).astype(np.uint8)
                 yield pa.record_batch(
                     {
                         "row": batch["row"],
-                        "code": from_buffers(np.arange(0, len(codes) + 1, len(parts)), codes),
+                        "code": _as_bytes(nearest.T.astype(np.uint8)),
                         "error": squared_distances(parts, chosen).sum(axis=0),
                     }
                 )
@@ -144,7 +145,7 @@ class _Assignment:
         books = np.where(counts > 0, sums // np.maximum(counts, 1), self.books).astype(np.int64)
         settlings = zip(tallies[:, :, -1].astype(np.int64), self.tracked, strict=True)
         tracked = [adapted(settled[: b + 2], n_entries) for settled, b in settlings]
-        return _Assignment(self.books, books, tracked)
+        return _Assignment(self.books, books, tracked, self.component_type)
 
     @property
     def _names(self) -> list[str]:
@@ -158,7 +159,11 @@ class _Assignment:
         for batch in batches:
             step = _COMPONENTS_AT_ONCE // (n_parts * width) + 1
             for rows in (batch[start : start + step] for start in range(0, len(batch), step)):
-                yield rows, _matrix(rows["components"]).reshape(-1, n_parts, width).swapaxes(0, 1)
+                if pa.types.is_list(rows["components"].type):
+                    values = rows["components"].flatten().to_numpy()
+                else:
+                    values = _all_bytes(rows["components"]).view(self.component_type)
+                yield rows, values.astype(np.int64).reshape(-1, n_parts, width).swapaxes(0, 1)
 
     def _bounds(self, batch: pa.RecordBatch, parts: np.ndarray) -> Iterator[Bounds]:
         for part, (name, b) in enumerate(zip(self._names, self.tracked, strict=True)):
@@ -178,7 +183,8 @@ def _as_integers(vectors: DataFrame, vector: str, scale: int) -> DataFrame:
     return vectors.where(usable).select(F.struct(*others), components).toDF("row", "components")
 
 
-def _common_length(points: DataFrame, parts: int) -> int:
+def _common_shape(points: DataFrame, parts: int) -> tuple[int, np.dtype]:
+    """The length of most vectors, and the narrowest type for their components."""
     shapes = points.groupBy(*named(length="size(components)")).agg(
         *named(n="count(*)", low="min(array_min(components))", high="max(array_max(components))")
     )
@@ -187,22 +193,31 @@ def _common_length(points: DataFrame, parts: int) -> int:
         raise ValueError(f"vectors of length {length} cannot be cut into {parts} equal parts")
     if length * (max(high, 0) - min(low, 0)) ** 2 >= 2**63:
         raise ValueError("the components are too large for 64-bit errors; choose a smaller scale")
-    return length
+    return length, np.min_scalar_type(min(low, -high - 1, -1))
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+def _bounds_type(b: int) -> np.dtype:
+    fields = ("u1", (b + 1,)), "<u4", ("<u4", (b + 1,)), "u1"
+    return np.dtype({"names": Bounds._fields, "formats": fields})
 
 
-def _stored(bounds: Bounds) -> pa.StructArray:
-    def as_lists(matrix: np.ndarray) -> pa.Array:
-        offsets = np.arange(0, matrix.size + 1, matrix.shape[1])
-        return pa.ListArray.from_arrays(offsets, matrix.reshape(-1))
+def _stored(bounds: Bounds) -> pa.Array:
+    return _as_bytes(np.rec.fromarrays(bounds, _bounds_type(bounds.entries.shape[1] - 1)))
 
-    fields = [as_lists(field) if field.ndim > 1 else pa.array(field) for field in bounds]
-    return pa.StructArray.from_arrays(fields, Bounds._fields)
 
+def _loaded(stored: pa.Array) -> Bounds:
+    data = _all_bytes(stored)
+    base, step = _bounds_type(0).itemsize, _bounds_type(1).itemsize - _bounds_type(0).itemsize
+    records = data.view(_bounds_type((len(data) // len(stored) - base) // step))
+    return Bounds(*(records[name].astype(np.int64) for name in Bounds._fields))
 
-def _loaded(stored: pa.StructArray) -> Bounds:
-    fields = stored.flatten()
-    return Bounds(*(_matrix(f) if pa.types.is_list(f.type) else f.to_numpy() for f in fields))
+
+def _as_bytes(rows: np.ndarray) -> pa.Array:
+    """Each row as one byte string, which Parquet stores far faster than a list of numbers."""
+    data = np.frombuffer(rows.tobytes(), np.uint8)
+    return from_buffers(np.arange(0, len(data) + 1, len(data) // len(rows)), data)
+
+
+def _all_bytes(strings: pa.Array) -> np.ndarray:
+    bounds, data = string_buffers(strings)
+    return data[bounds[0] : bounds[-1]]
