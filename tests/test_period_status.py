@@ -19,7 +19,7 @@ from tillroll.plans.restatement import restate_reports
 from tillroll.sinks import reports
 from tillroll.sinks.layouts import PRODUCT_MIX, REPORTS, STORE_SUMMARY
 from tillroll.sinks.reports import WITHDRAWN, period_folder, read_hourly_visitors, read_report
-from tillroll.sinks.status import NotPublishedError, status_table
+from tillroll.sinks.status import NotPublishedError, status_table, superseded_folders
 from tillroll.sources.lookups import append_lookups, lookup_edition
 from tillroll.sources.pos import ParquetSource
 from tillroll.sources.sales_csv import UnfinishedSnapshotError, read_sales_csv, read_text_lines
@@ -149,6 +149,9 @@ def test_a_refresh_empties_a_month_that_lost_its_lines_and_spares_the_rest(spark
     statuses = refresh_periods(without_may, data.lookups, root)
     assert_table(statuses, "status,line_count,store_rows \n published,0,0 \n published,1,1")
     assert june.items() <= (settled := file_states(root)).items()
+    outdated = [Path(folder) for folder in superseded_folders(spark, root)]
+    assert [folder.parent.name for folder in outdated] == ["month=05"] * 2
+    assert_table(spark.read.parquet(str(outdated[-1])), "product \n Cake")
 
     refresh_periods(without_may, data.lookups, root)
     assert file_states(root) == settled

@@ -1,5 +1,6 @@
 """Importing an edition of the hand-kept lookups, trying it out, and publishing it."""
 
+import uuid
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -36,7 +37,7 @@ def publish_lookups(lookups: Lookups, root: str) -> DataFrame:
     ``<root>/active_lookups`` is itself a valid lookup folder. ``<root>/rejected_lookup_rows`` lists
     the rows without a name and the aliases without a target. Each edition needs its own ``root``,
     so that a report can always be rerun with the lookups it was made from: a finished one is
-    refused with ``FileExistsError``, and one that a stop left unfinished is written again.
+    refused with ``FileExistsError``. What a stopped run left is set aside, and written again.
     """
     graded, edition = checkpointed(grade_lookup_rows(lookups)), f"{root}/{ACTIVE_LOOKUPS}"
     tables = {f"{root}/rejected_lookup_rows": graded.where("status IN ('no_key', 'no_target')")}
@@ -72,8 +73,10 @@ def _write_edition(spark: SparkSession, edition: str, tables: Mapping[str, DataF
     folder = Folder(spark, edition)
     if folder.has(_FINISHED):
         raise FileExistsError(f"{edition} holds a finished edition; choose another folder")
-    writes = [partial(rows.write.parquet, path, "overwrite") for path, rows in tables.items()]
-    run_together(spark, writes)
+    for leftover in (Folder(spark, path) for path in tables):
+        if leftover.exists():
+            leftover.move_to(f"{edition}/_unfinished/{uuid.uuid4().hex}")
+    run_together(spark, [partial(rows.write.parquet, path) for path, rows in tables.items()])
     folder.publish_json(_FINISHED, {})
 
 

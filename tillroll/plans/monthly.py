@@ -28,7 +28,6 @@ from tillroll.sinks.reports import (
     require_mapped_products,
     withdraw_reports,
     write_hourly_visitors,
-    write_period,
     write_report,
     write_sales_snapshot,
 )
@@ -39,14 +38,13 @@ from tillroll.sinks.status import (
     NotPublishedError,
     Status,
     StatusLog,
+    new_run_folder,
 )
 from tillroll.sources.lookups import Lookups, lookup_edition
 from tillroll.sources.pos import PosSource, read_pos_tables
 from tillroll.sources.sales_csv import STANDARD, Dialect, read_text_lines
 
 CSV_LOAD = "csv_load"
-EXTRACTS = "_extracts"
-FIGURES = "figures"
 
 # What identifies one number among those of all reports.
 FIGURE_KEY = ("report", "key_1", "key_2", "key_3", "measure")
@@ -185,15 +183,12 @@ def snapshot_and_report(
 ) -> MonthlyReports:
     """Store a period's extract, and then replace its snapshot and reports, or block it.
 
-    A period has two places for its extract and takes the one not in use. So nothing current is
-    touched until the new lines are safe, and from then on any job can finish the period from them.
+    The extract gets a new folder. So nothing current is touched until the new lines are safe, and
+    from then on any job can finish the period from them.
     """
     root, period = publisher.root, publisher.period
-    status = StatusLog(extract.sparkSession, root, period).current()
-    first, second = (f"{EXTRACTS}/{period.subfolder}/{place}" for place in "ab")
-    folder = second if status and status.lines_folder == first else first
-    lines = extract.select(*SALES_COLUMNS)
-    lines.write.mode("overwrite").parquet(f"{root}/{folder}")
+    lines, folder = extract.select(*SALES_COLUMNS), new_run_folder(period, "lines")
+    lines.write.parquet(f"{root}/{folder}")
     begun = replace(_with_lines(publisher, folder, lines), snapshot_due=True)
     return report_stored_lines(lookups, root, period, begun)
 
@@ -204,9 +199,8 @@ def report_stored_lines(
     """``run_monthly_reports`` on the lines that a status names, and with its settings."""
     reader = lookups.product_map.sparkSession.read.schema(status.lines_schema)
     sales = reader.parquet(f"{root}/{status.lines_folder}").select(*SALES_COLUMNS)
-    begun = replace(status, state=REPLACING, reports={}, edition=None, unmatched_count=None)
     publisher = Publisher(root, period, status.fmt, status.corrected)
-    return _replace_period(sales, lookups, publisher, begun)
+    return _replace_period(sales, lookups, publisher, status.reopened())
 
 
 def read_figures(spark: SparkSession, root: str, period: Period) -> DataFrame:
@@ -214,7 +208,7 @@ def read_figures(spark: SparkSession, root: str, period: Period) -> DataFrame:
     status = StatusLog(spark, root, period).current()
     if not (status and status.is_whole):
         raise NotPublishedError(f"no run over the whole of {period} has finished")
-    return spark.read.schema(FIGURE_COLUMNS).parquet(period_folder(root, FIGURES, period))
+    return spark.read.schema(FIGURE_COLUMNS).parquet(f"{root}/{status.figures_folder}")
 
 
 def _with_lines(publisher: Publisher, folder: str, lines: DataFrame) -> Status:
@@ -228,17 +222,17 @@ def _replace_period(
     """Write all of a period's files between the record ``begun`` and that of the outcome."""
     spark, root, period = sales.sparkSession, publisher.root, publisher.period
     log = StatusLog(spark, root, period)
-    record = log.record(begun)
+    record, figures = log.record(begun), new_run_folder(period, "figures")
 
     def publish() -> tuple[MonthlyReports | UnmatchedProductsError, dict]:
         try:
             reports = _write_reports(sales, lookups, publisher)
         except UnmatchedProductsError as blocked:
             withdraw_reports(spark, root, period, record)
-            write_period(blocked_figures(blocked.names), root, FIGURES, period)
+            blocked_figures(blocked.names).write.parquet(f"{root}/{figures}")
             return blocked, {"state": BLOCKED, "unmatched_count": blocked.count}
         finish = (
-            lambda: write_period(reports.figures(), root, FIGURES, period),
+            lambda: reports.figures().write.parquet(f"{root}/{figures}"),
             lambda: dict(reports.row_counts().collect()),
         )
         _, rows = run_together(spark, finish)
@@ -253,7 +247,7 @@ def _replace_period(
         return found
 
     (outcome, verdict), inputs = run_together(spark, [publish, snapshot_and_describe])
-    log.record(replace(begun, **verdict, **inputs))
+    log.record(replace(begun, figures_folder=figures, **verdict, **inputs))
     if isinstance(outcome, UnmatchedProductsError):
         raise outcome
     return outcome

@@ -6,9 +6,10 @@ records that it is ``replacing`` them, and last that they are ``published`` or t
 point leaves nothing half old and half new in view. Earlier records stay as the period's history.
 """
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from tillroll.files import Folder, Journal
 from tillroll.period import Period
 
 PERIOD_STATUS = "period_status"
+# Under the root: the tables that records refer to. Each is written once and never changed.
+RUNS = "_runs"
 
 REPLACING = "replacing"
 PUBLISHED = "published"
@@ -58,6 +61,7 @@ class Status:
     reports: Mapping[str, int | None] = field(default_factory=dict)
     lines_folder: str | None = None
     lines_schema: str | None = None
+    figures_folder: str | None = None
     snapshot_due: bool = False
     edition: str | None = None
     lines_digest: str | None = None
@@ -70,6 +74,11 @@ class Status:
         """Whether a run over the whole period has come to an outcome."""
         return self.state in (PUBLISHED, BLOCKED)
 
+    def reopened(self) -> "Status":
+        """The record with which a new run over the same lines begins."""
+        no_outcome = dict.fromkeys(["figures_folder", "edition", "unmatched_count"])
+        return replace(self, state=REPLACING, reports={}, **no_outcome)
+
 
 class StatusLog:
     """The records of one period under an output folder."""
@@ -107,6 +116,22 @@ class StatusLog:
         self.record(Status(PARTIAL, reports=dict.fromkeys([*others, report])))
 
 
+def new_run_folder(period: Period, content: str) -> str:
+    """An unused path below the root, for a table that a record will refer to."""
+    return f"{RUNS}/{period.subfolder}/{content}-{uuid.uuid4().hex}"
+
+
+def superseded_folders(spark: SparkSession, root: str) -> list[str]:
+    """Stored lines and figures that are no longer current. Ask between runs; none is removed."""
+    return [
+        f"{root}/{folder}"
+        for period, status in read_statuses(spark, root).items()
+        for name in Folder(spark, f"{root}/{RUNS}/{period.subfolder}").names()
+        if (folder := f"{RUNS}/{period.subfolder}/{name}") != status.lines_folder
+        and folder != status.figures_folder
+    ]
+
+
 def read_statuses(spark: SparkSession, root: str) -> dict[Period, Status]:
     """The current status of every period that has one, in calendar order."""
     folder = f"{root}/{PERIOD_STATUS}"
