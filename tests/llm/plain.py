@@ -205,7 +205,8 @@ def product_codes(
     kept = [
         (vec_id, [math.floor(4096 * x) for x in vector], label)
         for vec_id, vector, label in rows
-        if len(vector or ()) == length and all(x is not None and math.isfinite(x) for x in vector)
+        if vector and len(vector) == length
+        if all(x is not None and math.isfinite(x) for x in vector)
     ]
     if not kept:
         return np.empty(0), []

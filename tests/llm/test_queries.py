@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from functools import partial
 from itertools import cycle
 from unittest import mock
 
@@ -18,11 +19,13 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm import plain
-from tests.llm.corpus import sql_rows, stored_rows
+from tests.llm.corpus import sql_rows, stored_rows, write_corpus
 from tests.support import assert_rows, tuples
 from tillroll.crosscheck import sql_for
 from tillroll.llm import queries
 from tillroll.llm.recipe import TOKENIZER_FILE, read_corpus_table
+from tillroll.scale import joins
+from tillroll.scale.parallel import run_together
 from tillroll.scale.scratch import staged
 
 
@@ -285,6 +288,23 @@ def test_no_task_needs_the_library_to_be_installed(outcomes, task_code, tmp_path
     subprocess.run(command, input=pickle.dumps(task_code), cwd=tmp_path, check=True)
 
 
+def test_a_corpus_without_any_word(spark, tmp_path):
+    blank = [(n, [None, "", " \n"][n % 3], None, None) for n in range(9)]
+    folder = write_corpus(tmp_path, documents=blank, embeddings=[(1, [], None), (2, None, 1)])
+    checks = [phrase_collocations, minhash_dedup, language_model_scores, source_mix, vector_codes]
+    checks += [substring_dedup, quality_rules, quality_classifier, sequence_packing]
+    run_together(spark, [partial(check, spark, folder) for check in checks])
+
+
+def test_no_result_depends_on_a_table_being_small(spark, odd_corpus, settings, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(joins, "SALTS", 4)
+    checks = [minhash_dedup, phrase_collocations, source_mix, vector_codes, warc_round_trip]
+    with settings({joins.SMALL_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        run_together(spark, [partial(check, spark, odd_corpus) for check in checks])
+
+
 def test_the_whole_pipeline_holds_one_result_between_stages(
     spark, odd_corpus, new_scratch, monkeypatch
 ):
