@@ -141,6 +141,38 @@ def test_sequences_decode_to_the_documents(spark, tokenizer_file, monkeypatch, s
     assert [(doc_id, tokenizer.decode(ids[:-1])) for doc_id, ids in restored.items()] == docs
 
 
+def shuffled_columns(plan) -> set[str]:
+    """The names of all columns that a physical plan sends through an exchange."""
+    sent = set(plan.schema().fieldNames()) if "Exchange" in plan.nodeName() else set()
+    children = plan.children()
+    return sent.union(*(shuffled_columns(children.apply(n)) for n in range(children.size())))
+
+
+def test_pieces_get_the_same_places_in_any_blocks_and_are_never_shuffled(
+    spark, settings, monkeypatch
+):
+    rows = [(n, 0, n % 24 + 1, f"ids of {n}", "mine", "mine") for n in [*range(200), *[7] * 100]]
+    rows += [(None, None, 5, None, None, None)] * 3
+    schema = "doc_id BIGINT, start BIGINT, length INT, ids STRING, serial STRING, block STRING"
+    expected = tuples(pack_pieces(frame(spark, rows, schema).coalesce(1), 24))
+    assert_rows([row[:-2] for row in expected], rows)
+    filled = Counter()
+    for _, _, length, *_, sequence, offset in sorted(expected, key=lambda row: row[-1]):
+        assert offset == filled[sequence] <= 24 - length
+        filled[sequence] += length
+
+    monkeypatch.setattr("tillroll.llm.packing._BLOCK_PIECES", 16)
+    no_shortcuts = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(no_shortcuts):
+        packed = pack_pieces(frame(spark, rows[::-1], schema).repartition(5), 24)
+        assert_rows(packed, expected)
+        sent = shuffled_columns(packed._jdf.queryExecution().executedPlan())
+    assert "serial" in sent and not sent & {"piece", "ids"}
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     pieces = frame(spark, [(1, 0, 25), (2, 0, None)], "doc_id BIGINT, start BIGINT, length BIGINT")
     with pytest.raises(ValueError, match="between 1 and 24"):

@@ -20,7 +20,7 @@ from tillroll.llm.frames import column, ids_and_texts
 from tillroll.llm.tokens import Encoder
 from tillroll.llm.words import gathered, row_slices
 from tillroll.scale.joins import broadcast_if_small
-from tillroll.scale.scratch import staged
+from tillroll.scale.scratch import staged, staged_in_buckets
 
 DEFAULT_CAPACITY = 2048
 
@@ -30,6 +30,8 @@ _ENCODED_BYTES = 32 * 1024 * 1024
 _LANES = 1024
 # The ranks of one length are cut into zones, so that a piece meets only nearby placements.
 _ZONES = 16
+# Stored pieces are told their places in blocks of at most this many. It is a power of two.
+_BLOCK_PIECES = 16_384
 
 
 class Placement(NamedTuple):
@@ -110,43 +112,31 @@ def plan_packs(histogram: Mapping[int, int], capacity: int) -> list[Placement]:
 def pack_pieces(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; sequences fill gaplessly from 0.
 
+    The pieces are stored once and stay there. Only their lengths and serial numbers are shuffled,
+    and the places come back to each stored block as one array.
+
     Pieces of equal length are told apart by ``doc_id`` and ``start``, and repeated pieces each get
     their own place. The two new columns replace any of those names, and the others stay. A length
     that is null or outside 1 to ``capacity`` raises ``ValueError``. No pieces give no rows.
     """
     carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    rows = staged(
-        pieces.select(
-            F.struct(*map(column, carried)).alias("piece"),
-            F.col("length").cast("long").alias("length"),
-            F.pmod(F.hash("doc_id", "start"), F.lit(_LANES)).alias("lane"),
-            F.xxhash64(*(column(name).cast("string") for name in carried)).alias("tie_break"),
-        )
+    numbered = pieces.select(
+        F.struct(*map(column, carried)).alias("piece"),
+        "doc_id",
+        F.col("length").cast("long").alias("length"),
+        F.pmod(F.hash("doc_id", "start"), F.lit(_LANES)).alias("lane"),
+        F.xxhash64(*(column(name).cast("string") for name in carried)).alias("tie_break"),
+        F.monotonically_increasing_id().alias("serial"),
     )
-    same_length = Window.partitionBy("length")
-    lanes = staged(
-        rows.groupBy("length", "lane")
-        .count()
-        .select(
-            "length",
-            "lane",
-            F.sum("count").over(same_length).alias("total"),
-            (F.sum("count").over(same_length.orderBy("lane")) - F.col("count")).alias("before"),
-        )
-    )
-    histogram = dict(lanes.where("before = 0").select("length", "total").take(capacity + 1))
-    if not all(length in range(1, capacity + 1) for length in histogram):
-        raise ValueError(f"every piece must have a length between 1 and {capacity}")
-
-    placements = _placement_table(pieces.sparkSession, histogram, capacity)
-    in_lane = Window.partitionBy("length", "lane").orderBy("piece.doc_id", "tie_break")
+    # A task numbers its rows without gaps from a multiple of 2 ** 33, so it fills block by block.
+    block = F.expr(f"serial DIV {_BLOCK_PIECES}").alias("block")
+    rows = staged_in_buckets(numbered.select("*", block), "block")
+    in_order = F.sort_array(F.collect_list(F.struct("serial", "sequence_id", "offset")))
+    places = _places(rows.drop("piece", "block"), capacity).groupBy(block)
     return (
-        rows.join(lanes, ["length", "lane"])
-        .withColumn("rank", F.col("before") + F.row_number().over(in_lane) - 1)
-        .withColumn("zone", F.expr(f"rank * {_ZONES} div total"))
-        .join(broadcast_if_small(placements), ["length", "zone"])
-        .where("rank >= first_rank AND rank < first_rank + count")
-        .selectExpr("piece.*", "first_sequence + rank - first_rank AS sequence_id", "offset")
+        rows.join(places.agg(in_order.alias("places")).hint("shuffle_hash"), "block")
+        .selectExpr("piece", f"places[int(serial % {_BLOCK_PIECES})] AS place")
+        .select("piece.*", "place.sequence_id", "place.offset")
     )
 
 
@@ -186,6 +176,35 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     )
 
 
+def _places(rows: DataFrame, capacity: int) -> DataFrame:
+    """``(serial, sequence_id, offset)``: the plan, joined to the pieces by length and rank."""
+    same_length = Window.partitionBy("length")
+    lanes = staged(
+        rows.groupBy("length", "lane")
+        .count()
+        .select(
+            "length",
+            "lane",
+            F.sum("count").over(same_length).alias("total"),
+            (F.sum("count").over(same_length.orderBy("lane")) - F.col("count")).alias("before"),
+        )
+    )
+    histogram = dict(lanes.where("before = 0").select("length", "total").take(capacity + 1))
+    if not all(length in range(1, capacity + 1) for length in histogram):
+        raise ValueError(f"every piece must have a length between 1 and {capacity}")
+
+    placements = _placement_table(rows.sparkSession, histogram, capacity)
+    in_lane = Window.partitionBy("length", "lane").orderBy("doc_id", "tie_break", "serial")
+    return (
+        rows.join(lanes, ["length", "lane"])
+        .withColumn("rank", F.col("before") + F.row_number().over(in_lane) - 1)
+        .withColumn("zone", F.expr(f"rank * {_ZONES} div total"))
+        .join(broadcast_if_small(placements), ["length", "zone"])
+        .where("rank >= first_rank AND rank < first_rank + count")
+        .selectExpr("serial", "first_sequence + rank - first_rank AS sequence_id", "offset")
+    )
+
+
 def _placement_table(spark: SparkSession, histogram: Mapping[int, int], capacity: int) -> DataFrame:
     """The plan, with each placement once for every zone that its ranks touch."""
 
