@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm import plain
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, recorded_plans
 from tillroll.llm.distance_bounds import adapted, reassign, resized, search
 from tillroll.llm.vector_codes import compress_vectors
 
@@ -50,6 +50,19 @@ def test_codes_of_clustered_vectors_decode_close_to_them(spark):
     np.testing.assert_allclose([books.decode(row[2]) for row in expected], vectors, atol=0.05)
 
 
+def test_a_round_is_one_pass_and_counts_every_slice_of_every_task_once(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.vector_codes._COMPONENTS_AT_ONCE", 30)
+    vectors = np.random.default_rng(2).normal(size=(200, 6))
+    rows = [(n, vector.tolist(), "mine") for n, vector in enumerate(vectors)]
+    table = frame(spark, rows, VECTORS).withColumnRenamed("row", "tallies")
+    with recorded_plans(spark) as plans:
+        books, coded = compress_vectors(table, parts=2, entries=8, rounds=3)
+    entries, expected = plain.product_codes(rows, 6, parts=2, entries=8, rounds=3)
+    np.testing.assert_array_equal(books.entries, entries)
+    assert_rows(coded, expected)
+    assert sum("MapInArrow" in plan for plan in plans) == 3 + 1
+
+
 def test_fewer_rows_than_entries_are_each_their_own(spark):
     rows = [(2, [0.5, -0.0001], "old"), (1, [0.25, 0.0], "old")]
     vectors = frame(spark, rows, VECTORS).withColumnRenamed("row", "CODE")

@@ -1,19 +1,21 @@
 """Vectors compressed to a byte for each part, by product quantisation in exact integers.
 
 Every part position has a codebook, fitted to all vectors by Lloyd's rounds. Between rounds, the
-vectors are stored with their ``distance_bounds``, which spare most distances in the next one. Only
-the codebooks and their sums, whose size the parameters fix, are held outside the tasks.
+vectors are stored with their ``distance_bounds``, which spare most distances in the next one. A
+round reads them once. Only the codebooks and their sums, whose size the parameters fix, are held
+outside the tasks.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from tillroll.functions.columns import named
 from tillroll.llm.distance_bounds import (
@@ -96,15 +98,26 @@ class _Assignment:
     component_type: np.dtype
 
     def with_bounds(self, points: DataFrame) -> DataFrame:
+        """The points with new bounds. A task's last row carries the ``tallies`` of all its rows."""
+
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, parts in self._slices(batches):
+            tallies = np.zeros(self._tally_shape, np.int64)
+            for (batch, parts), more in pairwise(chain(self._slices(batches), [None])):
+                bounds = list(self._bounds(batch, parts))
+                for of_part, values, known in zip(tallies, parts, bounds, strict=True):
+                    np.add.at(of_part[:, :-2], known.entries[:, 0], values)
+                    np.add.at(of_part[:, -2], known.entries[:, 0], 1)
+                    np.add.at(of_part[:, -1], known.settled_by, 1)
+                cells = tallies.ravel()[: 0 if more else None]
+                carried = pa.ListArray.from_arrays([0] * len(batch) + [len(cells)], cells)
                 components = _as_bytes(parts.swapaxes(0, 1).astype(self.component_type))
-                bounds = map(_stored, self._bounds(batch, parts))
-                yield pa.record_batch([batch["row"], components, *bounds], ["row", *packed])
+                columns = [batch["row"], components, *map(_stored, bounds), carried]
+                yield pa.record_batch(columns, ["row", *packed, "tallies"])
 
         packed = ["components", *self._names]
         fields = [points.schema["row"], *(StructField(name, BinaryType()) for name in packed)]
-        return points.mapInArrow(assign, StructType(fields))
+        schema = StructType(fields).add("tallies", ArrayType(LongType()))
+        return points.drop("tallies").mapInArrow(assign, schema)
 
     def with_codes(self, points: DataFrame) -> DataFrame:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,33 +133,25 @@ class _Assignment:
                 )
 
         schema = points.schema[:1].add("code", "binary").add("error", "long")
-        return points.mapInArrow(encode, schema).select("row.*", "code", "error")
+        return points.drop("tallies").mapInArrow(encode, schema).select("row.*", "code", "error")
 
     def following(self, points: DataFrame) -> "_Assignment":
         """The next pass, given the points ``with_bounds`` of this one."""
-        n_parts, n_entries, width = self.books.shape
-        # For each part and entry: the sums of its components, its count, and a count of settlings.
-        shape = (n_parts, n_entries + 1, width + 2)
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tallies = np.zeros(shape, np.int64)
-            for batch, parts in self._slices(batches):
-                for of_part, name, values in zip(tallies, self._names, parts, strict=True):
-                    known = _loaded(batch[name])
-                    np.add.at(of_part[:, :width], known.entries[:, 0], values)
-                    np.add.at(of_part[:, width], known.entries[:, 0], 1)
-                    np.add.at(of_part[:, width + 1], known.settled_by, 1)
-            yield pa.record_batch({"cell": np.arange(tallies.size), "value": tallies.reshape(-1)})
-
-        cells = points.drop("row").mapInArrow(tally, "cell long, value long").groupBy("cell")
+        cells = points.selectExpr("posexplode(tallies) AS (cell, value)").groupBy("cell")
         summed = cells.agg(F.sum(F.col("value").cast("decimal(38, 0)"))).toArrow().sort_by("cell")
-        tallies = np.array([int(value) for value in summed[1].to_pylist()], object).reshape(shape)
-        sums, counts = tallies[:, :-1, :width], tallies[:, :-1, width, None]
+        tallies = np.array([*map(int, summed[1].to_pylist())], object).reshape(self._tally_shape)
+        sums, counts = tallies[:, :-1, :-2], tallies[:, :-1, -2, None]
         books = np.where(counts > 0, sums // np.maximum(counts, 1), self.books).astype(np.int64)
         settlings = zip(tallies[:, :, -1].astype(np.int64), self.tracked, strict=True)
-        tracked = [adapted(settled[: b + 2], n_entries) for settled, b in settlings]
+        tracked = [adapted(settled[: b + 2], books.shape[1]) for settled, b in settlings]
         return _Assignment(self.books, books, tracked, self.component_type)
 
+    @property
+    def _tally_shape(self) -> tuple[int, int, int]:
+        """For each part and entry: its components' sums, its count, and a count of settlings."""
+        n_parts, n_entries, width = self.books.shape
+        return n_parts, n_entries + 1, width + 2
+
     @property
     def _names(self) -> list[str]:
         return [f"bounds_{part}" for part in range(len(self.books))]
