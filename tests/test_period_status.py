@@ -7,13 +7,15 @@ import pytest
 
 from tests import example
 from tests.awkward import CSV_HEADER
-from tests.support import assert_rows, assert_table, csv_rows, file_states, stopping
+from tests.support import assert_rows, assert_table, csv_rows, file_states, frame, stopping
 from tillroll.cli import BLOCKED, main
 from tillroll.files import Folder
 from tillroll.period import Period
+from tillroll.plans import monthly
 from tillroll.plans.backfill import backfill_reports, read_backfill_ledger
 from tillroll.plans.corrections import publish_store_summary
 from tillroll.plans.monthly import Publisher, read_figures, run_from_databases, run_from_files
+from tillroll.plans.queries import union_sales_sources
 from tillroll.plans.republishing import current_figures, refresh_periods, roll_out_lookups
 from tillroll.plans.restatement import restate_reports
 from tillroll.sinks import reports
@@ -177,6 +179,58 @@ def test_a_month_from_files_is_redone_without_them_in_its_own_format(spark, inpu
     assert csv_rows(period_folder(root, "product_mix", JUNE))[1][:2] == ["Mystery", "a"]
 
 
+def sales_file(spark, sales: int, *broken: str):
+    """The text of a file with one sale, and any made-up broken lines."""
+    lines = [CSV_HEADER, f"Alpha,2023-06-02,12,1,Package,Burger,1,{sales}", *broken]
+    rows = [("june.csv", number, line) for number, line in enumerate(lines, 1)]
+    return frame(spark, rows, "file_name STRING, line_no BIGINT, raw_line STRING")
+
+
+@pytest.fixture(scope="module")
+def closed_from_files(spark, data, tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("closed_from_files")
+    run_from_files(spark, 2023, 6, sales_file(spark, 10, "old fault"), data.lookups, str(folder))
+    return folder
+
+
+@pytest.fixture
+def file_root(closed_from_files, tmp_path) -> str:
+    """An output folder of its own, with June published from a file."""
+    return str(shutil.copytree(closed_from_files, tmp_path / "reports"))
+
+
+def test_a_failed_load_leaves_the_published_month_and_its_lines_alone(spark, data, file_root):
+    before = file_states(file_root)
+    torn = sales_file(spark, 8, "torn").repartition(2)
+    torn = torn.where("line_no = 1 OR assert_true(raw_line != 'torn') IS NULL")
+    with pytest.raises(Exception, match="is not true"):
+        run_from_files(spark, 2023, 6, torn, data.lookups, file_root)
+    assert before.items() <= file_states(file_root).items()
+    assert_rows(total_sales(spark, file_root, JUNE), [(10,)])
+
+
+def test_a_stopped_run_from_files_is_finished_with_its_quarantine(spark, data, file_root):
+    with stopping(monthly, "write_quarantine"):
+        run_from_files(spark, 2023, 6, sales_file(spark, 8, "new fault"), data.lookups, file_root)
+    assert_no_report_is_current(spark, file_root, JUNE)
+    with pytest.raises(NotPublishedError):
+        monthly.read_period_load(spark, file_root, JUNE)
+
+    assert_table(roll_out_lookups(spark, data.lookups, file_root), "status,sales \n published,8")
+    published = spark.read.parquet(period_folder(file_root, "csv_load", JUNE))
+    for quarantine in (published, monthly.read_period_load(spark, file_root, JUNE).quarantine()):
+        assert_table(quarantine, "line_no,raw_line,status \n 3,new fault,bad_shape")
+    (outdated,) = (path for path in superseded_folders(spark, file_root) if "/load-" in path)
+    assert_rows(spark.read.parquet(f"{outdated}/lines").select("sales"), [(10,), (None,)])
+
+
+def test_another_load_into_the_folder_spares_the_stored_lines(spark, inputs, data, file_root):
+    union_sales_sources(spark, data.folder, file_root)
+    edition = inputs(product_map="1,Burger,Visitor,Food,Main,Veal").lookups
+    roll_out_lookups(spark, edition, file_root)
+    assert_rows(total_sales(spark, file_root, JUNE), [(10,)])
+
+
 def test_an_edition_is_named_by_its_rows_and_not_by_how_they_are_stored(inputs):
     sheets = ["1,a,b \n 2,c,", "2,c, \n 1,a,b", "1,a,b \n 2,,c", "3,a,b \n 2,c,"]
     first, *others = (lookup_edition(inputs(alias_map=rows).lookups) for rows in sheets)

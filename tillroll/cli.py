@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from tillroll.catalog import all_queries
 from tillroll.period import Days, Period
 from tillroll.plans.backfill import backfill_reports
-from tillroll.plans.csv_loads import SalesArchive, read_loaded_lines
+from tillroll.plans.csv_loads import SalesArchive
 from tillroll.plans.landing import land_sources
 from tillroll.plans.lookup_loads import import_sheets
-from tillroll.plans.monthly import CSV_LOAD, run_from_databases, run_from_files
+from tillroll.plans.monthly import read_period_load, run_from_databases, run_from_files
 from tillroll.plans.republishing import refresh_periods, roll_out_lookups
 from tillroll.plans.restatement import restate_reports
 from tillroll.session import build_session
-from tillroll.sinks.reports import FORMATS, UnmatchedProductsError, period_folder
+from tillroll.sinks.reports import FORMATS, UnmatchedProductsError
 from tillroll.sinks.status import PUBLISHED, status_table
 from tillroll.sources.lookups import Lookups, read_lookup_tables
 from tillroll.sources.pos import (
@@ -60,7 +60,7 @@ def _monthly(options: argparse.Namespace) -> None:
         run_from_databases(*when, _sources(options), *how).row_counts().show()
         return
     run_from_files(*when, options.csv, *how, _dialect(options)).row_counts().show()
-    loaded = read_loaded_lines(spark, period_folder(options.output, CSV_LOAD, period))
+    loaded = read_period_load(spark, options.output, period)
     for status, count in loaded.rejected_counts().items():
         print(f"{count} lines rejected as {status} are not in these reports", file=sys.stderr)
 

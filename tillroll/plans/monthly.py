@@ -17,17 +17,17 @@ from tillroll.operators.mix import mix_totals, product_mix, store_mix
 from tillroll.operators.stores import store_summary
 from tillroll.operators.visitors import hourly_visitors, visitor_summary
 from tillroll.period import Period
-from tillroll.plans.csv_loads import FIRST_SALES, load_sales_lines
+from tillroll.plans.csv_loads import FIRST_SALES, LoadedLines, load_sales_lines, read_loaded_lines
 from tillroll.scale.parallel import run_together
 from tillroll.scale.scratch import checkpointed, staged
 from tillroll.schemas import SALES_COLUMNS
 from tillroll.sinks import layouts
 from tillroll.sinks.reports import (
     UnmatchedProductsError,
-    period_folder,
     require_mapped_products,
     withdraw_reports,
     write_hourly_visitors,
+    write_quarantine,
     write_report,
     write_sales_snapshot,
 )
@@ -44,8 +44,6 @@ from tillroll.sources.lookups import Lookups, lookup_edition
 from tillroll.sources.pos import PosSource, read_pos_tables
 from tillroll.sources.sales_csv import STANDARD, Dialect, read_text_lines
 
-CSV_LOAD = "csv_load"
-
 # What identifies one number among those of all reports.
 FIGURE_KEY = ("report", "key_1", "key_2", "key_3", "measure")
 FIGURE_COLUMNS = ", ".join([*(f"{key} STRING" for key in FIGURE_KEY), "value DOUBLE"])
@@ -205,12 +203,19 @@ def report_stored_lines(
 
 def read_figures(spark: SparkSession, root: str, period: Period) -> DataFrame:
     """The ``figures`` of a published period, or the ``blocked_figures`` of a blocked one."""
-    status = StatusLog(spark, root, period).current()
-    if not (status and status.is_whole):
-        raise NotPublishedError(f"no run over the whole of {period} has finished")
+    status = StatusLog(spark, root, period).outcome()
     return spark.read.schema(FIGURE_COLUMNS).parquet(f"{root}/{status.figures_folder}")
 
 
+def read_period_load(
+    spark: SparkSession, root: str, period: Period, dialect: Dialect = STANDARD
+) -> LoadedLines:
+    """The accepted and rejected lines behind a period that was published or blocked from files."""
+    if not (folder := StatusLog(spark, root, period).outcome().load_folder):
+        raise NotPublishedError(f"{period} has no stored load of sales files")
+    return read_loaded_lines(spark, f"{root}/{folder}", dialect)
+
+
 def _with_lines(publisher: Publisher, folder: str, lines: DataFrame) -> Status:
     stored = {"lines_folder": folder, "lines_schema": lines.schema.toNullable().toDDL()}
     return Status(REPLACING, publisher.fmt, publisher.corrected, **stored)
@@ -244,6 +249,9 @@ def _replace_period(
             write_sales_snapshot(sales, root, period)
         if begun.lines_folder and begun.line_count is None:
             found |= sales.agg(*named(**_LINE_TOTALS)).first().asDict()
+            if begun.load_folder:
+                load = read_loaded_lines(spark, f"{root}/{begun.load_folder}")
+                write_quarantine(load.quarantine(), root, period)
         return found
 
     (outcome, verdict), inputs = run_together(spark, [publish, snapshot_and_describe])
@@ -304,13 +312,16 @@ def run_from_files(
 
     The period only names the output folders: lines of every date count. Lines that do not parse
     in the ``dialect`` are set aside under ``<root>/csv_load``.
+
+    Like an extract, the load gets a new folder. If a file cannot be read, the period stays as it
+    was; once all are loaded, any job can finish the period without them.
     """
     period = Period(year, month)
     text = read_text_lines(spark, files) if isinstance(files, str) else files
-    StatusLog(spark, root, period).record(Status(REPLACING, fmt, corrected))
-    sales = load_sales_lines(text, period_folder(root, CSV_LOAD, period), dialect=dialect).sales()
-    folder = f"{CSV_LOAD}/{period.subfolder}/{FIRST_SALES}"
+    load = new_run_folder(period, "load")
+    sales = load_sales_lines(text, f"{root}/{load}", dialect=dialect).sales()
+    folder = f"{load}/{FIRST_SALES}"
     Folder(spark, f"{root}/{folder}").create()
     publisher = Publisher(root, period, fmt, corrected)
     begun = _with_lines(publisher, folder, sales.select(*SALES_COLUMNS))
-    return report_stored_lines(lookups, root, period, begun)
+    return report_stored_lines(lookups, root, period, replace(begun, load_folder=load))

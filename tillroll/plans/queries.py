@@ -207,9 +207,8 @@ def union_sales_sources(
 ) -> DataFrame:
     """One month of the databases, the typed export and the sales files in one table."""
     data, root = Inputs(spark, data_dir), output_folder(spark, output)
-    files = load_sales_lines(
-        data.table("sales_csv"), reports.period_folder(root, monthly.CSV_LOAD, period)
-    )
+    load = reports.period_folder(root, "csv_feed", period)
+    files = load_sales_lines(data.table("sales_csv"), load)
     feeds = {
         "database": extract_sales(data.pos, period),
         "export": filter_business_month(data.sales, period),

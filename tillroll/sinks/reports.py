@@ -25,6 +25,9 @@ from tillroll.vocabulary import DAY_GROUPS, TOTAL
 
 SALES_SNAPSHOT = Layout("sales_snapshot", SALES_LABELS, row_order=())
 
+# Under the root: the lines of a period's sales files that did not parse.
+CSV_LOAD = "csv_load"
+
 # Beside the hourly files: the order types whose folder names had to be shortened, as JSON lines.
 LONG_NAMES = "_long_names"
 
@@ -107,6 +110,13 @@ def write_sales_snapshot(sales: DataFrame, root: str, period: Period) -> str:
         return write_period(labelled, root, SALES_SNAPSHOT.name, period, "csv")
 
 
+def write_quarantine(rejected: DataFrame, root: str, period: Period) -> str:
+    """Publish the rejected lines of a period's files. If there are none, the old ones still go."""
+    path = f"{period_folder(root, CSV_LOAD, period)}/dataset=quarantine"
+    rejected.write.mode("overwrite").parquet(path)
+    return path
+
+
 def write_hourly_visitors(hourly: DataFrame, root: str, period: Period) -> str:
     """Publish one CSV of ascending hours in each ``day_group=<group>/order_type=<type>`` folder.
 

@@ -52,7 +52,8 @@ class Status:
 
     ``reports`` lists the current reports with their numbers of rows. ``lines_folder``, below the
     root, holds the sales lines that they are made from, so the period can be finished or redone
-    without its sources. ``lines_digest`` and ``edition`` identify those lines and the lookups.
+    without its sources. If they came from files, it lies in a ``load_folder``, beside the rejected
+    lines. ``lines_digest`` and ``edition`` identify the lines and the lookups.
     """
 
     state: str
@@ -61,6 +62,7 @@ class Status:
     reports: Mapping[str, int | None] = field(default_factory=dict)
     lines_folder: str | None = None
     lines_schema: str | None = None
+    load_folder: str | None = None
     figures_folder: str | None = None
     snapshot_due: bool = False
     edition: str | None = None
@@ -98,6 +100,12 @@ class StatusLog:
         self._journal.write(number, asdict(status))
         return number
 
+    def outcome(self) -> Status:
+        """The current status if it ``is_whole``; otherwise raises ``NotPublishedError``."""
+        if not ((status := self.current()) and status.is_whole):
+            raise NotPublishedError(f"no run over the whole of {self._period} has finished")
+        return status
+
     def require(self, report: str) -> None:
         """Raise ``NotPublishedError`` if the period has a status that does not list the report."""
         if (status := self.current()) and report not in status.reports:
@@ -127,8 +135,8 @@ def superseded_folders(spark: SparkSession, root: str) -> list[str]:
         f"{root}/{folder}"
         for period, status in read_statuses(spark, root).items()
         for name in Folder(spark, f"{root}/{RUNS}/{period.subfolder}").names()
-        if (folder := f"{RUNS}/{period.subfolder}/{name}") != status.lines_folder
-        and folder != status.figures_folder
+        if (folder := f"{RUNS}/{period.subfolder}/{name}")
+        not in (status.lines_folder, status.load_folder, status.figures_folder)
     ]
 
 
