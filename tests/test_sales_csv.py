@@ -1,6 +1,8 @@
 """Reading sales files. The broken lines here are made up for the tests."""
 
+import gzip
 from datetime import date
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,6 +12,7 @@ from tests.awkward import CSV_HEADER
 from tests.support import assert_rows, frame, tuples
 from tillroll.operators.sales import conform_sales
 from tillroll.period import Period
+from tillroll.scale.joins import SMALL_BYTES_SETTING
 from tillroll.schemas import SALES_COLUMNS
 from tillroll.sinks.reports import write_sales_snapshot
 from tillroll.sources.sales_csv import parse_sales_lines, read_sales_csv, read_text_lines
@@ -105,3 +108,19 @@ def test_a_snapshot_reads_back_unchanged_through_both_readers(spark, inputs, tmp
     assert_rows(read_sales_csv(spark, path), tuples(sales))
     parsed = parse_sales_lines(read_text_lines(spark, path))
     assert_rows(parsed.select(*SALES_COLUMNS), tuples(sales))
+
+
+def test_a_large_snapshot_is_the_same_text_gzipped(spark, inputs, settings, tmp_path):
+    names = ["Burger", 'two\nlines, "quoted"', " Чай ", None] * 250
+    rows = [("A", "2023-06-01", 12, n, "Package", name, 1, 10) for n, name in enumerate(names)]
+    sales = conform_sales(inputs(sales_export=rows).sales)
+    (plain,) = Path(write_sales_snapshot(sales, str(tmp_path), Period(2023, 6))).glob("*.csv")
+    text = plain.read_bytes()
+    with settings({SMALL_BYTES_SETTING: "1000"}):
+        path = write_sales_snapshot(sales, str(tmp_path), Period(2023, 6))
+    (packed,) = Path(path).glob("part-*")
+    assert packed.stat().st_size < len(text) / 5
+    assert gzip.decompress(packed.read_bytes()) == text
+    assert_rows(read_sales_csv(spark, path), tuples(sales))
+    parsed = parse_sales_lines(read_text_lines(spark, path))
+    assert_rows(parsed.select(*SALES_COLUMNS), tuples(sales))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.files import Folder
 from tillroll.functions.names import folder_label, is_shortened, labelled_name
 from tillroll.period import Period
+from tillroll.scale.joins import is_small
 from tillroll.scale.scratch import checkpointed
 from tillroll.schemas import SALES_LABELS
 from tillroll.sinks.layouts import (
@@ -58,10 +59,12 @@ def period_folder(root: str, name: str, period: Period) -> str:
     return f"{root}/{name}/{period.subfolder}"
 
 
-def write_period(df: DataFrame, root: str, name: str, period: Period, fmt: str = "parquet") -> str:
+def write_period(
+    df: DataFrame, root: str, name: str, period: Period, fmt: str = "parquet", **options: str | int
+) -> str:
     """Replace one period of the table ``name`` with ``df``, and return that period's folder."""
     path = period_folder(root, name, period)
-    df.write.mode("overwrite").format(fmt).options(**FORMATS[fmt]).save(path)
+    df.write.mode("overwrite").format(fmt).options(**FORMATS[fmt], **options).save(path)
     return path
 
 
@@ -104,10 +107,14 @@ def write_sales_snapshot(sales: DataFrame, root: str, period: Period) -> str:
 
     The folder is marked, so that the job lets a quoted name there run over several lines, and
     refuses it if this write does not finish.
+
+    As plain text the lines take about ten times their stored size, so the files are gzipped unless
+    ``sales`` are known to be small. Every reader of snapshots takes both forms.
     """
     labelled = label_report(sales, SALES_SNAPSHOT)
+    options = {"compression": "none" if is_small(sales) else "gzip"}
     with writing_snapshot(sales.sparkSession, period_folder(root, SALES_SNAPSHOT.name, period)):
-        return write_period(labelled, root, SALES_SNAPSHOT.name, period, "csv")
+        return write_period(labelled, root, SALES_SNAPSHOT.name, period, "csv", **options)
 
 
 def write_quarantine(rejected: DataFrame, root: str, period: Period) -> str:
