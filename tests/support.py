@@ -95,6 +95,17 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df`` and count the rows that it shuffles. Adaptive execution must be off."""
+    df.collect()
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if (written := node.metrics().get("shuffleRecordsWritten")).isDefined():
+            total += written.get().value()
+    return total
+
+
 @contextmanager
 def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
     """Gives a list that gains the plan of everything that the ``with`` block stores or fetches.

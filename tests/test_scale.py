@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import example
-from tests.support import assert_rows, assert_table, frame, physical_plan, tuples
+from tests.support import assert_rows, assert_table, frame, physical_plan, shuffled_rows, tuples
 from tillroll.analytics.guests import audit_sample
 from tillroll.functions.numbers import fraction_order, unit_cents
 from tillroll.operators.extract import extract_sales, join_order_lines
 from tillroll.operators.mix import product_mix
 from tillroll.period import Period
+from tillroll.plans import corrections
 from tillroll.scale import joins
 from tillroll.scale.graphs import connected_components, follow_links
 from tillroll.scale.running import exact_percentiles, with_running_totals
@@ -148,6 +149,35 @@ def test_salting_does_not_change_a_join(spark, settings, five_rows_are_hot, how)
         assert_rows(salted, tuples(rows.join(matches, "key", how)))
 
 
+@pytest.mark.parametrize("bits", [1, 128, 2**25])
+def test_sifting_does_not_change_a_semi_join(spark, settings, monkeypatch, five_rows_are_hot, bits):
+    monkeypatch.setattr(joins, "SIEVE_BITS", bits)
+    rows = frame(spark, enumerate([*range(1000), *[0, 1, None] * 5]), "id INT, key INT")
+    matches = frame(spark, enumerate([*range(0, 2000, 2), 0, None]), "match INT, key INT")
+    with settings(NO_AUTOMATIC_BROADCAST):
+        sifted = joins.semi_join_sifting_first(rows, matches, ["key"])
+        assert_rows(sifted, tuples(rows.join(matches, "key", "semi")))
+
+
+def test_the_impact_of_corrections_does_not_shuffle_other_orders(inputs, settings, monkeypatch):
+    noon, shuffled = "2023-06-10 12:00:00", []
+    data = inputs(
+        order_headers=[(n, "a", noon, 1, 10, 10, 0) for n in range(1000)],
+        order_lines=[(n, "a", 1, noon, "Burger", 1, 10, 0) for n in range(1000)],
+        header_changes=[(1, 7, "a", "2023-08-01 00:00:00", noon, 1, 8, 10, 0)],
+    )
+
+    def counted_and_staged(df):
+        shuffled.append(shuffled_rows(df))
+        return staged(df)
+
+    monkeypatch.setattr(corrections, "staged", counted_and_staged)
+    with settings(NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        impact = corrections.correction_impact(data.pos, data.table("header_changes"))
+        assert_table(impact, "month_start,sales_before,sales_after \n 2023-06-01,10,8")
+    assert 0 < sum(shuffled) < 20
+
+
 def test_the_audit_sample_is_thinned_before_its_shuffle(inputs):
     assert "row_number(), 20, Partial" in physical_plan(audit_sample(inputs().checks))
 

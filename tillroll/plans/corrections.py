@@ -6,7 +6,7 @@ from tillroll.functions.columns import exprs, named, sum_if
 from tillroll.operators.checks import rollup_checks
 from tillroll.operators.extract import extract_all_periods, extract_sales, live_lines
 from tillroll.plans.monthly import Publisher
-from tillroll.scale.joins import join_spreading_hot_keys
+from tillroll.scale.joins import join_spreading_hot_keys, semi_join_sifting_first
 from tillroll.scale.scratch import checkpointed, staged
 from tillroll.schemas import ORDER_KEY, TABLES
 from tillroll.sinks.layouts import STORE_SUMMARY
@@ -73,7 +73,7 @@ def correction_impact(pos: PosTables, changes: DataFrame) -> DataFrame:
     """
     changed = staged(changes.select(*ORDER_KEY).distinct())
     lines, headers = (
-        staged(join_spreading_hot_keys(table, changed, ORDER_KEY, "semi"))
+        staged(semi_join_sifting_first(table, changed, ORDER_KEY))
         for table in (live_lines(pos.order_lines), pos.order_headers)
     )
 

@@ -18,6 +18,9 @@ MOST_SALTED_KEYS = 100
 SAMPLE_FRACTION = 0.001
 SALTS = 4096
 
+# The bits of the map that sifts rows before a semi join: 4 MB, however many keys there are.
+SIEVE_BITS = 2**25
+
 
 def _estimated_bytes(df: DataFrame) -> int:
     """Spark's estimate from the sizes of the files behind ``df``; huge when it cannot tell."""
@@ -72,6 +75,21 @@ def join_small_or_spread(
     return join_spreading_hot_keys(rows, matches, keys, how)
 
 
+def semi_join_sifting_first(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi join that keeps few of ``rows``, and drops most others before they are shuffled.
+
+    Unless Spark will broadcast ``matches`` anyway, each of their keys sets one bit of a map that
+    every task gets. Only the rows whose bit is set go on to the exact join.
+    """
+    if _can_gain_from_salt(rows, matches, keys):
+        place = f"pmod(xxhash64({', '.join(keys)}), {SIEVE_BITS})"
+        word, bit = f"{place} DIV 64", f"shiftleft(1L, int({place} % 64))"
+        sieve = matches.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+        is_set = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+        rows = rows.join(sieve.hint("broadcast"), is_set, "semi")
+    return join_spreading_hot_keys(rows, matches, keys, "semi")
+
+
 def _can_gain_from_salt(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> bool:
     # A stream cannot be sampled, and equal keys of different types hash differently.
     if rows.isStreaming or rows.select(*keys).dtypes != matches.select(*keys).dtypes:
