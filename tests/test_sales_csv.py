@@ -124,3 +124,15 @@ def test_a_large_snapshot_is_the_same_text_gzipped(spark, inputs, settings, tmp_
     assert_rows(read_sales_csv(spark, path), tuples(sales))
     parsed = parse_sales_lines(read_text_lines(spark, path))
     assert_rows(parsed.select(*SALES_COLUMNS), tuples(sales))
+
+
+def test_a_snapshot_written_by_one_task_is_read_by_many(spark, inputs, tmp_path):
+    line = inputs(sales_export=[("A", "2023-06-01", 12, 1, "Package", "two\nlines", 1, 10)]).sales
+    ids = spark.range(0, 600_000, numPartitions=1).toDF("check_id")
+    sales = conform_sales(ids.crossJoin(line.drop("check_id").hint("broadcast")))
+    found = read_sales_csv(spark, write_sales_snapshot(sales, str(tmp_path), Period(2023, 6)))
+    by_task = found.selectExpr("spark_partition_id() AS task", "product", "1 AS lines", "check_id")
+    totals = by_task.groupBy("task", "product").sum("lines", "check_id")
+    _, products, lines, id_sums = zip(*tuples(totals), strict=True)
+    assert (set(products), sum(lines), sum(id_sums)) == ({"two\nlines"}, 600_000, 179_999_700_000)
+    assert max(lines) < 400_000

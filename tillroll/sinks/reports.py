@@ -26,6 +26,9 @@ from tillroll.vocabulary import DAY_GROUPS, TOTAL
 
 SALES_SNAPSHOT = Layout("sales_snapshot", SALES_LABELS, row_order=())
 
+# A quoted name may hold line breaks, so no reader can split a snapshot's file: one task takes it.
+SNAPSHOT_LINES_PER_FILE = 250_000
+
 # Under the root: the lines of a period's sales files that did not parse.
 CSV_LOAD = "csv_load"
 
@@ -109,10 +112,14 @@ def write_sales_snapshot(sales: DataFrame, root: str, period: Period) -> str:
     refuses it if this write does not finish.
 
     As plain text the lines take about ten times their stored size, so the files are gzipped unless
-    ``sales`` are known to be small. Every reader of snapshots takes both forms.
+    ``sales`` are known to be small. Every reader of snapshots takes both forms. More lines make
+    more files, never larger ones.
     """
     labelled = label_report(sales, SALES_SNAPSHOT)
-    options = {"compression": "none" if is_small(sales) else "gzip"}
+    options = {
+        "compression": "none" if is_small(sales) else "gzip",
+        "maxRecordsPerFile": SNAPSHOT_LINES_PER_FILE,
+    }
     with writing_snapshot(sales.sparkSession, period_folder(root, SALES_SNAPSHOT.name, period)):
         return write_period(labelled, root, SALES_SNAPSHOT.name, period, "csv", **options)
 
