@@ -4,6 +4,9 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
+import pytest
+
 from tests.support import assert_matches_sql, assert_rows, frame
 from tillroll.analytics import peers
 from tillroll.baskets import counting
@@ -62,6 +65,40 @@ def test_frequent_sets_over_many_chunks_and_passes(spark, monkeypatch):
     )
 
 
+def counted_pairs(batches, entries_per_chunk: int) -> Counter:
+    found = Counter()
+    for batch in counting._pair_counter(entries_per_chunk)(batches):
+        for row in batch.to_pylist():
+            found[row["product_a"], row["product_b"]] += row["check_count"]
+    return found
+
+
+def test_counting_pairs_keeps_no_baskets_of_earlier_batches():
+    basket, in_use = ["Burger", "Lemonade", "Parfait"], []
+
+    def batches():
+        for _ in range(100):
+            yield pa.record_batch({"products": [basket] * 2000})
+            in_use.append(pa.total_allocated_bytes())
+
+    found = counted_pairs(batches(), counting.ENTRIES_PER_CHUNK)
+    assert found == dict.fromkeys(combinations(basket, 2), 200_000)
+    assert max(in_use) - in_use[0] < 200_000
+
+
+@pytest.mark.parametrize("entries_per_chunk", [1, 300, 10**6])
+def test_pairs_add_up_over_batches_that_bring_new_products(entries_per_chunk):
+    chance, kind = random.Random(7), pa.list_(pa.string())
+    menus = [list(map(str, range(size))) for size in range(8, 40)]
+    batches = [
+        [sorted(chance.sample(menu, chance.randrange(9))) for _ in range(n % 4 * 10)]
+        for n, menu in enumerate(menus)
+    ]
+    pairs = Counter(p for batch in batches for basket in batch for p in combinations(basket, 2))
+    arriving = (pa.record_batch({"products": pa.array(batch, kind)}) for batch in batches)
+    assert counted_pairs(arriving, entries_per_chunk) == pairs
+
+
 def test_banquets_count_in_full(spark):
     held = spark.range(3 * 300).selectExpr("id DIV 300 AS check_id", "string(id % 300) AS product")
     assert_rows(pair_affinity(held).groupBy("pair_checks").count(), [(3, 300 * 299 // 2)])

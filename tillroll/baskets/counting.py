@@ -1,4 +1,4 @@
-"""Exact counts of products and pairs of them, without listing the pairs of any check."""
+"""Exact counts of products and pairs of them, without shuffling the pairs of each check."""
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -11,8 +11,13 @@ from tillroll.functions.columns import named, sums
 from tillroll.scale.joins import broadcast_if_small
 from tillroll.scale.scratch import staged
 
-# A task gathers about this many basket entries before it counts them.
+# A task's tally of pairs holds at most about this many entries before it is passed on.
 ENTRIES_PER_CHUNK = 2_000_000
+# How many of those get their products' names at a time.
+PAIRS_PER_BATCH = 10_000
+
+# Different pairs in ascending order, and the count of each.
+_Tally = tuple[np.ndarray, np.ndarray]
 
 
 def held_products(baskets: DataFrame) -> DataFrame:
@@ -69,40 +74,56 @@ class FrequentBaskets:
 def _pair_counter(
     entries_per_chunk: int,
 ) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function: a sparse matrix product, one product at a time.
+    """The task function: one running tally of pairs, to which each batch is added as it arrives.
 
-    For each product it tallies what follows it in the baskets that hold it. Memory stays
-    proportional to the chunk, and a pair leaves the task once per chunk, already counted.
+    No basket outlives its batch, so memory follows the number of different pairs and not that of
+    the checks. A tally that reaches ``entries_per_chunk`` leaves the task, and a new one begins.
+    A pair is one number, with a product's code in each half.
     """
 
-    def count_chunk(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
-        encoded = baskets.flatten().dictionary_encode()
-        codes, names = encoded.indices.to_numpy(), encoded.dictionary
-        sizes = baskets.value_lengths().to_numpy()
-        basket_end = np.repeat(np.cumsum(sizes), sizes)
-        by_code = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes))[:-1])
-
-        for code, entries in enumerate(by_code):
-            tail_sizes = basket_end[entries] - entries - 1
-            tails = np.repeat(basket_end[entries] - np.cumsum(tail_sizes), tail_sizes)
-            later, counts = np.unique(codes[tails + np.arange(len(tails))], return_counts=True)
+    def tally_batch(codes: np.ndarray, sizes: np.ndarray) -> Iterator[_Tally]:
+        """Pair each entry with the next in its basket, then with the one after that, and so on."""
+        entries, basket_end = np.arange(len(codes)), np.repeat(np.cumsum(sizes), sizes)
+        for gap in range(1, sizes.max(initial=0)):
+            entries = entries[entries + gap < basket_end[entries]]
+            yield np.unique((codes[entries] << 32) | codes[entries + gap], return_counts=True)
+
+    def merged(tallies: list[_Tally]) -> _Tally:
+        pairs, counts = map(np.concatenate, zip(*tallies, strict=True))
+        order = np.argsort(pairs, kind="stable")
+        pairs, counts = pairs[order], counts[order]
+        starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+        return pairs[starts], np.add.reduceat(counts, starts)
+
+    def with_names(tally: _Tally, names: pa.Array) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(tally[0]), PAIRS_PER_BATCH):
+            pairs, counts = (column[start : start + PAIRS_PER_BATCH] for column in tally)
             yield pa.record_batch(
                 {
-                    "product_a": names.take(np.full_like(later, code)),
-                    "product_b": names.take(later),
+                    "product_a": names.take(pairs >> 32),
+                    "product_b": names.take(pairs & 0xFFFFFFFF),
                     "check_count": counts,
                 }
             )
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, entries = [], 0
+        names, tallies, entries = pa.array([]), [], 0
         for batch in batches:
-            chunk.append(batch["products"])
-            entries += len(batch["products"].flatten())
-            if entries >= entries_per_chunk:
-                yield from count_chunk(pa.concat_arrays(chunk))
-                chunk, entries = [], 0
+            products, sizes = batch["products"].flatten(), batch["products"].value_lengths()
+            # The names seen so far come first, and so keep their codes.
+            encoded = pa.concat_arrays([names.cast(products.type), products]).dictionary_encode()
+            codes = encoded.indices[len(names) :].to_numpy().astype(np.int64)
+            names = encoded.dictionary
+            for tally in tally_batch(codes, sizes.to_numpy()):
+                tallies.append(tally)
+                entries += len(tally[0])
+                if entries >= entries_per_chunk:
+                    yield from with_names(merged(tallies), names)
+                    tallies, entries = [], 0
+                elif entries >= 2 * len(tallies[0][0]):
+                    tallies = [merged(tallies)]
+                    entries = len(tallies[0][0])
         if entries:
-            yield from count_chunk(pa.concat_arrays(chunk))
+            yield from with_names(merged(tallies), names)
 
     return count
